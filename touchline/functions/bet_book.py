@@ -1,0 +1,84 @@
+"""The work of one shard of the open-bets state in one micro-batch. It runs inside a task."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql.streaming.state import GroupState
+
+BET_COLUMNS = ["event_id", "seq", "bet_id", "player_id", "stake", "is_open", "is_shared"]
+EVENT_COLUMNS = ["event_id", "seq", "event_type", "event_micros"]
+
+STATE_SCHEMA = "held binary"
+OUTPUT_SCHEMA = (
+    "event_id string, bet_seq long, bet_id string, player_id string, stake double, is_open boolean, "
+    "is_shared boolean, event_seq long, event_type string, event_micros long"
+)
+PAIRS_PER_FRAME = 100_000
+
+
+def _codes(values: pd.Series) -> np.ndarray:
+    """Equal numbers for equal strings. Arrow compares whole strings, whereas pandas stops at a U+0000."""
+    return pa.array(values, pa.large_string()).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _spans(changes: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the events by match and order, and find the slice of them at which each change decides its bet.
+
+    Returns the sorted events, each change's first event and the one past its last, and whether the change
+    is its bet's latest. A repeated change gets an empty slice.
+    """
+    match = _codes(pd.concat([changes["event_id"], events["event_id"]]))
+    turn = np.unique(np.concatenate([changes["seq"], events["seq"]]), return_inverse=True)[1]
+    change_at, event_at = np.split(match * len(turn) + turn, [len(changes)])
+    match, event_order = match[: len(changes)], np.argsort(event_at)
+
+    bet = _codes(changes["bet_id"]) * len(turn) + match
+    by_bet = np.lexsort((change_at, bet))
+    continues = bet[by_bet[:-1]] == bet[by_bet[1:]]
+    replaced, successor = by_bet[:-1][continues], by_bet[1:][continues]
+
+    until, is_latest = (match + 1) * len(turn), np.ones(len(changes), bool)
+    until[replaced], is_latest[replaced] = change_at[successor], False
+    first, past = np.searchsorted(event_at[event_order], [change_at, until])
+    return events.take(event_order), first, past, is_latest
+
+
+def _pairs(changes: pd.DataFrame, events: pd.DataFrame, past: np.ndarray, sizes: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each change next to every event of its slice, in frames of bounded size."""
+    ends = np.cumsum(sizes)
+    bets = changes.rename(columns={"seq": "bet_seq"})
+    triggers = events.rename(columns={"seq": "event_seq"}).drop(columns="event_id")
+    for start in range(0, sizes.sum(), PAIRS_PER_FRAME):
+        pair = np.arange(start, min(start + PAIRS_PER_FRAME, ends[-1]))
+        change = np.searchsorted(ends, pair, side="right")
+        event = past[change] - (ends[change] - pair)
+        sides = (bets.take(change), triggers.take(event))
+        yield pd.concat([side.reset_index(drop=True) for side in sides], axis=1)
+
+
+def fan_out(_shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pair the batch's events with the bets open at each, and keep the bets that stay open.
+
+    A bet that ``is_shared`` has changes in other shards too, so its latest change here is kept and paired
+    even when it closes the bet, for the caller to pick the latest of all shards.
+    """
+    change_frames, event_frames = [], []
+    if state.exists:
+        change_frames.append(pa.ipc.deserialize_pandas(pa.py_buffer(state.get[0]), use_threads=False))
+    for frame in frames:
+        change_frames.append(frame.loc[~frame["is_event"], BET_COLUMNS].drop_duplicates("seq"))
+        event_frames.append(frame.loc[frame["is_event"], EVENT_COLUMNS].drop_duplicates("seq"))
+    changes = pd.concat(change_frames, ignore_index=True)
+    if changes.empty:
+        return
+
+    events, first, past, is_latest = _spans(changes, pd.concat(event_frames).drop_duplicates("seq"))
+    counts = (changes["is_open"] | changes["is_shared"]).to_numpy()
+    held = changes[is_latest & counts]
+    if not held.empty:
+        state.update((pa.ipc.serialize_pandas(held, nthreads=1, preserve_index=False).to_pybytes(),))
+    elif state.exists:
+        state.remove()
+    yield from _pairs(changes, events, past, np.where(counts, past - first, 0))

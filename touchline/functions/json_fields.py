@@ -1,0 +1,48 @@
+"""Strict reading of JSON objects through VARIANT, which unlike ``from_json`` keeps each value's JSON type."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, LongType, TimestampNTZType
+
+from touchline.functions.clock import from_epoch_micros
+
+# The VARIANT type that a JSON value must have to fill a column of each Spark type.
+_VARIANT_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "bigint": "BIGINT"}
+
+
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the parsed ``text`` column as ``name``: null unless the text is exactly one JSON object.
+
+    An object that repeats a field name is ambiguous and counts as unreadable.
+    """
+    # The parser stops after the first value and would overlook whatever follows it. Parsing
+    # "[<text>,<hash of the text>]" and finding the hash in second place shows that nothing does.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]")))
+    is_object = F.col(text).rlike(r"\A\s*\{") & (F.try_variant_get(name, "$[1]", "bigint") == seal)
+    rows = _computed_once(rows, name, sealed)
+    return _computed_once(rows, name, F.when(is_object, F.variant_get(name, "$[0]", "variant")))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column through a generator, so that the optimizer cannot copy its expression into filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def json_type(parsed: str, path: str) -> Column:
+    """The VARIANT type of the value at ``path``, null where there is none."""
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{path}", "variant"))
+
+
+def json_field(parsed: str, path: str, data_type: DataType) -> Column:
+    """The value at the case-sensitive ``path``, or null if it is absent, of another type or out of range.
+
+    Any JSON number fills a double, and timestamps are read from epoch microseconds.
+    """
+    if isinstance(data_type, TimestampNTZType):
+        return from_epoch_micros(json_field(parsed, path, LongType()))
+    if isinstance(data_type, DoubleType):
+        fits = ~json_type(parsed, path).isin("STRING", "BOOLEAN")
+    else:
+        fits = json_type(parsed, path) == _VARIANT_TYPES[data_type.simpleString()]
+    return F.when(fits, F.try_variant_get(parsed, f"$.{path}", data_type.simpleString()))
