@@ -1,0 +1,61 @@
+"""Folder operations on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed by a path or URI. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def create(self) -> None:
+        """Make the folder and its parents unless they exist."""
+        self._files.mkdirs(self._to_path(self.path))
+
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._files.exists(self._to_path(self / name))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it doesn't exist."""
+        path = self._to_path(self.path)
+        if not self._files.exists(path):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(path)]
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a fully written file or folder its final name, so that readers see all of it or none."""
+        self.create()
+        if self.has(name) or not self._files.rename(self._to_path(staged), self._to_path(self / name)):
+            raise OSError(f"could not publish {staged} as {self / name}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._to_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file in one step."""
+        staged = self.staging_path()
+        stream = self._files.create(self._to_path(staged), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.publish(staged, name)
+
+    def staging_path(self) -> str:
+        """A fresh place inside the folder that Spark's readers ignore."""
+        return self / f"_staging/{uuid.uuid4().hex}"
