@@ -1,0 +1,127 @@
+"""The open bets as keyed streaming state, and the expansion of events into candidates against it.
+
+A stream-stream join cannot do this: bets are placed days before their match and never expire by time.
+The state is keyed by *shard* and not by match. Many small matches share a shard, which spreads the cost
+of a Python call over thousands of rows, and a large match is spread over many.
+"""
+
+import json
+import math
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from touchline.functions import bet_book
+from touchline.functions.clock import epoch_micros, from_epoch_micros
+from touchline.operators.bets import BET_KEY, IS_OPEN
+from touchline.operators.records import complete, latest_by_key, stacked
+from touchline.session import ship_with_tasks
+from touchline.sinks.folders import Folder
+
+CHANGES_PER_SHARD = 50_000
+SHARDS_PER_PARTITION = 4
+MAX_BUSY_KEYS = 500
+_SAMPLES_PER_SHARD = 100
+
+
+@dataclass(frozen=True)
+class ShardLayout:
+    """Which shard holds which bets. It affects only how evenly work is spread.
+
+    A match's bets are dealt out over ``lanes`` shards by bet id, and each of its events is copied to those
+    shards. ``busy_matches`` use all shards. The changes of ``busy_bets`` are dealt out one by one.
+    """
+
+    shards: int = 1024
+    lanes: int = 4
+    busy_matches: tuple[str, ...] = ()
+    busy_bets: tuple[str, ...] = ()
+
+    @classmethod
+    def fitted_to(cls, bets: DataFrame, partitions: int, changes_per_shard: int = CHANGES_PER_SHARD) -> "ShardLayout":
+        """A layout in which no shard gets much more than ``changes_per_shard`` of a stored log."""
+        fraction = min(1.0, _SAMPLES_PER_SHARD / changes_per_shard)
+        full_shard = changes_per_shard * fraction
+        sizes = bets.select(*BET_KEY).dropna().sample(fraction, seed=1).rollup(*BET_KEY).count()
+        largest = sizes.where(F.col("count") > full_shard).orderBy(F.desc("count"), *BET_KEY).take(MAX_BUSY_KEYS)
+        needed = [math.ceil(row["count"] / full_shard) for row in largest]
+
+        shards = max([SHARDS_PER_PARTITION * partitions, *needed])
+        # With more large matches than can be named, every match gets the lanes of the largest unnamed one.
+        lanes = min(shards, max(cls.lanes, needed[-1] if len(largest) == MAX_BUSY_KEYS else 0))
+        busy = [row for row, need in zip(largest, needed) if need > lanes and row.event_id is not None]
+        return cls(
+            shards,
+            lanes,
+            tuple(sorted({row.event_id for row in busy})),
+            tuple(sorted({row.bet_id for row in largest if row.bet_id is not None})),
+        )
+
+    def lanes_of_match(self) -> Column:
+        """Over how many shards a row's match is spread."""
+        return F.when(F.col("event_id").isin(*self.busy_matches), self.shards).otherwise(min(self.lanes, self.shards))
+
+    def shard(self, lane: Column) -> Column:
+        """The shard behind one lane of a row's match."""
+        return (F.pmod(F.xxhash64("event_id"), F.lit(self.shards)) + lane) % self.shards
+
+
+class OpenBetsState:
+    """The fan-out step of a streaming job.
+
+    A bet's later changes must reach the shard that holds it, so the layout of the first run is saved with
+    the job's state and takes precedence over any that a later run passes.
+    """
+
+    def __init__(self, state: Folder, layout: ShardLayout | None = None):
+        if not state.has("layout.json"):
+            state.write_text("layout.json", json.dumps(asdict(layout or ShardLayout())))
+        self.layout = ShardLayout(**json.loads(state.read_text("layout.json")))
+
+    def expand(self, bets: DataFrame, match_events: DataFrame) -> DataFrame:
+        """The streaming half: pass each micro-batch of its rows through ``candidates``."""
+        layout = self.layout
+        is_shared = F.col("bet_id").isin(*layout.busy_bets)
+        draw = F.when(is_shared, F.xxhash64("seq")).otherwise(F.xxhash64("bet_id"))
+        changes = complete(bets).select(
+            *bet_book.BET_COLUMNS[:-2],
+            F.expr(IS_OPEN).alias("is_open"),
+            is_shared.alias("is_shared"),
+            F.pmod(draw, layout.lanes_of_match()).alias("lane"),
+        )
+        events = complete(match_events).select(
+            *bet_book.EVENT_COLUMNS[:-1],
+            epoch_micros("logged_at").alias("event_micros"),
+            F.lit(True).alias("is_event"),
+            F.explode(F.sequence(F.lit(0), layout.lanes_of_match() - 1)).alias("lane"),
+        )
+        # pandas has no null for plain booleans and integers.
+        rows = stacked(changes, events).fillna(False).fillna({"event_micros": 0})
+        ship_with_tasks(bet_book.fan_out)
+        return (
+            rows.withColumn("shard", layout.shard(F.col("lane")))
+            .drop("lane")
+            .groupBy("shard")
+            .applyInPandasWithState(
+                bet_book.fan_out, bet_book.OUTPUT_SCHEMA, bet_book.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            )
+        )
+
+    def candidates(self, expanded: DataFrame) -> DataFrame:
+        """One row per event of a micro-batch and bet that was open at it."""
+        if self.layout.busy_bets:
+            decided = latest_by_key(expanded.where("is_shared"), ["event_seq", "bet_id"], ["bet_seq"])
+            expanded = stacked(expanded.where("NOT is_shared"), decided.where("is_open"))
+        return expanded.select(
+            "event_seq",
+            "bet_seq",
+            "event_id",
+            "event_type",
+            "bet_id",
+            "player_id",
+            # A NaN comes back from pandas as null, and no other stake can be null here.
+            F.coalesce("stake", F.lit(math.nan)).alias("stake"),
+            from_epoch_micros(F.col("event_micros")).alias("event_time"),
+        )
