@@ -1,6 +1,8 @@
 """The work of one shard of the open-bets state in one micro-batch. It runs inside a task."""
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,11 +13,22 @@ BET_COLUMNS = ["event_id", "seq", "bet_id", "player_id", "stake", "is_open", "is
 EVENT_COLUMNS = ["event_id", "seq", "event_type", "event_micros"]
 
 STATE_SCHEMA = "held binary"
+# Rows cross from Python far more slowly than array elements, so an event's bets travel as arrays.
 OUTPUT_SCHEMA = (
-    "event_id string, bet_seq long, bet_id string, player_id string, stake double, is_open boolean, "
-    "is_shared boolean, event_seq long, event_type string, event_micros long"
+    "event_id string, event_seq long, event_type string, event_micros long, seq array<long>, "
+    "bet_id array<string>, player_id array<string>, stake array<double>, is_open array<boolean>"
 )
-PAIRS_PER_FRAME = 100_000
+LISTED_COLUMNS = ["seq", "bet_id", "player_id", "stake", "is_open"]
+PAIRS_PER_FRAME = 50_000
+
+
+class _Spans(NamedTuple):
+    """For each change, the slice of the sorted ``events`` at which it decides its bet."""
+
+    events: pd.DataFrame
+    first: np.ndarray
+    past: np.ndarray
+    is_latest: np.ndarray
 
 
 def _codes(values: pd.Series) -> np.ndarray:
@@ -23,12 +36,8 @@ def _codes(values: pd.Series) -> np.ndarray:
     return pa.array(values, pa.large_string()).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _spans(changes: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the events by match and order, and find the slice of them at which each change decides its bet.
-
-    Returns the sorted events, each change's first event and the one past its last, and whether the change
-    is its bet's latest. A repeated change gets an empty slice.
-    """
+def _spans(changes: pd.DataFrame, events: pd.DataFrame) -> _Spans:
+    """Lay all matches end to end on one axis, on which a change lasts until its bet's next change."""
     match = _codes(pd.concat([changes["event_id"], events["event_id"]]))
     turn = np.unique(np.concatenate([changes["seq"], events["seq"]]), return_inverse=True)[1]
     change_at, event_at = np.split(match * len(turn) + turn, [len(changes)])
@@ -42,26 +51,37 @@ def _spans(changes: pd.DataFrame, events: pd.DataFrame) -> tuple[pd.DataFrame, n
     until, is_latest = (match + 1) * len(turn), np.ones(len(changes), bool)
     until[replaced], is_latest[replaced] = change_at[successor], False
     first, past = np.searchsorted(event_at[event_order], [change_at, until])
-    return events.take(event_order), first, past, is_latest
+    return _Spans(events.take(event_order), first, past, is_latest)
+
+
+def _listing(events: pd.DataFrame, bets: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+    """The events, each with the bets between two neighbouring bounds as arrays."""
+    frame = events.rename(columns={"seq": "event_seq"})
+    for name in LISTED_COLUMNS:
+        values = bets[name].tolist()
+        frame[name] = [values[start:end] for start, end in pairwise(bounds.tolist())]
+    return frame
 
 
-def _pairs(changes: pd.DataFrame, events: pd.DataFrame, past: np.ndarray, sizes: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Each change next to every event of its slice, in frames of bounded size."""
-    ends = np.cumsum(sizes)
-    bets = changes.rename(columns={"seq": "bet_seq"})
-    triggers = events.rename(columns={"seq": "event_seq"}).drop(columns="event_id")
-    for start in range(0, sizes.sum(), PAIRS_PER_FRAME):
-        pair = np.arange(start, min(start + PAIRS_PER_FRAME, ends[-1]))
+def _events_with_bets(changes: pd.DataFrame, spans: _Spans, sizes: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Every event with its bets, in frames of bounded size; an event can span several frames."""
+    ends, total = np.cumsum(sizes), sizes.sum()
+    is_unreached = np.ones(len(spans.events), bool)
+    for start in range(0, total, PAIRS_PER_FRAME):
+        pair = np.arange(start, min(start + PAIRS_PER_FRAME, total))
         change = np.searchsorted(ends, pair, side="right")
-        event = past[change] - (ends[change] - pair)
-        sides = (bets.take(change), triggers.take(event))
-        yield pd.concat([side.reset_index(drop=True) for side in sides], axis=1)
+        event = spans.past[change] - (ends[change] - pair)
+        by_event = np.argsort(event, kind="stable")
+        reached, starts = np.unique(event[by_event], return_index=True)
+        is_unreached[reached] = False
+        yield _listing(spans.events.take(reached), changes.take(change[by_event]), np.append(starts, len(pair)))
+    yield _listing(spans.events[is_unreached], changes[:0], np.zeros(is_unreached.sum() + 1, int))
 
 
 def fan_out(_shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pair the batch's events with the bets open at each, and keep the bets that stay open.
+    """Give each event of the batch the bets open at it, and keep the bets that stay open.
 
-    A bet that ``is_shared`` has changes in other shards too, so its latest change here is kept and paired
+    A bet that ``is_shared`` has changes in other shards too, so its latest change here is kept and listed
     even when it closes the bet, for the caller to pick the latest of all shards.
     """
     change_frames, event_frames = [], []
@@ -71,14 +91,12 @@ def fan_out(_shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
         change_frames.append(frame.loc[~frame["is_event"], BET_COLUMNS].drop_duplicates("seq"))
         event_frames.append(frame.loc[frame["is_event"], EVENT_COLUMNS].drop_duplicates("seq"))
     changes = pd.concat(change_frames, ignore_index=True)
-    if changes.empty:
-        return
 
-    events, first, past, is_latest = _spans(changes, pd.concat(event_frames).drop_duplicates("seq"))
-    counts = (changes["is_open"] | changes["is_shared"]).to_numpy()
-    held = changes[is_latest & counts]
+    spans = _spans(changes, pd.concat(event_frames).drop_duplicates("seq"))
+    is_listed = (changes["is_open"] | changes["is_shared"]).to_numpy()
+    held = changes[spans.is_latest & is_listed]
     if not held.empty:
         state.update((pa.ipc.serialize_pandas(held, nthreads=1, preserve_index=False).to_pybytes(),))
     elif state.exists:
         state.remove()
-    yield from _pairs(changes, events, past, np.where(counts, past - first, 0))
+    yield from _events_with_bets(changes, spans, np.where(is_listed, spans.past - spans.first, 0))

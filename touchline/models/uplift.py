@@ -13,7 +13,7 @@ from touchline.operators.bets import BetLog
 from touchline.operators.followups import offers_with_followups
 from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
-from touchline.operators.rules import latest_rule_changes
+from touchline.operators.rules import RuleLog
 from touchline.session import materialize, scratch_dir
 from touchline.sinks.folders import Folder
 from touchline.sources.tables import read_tables
@@ -88,7 +88,7 @@ def reward_uplift_model(spark: SparkSession, data_dir: str, model_dir: str | Non
 
     tried = cells.groupBy("event_type", "reward").agg(F.sum("offers").alias("offers"))
     common = tried.withColumn("share", F.expr("offers / sum(offers) OVER (PARTITION BY event_type)"))
-    current = latest_rule_changes(rule_changes).where("active").select("event_type", "reward", "active")
+    current = RuleLog(rule_changes).in_force().where("active").select("event_type", "reward", "active")
     options = (
         stacked(common.where(F.col("share") >= MIN_SHARE), current)
         .groupBy("event_type", "reward")

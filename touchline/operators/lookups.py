@@ -9,10 +9,16 @@ from touchline.operators.records import stacked
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int) -> bool:
-    """Whether the rows are few and small enough to copy to every executor; reads no more than it must."""
-    sizes = rows.select(F.octet_length(F.to_json(F.struct("*")))).take(max_rows + 1)
-    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
+def if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    """The rows as a local table if they are few and small enough to broadcast, else None.
+
+    The check is one bounded job, and what it fetched need not be read again for the broadcast.
+    """
+    # Sorting makes Spark ask all partitions at once, where a bare limit would try them in waves.
+    head = rows.orderBy(rows.columns[0]).limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
 
 
 def latest_at(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.bets import BetLog
 from touchline.operators.records import complete
-from touchline.operators.rules import granted_reward, outcome, qualifies, with_current_rule, with_rule
+from touchline.operators.rules import RuleLog, granted_reward, outcome, qualifies
 from touchline.schemas import OFFER_FIELDS
 
 # Offers leave in this order, so within one event the bet changed last comes last.
@@ -47,14 +47,15 @@ def offers(
 
     Rules meet the events before the fan-out, so an event without an active rule is never expanded.
     """
-    look_up = with_current_rule if current_rules else with_rule
-    events = look_up(triggers(match_events), rule_changes).where("rule.active")
+    rules = RuleLog(rule_changes)
+    attach = rules.attach_current if current_rules else rules.attach
+    events = attach(triggers(match_events)).where("rule.active")
     return granted(BetLog(bets).candidates(events))
 
 
 def decisions(bets: DataFrame, match_events: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Every candidate of the history with its outcome and the rule that decided it."""
-    candidates = BetLog(bets).candidates(with_rule(triggers(match_events), rule_changes))
+    candidates = BetLog(bets).candidates(RuleLog(rule_changes).attach(triggers(match_events)))
     return candidates.select(
         *OFFER_ORDER,
         "event_id",

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.stakes import is_below
 from touchline.operators.key_ranges import ranges_by
-from touchline.operators.lookups import fits_broadcast, latest_at
+from touchline.operators.lookups import if_small, latest_at
 from touchline.operators.records import latest_by_key
+from touchline.schemas import RULE_CHANGE
 
-CHANGE_COLUMNS = ("seq", "op", "event_type", "min_stake", "reward", "active")
 SETS_RULE = "op != 'd' AND min_stake IS NOT NULL AND reward IS NOT NULL AND active IS NOT NULL"
 DROP_REASONS = ("no_rule", "inactive", "below_min_stake")
 
@@ -27,29 +27,37 @@ def _rule_of_change() -> Column:
     return F.expr(f"struct(seq AS change_seq, {if_set})")
 
 
-def latest_rule_changes(rule_changes: DataFrame) -> DataFrame:
-    """The changelog compacted to the change behind each rule now in force, inactive rules included."""
-    return latest_by_key(rule_changes, ["event_type"]).where(SETS_RULE)
-
-
-def with_current_rule(rows: DataFrame, rule_changes: DataFrame, name: str = "rule") -> DataFrame:
-    """Add the rule that each row's ``event_type`` has at the end of the changelog."""
-    rules = latest_rule_changes(rule_changes).select("event_type", _rule_of_change().alias(name))
-    return rows.join(rules, "event_type", "left")
-
-
-def with_rule(rows: DataFrame, rule_changes: DataFrame, name: str = "rule", at: str = "event_seq") -> DataFrame:
-    """Add the rule that each row's ``event_type`` had at the place in arrival order given by ``at``."""
-    changes = rule_changes.select("event_type", F.col("seq").alias(at), _rule_of_change().alias(name))
-    if not fits_broadcast(rule_changes, MAX_BROADCAST_CHANGES):
-        timeline = rows.select("event_type", at).union(changes.select("event_type", at))
-        return latest_at(rows, changes, ranges_by(timeline, ["event_type"], [at]), name)
-
-    # A repeated change ends where it starts, so all copies but the last match nothing.
-    until = F.lead(at).over(Window.partitionBy("event_type").orderBy(at))
-    versions = changes.select(F.col("event_type").alias("_type"), until.alias("_until"), name)
-    in_force = F.expr(f"event_type = _type AND {name}.change_seq <= {at} AND (_until IS NULL OR {at} < _until)")
-    return rows.join(F.broadcast(versions), in_force, "left").select(*rows.columns, name)
+class RuleLog:
+    """Rule changes as stored. A changelog of the usual size is broadcast, and any other is shuffled."""
+
+    def __init__(self, stored: DataFrame):
+        changes = stored.select(*RULE_CHANGE.names)
+        small = if_small(changes, MAX_BROADCAST_CHANGES)
+        self.is_small = small is not None
+        self.changes = small if self.is_small else changes
+
+    def in_force(self) -> DataFrame:
+        """The change behind each rule that exists at the end of the log, active or not."""
+        return latest_by_key(self.changes, ["event_type"]).where(SETS_RULE)
+
+    def attach_current(self, rows: DataFrame, name: str = "rule") -> DataFrame:
+        """Add the rule that each row's ``event_type`` has at the end of the log."""
+        rules = self.in_force().select("event_type", _rule_of_change().alias(name))
+        return rows.join(F.broadcast(rules) if self.is_small else rules, "event_type", "left")
+
+    def attach(self, rows: DataFrame, name: str = "rule", at: str = "event_seq") -> DataFrame:
+        """Add the rule that each row's ``event_type`` had at the place in arrival order given by ``at``."""
+        changes = self.changes.select("event_type", F.col("seq").alias(at), _rule_of_change().alias(name))
+        if not self.is_small:
+            timeline = rows.select("event_type", at).union(changes.select("event_type", at))
+            return latest_at(rows, changes, ranges_by(timeline, ["event_type"], [at]), name)
+
+        # A repeated change ends where it starts, so all copies but the last match nothing.
+        versions = changes.selectExpr(
+            "event_type AS _type", f"{at} AS _from", f"lead({at}) OVER (PARTITION BY event_type ORDER BY {at}) AS _until", name
+        )
+        holds = F.expr(f"event_type = _type AND _from <= {at} AND (_until IS NULL OR {at} < _until)")
+        return rows.join(F.broadcast(versions), holds, "left").drop("_type", "_from", "_until")
 
 
 def rule_state(rule: str = "rule") -> Column:

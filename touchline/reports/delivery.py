@@ -13,7 +13,7 @@ from touchline.operators.key_ranges import following, ranges_by
 from touchline.operators.lookups import latest_at
 from touchline.operators.messages import accepted, delivered
 from touchline.operators.records import complete, has_no_null, latest_by_key, once, stacked
-from touchline.operators.rules import outcome, qualifies, with_rule
+from touchline.operators.rules import RuleLog, outcome, qualifies
 from touchline.schemas import OFFER_FIELDS
 from touchline.sinks.folders import Folder
 from touchline.sinks.tables import MissingTable
@@ -27,7 +27,7 @@ def offer_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     by_bet = ranges_by(messages.select(*BET_KEY, "seq").union(bets.select(*BET_KEY, "seq")), BET_KEY)
     changes = complete(bets).withColumn("bet", F.expr(f"struct(player_id, stake, {IS_OPEN} AS is_open)"))
     offers = messages.where(is_complete).select("seq", *OFFER_FIELDS).distinct()
-    checked = with_rule(latest_at(offers, changes, by_bet, "bet"), rule_changes, at="seq")
+    checked = RuleLog(rule_changes).attach(latest_at(offers, changes, by_bet, "bet"), at="seq")
     verdict = (
         F.when(F.isnull("bet"), "unknown_bet")
         .when(~F.col("bet.is_open"), "bet_closed")

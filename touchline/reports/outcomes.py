@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.operators.bets import BET_KEY, BetLog
 from touchline.operators.offers import decisions, triggers
 from touchline.operators.records import complete, stacked
-from touchline.operators.rules import DROP_REASONS, outcome, with_rule
+from touchline.operators.rules import DROP_REASONS, RuleLog, outcome
 from touchline.sources.tables import read_tables
 
 
@@ -17,7 +17,7 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     events = triggers(match_events).withColumn("event_date", F.col("event_time").cast("date"))
     judged = (
         BetLog(bets)
-        .candidates(with_rule(events, rule_changes), keep_unreached=True)
+        .candidates(RuleLog(rule_changes).attach(events), keep_unreached=True)
         .withColumn("kind", F.when(F.isnull("bet_seq"), "empty_events").otherwise(outcome()))
         .selectExpr(*keys, "kind", "IF(kind = 'offered', player_id, NULL) AS player_id")
     )

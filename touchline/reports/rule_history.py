@@ -7,27 +7,20 @@ from touchline.operators.bets import BetLog
 from touchline.operators.key_ranges import following, ranges_by
 from touchline.operators.offers import OFFER_ORDER, triggers
 from touchline.operators.records import stacked
-from touchline.operators.rules import (
-    SETS_RULE,
-    granted_reward,
-    latest_rule_changes,
-    qualifies,
-    with_current_rule,
-    with_rule,
-)
+from touchline.operators.rules import SETS_RULE, RuleLog, granted_reward, qualifies
 from touchline.sources.tables import read_table, read_tables
 
 
 def rules_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule of every event type that has one now, active or not."""
-    latest = latest_rule_changes(read_table(spark, data_dir, "rule_changes"))
+    latest = RuleLog(read_table(spark, data_dir, "rule_changes")).in_force()
     return latest.selectExpr("event_type", "min_stake", "reward", "active", "seq AS rule_seq")
 
 
 def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule change with the events it met while it held, and their candidates, offers and players."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
-    events = with_rule(triggers(match_events), rule_changes).where("rule IS NOT NULL")
+    events = RuleLog(rule_changes).attach(triggers(match_events)).where("rule IS NOT NULL")
     offered_player = F.when(qualifies(), F.col("player_id"))
     impact = (
         stacked(BetLog(bets).candidates(events), events)
@@ -49,7 +42,8 @@ def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that a replay under today's rules would add, remove or change."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
-    events = with_current_rule(with_rule(triggers(match_events), rule_changes, "past"), rule_changes, "today")
+    rules = RuleLog(rule_changes)
+    events = rules.attach_current(rules.attach(triggers(match_events), "past"), "today")
     rewards = (
         BetLog(bets)
         .candidates(events.where("(past.active OR today.active) AND past IS DISTINCT FROM today"))
@@ -69,8 +63,8 @@ def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_missed_in_rule_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who missed which reward while a rule was off or deleted, judged by its last active version."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
-    in_outage = with_rule(triggers(match_events), rule_changes).where("rule.active IS NOT TRUE").drop("rule")
-    events = with_rule(in_outage, rule_changes.where(f"{SETS_RULE} AND active"), "fallback")
+    in_outage = RuleLog(rule_changes).attach(triggers(match_events)).where("rule.active IS NOT TRUE").drop("rule")
+    events = RuleLog(rule_changes.where(f"{SETS_RULE} AND active")).attach(in_outage, "fallback")
     return (
         BetLog(bets)
         .candidates(events.where("fallback.active"))

@@ -11,7 +11,7 @@ from touchline.operators.bets import BetLog
 from touchline.operators.histograms import cumulative_histogram
 from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
-from touchline.operators.rules import qualifies, with_current_rule
+from touchline.operators.rules import RuleLog, qualifies
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -57,7 +57,7 @@ def rule_what_if(spark: SparkSession, data_dir: str, scenarios: Mapping[str, Sce
         raise ValueError("the name 'base' is taken by the unedited rules")
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
     trials = {f"rule_{index}": trial for index, trial in enumerate({"base": {}, **scenarios}.items())}
-    events = with_current_rule(triggers(match_events), rule_changes).where("rule IS NOT NULL")
+    events = RuleLog(rule_changes).attach_current(triggers(match_events)).where("rule IS NOT NULL")
     edited = events.withColumns({rule: _edited_rule(scenario) for rule, (_, scenario) in trials.items()})
 
     per_player, totals = [], []

@@ -43,6 +43,7 @@ BET = record(bet_id=TEXT, player_id=TEXT, event_id=TEXT, market=TEXT, stake=DOUB
 MATCH_EVENT = record(event_id=TEXT, minute=INT, event_type=TEXT, home_score=INT, away_score=INT, ts=LONG)
 RULE = record(event_type=TEXT, min_stake=DOUBLE, reward=TEXT, active=FLAG)
 RULE_DRAFT = merged(RULE, record(min_stake=FloatType()))
+RULE_CHANGE = merged(record(seq=LONG, op=TEXT), RULE)
 OFFER = record(player_id=TEXT, bet_id=TEXT, event_id=TEXT, event_type=TEXT, stake=DOUBLE, reward=TEXT)
 
 OFFER_FIELDS = tuple(OFFER.names)
@@ -50,7 +51,7 @@ OFFER_FIELDS = tuple(OFFER.names)
 TABLES = {
     "bets": logged(BET, sent_at=TIME),
     "match_events": logged(MATCH_EVENT),
-    "rule_changes": logged(merged(record(op=TEXT), RULE)),
+    "rule_changes": logged(RULE_CHANGE),
     "offer_rules": merged(RULE, record(min_stake=DecimalType(10, 2))),
     "player_offers": merged(OFFER, record(updated_at=TIME)),
     "db_changes": logged(record(envelope=TEXT)),

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.avro_reader import read_batches
 from touchline.operators.key_ranges import ranges_by
-from touchline.operators.lookups import fits_broadcast
+from touchline.operators.lookups import if_small
 from touchline.operators.records import has_no_null
 from touchline.schemas import BET, FLAG, MATCH_EVENT, TEXT, merged, record
 from touchline.session import ship_with_tasks
@@ -26,8 +26,8 @@ _NO_SCHEMA_ID = -1
 
 def _with_writer_schema(frames: DataFrame, writer_schemas: DataFrame) -> DataFrame:
     registry = writer_schemas.select("schema_id", "schema_json")
-    if fits_broadcast(registry, MAX_BROADCAST_SCHEMAS):
-        return frames.join(F.broadcast(registry), "schema_id", "left")
+    if (small := if_small(registry, MAX_BROADCAST_SCHEMAS)) is not None:
+        return frames.join(F.broadcast(small), "schema_id", "left")
     return ranges_by(frames, ["schema_id"]).join(frames, registry, how="left")
 
 

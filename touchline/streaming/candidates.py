@@ -10,7 +10,7 @@ from touchline.operators.bets import IS_OPEN, MATCH_KEY
 from touchline.operators.key_ranges import ranges_by
 from touchline.operators.offers import as_triggers
 from touchline.operators.records import complete, latest_by_key, stacked
-from touchline.session import cached, run_together
+from touchline.session import run_together
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.sources.tables import read_table
 from touchline.streaming.job import FINAL_BATCH, JobSettings, StreamJob, bundle, part
@@ -29,6 +29,7 @@ class FanOutJob(StreamJob):
     """Expands each event, as soon as it arrives, into one candidate per open bet, with an empty reward."""
 
     logs = ("bets", "match_events")
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None):
         super().__init__(spark, settings)
@@ -39,9 +40,6 @@ class FanOutJob(StreamJob):
         return self.open_bets.expand(bets, match_events)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.candidates.has_batch(batch_id):
-            # The output of a retried batch may be complete while Spark has yet to commit its state.
-            batch.count()
         self.candidates.write(self.open_bets.candidates(batch).withColumn("reward", F.lit("")), batch_id)
 
     def result(self) -> DataFrame:
@@ -57,6 +55,7 @@ class AlignedFanOutJob(StreamJob):
     """
 
     logs = ("bets", "match_events")
+    caches_batches = True
 
     def __init__(
         self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None, wait: timedelta = WAIT
@@ -75,22 +74,21 @@ class AlignedFanOutJob(StreamJob):
         return bundle(expanded=expanded, events=as_triggers(match_events), changes=complete(bets).drop("market"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            newest = batch.agg(F.max(epoch_micros("coalesce(events.event_time, changes.logged_at)"))).first()[0]
-            if newest is None:
-                return
-            held = self.held.read(before=batch_id)
-            new_events = part(batch, "events").distinct()
-            events = stacked(new_events, held.where("bet_id IS NULL").select(*new_events.columns))
-            on_arrival = self.open_bets.candidates(part(batch, "expanded")).withColumn("is_open", F.lit(True))
-            rows = stacked(on_arrival, self._in_the_wait(part(batch, "changes"), events), new_events, held)
-
-            has_waited = epoch_micros("event_time") < newest - micros(self.wait + self.settings.clock_slack)
-            run_together(
-                self.spark,
-                lambda: self._release(rows.where(has_waited), batch_id),
-                lambda: self.held.write(rows.where(~has_waited), batch_id),
-            )
+        newest = batch.agg(F.max(epoch_micros("coalesce(events.event_time, changes.logged_at)"))).first()[0]
+        if newest is None:
+            return
+        held = self.held.read(before=batch_id)
+        new_events = part(batch, "events").distinct()
+        events = stacked(new_events, held.where("bet_id IS NULL").select(*new_events.columns))
+        on_arrival = self.open_bets.candidates(part(batch, "expanded")).withColumn("is_open", F.lit(True))
+        rows = stacked(on_arrival, self._in_the_wait(part(batch, "changes"), events), new_events, held)
+
+        has_waited = epoch_micros("event_time") < newest - micros(self.wait + self.settings.clock_slack)
+        run_together(
+            self.spark,
+            lambda: self._release(rows.where(has_waited), batch_id),
+            lambda: self.held.write(rows.where(~has_waited), batch_id),
+        )
 
     def _in_the_wait(self, changes: DataFrame, events: DataFrame) -> DataFrame:
         overtaken = (

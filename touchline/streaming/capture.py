@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.records import latest_by_key
 from touchline.schemas import LONG, TEXT, merged, record
-from touchline.session import cached, run_together
+from touchline.session import run_together
 from touchline.sinks.keyed_log import keyed
 from touchline.sinks.tables import AppendLog, KeyedTable
 from touchline.sources.cdc import OFFERS_TABLE, RULES_TABLE, CapturedTable, unusable
@@ -23,6 +23,7 @@ class ChangelogJob(StreamJob):
     """
 
     logs = ("db_changes",)
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, settings: JobSettings, table: CapturedTable = RULES_TABLE):
         super().__init__(spark, settings)
@@ -39,12 +40,11 @@ class ChangelogJob(StreamJob):
         return self.table.read(db_changes)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self.write_changes(self.table.changelog(batch), batch_id),
-                lambda: self.quarantine.write(unusable(batch), batch_id),
-            )
+        run_together(
+            self.spark,
+            lambda: self.write_changes(self.table.changelog(batch), batch_id),
+            lambda: self.quarantine.write(unusable(batch), batch_id),
+        )
 
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:
         """Store the usable changes of one micro-batch."""

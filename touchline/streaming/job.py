@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.records import stacked
-from touchline.session import overridden
+from touchline.session import cached, overridden
 from touchline.sinks.folders import Folder
 from touchline.sources.inbox import Inbox
 
@@ -57,6 +57,9 @@ class StreamJob(ABC):
 
     logs: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    # Set by jobs whose ``transform`` is costly or keeps state in Spark's state store. That state is committed
+    # by computing the batch, which must happen even if a retry finds every output written already.
+    caches_batches: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self.spark = spark
@@ -81,7 +84,7 @@ class StreamJob(ABC):
         if self.state.has("finished"):
             raise RuntimeError(f"the input of the job in {self.state.path} was declared finished")
         stream = self.transform(*Inbox(self.spark, self.settings.inbox).streams(self.logs).values())
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
         settings = dict(_STREAM_SETTINGS)
         if self.settings.partitions:
@@ -96,6 +99,17 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Declare that the stopped job will get no more input; jobs that hold rows back release them."""
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution off. A union that starts from the job's
+        # session runs there instead, where small shuffles are merged and skewed joins are split.
+        batch = stacked(self.spark.sql("SELECT 1 LIMIT 0").select(), batch)
+        if not self.caches_batches:
+            self.write_batch(batch, batch_id)
+            return
+        with cached(batch):
+            batch.count()
+            self.write_batch(batch, batch_id)
+
     def _close_input(self) -> None:
         """Refuse later starts, which could no longer take back what ``finish`` releases."""
         if not self.state.has("finished"):

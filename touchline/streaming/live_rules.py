@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.offers import as_triggers
-from touchline.operators.rules import latest_rule_changes, rule_state, with_rule
-from touchline.schemas import TABLES
+from touchline.operators.records import stacked
+from touchline.operators.rules import RuleLog, rule_state
+from touchline.schemas import RULE_CHANGE
 from touchline.session import run_together
 from touchline.sinks.folders import Folder
 from touchline.sinks.tables import AppendLog, SnapshotTable
@@ -16,15 +17,15 @@ class LiveRules:
     """The rules in force, carried from one micro-batch to the next."""
 
     def __init__(self, state: Folder):
-        self.in_force = SnapshotTable(state.spark, state / "rules", TABLES["rule_changes"])
+        self.in_force = SnapshotTable(state.spark, state / "rules", RULE_CHANGE)
 
-    def changelog(self, new_changes: DataFrame, batch_id: int) -> DataFrame:
+    def seen_by(self, batch_id: int, new_changes: DataFrame) -> RuleLog:
         """All that a batch's events can see: the rules before the batch and the changes within it."""
-        return new_changes.unionByName(self.in_force.read(before=batch_id))
+        return RuleLog(stacked(self.in_force.read(before=batch_id), new_changes))
 
-    def save(self, changelog: DataFrame, batch_id: int) -> None:
-        """Keep the rules that a batch's changelog leaves in force."""
-        self.in_force.write(latest_rule_changes(changelog), batch_id)
+    def save(self, rules: RuleLog, batch_id: int) -> None:
+        """Keep the rules that a batch leaves in force."""
+        self.in_force.write(rules.in_force(), batch_id)
 
 
 class RuleTaggingJob(StreamJob):
@@ -46,13 +47,9 @@ class RuleTaggingJob(StreamJob):
         return bundle(events=as_triggers(match_events), rules=rule_changes)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changelog = self.rules.changelog(part(batch, "rules"), batch_id)
-
-        def tag_events() -> None:
-            events = with_rule(part(batch, "events").distinct(), changelog)
-            self.tagged.write(events.select("*", "rule.*", rule_state().alias("rule_state")), batch_id)
-
-        run_together(self.spark, tag_events, lambda: self.rules.save(changelog, batch_id))
+        rules = self.rules.seen_by(batch_id, part(batch, "rules"))
+        tagged = rules.attach(part(batch, "events").distinct()).select("*", "rule.*", rule_state().alias("rule_state"))
+        run_together(self.spark, lambda: self.tagged.write(tagged, batch_id), lambda: self.rules.save(rules, batch_id))
 
     def result(self) -> DataFrame:
         return self.tagged.read()

@@ -23,6 +23,7 @@ class OfferWindowsJob(StreamJob):
 
     logs = ("offer_messages",)
     output_mode = "update"
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, settings: JobSettings, length: str = "10 minutes", slide: str = "5 minutes"):
         super().__init__(spark, settings)
@@ -54,9 +55,6 @@ class OfferWindowsJob(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.windows.changes.has_batch(batch_id):
-            # The output of a retried batch may be complete while Spark has yet to commit its state.
-            batch.count()
         self.windows.merge(batch, batch_id)
 
     def result(self) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from touchline.operators.bets import BetLog
 from touchline.operators.messages import accepted, dead_letters
-from touchline.operators.offers import OFFER_ORDER, as_triggers, granted
-from touchline.operators.records import incomplete, quarantined, stacked
-from touchline.operators.rules import DROP_REASONS, latest_rule_changes, outcome, with_rule
+from touchline.operators.offers import OFFER_ORDER, granted
+from touchline.operators.records import incomplete, latest_by_key, quarantined, stacked
+from touchline.operators.rules import DROP_REASONS, RuleLog, outcome
 from touchline.schemas import LONG, OFFER, OFFER_FIELDS, TEXT, TIME, merged, record
-from touchline.session import cached, run_together, scratch_dir
+from touchline.session import run_together, scratch_dir
 from touchline.sinks.keyed_log import as_json_records, from_json_records, keyed
 from touchline.sinks.offers_table import OffersTable, create_offers_table
 from touchline.sinks.tables import AppendLog
@@ -37,6 +37,7 @@ class OffersJob(StreamJob):
     """
 
     logs = ("bets", "match_events", "rule_changes")
+    caches_batches = True
     offer_record = merged(record(msg_key=TEXT), OFFER, _ORIGIN)
 
     def __init__(self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None):
@@ -51,29 +52,26 @@ class OffersJob(StreamJob):
 
     def transform(self, bets: DataFrame, match_events: DataFrame, rule_changes: DataFrame) -> DataFrame:
         refused = stacked(incomplete(bets, "bets"), incomplete(match_events, "match_events"))
-        return self._bundle(bets, match_events, rule_changes, refused)
-
-    def _bundle(self, bets: DataFrame, match_events: DataFrame, rules: DataFrame, refused: DataFrame) -> DataFrame:
-        expanded = self.open_bets.expand(bets, match_events)
-        return bundle(expanded=expanded, events=as_triggers(match_events), rules=rules, refused=refused)
+        return bundle(expanded=self.open_bets.expand(bets, match_events), rules=rule_changes, refused=refused)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sizes = batch.agg(*(F.count(name).alias(name) for name in ("events", "rules", "refused"))).first()
-            changelog = self.rules.changelog(part(batch, "rules"), batch_id)
-            writes = {
-                "events": lambda: self._decide(batch, changelog, batch_id),
-                "rules": lambda: self.rules.save(changelog, batch_id),
-                "refused": lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id),
-            }
-            run_together(self.spark, *(write for name, write in writes.items() if sizes[name]))
-
-    def _decide(self, batch: DataFrame, changelog: DataFrame, batch_id: int) -> None:
-        candidates = with_rule(self.open_bets.candidates(part(batch, "expanded")), changelog)
+        rules = self.rules.seen_by(batch_id, part(batch, "rules"))
+        events = rules.attach(part(batch, "expanded"))
         run_together(
             self.spark,
-            lambda: self.write_offers(granted(candidates), batch_id),
-            lambda: self.event_reports.write(_event_reports(part(batch, "events"), candidates), batch_id),
+            lambda: self.write_offers(granted(self.open_bets.candidates(events.where("rule.active"))), batch_id),
+            lambda: self.event_reports.write(self._reports(events), batch_id),
+            lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id),
+            lambda: self.rules.save(rules, batch_id),
+        )
+
+    def _reports(self, events: DataFrame) -> DataFrame:
+        counts = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in _OUTCOMES)
+        return (
+            self.open_bets.candidates(events, keep_unreached=True)
+            .withColumn("outcome", F.when(F.isnotnull("bet_seq"), outcome()))
+            .groupBy("event_seq", "event_id", "event_type", "rule.change_seq")
+            .agg(F.count("outcome").alias("candidates"), *counts)
         )
 
     def write_offers(self, offers: DataFrame, batch_id: int) -> None:
@@ -84,17 +82,6 @@ class OffersJob(StreamJob):
         return self.offers.read().select(*OFFER_FIELDS, *OFFER_ORDER)
 
 
-def _event_reports(events: DataFrame, candidates: DataFrame) -> DataFrame:
-    keys = ("event_seq", "event_id", "event_type")
-    judged = candidates.select(*keys, "rule.change_seq", outcome().alias("outcome"))
-    counts = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in _OUTCOMES)
-    return (
-        stacked(judged, events.select(*keys))
-        .groupBy(*keys)
-        .agg(F.max("change_seq").alias("change_seq"), F.count("outcome").alias("candidates"), *counts)
-    )
-
-
 class OffersService(OffersJob):
     """The offers job that also keeps an existing table of each player's latest offer.
 
@@ -129,7 +116,8 @@ class RawTopicOffersJob(OffersJob):
     def transform(self, topic_records: DataFrame) -> DataFrame:
         decoded = decode_json(topic_records)
         refused = quarantined(corrupt_records(decoded), "topic_records", F.col("reason"))
-        return self._bundle(*(topic_rows(decoded, topic) for topic in ("bets", "match_events", "rules")), refused)
+        expanded = self.open_bets.expand(topic_rows(decoded, "bets"), topic_rows(decoded, "match_events"))
+        return bundle(expanded=expanded, rules=topic_rows(decoded, "rules"), refused=refused)
 
     def write_offers(self, offers: DataFrame, batch_id: int) -> None:
         self.offers.write(as_json_records(offers, OFFER), batch_id)
@@ -145,7 +133,8 @@ def seed_from_history(inbox: Inbox, bets: DataFrame, rule_changes: DataFrame, cu
     force. It holds no event, so it yields no offer, and the job is free to use another shard layout.
     """
     in_history = F.col("seq") <= cut
-    open_bets, rules = BetLog(bets.where(in_history)).open_bets(), latest_rule_changes(rule_changes.where(in_history))
+    open_bets = BetLog(bets.where(in_history)).open_bets()
+    rules = latest_by_key(rule_changes.where(in_history), ["event_type"])
     inbox.deliver({"bets": open_bets, "rule_changes": rules}, through=cut)
 
 

@@ -50,7 +50,7 @@ class ShardLayout:
 
         shards = max([SHARDS_PER_PARTITION * partitions, *needed])
         # With more large matches than can be named, every match gets the lanes of the largest unnamed one.
-        lanes = min(shards, max(cls.lanes, needed[-1] if len(largest) == MAX_BUSY_KEYS else 0))
+        lanes = needed[-1] if len(largest) == MAX_BUSY_KEYS else 1
         busy = [row for row, need in zip(largest, needed) if need > lanes and row.event_id is not None]
         return cls(
             shards,
@@ -109,19 +109,23 @@ class OpenBetsState:
             )
         )
 
-    def candidates(self, expanded: DataFrame) -> DataFrame:
-        """One row per event of a micro-batch and bet that was open at it."""
+    def candidates(self, expanded: DataFrame, *, keep_unreached: bool = False) -> DataFrame:
+        """One row per event of a micro-batch and bet open at it. Columns added to ``expanded`` are kept.
+
+        With ``keep_unreached``, an event also gives a row with a null bet for each shard where it found none.
+        """
+        listed = bet_book.LISTED_COLUMNS
+        explode = F.inline_outer if keep_unreached else F.inline
+        pairs = expanded.withColumn("listed", F.arrays_zip(*listed)).drop(*listed).select("*", explode("listed"))
         if self.layout.busy_bets:
-            decided = latest_by_key(expanded.where("is_shared"), ["event_seq", "bet_id"], ["bet_seq"])
-            expanded = stacked(expanded.where("NOT is_shared"), decided.where("is_open"))
-        return expanded.select(
-            "event_seq",
-            "bet_seq",
-            "event_id",
-            "event_type",
-            "bet_id",
-            "player_id",
-            # A NaN comes back from pandas as null, and no other stake can be null here.
-            F.coalesce("stake", F.lit(math.nan)).alias("stake"),
-            from_epoch_micros(F.col("event_micros")).alias("event_time"),
-        )
+            is_shared = F.col("bet_id").isin(*self.layout.busy_bets).eqNullSafe(True)
+            decided = latest_by_key(pairs.where(is_shared).drop("listed"), ["event_seq", "bet_id"])
+            pairs = stacked(pairs.where(~is_shared), decided if keep_unreached else decided.where("is_open"))
+        return pairs.withColumns(
+            {
+                "bet_seq": F.expr("IF(is_open, seq, NULL)"),
+                # A NaN comes back from pandas as null, and no other stake can be null here.
+                "stake": F.coalesce("stake", F.lit(math.nan)),
+                "event_time": from_epoch_micros(F.col("event_micros")),
+            }
+        ).drop("listed", "seq", "is_open", "event_micros")
