@@ -1,0 +1,22 @@
+"""The jobs and reports that run from a folder of tables, by name."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_PACKAGES = ("touchline.plans", "touchline.streaming", "touchline.reports", "touchline.models")
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function whose first two parameters are ``spark`` and ``data_dir``."""
+    found = {}
+    for package in _PACKAGES:
+        for entry in pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}."):
+            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
+                takes_tables = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                if takes_tables and function.__module__ == entry.name and not name.startswith("_"):
+                    found[name] = function
+    return found

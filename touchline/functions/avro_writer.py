@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _byte(number: Column) -> Column:
+    return F.substring(F.lit(bytes(range(256))), (number + 1).cast("int"), 1)
+
+
 def _varint(number: Column, max_bytes: int) -> Column:
     """An unsigned number in groups of seven bits, lowest first, the top bit saying that more follow."""
 
     def byte(index: int, more: bool) -> Column:
         bits = F.shiftrightunsigned(number, 7 * index).bitwiseAND(0x7F)
-        return F.unhex(F.hex(bits.bitwiseOR(0x80) if more else bits))
+        return _byte(bits + 0x80 if more else bits)
 
     encoded = byte(max_bytes - 1, more=False)
     for index in reversed(range(max_bytes - 1)):
@@ -35,7 +39,7 @@ def _double(value: Column) -> Column:
 
 
 def _boolean(value: Column) -> Column:
-    return F.unhex(F.hex(value.cast("int")))
+    return _byte(value.cast("int"))
 
 
 _ENCODERS = {

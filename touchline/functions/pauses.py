@@ -25,7 +25,7 @@ def walk(batches: Iterator[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBat
 def ways_through(block: pd.DataFrame, pause: int) -> pd.DataFrame:
     """For each message that could be the first one sent in a block, which one would then be the last.
 
-    The result holds those last messages, each with the latest ``entry`` time that leads to it.
+    Neighbouring first messages that lead to the same last one share a row, whose ``entry`` is the latest of them.
     """
     moments = block.sort_values("seq").drop_duplicates("clock")
     clocks = moments["clock"].to_numpy()
@@ -33,7 +33,8 @@ def ways_through(block: pd.DataFrame, pause: int) -> pd.DataFrame:
     entries = last = np.arange(min(successor[0] + 1, len(clocks)))
     while (goes_on := successor[last] < len(clocks)).any():
         last = np.where(goes_on, successor[last], last)
-    return moments.take(last).assign(entry=clocks[entries]).drop_duplicates("seq", keep="last")
+    ends_run = np.append(last[:-1] != last[1:], True)
+    return moments.take(last[ends_run]).assign(entry=clocks[entries[ends_run]])
 
 
 def sent_before_blocks(ways: pd.DataFrame, pause: int) -> pd.DataFrame:

@@ -38,7 +38,9 @@ def train_segments(players: DataFrame, segments: int = 4, attempts: int = 4) ->
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="unscaled")
     scaler = StandardScaler(inputCol="unscaled", outputCol="features").fit(assembler.transform(players))
     with cached(scaler.transform(assembler.transform(players)).select("features")) as points:
-        learners = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment") for seed in range(attempts))
+        # The block solver fails where there are fewer distinct players than segments.
+        settings = {"k": segments, "maxIter": 50, "tol": 0.02, "solver": "row", "predictionCol": "segment"}
+        learners = (KMeans(seed=seed, **settings) for seed in range(attempts))
         fits = run_together(players.sparkSession, *(partial(learner.fit, points) for learner in learners))
     return PipelineModel([assembler, scaler, min(fits, key=lambda fit: fit.summary.trainingCost)])
 

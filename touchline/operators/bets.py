@@ -21,15 +21,19 @@ DECIDES_AT_EVENT = "seq <= event_seq AND (next_seq IS NULL OR event_seq < next_s
 
 
 class BetLog:
-    """Bet changes as stored. Every view skips rows that hold a null and counts repeated rows once."""
+    """Bet changes as stored. Every view skips rows that hold a null and counts repeated rows once.
 
-    def __init__(self, stored: DataFrame):
-        self.stored = stored
+    Hot keys are looked for in ``spread_like``, by default the stored rows themselves.
+    """
+
+    def __init__(self, stored: DataFrame, spread_like: DataFrame | None = None):
+        self.spread_like = stored if spread_like is None else spread_like
         self.kept = complete(stored)
 
     @cached_property
     def _ranges(self) -> list[KeyRanges]:
-        return ranges_by_each(self.stored, [BET_KEY, MATCH_KEY])
+        # The bet id leads because Spark sorts fastest when the first column tells most rows apart.
+        return ranges_by_each(self.spread_like, [("bet_id", "event_id"), MATCH_KEY])
 
     @property
     def by_bet(self) -> KeyRanges:
@@ -51,7 +55,7 @@ class BetLog:
 
     def changes(self, **steps: Step) -> DataFrame:
         """Every change once, with the given calculations over its bet's changes in arrival order."""
-        return self.by_bet.scan(self.by_bet.once(self.kept), **steps)
+        return self.by_bet.scan(self.kept, drop_copies=True, **steps)
 
     def effects(self) -> DataFrame:
         """Every change with its ``effect`` on the match's open bets and the ``delta`` in their number."""

@@ -36,6 +36,7 @@ class Step:
     summarise_piece: Callable[[Column, Column], Column]
     across_pieces: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column] = F.coalesce
+    counts_copies: bool = False
 
 
 def _column(value: Column | str) -> Column:
@@ -108,7 +109,7 @@ def running_sum(value: Column | str) -> Step:
     def add(own: Column, carried: Column) -> Column:
         return own + F.coalesce(carried, F.lit(0))
 
-    return Step(_column(value), _up_to(0, F.sum), lambda column, _: F.sum(column), _up_to(-1, F.sum), add)
+    return Step(_column(value), _up_to(0, F.sum), lambda column, _: F.sum(column), _up_to(-1, F.sum), add, True)
 
 
 def running_max(value: Column | str) -> Step:
@@ -125,30 +126,35 @@ class KeyRanges:
     """How rows are spread by ``keys``, none of which may be null, along the ``order`` columns.
 
     ``cuts`` holds at most ``MAX_PIECES`` sorted tuples of a key's hash and values of the order columns.
+    ``has_hot_copies`` says that a single record is repeated more often than one piece should hold.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     order_types: tuple[str, ...] = ()
     cuts: tuple[tuple, ...] = ()
+    has_hot_copies: bool = False
 
-    def once(self, rows: DataFrame) -> DataFrame:
-        """One row per record; without a hot key this shares the shuffle and sort of the next ``scan``."""
-        if self.cuts:
-            return once(rows)
-        marked = self.scan(rows, _seq_before=previous("seq"))
-        return marked.where("_seq_before IS DISTINCT FROM seq").drop("_seq_before")
+    def scan(self, rows: DataFrame, *, ties: Sequence[str] = (), drop_copies: bool = False, **steps: Step) -> DataFrame:
+        """Add one column per step, calculated over each key's rows in order and then by ``ties``.
 
-    def scan(self, rows: DataFrame, ties: Sequence[str] = (), **steps: Step) -> DataFrame:
-        """Add one column per step, calculated over each key's rows in order and then by ``ties``."""
+        ``drop_copies`` first keeps one row per ``seq``, normally within the same shuffle and sort.
+        """
+        if drop_copies and self.has_hot_copies:
+            return self.scan(once(rows), ties=ties, **steps)
         order = (*self.order, *ties)
         group = (*self.keys, "_piece") if self.cuts else self.keys
-        pieces = self._with_piece(rows) if self.cuts else rows
         window = Window.partitionBy(*group).orderBy(*order)
-        scanned = pieces.withColumns({name: s.within_piece(s.value, window) for name, s in steps.items()})
+        pieces = records = self._with_piece(rows) if self.cuts else rows
+        if drop_copies:
+            marked = pieces.withColumn("_seq_before", F.lag("seq").over(window))
+            records = marked.where("_seq_before IS DISTINCT FROM seq").drop("_seq_before")
+        scanned = records.withColumns({name: s.within_piece(s.value, window) for name, s in steps.items()})
         if not self.cuts:
             return scanned
 
+        if any(step.counts_copies for step in steps.values()):
+            pieces = records
         carried = {name: f"_carried_{name}" for name in steps}
         summaries = [s.summarise_piece(s.value, F.struct(*order)).alias(name) for name, s in steps.items()]
         by_piece = Window.partitionBy(*self.keys).orderBy("_piece")
@@ -187,28 +193,30 @@ class KeyRanges:
         """Whether a row's key is one of those that are cut into pieces."""
         return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that satisfy ``is_passed``."""
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts at or before each row of a hot key, by a binary search unrolled for codegen."""
         names = ("_hash", *self.order)
         fields = ", ".join(f"{name}: {kind}" for name, kind in zip(names, ("bigint", *self.order_types)))
-        as_json = json.dumps([dict(zip(names, cut)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(as_json), f"array<struct<{fields}>>")
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        cuts = _constant([dict(zip(names, cut)) for cut in self.cuts], f"array<struct<{fields}>>")
+        position = F.when(self.is_hot(), F.struct(_key_hash(self.keys).alias("_hash"), *self.order))
+        rows = rows.withColumns({"_position": position, "_piece": F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = F.col("_piece") + (1 << bit)
+            is_passed = F.col("_position") >= F.try_element_at(cuts, further)
+            rows = rows.withColumn("_piece", F.when(is_passed, further).otherwise(F.col("_piece")))
+        return rows.drop("_position")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(is_passed(F.get(cuts, passed + stride - 1)), passed + stride).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(F.lit(strides), F.lit(0), advance)).otherwise(0)
+    def _in_every_piece(self, rows: DataFrame) -> DataFrame:
+        pieces: dict[str, list[int]] = {}
+        for index, cut in enumerate(self.cuts):
+            pieces.setdefault(str(cut[0]), [index]).append(index + 1)
+        of_key = _constant(pieces, "map<string, array<int>>")[_key_hash(self.keys).cast("string")]
+        return rows.withColumn("_piece", F.explode_outer(F.when(self.is_hot(), of_key).otherwise(F.array(F.lit(0)))))
 
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        position = F.struct(_key_hash(self.keys).alias("_hash"), *self.order)
-        return rows.withColumn("_piece", self._count_cuts(lambda cut: cut <= position))
 
-    def _in_every_piece(self, rows: DataFrame) -> DataFrame:
-        key = _key_hash(self.keys)
-        first = self._count_cuts(lambda cut: cut["_hash"] < key)
-        last = self._count_cuts(lambda cut: cut["_hash"] <= key)
-        return rows.withColumn("_piece", F.explode(F.sequence(first, last)))
+def _constant(value: list | dict, data_type: str) -> Column:
+    """A large literal, handed to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def _join_on(
@@ -254,13 +262,10 @@ def ranges_by_each(
     ranges = []
     for index, keys in enumerate(key_sets):
         points = sorted((row[0][index], *row[1:]) for row in sample if row[0][index] is not None)
-        cuts = _hot_cuts(points, pieces, hot_key_rows * fraction)
-        ranges.append(KeyRanges(tuple(keys), tuple(order), types, cuts))
+        stride = len(points) // pieces + 1
+        hot_size = max(stride, hot_key_rows * fraction)
+        sizes = Counter(point[0] for point in points)
+        cuts = sorted({cut for cut in points[stride::stride] if sizes[cut[0]] > hot_size})
+        has_hot_copies = max(Counter(points).values(), default=0) > hot_size
+        ranges.append(KeyRanges(tuple(keys), tuple(order), types, tuple(cuts), has_hot_copies))
     return ranges
-
-
-def _hot_cuts(points: list[tuple], pieces: int, hot_points: float) -> tuple[tuple, ...]:
-    """Evenly spaced sample points, of those keys that are hot and larger than one piece."""
-    stride = len(points) // pieces + 1
-    sizes = Counter(point[0] for point in points)
-    return tuple(sorted({cut for cut in points[stride::stride] if sizes[cut[0]] > max(stride, hot_points)}))

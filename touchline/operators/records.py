@@ -31,7 +31,12 @@ def incomplete(rows: DataFrame, source: str) -> DataFrame:
 
 def once(rows: DataFrame) -> DataFrame:
     """One row per record. Copies collapse before the shuffle, however many there are."""
-    return rows.dropDuplicates(["seq"])
+    return earliest_by_key(rows, ["seq"])
+
+
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a costly column through a generator, so that the optimizer cannot copy it into later filters."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def stacked(*parts: DataFrame) -> DataFrame:

@@ -36,9 +36,13 @@ class RuleLog:
         self.is_small = small is not None
         self.changes = small if self.is_small else changes
 
+    def latest(self) -> DataFrame:
+        """The last change of each event type, deletes included."""
+        return latest_by_key(self.changes, ["event_type"])
+
     def in_force(self) -> DataFrame:
         """The change behind each rule that exists at the end of the log, active or not."""
-        return latest_by_key(self.changes, ["event_type"]).where(SETS_RULE)
+        return self.latest().where(SETS_RULE)
 
     def attach_current(self, rows: DataFrame, name: str = "rule") -> DataFrame:
         """Add the rule that each row's ``event_type`` has at the end of the log."""

@@ -21,7 +21,7 @@ COMPACTED_TOPICS = ("bets", "rules")
 def log_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one typed table per topic of the raw JSON log, and return them stacked."""
     output_dir = output_dir or scratch_dir(spark, "decoded")
-    decoded = decode_json(read_table(spark, data_dir, "topic_records").dropDuplicates(["topic", "seq"]))
+    decoded = decode_json(latest_by_key(read_table(spark, data_dir, "topic_records"), ["seq", "topic"]))
 
     def store(topic: str) -> DataFrame:
         sound = decoded.where((F.col("topic") == topic) & F.isnull("reason"))

@@ -8,7 +8,7 @@ from touchline.operators.messages import UNREPAIRABLE_ERRORS, accepted, dead_let
 from touchline.operators.records import once, stacked
 from touchline.schemas import OFFER_FIELDS
 from touchline.session import run_together, scratch_dir
-from touchline.sinks.offers_table import OffersTable, create_offers_table
+from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
 from touchline.sinks.tables import SnapshotTable
 from touchline.sources.tables import read_tables
 
@@ -50,8 +50,7 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str, output_dir: str | No
     lost = once(dead_letters(messages).where(F.col("error").isin(*UNREPAIRABLE_ERRORS)))
 
     def table_with_accepted_messages() -> OffersTable:
-        create_offers_table(player_offers, f"{output_dir}/player_offers")
-        table = OffersTable(spark, f"{output_dir}/player_offers")
+        table = copy_as_offers_table(player_offers, f"{output_dir}/player_offers")
         table.upsert(accepted(messages), _ACCEPTED_BATCH, order=["seq"], time="logged_at")
         return table
 

@@ -60,6 +60,19 @@ def offers_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _carried_fields(messages: DataFrame) -> DataFrame:
+    """One row per message and distinct field name in it; an extra field may repeat a declared one."""
+    extra_names = F.expr("coalesce(extra_fields.name, array())")
+    filled_extras = F.expr("coalesce(filter(extra_fields, field -> field.value IS NOT NULL).name, array())")
+    filled = F.concat(F.array(*(F.when(F.isnotnull(name), name) for name in OFFER_FIELDS)), filled_extras)
+    return (
+        messages.withColumn("filled", filled)
+        .withColumn("field_name", F.explode(F.array_union(F.lit(list(OFFER_FIELDS)), extra_names)))
+        .where("field_name IS NOT NULL")
+        .selectExpr("seq", "field_name", "array_contains(filled, field_name) AS is_filled")
+    )
+
+
 def field_coverage(messages: DataFrame, target_path: str) -> DataFrame:
     """Compare the fields that messages carry with the columns of a Parquet table, which is only looked at."""
     spark = messages.sparkSession
@@ -67,13 +80,7 @@ def field_coverage(messages: DataFrame, target_path: str) -> DataFrame:
         raise MissingTable(f"the target table {target_path} does not exist")
     columns = spark.read.parquet(target_path).columns
 
-    declared = ", ".join(f"struct('{name}' AS field_name, {name} IS NOT NULL AS is_filled)" for name in OFFER_FIELDS)
-    extra = """transform(
-        array_distinct(array_compact(coalesce(extra_fields.name, array()))),
-        given -> struct(given AS field_name,
-                        exists(extra_fields, field -> field.name <=> given AND field.value IS NOT NULL) AS is_filled)
-    )"""
-    carried = once(messages).selectExpr("seq", f"inline(concat(array({declared}), {extra}))")
+    carried = _carried_fields(once(messages))
     in_target = spark.range(1).select(F.explode(F.lit(columns)).alias("field_name"))
     verdict = (
         F.when(F.count("seq") == 0, "target_only")
@@ -102,8 +109,8 @@ def overwritten_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reward, how soon its offers are replaced by the player's next one, with the exact median."""
     messages = read_table(spark, data_dir, "offer_messages")
     by_player = ranges_by(messages, ["player_id"])
-    offers = by_player.once(delivered(messages).withColumn("logged", epoch_micros("logged_at")))
-    lifetimes = by_player.scan(offers, successor=following(F.struct("logged", "reward"))).withColumn(
+    offers = delivered(messages).withColumn("logged", epoch_micros("logged_at"))
+    lifetimes = by_player.scan(offers, drop_copies=True, successor=following(F.struct("logged", "reward"))).withColumn(
         "lifetime", F.expr("IF(successor.logged < logged, 0, successor.logged - logged)")
     )
     by_other_reward = F.count_if(F.expr("successor.reward != reward")).alias("by_other_reward")

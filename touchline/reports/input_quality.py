@@ -28,7 +28,7 @@ def bet_lifecycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     bets = read_table(spark, data_dir, "bets")
     by_id, by_bet = ranges_by_each(bets, [["bet_id"], BET_KEY])
     changes = by_bet.scan(
-        by_id.scan(by_id.once(complete(bets)), first_match=first_known("event_id")),
+        by_id.scan(complete(bets), drop_copies=True, first_match=first_known("event_id")),
         before=previous(F.struct("player_id", "market", "stake", "status")),
         first_open_seq=first_known(F.expr(f"IF({IS_OPEN}, seq, NULL)")),
     )

@@ -24,7 +24,7 @@ def player_links(bets: DataFrame, within: timedelta = ECHO_WITHIN, matches: int
     more than ``within`` later. Only neighbours in time are compared, so pairs never outnumber placements.
     """
     log = BetLog(bets.withColumn("sent", epoch_micros("sent_at")))
-    alike = ranges_by(log.stored, ["event_id", "market", "stake"], ["sent", "seq"])
+    alike = ranges_by(log.spread_like, ["event_id", "market", "stake"], ["sent", "seq"])
     neighbours = alike.scan(log.placements().where(is_finite()), before=previous(F.struct("player_id", "sent")))
     echoes = neighbours.where(f"player_id != before.player_id AND sent - before.sent <= {micros(within)}")
     pair = ("player_id", "before.player_id")

@@ -33,7 +33,7 @@ def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     by_type = ranges_by(rule_changes, ["event_type"])
-    versions = by_type.scan(by_type.once(rule_changes), next_seq=following("seq")).selectExpr(
+    versions = by_type.scan(rule_changes, drop_copies=True, next_seq=following("seq")).selectExpr(
         "seq AS rule_seq", "event_type", "op", "min_stake", "reward", "active", "next_seq"
     )
     return versions.join(impact, "rule_seq", "left").fillna(0, impact.columns[1:])

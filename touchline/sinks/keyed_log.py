@@ -40,5 +40,5 @@ def partitioned(records: DataFrame, partitions: int) -> DataFrame:
     placed = records.withColumn("partition_no", F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int"))
     by_key, by_partition = ranges_by_each(placed, [["msg_key"], ["partition_no"]])
     count = running_sum(F.lit(1))
-    positioned = by_key.scan(by_key.once(placed), key_position=count)
+    positioned = by_key.scan(placed, drop_copies=True, key_position=count)
     return by_partition.scan(positioned, log_offset=count).withColumn("log_offset", F.col("log_offset") - 1)

@@ -1,6 +1,7 @@
 """The table that holds each player's latest offer."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,14 @@ from touchline.schemas import OFFER, OFFER_FIELDS, require_columns
 from touchline.sinks.tables import KeyedTable
 
 
-def create_offers_table(rows: DataFrame, path: str) -> None:
-    """Set up an offers table with the given rows and columns, unless one is there already."""
-    KeyedTable(rows.sparkSession, path, ["player_id"], rows.schema).load(rows)
+class OffersSink(Protocol):
+    """An existing table with one row per player, in files or in a database."""
+
+    def read(self) -> DataFrame:
+        """One row per player."""
+
+    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> None:
+        """Write each player's last offer by ``order``; doing so again for a batch changes nothing."""
 
 
 class OffersTable:
@@ -29,6 +35,10 @@ class OffersTable:
         """One row per player."""
         return self.table.read()
 
+    def last_batch_id(self) -> int:
+        """The number of the latest upsert, -1 before the first."""
+        return self.table.last_batch_id()
+
     def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> None:
         """Write each player's last offer by ``order``.
 
@@ -41,3 +51,9 @@ class OffersTable:
         if "updated_at" in untouched:
             untouched["updated_at"] = F.expr("IF(stored IS NULL, updated_at, stored.updated_at)")
         self.table.merge(latest.join(stored, "player_id", "left").withColumns(untouched), batch_id)
+
+
+def copy_as_offers_table(rows: DataFrame, path: str) -> OffersTable:
+    """Set up an offers table with the given rows and columns, unless one is there already, and open it."""
+    KeyedTable(rows.sparkSession, path, ["player_id"], rows.schema).load(rows)
+    return OffersTable(rows.sparkSession, path)

@@ -6,6 +6,7 @@ writer, and its file system must rename atomically, as Spark's streaming checkpo
 """
 
 from collections.abc import Callable, Sequence
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ class MissingTable(FileNotFoundError):
     """Nothing has been stored at a location that must already hold a table."""
 
 
+@runtime_checkable
+class BatchedOutput(Protocol):
+    """Anything that remembers which batches were written to it."""
+
+    def last_batch_id(self) -> int:
+        """The number of the latest batch, -1 before the first."""
+
+
 class _Batches:
     """The numbered batches in one folder. Without a ``schema``, reading needs a written batch."""
 
@@ -42,6 +51,10 @@ class _Batches:
         ids = (int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX))
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
+    def last_batch_id(self) -> int:
+        """The number of the latest batch, -1 before the first."""
+        return max(self.batch_ids(), default=-1)
+
     def batch_path(self, batch_id: int) -> str:
         """Where a batch lies."""
         return self.folder / f"{_PREFIX}{batch_id}"
@@ -54,7 +67,7 @@ class _Batches:
         """Store the rows as the given batch unless it is stored already; by default as the next one."""
         self.schema = self.schema or rows.schema
         if batch_id is None:
-            batch_id = max(self.batch_ids(), default=-1) + 1
+            batch_id = self.last_batch_id() + 1
         if not self.has_batch(batch_id):
             staged = self.folder.staging_path()
             rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(staged)
@@ -133,7 +146,7 @@ class KeyedTable:
 
     def last_batch_id(self) -> int:
         """The number of the latest merge, -1 before the first."""
-        return max([*self.snapshots.batch_ids(), *self.changes.batch_ids()], default=-1)
+        return max(self.snapshots.last_batch_id(), self.changes.last_batch_id())
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows

@@ -6,12 +6,12 @@ and a ``source`` that names the table. Every step is row by row, so it serves ba
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.json_fields import json_field, json_type, with_json_object
-from touchline.schemas import RULE, TABLES, TEXT
+from touchline.operators.json_objects import with_json_object
+from touchline.schemas import RULE, TABLES, TEXT, record
 
 SNAPSHOT_SEQ = -1
 
@@ -43,25 +43,20 @@ class CapturedTable:
 
         Changes to other tables are left out, which keeps a sink's own writes from looping back.
         """
-        parsed = with_json_object(db_changes, "envelope", "_object")
-        has_source = F.coalesce(json_type("_object", "source").startswith("OBJECT"), F.lit(False))
-        is_this_table = (json_field("_object", "source.schema", TEXT) == self.schema_name) & (
-            json_field("_object", "source.table", TEXT) == self.table_name
-        )
-        change = F.struct(json_field("_object", "op", TEXT).alias("op"), self._image("before"), self._image("after"))
+        envelope = record(before=self.row, after=self.row, op=TEXT, source=record(schema=TEXT, table=TEXT))
+        is_this_table = (F.col("source.schema") == self.schema_name) & (F.col("source.table") == self.table_name)
         required = " AND ".join(f"after.{name} IS NOT NULL" for name in (self.key, *self.required))
-        reason = (
-            F.when(F.isnull("envelope"), "null_envelope")
-            .when(F.isnull("_object"), "not_object")
-            .when(~has_source, "no_source")
-            .when(F.expr("op IS NULL OR op NOT IN ('c', 'u', 'r', 'd')"), "unknown_op")
-            .when(F.expr(f"IF(op = 'd', before.{self.key} IS NULL, NOT ({required}))"), "bad_image")
-        )
+        reason = f"""CASE WHEN envelope IS NULL THEN 'null_envelope'
+                          WHEN _object IS NULL THEN 'not_object'
+                          WHEN source IS NULL THEN 'no_source'
+                          WHEN op IS NULL OR op NOT IN ('c', 'u', 'r', 'd') THEN 'unknown_op'
+                          WHEN IF(op = 'd', before.{self.key} IS NULL, NOT ({required})) THEN 'bad_image' END"""
         return (
-            parsed.where(is_this_table | ~has_source)
-            .select("*", F.inline(F.array(change)))
-            .withColumn("reason", reason)
-            .drop("_object")
+            with_json_object(db_changes, "envelope", "_object", envelope)
+            .select("*", "_object.*")
+            .where(is_this_table | F.isnull("source"))
+            .withColumn("reason", F.expr(reason))
+            .drop("_object", "source")
         )
 
     def changelog(self, envelopes: DataFrame) -> DataFrame:
@@ -70,10 +65,6 @@ class CapturedTable:
         others = (f"IF(op = 'd', NULL, after.{name}) AS {name}" for name in self.row.names[1:])
         return envelopes.where("reason IS NULL").selectExpr("seq", "op", key, *others)
 
-    def _image(self, name: str) -> Column:
-        fields = (json_field("_object", f"{name}.{field.name}", field.dataType).alias(field.name) for field in self.row)
-        return F.struct(*fields).alias(name)
-
 
 RULES_TABLE = CapturedTable("public", "offer_rules", RULE, required=("min_stake", "reward", "active"))
 OFFERS_TABLE = CapturedTable("public", "player_offers", TABLES["player_offers"])

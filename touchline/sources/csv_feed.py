@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text_cells import cast_cell, split_cells
 from touchline.operators.key_ranges import first_known, ranges_by_each, running_sum
-from touchline.operators.records import stacked
+from touchline.operators.records import computed_once, stacked
 from touchline.schemas import BET, MATCH_EVENT, RULE_DRAFT, TEXT
 from touchline.session import materialize
 
@@ -59,8 +59,7 @@ def read_feed_files(spark: SparkSession, path: str, topic: str, first_seq: int =
 def _data_lines(lines: DataFrame, topic: str) -> DataFrame:
     """The topic's lines without headers and blank lines, split into ``_cells``."""
     is_data = (F.col("topic") == topic) & (F.col("line_no") != 1) & (F.btrim("line_text", F.lit(" \t")) != "")
-    # A generator keeps the optimizer from splitting the line again for every cell that a filter tests.
-    return lines.where(is_data).withColumn("_cells", F.explode(F.array(split_cells(F.col("line_text")))))
+    return computed_once(lines.where(is_data), "_cells", split_cells(F.col("line_text")))
 
 
 def parse_lines(lines: DataFrame, topic: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.records import stacked
 from touchline.schemas import LONG, TABLES, TEXT, merged, record
+from touchline.session import overridden
 from touchline.sinks.folders import Folder
 
 _PREFIX = "through="
@@ -41,18 +42,31 @@ class Inbox:
         return max(_ends(self.folder), default=None)
 
     def deliver(self, logs: Mapping[str, DataFrame], through: int) -> None:
-        """Hand over the rows of the logs that follow the last delivery, up to and including ``through``."""
+        """Hand over the rows of the logs that follow the last delivery, up to and including ``through``.
+
+        A range that has been delivered is not delivered again, so a producer can safely retry.
+        """
         last = self.last_seq()
+        if last is not None and through <= last:
+            return
         is_due = F.col("seq") <= through if last is None else F.col("seq").between(last + 1, through)
-        due = {name: rows.where(is_due) for name, rows in logs.items()}
-        for end, staged in self.stage(due, F.lit(through)).items():
-            self.release(staged, end)
+        staged = self.stage({name: rows.where(is_due) for name, rows in logs.items()}, F.lit(through))
+        if staged:
+            self.release(staged[through], through)
+        else:
+            Folder(self.spark, self.folder / f"{_PREFIX}{through}").create()
+
+    def stage(self, logs: Mapping[str, DataFrame], through: Column, rows_per_file: int = 0) -> dict[int, str]:
+        """Write any number of deliveries out of sight in one pass; returns their folders in order.
 
-    def stage(self, logs: Mapping[str, DataFrame], through: Column) -> dict[int, str]:
-        """Write any number of deliveries out of sight in one pass; returns their folders in order."""
+        A job reads a delivery with one task per file at most, so ``rows_per_file`` sets its parallelism.
+        """
         staging = Folder(self.spark, self.folder.staging_path())
         rows = stacked(*(rows.withColumn("log", F.lit(name)) for name, rows in logs.items()))
-        rows.withColumn("through", through).write.partitionBy("through", "log").parquet(staging.path)
+        writer = rows.withColumn("through", through).write.option("maxRecordsPerFile", rows_per_file)
+        # Keeping a few files open at once saves sorting every task's rows by folder.
+        with overridden(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            writer.partitionBy("through", "log").parquet(staging.path)
         return {end: staging / f"{_PREFIX}{end}" for end in _ends(staging)}
 
     def release(self, staged: str, through: int) -> None:

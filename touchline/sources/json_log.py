@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.json_fields import json_field, with_json_object
+from touchline.operators.json_objects import with_json_object
 from touchline.operators.records import has_no_null
 from touchline.schemas import BET, MATCH_EVENT, RULE, merged
 
@@ -23,7 +23,7 @@ def decode_json(records: DataFrame) -> DataFrame:
     fields = {}
     for field in FIELDS:
         topics = [name for name, payload in PAYLOADS.items() if field.name in payload.names]
-        fields[field.name] = F.when(topic.isin(topics), json_field("_object", field.name, field.dataType))
+        fields[field.name] = F.when(topic.isin(topics), F.col(f"_object.{field.name}"))
     fields["event_type"] = F.when(deleted, F.col("msg_key")).otherwise(fields["event_type"])
 
     reason = (
@@ -35,9 +35,7 @@ def decode_json(records: DataFrame) -> DataFrame:
     for name, payload in PAYLOADS.items():
         reason = reason.when((topic == name) & ~has_no_null(payload.names), "bad_field")
 
-    # A generator keeps the optimizer from copying the field lookups into later filters on the reason.
-    typed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
-    parsed = with_json_object(records, "msg_value", "_object").select("*", typed)
+    parsed = with_json_object(records, "msg_value", "_object", FIELDS).withColumns(fields)
     return parsed.withColumns({"deleted": deleted, "reason": reason}).drop("_object")
 
 

@@ -11,11 +11,11 @@ from touchline.operators.bets import BET_KEY, IS_OPEN, MATCH_KEY, BetLog
 from touchline.operators.key_ranges import ranges_by, running_sum
 from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.schemas import TABLES, TEXT, merged, record
-from touchline.session import cached, run_together
+from touchline.session import run_together
 from touchline.sinks.keyed_log import keyed
 from touchline.sinks.open_bets_table import OpenBetsTable
 from touchline.sinks.tables import AppendLog, KeyedTable, SnapshotTable
-from touchline.streaming.job import FINAL_BATCH, JobSettings, StreamJob
+from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
 SETTLE_WITHIN = timedelta(hours=6)
@@ -29,6 +29,7 @@ class OpenBetsChangelogJob(StreamJob):
     def __init__(self, spark: SparkSession, settings: JobSettings):
         super().__init__(spark, settings)
         self.open_bets = OpenBetsTable(spark, self.state / "open_bets")
+        self.counts = KeyedTable(spark, self.state / "counts", MATCH_KEY, "event_id string, seq long, open_bets long")
         self.changelog = AppendLog(
             spark,
             self.output / "open_bets_changelog",
@@ -43,12 +44,15 @@ class OpenBetsChangelogJob(StreamJob):
         run_together(self.spark, lambda: self._publish(batch, batch_id), lambda: self.open_bets.apply(batch, batch_id))
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        # The bets held from earlier batches come first in order, so they start off each match's count.
-        held = self.open_bets.on_matches(batch, before=batch_id).withColumn("is_new", F.lit(False))
-        with cached(stacked(batch.withColumn("is_new", F.lit(True)), held)) as changes:
-            log = BetLog(changes)
-            counted = log.by_match.scan(log.effects(), open_bets=running_sum("delta"))
-            self.changelog.write(keyed(counted.where("is_new"), "event_id"), batch_id)
+        # A held bet and a stored count both carry the seq of an earlier change, so they come first in order.
+        held = self.open_bets.lookup(batch, before=batch_id)
+        log = BetLog(stacked(batch.withColumn("is_new", F.lit(True)), held.withColumn("is_new", F.lit(False))), batch)
+        counts = self.counts.lookup(batch, before=batch_id).withColumnRenamed("open_bets", "delta")
+        counted = log.by_match.scan(stacked(log.effects().where("is_new"), counts), open_bets=running_sum("delta"))
+        self.changelog.write(keyed(counted.where("is_new"), "event_id"), batch_id)
+
+        latest = latest_by_key(self.changelog.read_batches([batch_id]), MATCH_KEY)
+        self.counts.merge(latest.withColumn("deleted", F.col("open_bets") == 0), batch_id)
 
     def result(self) -> DataFrame:
         return self.changelog.read().drop("msg_key")
@@ -159,11 +163,10 @@ class OverdueBetsJob(StreamJob):
         self.alerts.write(overdue.withColumn("deadline", from_epoch_micros(F.col("due"))), batch_id)
 
     def finish(self) -> None:
-        self._close_input()
-        recent = self.recent.read()
+        batch_id, recent = self._final_batch_id(), self.recent.read()
         newest = recent.agg(F.max(epoch_micros("logged_at"))).first()[0]
         if newest is not None:
-            self._alert(recent, self._is_pending(newest) & (F.col("due") <= newest), FINAL_BATCH)
+            self._alert(recent, self._is_pending(newest) & (F.col("due") <= newest), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

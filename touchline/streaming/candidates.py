@@ -10,15 +10,16 @@ from touchline.operators.bets import IS_OPEN, MATCH_KEY
 from touchline.operators.key_ranges import ranges_by
 from touchline.operators.offers import as_triggers
 from touchline.operators.records import complete, latest_by_key, stacked
-from touchline.session import run_together
+from touchline.session import cached, run_together
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.sources.tables import read_table
-from touchline.streaming.job import FINAL_BATCH, JobSettings, StreamJob, bundle, part
+from touchline.streaming.job import JobSettings, StreamJob, bundle, part
 from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
 from touchline.streaming.replay import Replay
 
 WAIT = timedelta(seconds=5)
 
+_ON_ARRIVAL, _IN_THE_WAIT = "bet_seq <= event_seq", "bet_seq > event_seq"
 _CANDIDATE = (
     "event_seq long, bet_seq long, event_id string, event_type string, bet_id string, player_id string, "
     "stake double"
@@ -80,15 +81,17 @@ class AlignedFanOutJob(StreamJob):
         held = self.held.read(before=batch_id)
         new_events = part(batch, "events").distinct()
         events = stacked(new_events, held.where("bet_id IS NULL").select(*new_events.columns))
-        on_arrival = self.open_bets.candidates(part(batch, "expanded")).withColumn("is_open", F.lit(True))
-        rows = stacked(on_arrival, self._in_the_wait(part(batch, "changes"), events), new_events, held)
-
+        on_arrival = self.open_bets.candidates(part(batch, "expanded"))
         has_waited = epoch_micros("event_time") < newest - micros(self.wait + self.settings.clock_slack)
-        run_together(
-            self.spark,
-            lambda: self._release(rows.where(has_waited), batch_id),
-            lambda: self.held.write(rows.where(~has_waited), batch_id),
-        )
+        with cached(self._in_the_wait(part(batch, "changes"), events)) as in_the_wait:
+            in_the_wait.count()
+            early = stacked(on_arrival, held.where(_ON_ARRIVAL))
+            late = stacked(in_the_wait, held.where(_IN_THE_WAIT))
+            run_together(
+                self.spark,
+                lambda: self._release(early.where(has_waited), late.where(has_waited), batch_id),
+                lambda: self.held.write(stacked(events, early, late).where(~has_waited), batch_id),
+            )
 
     def _in_the_wait(self, changes: DataFrame, events: DataFrame) -> DataFrame:
         overtaken = (
@@ -99,13 +102,16 @@ class AlignedFanOutJob(StreamJob):
         pairs = ranges_by(changes, MATCH_KEY).join(changes, events, overtaken)
         return pairs.withColumnRenamed("seq", "bet_seq").withColumn("is_open", F.expr(IS_OPEN))
 
-    def _release(self, rows: DataFrame, batch_id: int) -> None:
-        decided = latest_by_key(rows.where("bet_id IS NOT NULL"), ["event_seq", "bet_id"], ["bet_seq"])
-        self.candidates.write(decided.where("is_open").withColumn("waited", F.expr("bet_seq > event_seq")), batch_id)
+    def _release(self, early: DataFrame, late: DataFrame, batch_id: int) -> None:
+        """Few sightings are late, so they are resolved alone and the many early ones only checked against them."""
+        pair = ["event_seq", "bet_id"]
+        unchanged = early.join(late.select(*pair), pair, "left_anti")
+        decided = stacked(unchanged, latest_by_key(late, pair, ["bet_seq"]).where("is_open"))
+        self.candidates.write(decided.withColumn("waited", F.expr(_IN_THE_WAIT)), batch_id)
 
     def finish(self) -> None:
-        self._close_input()
-        self._release(self.held.read(), FINAL_BATCH)
+        held = self.held.read()
+        self._release(held.where(_ON_ARRIVAL), held.where(_IN_THE_WAIT), self._final_batch_id())
 
     def result(self) -> DataFrame:
         return self.candidates.read()

@@ -8,6 +8,7 @@ therefore decides as it did the first time and adds nothing twice.
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.records import stacked
 from touchline.session import cached, overridden
 from touchline.sinks.folders import Folder
+from touchline.sinks.tables import BatchedOutput
 from touchline.sources.inbox import Inbox
 
-# The id under which a job writes what it still held when its input ended.
-FINAL_BATCH = 2**62
-
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,7 +43,7 @@ class JobSettings:
     output_dir: str
     state_dir: str
     partitions: int | None = None
-    clock_slack: timedelta = timedelta(minutes=1)
+    clock_slack: timedelta = timedelta(seconds=1)
 
     @classmethod
     def under(cls, folder: str, **others) -> "JobSettings":
@@ -56,7 +55,6 @@ class StreamJob(ABC):
     """A job that follows the ``logs`` of an inbox. Started again, it resumes where it stopped."""
 
     logs: ClassVar[tuple[str, ...]]
-    output_mode: ClassVar[str] = "append"
     # Set by jobs whose ``transform`` is costly or keeps state in Spark's state store. That state is committed
     # by computing the batch, which must happen even if a retry finds every output written already.
     caches_batches: ClassVar[bool] = False
@@ -81,10 +79,10 @@ class StreamJob(ABC):
 
     def start(self, *, until_caught_up: bool = False, interval: str = "0 seconds") -> StreamingQuery:
         """Start the job. It runs until it is stopped, or only until it has read what is there now."""
-        if self.state.has("finished"):
+        if self.state.has("final_batch_id"):
             raise RuntimeError(f"the input of the job in {self.state.path} was declared finished")
         stream = self.transform(*Inbox(self.spark, self.settings.inbox).streams(self.logs).values())
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = stream.writeStream.foreachBatch(partial(self._run_batch, self._reserve_batch_id("first_batch_id")))
         writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
         settings = dict(_STREAM_SETTINGS)
         if self.settings.partitions:
@@ -99,21 +97,30 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Declare that the stopped job will get no more input; jobs that hold rows back release them."""
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _run_batch(self, first_batch_id: int, batch: DataFrame, number: int) -> None:
         # A stateful stream's own session has adaptive execution off. A union that starts from the job's
         # session runs there instead, where small shuffles are merged and skewed joins are split.
         batch = stacked(self.spark.sql("SELECT 1 LIMIT 0").select(), batch)
         if not self.caches_batches:
-            self.write_batch(batch, batch_id)
+            self.write_batch(batch, first_batch_id + number)
             return
         with cached(batch):
             batch.count()
-            self.write_batch(batch, batch_id)
+            self.write_batch(batch, first_batch_id + number)
+
+    def _final_batch_id(self) -> int:
+        """The id for what ``finish`` releases. Later starts are refused, as they could not take that back."""
+        return self._reserve_batch_id("final_batch_id")
+
+    def _reserve_batch_id(self, name: str) -> int:
+        """The next id that none of the job's outputs has used, fixed the first time it is asked for.
 
-    def _close_input(self) -> None:
-        """Refuse later starts, which could no longer take back what ``finish`` releases."""
-        if not self.state.has("finished"):
-            self.state.write_text("finished", "")
+        Spark numbers a new job's batches from 0, and outputs that the job takes over would skip those.
+        """
+        if not self.state.has(name):
+            used = [output.last_batch_id() for output in vars(self).values() if isinstance(output, BatchedOutput)]
+            self.state.write_text(name, str(max(used, default=-1) + 1))
+        return int(self.state.read_text(name))
 
 
 def bundle(**streams: DataFrame) -> DataFrame:

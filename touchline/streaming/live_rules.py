@@ -17,15 +17,15 @@ class LiveRules:
     """The rules in force, carried from one micro-batch to the next."""
 
     def __init__(self, state: Folder):
-        self.in_force = SnapshotTable(state.spark, state / "rules", RULE_CHANGE)
+        self.latest = SnapshotTable(state.spark, state / "rules", RULE_CHANGE)
 
     def seen_by(self, batch_id: int, new_changes: DataFrame) -> RuleLog:
         """All that a batch's events can see: the rules before the batch and the changes within it."""
-        return RuleLog(stacked(self.in_force.read(before=batch_id), new_changes))
+        return RuleLog(stacked(self.latest.read(before=batch_id), new_changes))
 
     def save(self, rules: RuleLog, batch_id: int) -> None:
-        """Keep the rules that a batch leaves in force."""
-        self.in_force.write(rules.in_force(), batch_id)
+        """Keep the last change of each event type for the batches to come."""
+        self.latest.write(rules.latest(), batch_id)
 
 
 class RuleTaggingJob(StreamJob):

@@ -1,15 +1,17 @@
 """Jobs that watch the traffic: offers per time window, and the keys that dominate the bet stream."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import epoch_micros, from_epoch_micros
+from touchline.functions.clock import epoch_micros, floor_div, from_epoch_micros, micros
 from touchline.functions.stakes import total_stake
 from touchline.operators.messages import delivered
 from touchline.operators.records import stacked
-from touchline.sinks.tables import KeyedTable, SnapshotTable
+from touchline.session import run_together
+from touchline.sinks.tables import AppendLog, KeyedTable, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
@@ -17,17 +19,21 @@ from touchline.streaming.replay import replay_tables
 class OfferWindowsJob(StreamJob):
     """Keeps a table of the offers, distinct players and stake per reward in sliding windows of arrival time.
 
-    A window is upserted whenever it changes, so the newest ones are always there. Its state is freed once
-    the stream has passed its end by more than the settings' ``clock_slack``.
+    No watermark closes a window, so no message is ever too late, and the newest windows are always there.
+    Each batch logs its sums per player and ``slide``, then recounts and upserts the windows that it touched.
+    The length of a window is a whole number of slides.
     """
 
     logs = ("offer_messages",)
-    output_mode = "update"
-    caches_batches = True
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, length: str = "10 minutes", slide: str = "5 minutes"):
+    def __init__(
+        self, spark: SparkSession, settings: JobSettings, slide: timedelta = timedelta(minutes=5), slides_per_window: int = 2
+    ):
         super().__init__(spark, settings)
-        self.length, self.slide = length, slide
+        self.slide, self.slides_per_window = micros(slide), slides_per_window
+        self.shares = AppendLog(
+            spark, self.state / "shares", "slot long, reward string, player_id string, offers long, total_stake double"
+        )
         self.windows = KeyedTable(
             spark,
             self.output / "offer_windows",
@@ -36,26 +42,33 @@ class OfferWindowsJob(StreamJob):
         )
 
     def transform(self, offer_messages: DataFrame) -> DataFrame:
-        # Spark drops rows that lie exactly on the watermark, hence the extra second.
-        delay = math.ceil(self.settings.clock_slack.total_seconds()) + 1
-        messages = (
-            delivered(offer_messages)
-            .withColumn("arrived", F.timestamp_micros(epoch_micros("logged_at")))
-            .withWatermark("arrived", f"{delay} seconds")
-        )
-        window = F.window("arrived", self.length, self.slide)
-        offers = messages.dropDuplicates(["seq", "arrived"]).select(window, "reward", "seq", "stake")
-        # Streams have no distinct count, so each player is let through once per window and then counted.
-        players = messages.select(window, "reward", "player_id").dropDuplicates()
-        return (
-            stacked(offers, players)
-            .groupBy("window", "reward")
-            .agg(F.count("seq").alias("offers"), F.count("player_id").alias("players"), total_stake().alias("total_stake"))
-            .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
-        )
+        slot = floor_div(epoch_micros("logged_at"), self.slide).alias("slot")
+        return delivered(offer_messages).select("seq", slot, "reward", "player_id", "stake")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.merge(batch, batch_id)
+        per_player = batch.distinct().groupBy("slot", "reward", "player_id")
+        _, (first, last) = run_together(
+            self.spark,
+            lambda: self.shares.write(per_player.agg(F.count("*").alias("offers"), total_stake().alias("total_stake")), batch_id),
+            batch.agg(F.min("slot"), F.max("slot")).first,
+        )
+        if first is None:
+            return
+        # The range on the slot reaches the Parquet reader, which skips the files of all other times.
+        reach = self.slides_per_window - 1
+        windows = (
+            self.shares.read(before=batch_id + 1)
+            .where(F.col("slot").between(first - reach, last + reach))
+            .withColumn("slot", F.explode(F.sequence(F.col("slot") - reach, "slot")))
+            .where(F.col("slot").between(first - reach, last))
+            .groupBy(from_epoch_micros(F.col("slot") * self.slide).alias("window_start"), "reward")
+            .agg(
+                F.sum("offers").alias("offers"),
+                F.count_distinct("player_id").alias("players"),
+                F.sum("total_stake").alias("total_stake"),
+            )
+        )
+        self.windows.merge(windows, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -7,11 +7,11 @@ from touchline.operators.bets import BetLog
 from touchline.operators.messages import accepted, dead_letters
 from touchline.operators.offers import OFFER_ORDER, granted
 from touchline.operators.records import incomplete, latest_by_key, quarantined, stacked
-from touchline.operators.rules import DROP_REASONS, RuleLog, outcome
+from touchline.operators.rules import DROP_REASONS, outcome
 from touchline.schemas import LONG, OFFER, OFFER_FIELDS, TEXT, TIME, merged, record
 from touchline.session import run_together, scratch_dir
 from touchline.sinks.keyed_log import as_json_records, from_json_records, keyed
-from touchline.sinks.offers_table import OffersTable, create_offers_table
+from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
 from touchline.sinks.tables import AppendLog
 from touchline.sources.inbox import Inbox
 from touchline.sources.json_log import corrupt_records, decode_json, topic_rows
@@ -89,10 +89,10 @@ class OffersService(OffersJob):
     """
 
     def __init__(
-        self, spark: SparkSession, settings: JobSettings, table_path: str, layout: ShardLayout | None = None
+        self, spark: SparkSession, settings: JobSettings, table: OffersSink, layout: ShardLayout | None = None
     ):
-        self.table = OffersTable(spark, table_path)
         super().__init__(spark, settings, layout)
+        self.table = table
         self.dead_letters = AppendLog(spark, self.output / "dead_letters", merged(record(error=TEXT), OFFER, _ORIGIN))
 
     def write_offers(self, offers: DataFrame, batch_id: int) -> None:
@@ -149,10 +149,9 @@ def stream_offers_to_table(spark: SparkSession, data_dir: str, work_dir: str | N
     """Stream the stored logs through the whole service into a copy of the offers table, and return that."""
     replay = Replay.of_tables(spark, data_dir, OffersService.logs, work_dir)
     bets, player_offers = read_tables(spark, data_dir, "bets", "player_offers")
-    table_path = f"{replay.settings.output_dir}/player_offers"
-    create_offers_table(player_offers, table_path)
+    table = copy_as_offers_table(player_offers, f"{replay.settings.output_dir}/player_offers")
     layout = ShardLayout.fitted_to(bets, replay.settings.partitions)
-    return replay.run(OffersService(spark, replay.settings, table_path, layout))
+    return replay.run(OffersService(spark, replay.settings, table, layout))
 
 
 def stream_offers_from_raw_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

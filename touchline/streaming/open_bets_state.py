@@ -40,8 +40,13 @@ class ShardLayout:
     busy_bets: tuple[str, ...] = ()
 
     @classmethod
-    def fitted_to(cls, bets: DataFrame, partitions: int, changes_per_shard: int = CHANGES_PER_SHARD) -> "ShardLayout":
-        """A layout in which no shard gets much more than ``changes_per_shard`` of a stored log."""
+    def fitted_to(
+        cls, bets: DataFrame, partitions: int, changes_per_shard: int = CHANGES_PER_SHARD, min_lanes: int = 1
+    ) -> "ShardLayout":
+        """A layout in which no shard gets much more than ``changes_per_shard`` of a stored log.
+
+        Raise ``min_lanes`` for a job that will go on to meet large matches which the log doesn't hold yet.
+        """
         fraction = min(1.0, _SAMPLES_PER_SHARD / changes_per_shard)
         full_shard = changes_per_shard * fraction
         sizes = bets.select(*BET_KEY).dropna().sample(fraction, seed=1).rollup(*BET_KEY).count()
@@ -50,7 +55,7 @@ class ShardLayout:
 
         shards = max([SHARDS_PER_PARTITION * partitions, *needed])
         # With more large matches than can be named, every match gets the lanes of the largest unnamed one.
-        lanes = needed[-1] if len(largest) == MAX_BUSY_KEYS else 1
+        lanes = max(min_lanes, needed[-1] if len(largest) == MAX_BUSY_KEYS else 1)
         busy = [row for row, need in zip(largest, needed) if need > lanes and row.event_id is not None]
         return cls(
             shards,

@@ -19,6 +19,7 @@ from touchline.streaming.job import JobSettings, StreamJob
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 360
 ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_FILE = 10_000
 DELIVERIES_PER_RUN = 2
 
 
@@ -54,13 +55,14 @@ class Replay:
         places = stacked(*(rows.select("seq", "logged_at") for rows in logs.values()))
         size, ends = _even_ends(places.where(due), ROWS_PER_TASK * shuffle_partitions(spark))
         self.through = _first_end_from(sorted({*ends, *cuts, *([] if delivered is None else [delivered])}))
+        partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK))
+        rows_per_file = max(MIN_ROWS_PER_FILE, size // (len(ends) * partitions))
+        undelivered = {name: rows.where(due) for name, rows in logs.items()}
         self.staged, slack = run_together(
             spark,
-            lambda: self.inbox.stage({name: rows.where(due) for name, rows in logs.items()}, self.through),
+            lambda: self.inbox.stage(undelivered, self.through, rows_per_file),
             lambda: _clock_slack(places, self.through),
         )
-        busy_tasks = max(spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
-        partitions = min(shuffle_partitions(spark), busy_tasks)
         self.settings = JobSettings.under(work_dir, partitions=partitions, clock_slack=slack)
 
     @classmethod

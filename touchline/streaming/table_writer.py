@@ -6,7 +6,7 @@ from touchline.operators.messages import accepted, dead_letters
 from touchline.operators.records import once
 from touchline.schemas import LONG, TABLES, TEXT, merged, record
 from touchline.session import run_together
-from touchline.sinks.offers_table import OffersTable, create_offers_table
+from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
 from touchline.sinks.tables import AppendLog
 from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob
@@ -48,9 +48,9 @@ class DeadLetterJob(StreamJob):
 class UpsertJob(DeadLetterJob):
     """Upserts the accepted messages into an existing offers table instead of logging them."""
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, table_path: str):
+    def __init__(self, spark: SparkSession, settings: JobSettings, table: OffersSink):
         super().__init__(spark, settings)
-        self.table = OffersTable(spark, table_path)
+        self.table = table
 
     def pass_on(self, messages: DataFrame, batch_id: int) -> None:
         self.table.upsert(messages, batch_id, order=["seq"], time="logged_at")
@@ -67,6 +67,6 @@ def stream_sink_dead_letters(spark: SparkSession, data_dir: str, work_dir: str |
 def stream_offers_upsert_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored offer messages into a copy of the offers table, and return that."""
     replay = Replay.of_tables(spark, data_dir, UpsertJob.logs, work_dir)
-    table_path = f"{replay.settings.output_dir}/player_offers"
-    create_offers_table(read_table(spark, data_dir, "player_offers"), table_path)
-    return replay.run(UpsertJob(spark, replay.settings, table_path))
+    player_offers = read_table(spark, data_dir, "player_offers")
+    table = copy_as_offers_table(player_offers, f"{replay.settings.output_dir}/player_offers")
+    return replay.run(UpsertJob(spark, replay.settings, table))

@@ -12,7 +12,7 @@ from touchline.operators.messages import delivered
 from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.schemas import MATCH_EVENT, TABLES
 from touchline.session import cached, run_together
-from touchline.sinks.tables import AppendLog, KeyedTable, SnapshotTable
+from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
@@ -44,7 +44,7 @@ class ResendFilterJob(StreamJob):
 
     def _pass_on(self, events: DataFrame, batch_id: int) -> None:
         by_payload = ranges_by(events, MATCH_EVENT.names)
-        timed = by_payload.scan(by_payload.once(events), last_copy=previous("logged_at"))
+        timed = by_payload.scan(events, drop_copies=True, last_copy=previous("logged_at"))
         is_fresh = F.isnull("last_copy") | (F.col("logged_at") - F.col("last_copy") > self.window)
         self.kept.write(timed.where(F.col("is_new") & is_fresh), batch_id)
 
