@@ -1,21 +1,21 @@
 """Strict reading of JSON objects.
 
 ``from_json`` is fast but lenient in three ways. It ignores whatever follows the first value, it carries on
-after broken syntax, and it fills a string field from any value. Each is checked here, and a text is parsed
-a second time only where the first parse leaves a doubt.
+after broken syntax, and it fills a string field from any value. A quick pass that reads no field rules out the
+first two, and JSON types are looked up only for a string that could have been something else.
 """
 
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from touchline.functions.clock import from_epoch_micros
 from touchline.operators.records import computed_once
 from touchline.schemas import LONG, TEXT, TIME, record
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Whether a string field could have been filled from a number, a boolean, an array or an object.
 _LIKE_OTHER_TYPE = """instr('-0123456789[{{"', substring({0}, 1, 1)) > 0 OR {0} IN ('true', 'false')"""
 
@@ -50,21 +50,14 @@ def with_json_object(rows: DataFrame, text: str, name: str, schema: StructType)
     Names are case-sensitive, and a field is null if it is absent, of another JSON type or out of range. Any
     number fills a double, and timestamps are read from epoch microseconds.
     """
-    # The text is parsed as the first of two map entries that are named after its hash, which it cannot
-    # imitate. Getting back just those two keys shows that it held one value and nothing else.
-    start = F.xxhash64(text).cast("string")
-    end = F.concat(start, F.lit("!"))
-    sealed = F.concat(F.lit('{"entries":{"'), start, F.lit('":'), text, F.lit(',"'), end, F.lit('":null}}'))
-
-    def parse(data_type: DataType) -> Column:
-        return F.from_json(sealed, record(entries=MapType(TEXT, data_type), error=TEXT), _OPTIONS)
-
-    is_well_formed = F.isnull("_parsed.error") | parse(record())["error"].isNull()
-    is_alone = F.map_keys("_parsed.entries") == F.array(start, end)
+    # Reading "[<text>, <its hash>]" and finding the hash in second place shows that the text is one whole value.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    is_object = F.get("_frame", 0).isNotNull() & (F.get("_frame", 1)["_seal"] == seal)
     in_doubt = F.expr(" OR ".join(["false", *map(_LIKE_OTHER_TYPE.format, _text_paths(schema, "_value"))]))
     parsed = (
-        rows.withColumn("_parsed", parse(_retyped(schema, TEXT)))
-        .withColumn("_value", F.when(is_alone & is_well_formed, F.map_values("_parsed.entries")[0]))
-        .withColumn("_types", F.when(in_doubt, parse(_retyped(schema, VariantType()))["entries"][start]))
+        rows.withColumn("_frame", F.from_json(sealed, "array<struct<_seal: bigint>>", _OPTIONS))
+        .withColumn("_value", F.when(is_object, F.from_json(text, _retyped(schema, TEXT), _OPTIONS)))
+        .withColumn("_types", F.when(in_doubt, F.from_json(text, _retyped(schema, VariantType()), _OPTIONS)))
     )
-    return computed_once(parsed, name, _checked(schema)).drop("_parsed", "_value", "_types")
+    return computed_once(parsed, name, _checked(schema)).drop("_frame", "_value", "_types")
