@@ -22,8 +22,8 @@ TYPES = ["GOAL"] * 5 + ["RED_CARD", "RED_CARD", "HALF_TIME", "FULL_TIME", "goal"
 STATUSES = ["OPEN"] * 9 + ["SETTLED", "SETTLED", "VOID", "open", " OPEN", "OPEN\t", ""]
 STAKES = [10.0] * 8 + [0.0, -5.0, 0.5, 9.99, 25.0, 55.0, 100.0, 2.5e5, math.nan, math.inf, -math.inf]
 REWARDS = ["small", "small", "large", "Large", "", 'gift "x", 2', "b\x00ad", "prämie"]
-NUMBER_CELLS = "+7 -0 007 .5 5. 1e2 1E-2 0.1 NaN nan -Infinity +Infinity 1d 0x10 . 2147483648 9223372036854775808".split()
-NUMBER_CELLS += ["", " 12 ", "12\t", "12\n", "١٢", '"3"', "true", "TRUE", " true", "yes"]
+NUMBER_CELLS = "+7 -0 007 .5 5. 1e2 1E-2 0.1 NaN nan -Infinity +Infinity 1d 0x10 .".split()
+NUMBER_CELLS += [str(2**31), str(2**63), "", " 12 ", "12\t", "12\n", "١٢", '"3"', "true", "TRUE", " true", "yes"]
 
 BET_V1 = dict(bet_id="string", player_id="string", event_id="string", market="string", stake="double", status="string")
 EVENT_V1 = dict(event_id="string", minute="int", event_type="string", home_score="int", away_score="int", ts="long")

@@ -24,7 +24,8 @@ class Story:
         return self
 
     def rule(self, min_stake=10.0, reward="free_bet", active=True, event_type="GOAL", op="u"):
-        return self._add("rule_changes", op=op, event_type=event_type, min_stake=min_stake, reward=reward, active=active)
+        terms = {"min_stake": min_stake, "reward": reward, "active": active}
+        return self._add("rule_changes", op=op, event_type=event_type, **terms)
 
     def delete_rule(self, event_type="GOAL"):
         return self.rule(None, None, None, event_type, op="d")
@@ -39,7 +40,8 @@ class Story:
 
     def event(self, event_type="GOAL", match="m1"):
         ts = (self.now - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
-        return self._add("match_events", event_id=match, minute=9, event_type=event_type, home_score=1, away_score=0, ts=ts)
+        standing = {"minute": 9, "home_score": 1, "away_score": 0}
+        return self._add("match_events", event_id=match, event_type=event_type, ts=ts, **standing)
 
     def message(self, player, reward="free_bet", **details):
         offer = {"bet_id": "a", "event_id": "m1", "event_type": "GOAL", "stake": 20.0, **details}

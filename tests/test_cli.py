@@ -33,12 +33,23 @@ def test_load_feed_tells_where_the_next_load_can_start(tmp_path, capsys):
     assert capsys.readouterr().out.endswith("holds 1 records.\nThe next load can start at --first-seq 12.\n")
 
 
-def test_the_service_runs_from_an_inbox_into_a_table(spark, tmp_path):
-    data = write_tables(tmp_path / "data", Story().rule().bet("a").event().rule(reward="undelivered").event().tables)
-    stream = f"stream offers-to-table --inbox {tmp_path}/in --output {tmp_path}/out --state {tmp_path}/state"
+@pytest.mark.usefixtures("spark")
+def test_a_job_names_the_option_that_it_lacks(tmp_path):
     with pytest.raises(SystemExit, match="needs --table"):
-        run(stream)
+        run(f"stream upsert --inbox {tmp_path}/in --output {tmp_path}/out --state {tmp_path}/state")
+
+
+def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp_path):
+    data = write_tables(tmp_path / "data", Story().rule().bet("a").rule(reward="undelivered").tables)
+    (tmp_path / "bets.csv").write_text("header\nb,p,m1,winner,12,OPEN\nc,q,m1,winner,lots,OPEN\n")
+    (tmp_path / "match_events.csv").write_text("header\nm1,9,GOAL,1,0,1770000000000\n")
+    places = f"--inbox {tmp_path}/in --output {tmp_path}/out"
+
     run(f"create-table --data {data} --table {tmp_path}/table")
-    run(f"deliver bets match_events rule_changes --data {data} --inbox {tmp_path}/in --through 3")
-    run(f"{stream} --table {tmp_path}/table --until-caught-up --busy-match m1 --shards 8")
-    assert [row.reward for row in OffersTable(spark, tmp_path / "table").read().collect()] == ["free_bet"]
+    run(f"deliver bets rule_changes --data {data} --inbox {tmp_path}/in --through 2")
+    for topic in ("bets", "match_events"):
+        run(f"feed-inbox {topic} {tmp_path}/{topic}.csv {places}")
+    run(f"stream offers {places} --state {tmp_path}/state --table {tmp_path}/table --until-caught-up --shards 8")
+    stored = OffersTable(spark, tmp_path / "table").read().collect()
+    assert sorted((row.bet_id, row.reward) for row in stored) == [("a", "free_bet"), ("b", "free_bet")]
+    assert spark.read.parquet(f"{tmp_path}/out/refused_lines/bets").count() == 1

@@ -13,11 +13,12 @@ from tests.support.rough_logs import BET_V1
 from tests.support.tables import frame, stored_rows
 from touchline.functions.clock import epoch_micros, epoch_millis, from_epoch_micros
 from touchline.functions.text_cells import cast_cell
+from touchline.operators import lookups
 from touchline.operators.json_objects import with_json_object
 from touchline.plans.feeds import load_feed
 from touchline.plans.raw_logs import avro_log_decode, avro_log_publish
 from touchline.schemas import DOUBLE, FLAG, INT, LONG, TABLES, TEXT, record
-from touchline.sinks.keyed_log import as_avro_records, as_json_records, from_json_records
+from touchline.sinks.keyed_log import as_avro_records, as_json_records, from_avro_records, from_json_records
 from touchline.sources import avro_log
 from touchline.sources.csv_feed import read_feed_files
 
@@ -70,15 +71,19 @@ def test_json_is_read_strictly(spark):
     assert_same_rows(with_json_object(texts, "text", "parsed", record(name=TEXT, n=INT, x=DOUBLE)), list(cases.items()))
 
 
-def test_json_records_survive_a_round_trip(spark):
+def test_published_records_read_back_exactly(spark):
     payload = record(key=TEXT, amount=DOUBLE)
     rows = [("a\x00\n\"", math.nan), ("", math.inf), ("\U0001f3c6", 0.1 + 0.2)]
-    assert repr(list(map(tuple, from_json_records(as_json_records(frame(spark, rows, payload), payload), payload).collect()))) == repr(rows)
+    for records, read in (
+        (as_json_records(frame(spark, rows, payload), payload), from_json_records),
+        (as_avro_records(frame(spark, rows, payload), payload, 1), from_avro_records),
+    ):
+        assert repr([tuple(row) for row in read(records, payload).collect()]) == repr(rows)
 
 
 @pytest.mark.parametrize("broadcast_limit", [100, 1])
 def test_avro_decoding_agrees_with_a_plain_decoder(split_spark, rough_dir, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(avro_log, "MAX_BROADCAST_SCHEMAS", broadcast_limit)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_limit)
     schemas = {row["schema_id"]: row["schema_json"] for row in stored_rows(rough_dir, "writer_schemas")}
     expected = {}
     for row in stored_rows(rough_dir, "avro_records"):
@@ -93,7 +98,8 @@ def test_a_new_avro_schema_version_needs_no_code_change(spark):
     bet = dict.fromkeys(fields, "x") | {"nothing": None, "stake": -(2**40)}
     registry = [(9, "bets", 1, avro.schema_json(**fields)), (10, "bets", 2, "not json"), (11, "bets", 3, '"string"')]
     records = [{"seq": id_, "topic": "bets", "msg_value": avro.framed(id_, fields, bet)} for id_ in (9, 10, 11)]
-    decoded = avro_log.decode_avro(frame(spark, records, TABLES["avro_records"]), frame(spark, registry, TABLES["writer_schemas"]))
+    writer_schemas = frame(spark, registry, TABLES["writer_schemas"])
+    decoded = avro_log.decode_avro(frame(spark, records, TABLES["avro_records"]), writer_schemas)
     expected = [("ok", -(2.0**40)), ("unknown_schema", None), ("unknown_schema", None)]
     assert_same_rows(decoded.select("outcome", "stake"), expected)
 

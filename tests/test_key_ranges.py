@@ -53,7 +53,8 @@ def test_a_join_in_pieces_equals_the_plain_join(rows, split_spark, how):
     bounds = [("hot", 50), ("hot", 390), ("hot", 999), ("warm", 0), ("cold1", 0), ("cold2", 999), ("absent", 0)]
     other, condition = frame(split_spark, bounds, "key string, bound long"), F.expr("seq > bound")
     ranges = ranges_by(rows, ["key"])
-    assert_same_rows(ranges.join(rows, other, condition, how), replace(ranges, cuts=()).join(rows, other, condition, how))
+    plain = replace(ranges, cuts=())
+    assert_same_rows(ranges.join(rows, other, condition, how), plain.join(rows, other, condition, how))
 
 
 def test_a_key_with_most_of_the_rows_does_not_end_up_in_one_task(split_spark):
@@ -74,7 +75,8 @@ def test_small_inputs_are_not_cut(spark):
 @pytest.mark.parametrize(("inclusive", "expected"), [(True, [None, "a", "a", "b"]), (False, [None, None, "a", "a"])])
 def test_lookup_of_the_latest_change(spark, inclusive, expected):
     probes = frame(spark, [("k", seq) for seq in (1, 2, 3, 4)], "key string, seq long")
-    changes = frame(spark, [("k", 2, "a"), ("k", 2, "a"), ("k", 4, "b"), ("x", 0, "c")], "key string, seq long, v string")
+    history = [("k", 2, "a"), ("k", 2, "a"), ("k", 4, "b"), ("x", 0, "c")]
+    changes = frame(spark, history, "key string, seq long, v string")
     found = latest_at(probes, changes, ranges_by(probes, ["key"]), "v", inclusive=inclusive)
     assert [row.v for row in found.orderBy("seq").collect()] == expected
 

@@ -20,6 +20,7 @@ from touchline.models.segments import FEATURES, player_segments
 from touchline.models.training import holdout_start, with_probability
 from touchline.models.uplift import UpliftModel, offer_cells, reward_uplift_model
 from touchline.sources.tables import read_table, read_tables
+from touchline.statements import statement
 
 VIEWS = """
     WITH kept AS (SELECT DISTINCT * FROM bets WHERE COLUMNS(*) IS NOT NULL),
@@ -93,9 +94,9 @@ def test_response_scores_beat_the_players_past_share_and_the_stored_model_repeat
     baseline = held_out.player_id.map(training.groupby("player_id").responded.mean()).fillna(training.responded.mean())
     assert area_under_curve(held_out.score, held_out.responded) > area_under_curve(baseline, held_out.responded)
 
-    features = offer_features(*read_tables(spark, medium_dir, "offer_messages", "bets")).join(scored.select("seq"), "seq")
+    features = offer_features(*read_tables(spark, medium_dir, "offer_messages", "bets"))
     again = with_probability(features, PipelineModel.load(f"{tmp_path}/model"), "score")
-    assert_same_rows(again.select(*scored.columns), scored)
+    assert_same_rows(again.join(scored.select("seq"), "seq").select(*scored.columns), scored)
 
 
 def test_response_features_ignore_everything_after_their_message(spark, sample_dir):
@@ -166,3 +167,15 @@ def test_uplift_predicts_held_out_betting_better_than_the_base_rate(spark, mediu
         return (cells.bets * np.log(rate) - cells.offers * rate).sum()
 
     assert log_likelihood(cells.expected) > log_likelihood(cells.bets.sum() / cells.offers.sum())
+
+
+def test_every_reached_player_gets_a_proposal_no_worse_than_the_current_rule(split_spark, rough_dir):
+    proposals = reward_uplift_model(split_spark, rough_dir).toArrow()
+    reached = f"""
+        SELECT player_id, event_type, count(*), any_value(reward) FILTER (active)
+        FROM ({statement("event_open_bets_asof_join")}) LEFT JOIN ({statement("rules_current")}) USING (event_type)
+        WHERE player_id IS NOT NULL GROUP BY player_id, event_type"""
+    assert_same_rows(proposals.select(range(4)), run_sql(rough_dir, reached))
+    for row in proposals.to_pylist():
+        assert 0 < row["expected_bets"] < math.inf
+        assert row["uplift"] is None if row["current_reward"] is None else row["uplift"] >= 0

@@ -6,9 +6,10 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support import avro
 from tests.support.compare import assert_same_rows
 from tests.support.story import KICK_OFF, Story
-from tests.support.tables import run_sql
+from tests.support.tables import run_sql, stored_rows, write_tables
 from touchline.sinks.offers_table import copy_as_offers_table
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table
@@ -18,8 +19,9 @@ from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import stream_rules_capture
 from touchline.streaming.job import JobSettings
 from touchline.streaming.monitors import OfferWindowsJob
-from touchline.streaming.offers import OffersJob, OffersService, seed_from_history
+from touchline.streaming.offers import OffersJob, seed_from_history
 from touchline.streaming.open_bets_state import ShardLayout
+from touchline.streaming.raw_offers import stream_offers_from_avro
 from touchline.streaming.replay import Replay
 from touchline.streaming.rule_delay import stream_rule_effect_delay
 from touchline.streaming.sessions import SessionsJob
@@ -89,7 +91,7 @@ def test_spreading_busy_matches_and_bets_over_shards_changes_no_output(spark, ro
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [
-        (OffersService, "stream_offers_to_table"),
+        (OffersJob, "stream_offers_to_table"),
         (AlignedFanOutJob, "stream_input_alignment"),
         (OpenBetsChangelogJob, "stream_open_bets_changelog"),
         (OverdueBetsJob, "stream_overdue_bet_alerts"),
@@ -107,16 +109,36 @@ def test_a_batch_that_fails_after_writing_is_retried_without_doubling(spark, rou
 
     def attempt(kind):
         replay = Replay.of_tables(spark, rough_dir, kind.logs, str(tmp_path))
-        options = {}
-        if job_type is OffersService:
-            options["table"] = copy_as_offers_table(read_table(spark, rough_dir, "player_offers"), tmp_path / "table")
-        return replay.run(kind(spark, replay.settings, **options), deliveries_per_run=9)
+        if job_type is not OffersJob:
+            return replay.run(kind(spark, replay.settings))
+        table = copy_as_offers_table(read_table(spark, rough_dir, "player_offers"), tmp_path / "table")
+        log = replay.run(kind(spark, replay.settings, table=table))
+        assert_same_rows(log, run_sql(rough_dir, statement("stream_offers")))
+        return table.read()
 
     with pytest.raises(StreamingQueryException, match="made-up loss"):
         attempt(Failing)
     assert_same_rows(attempt(job_type), run_sql(rough_dir, statement(name)))
 
 
+def test_offers_from_avro_equal_those_from_the_same_records_decoded_beforehand(spark, rough_dir, tmp_path):
+    schemas = {row["schema_id"]: row["schema_json"] for row in stored_rows(rough_dir, "writer_schemas")}
+    rule_changes = run_sql(rough_dir, statement("stream_rules_capture")).to_pylist()
+    typed, corrupt = {"bets": [], "match_events": [], "rule_changes": rule_changes}, set()
+    for row in stored_rows(rough_dir, "avro_records"):
+        outcome, fields = avro.decode(row["topic"], row["msg_value"], schemas)
+        if outcome == "ok":
+            typed["bets" if "bet_id" in fields else "match_events"].append(row | fields | {"sent_at": KICK_OFF})
+        else:
+            corrupt.add((row["seq"], outcome))
+
+    expected = run_sql(write_tables(tmp_path / "typed", typed), statement("stream_offers"))
+    assert expected.num_rows
+    assert_same_rows(stream_offers_from_avro(spark, rough_dir, str(tmp_path)), expected)
+    refused = spark.read.parquet(f"{tmp_path}/output/quarantine").where("source = 'avro_records'")
+    assert_same_rows(refused.select("seq", "reason"), list(corrupt))
+
+
 def test_a_new_job_takes_over_the_offers_log_without_the_old_state(spark, settings, tmp_path):
     story = Story().rule().bet("a").bet("b").event().settle("b")
     assert len(advance(OffersJob(spark, settings), story)) == 2

@@ -63,4 +63,5 @@ def test_an_upsert_leaves_further_columns_alone(spark, tmp_path):
     offers = frame(spark, [{"player_id": player, "reward": "new"} for player in ("known", "fresh")], OFFER)
     table.upsert(offers.selectExpr("*", "1 AS seq", "localtimestamp() AS at"), 0, order=["seq"], time="at")
     assert table.read().columns == stored.columns
-    assert_same_rows(table.read().select("player_id", "reward", "note"), [("known", "new", "vip"), ("fresh", "new", None)])
+    expected = [("known", "new", "vip"), ("fresh", "new", None)]
+    assert_same_rows(table.read().select("player_id", "reward", "note"), expected)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from touchline.catalog import jobs
-from touchline.plans.feeds import load_feed
+from touchline.plans.feeds import feed_inbox, load_feed
 from touchline.schemas import TABLES
 from touchline.session import build_session
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
@@ -22,16 +22,17 @@ from touchline.streaming.capture import ChangelogJob, MirrorJob
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.live_rules import RuleTaggingJob
 from touchline.streaming.monitors import HeavyKeysJob, OfferWindowsJob
-from touchline.streaming.offers import OffersJob, OffersService, RawTopicOffersJob
+from touchline.streaming.offers import OffersJob
 from touchline.streaming.open_bets_state import ShardLayout
+from touchline.streaming.raw_offers import AvroOffersJob, JsonOffersJob
 from touchline.streaming.sessions import SessionsJob
 from touchline.streaming.table_writer import DeadLetterJob, UpsertJob
 from touchline.streaming.throttles import CooldownJob, ResendFilterJob
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "offers": OffersJob,
-    "offers-to-table": OffersService,
-    "offers-from-raw-topics": RawTopicOffersJob,
+    "offers-json": JsonOffersJob,
+    "offers-avro": AvroOffersJob,
     "candidates": FanOutJob,
     "aligned-candidates": AlignedFanOutJob,
     "rule-tagging": RuleTaggingJob,
@@ -73,6 +74,10 @@ def _load_feed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"The next load can start at --first-seq {arguments.first_seq + lines.count()}.")
 
 
+def _feed_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    feed_inbox(Inbox(spark, arguments.inbox), arguments.files, arguments.topic, arguments.output)
+
+
 def _create_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     check_tables(spark, arguments.data, "player_offers")
     copy_as_offers_table(read_table(spark, arguments.data, "player_offers"), arguments.table)
@@ -85,20 +90,22 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob:
-    job_type = STREAM_JOBS[arguments.job]
-    options = {}
+    def required(option: str):
+        if (value := getattr(arguments, option)) is None:
+            raise SystemExit(f"the job {arguments.job} needs --{option.replace('_', '-')}")
+        return value
+
+    job_type, options = STREAM_JOBS[arguments.job], {}
     if issubclass(job_type, (OffersJob, FanOutJob, AlignedFanOutJob)):
         options["layout"] = ShardLayout(arguments.shards, arguments.lanes, tuple(arguments.busy_match))
-    if issubclass(job_type, (OffersService, UpsertJob)):
-        if not arguments.table:
-            raise SystemExit(f"the job {arguments.job} needs --table")
-        options["table"] = OffersTable(spark, arguments.table)
+    if job_type is UpsertJob or (issubclass(job_type, OffersJob) and arguments.table):
+        options["table"] = OffersTable(spark, required("table"))
+    if job_type is AvroOffersJob:
+        options.update(writer_schemas=spark.read.parquet(required("writer_schemas")), schema_id=required("schema_id"))
     settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions)
     job = job_type(spark, settings, **options)
-    if isinstance(job, (ChangelogJob, MirrorJob)):
-        if not arguments.snapshot:
-            raise SystemExit(f"the job {arguments.job} needs --snapshot")
-        job.load_snapshot(spark.read.parquet(arguments.snapshot))
+    if isinstance(job, (ChangelogJob, AvroOffersJob)):
+        job.load_snapshot(spark.read.parquet(required("snapshot")))
     return job
 
 
@@ -138,6 +145,13 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--output", required=True)
     feed.add_argument("--first-seq", type=int, required=True, help="seq of the first line; a repeat loads nothing")
 
+    live = commands.add_parser("feed-inbox", help="deliver headered CSV files to a streaming job")
+    live.set_defaults(action=_feed_inbox)
+    live.add_argument("topic", choices=["bets", "match_events"])
+    live.add_argument("files", help="a file, folder or glob")
+    live.add_argument("--inbox", required=True)
+    live.add_argument("--output", required=True, help="where refused lines go")
+
     table = commands.add_parser("create-table", help="set up an offers table from a dump of player_offers")
     table.set_defaults(action=_create_table)
     table.add_argument("--data", required=True)
@@ -157,8 +171,10 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument(location, required=True)
     stream.add_argument("--until-caught-up", action="store_true", help="stop once the inbox has been read")
     stream.add_argument("--interval", default="1 second", help="time between looks at the inbox")
-    stream.add_argument("--table", help="the existing offers table, for jobs that upsert")
+    stream.add_argument("--table", help="an existing offers table to upsert into")
     stream.add_argument("--snapshot", help="Parquet dump of the captured table, for jobs that follow one")
+    stream.add_argument("--writer-schemas", help="Parquet table of the registered Avro schemas")
+    stream.add_argument("--schema-id", type=int, help="the registered id of the offer's Avro schema")
     stream.add_argument("--partitions", type=int, help="state partitions; fixed by the first run")
     stream.add_argument("--shards", type=int, default=ShardLayout.shards, help="keys of the open-bets state")
     stream.add_argument("--lanes", type=int, default=ShardLayout.lanes, help="shards per ordinary match")

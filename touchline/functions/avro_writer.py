@@ -1,8 +1,10 @@
 """Avro binary encoding of flat records as built-in expressions, so it needs neither Python nor a plug-in."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def _byte(number: Column) -> Column:
@@ -42,16 +44,20 @@ def _boolean(value: Column) -> Column:
     return _byte(value.cast("int"))
 
 
-_ENCODERS = {
-    "string": _string,
-    "int": _whole_number,
-    "bigint": _whole_number,
-    "double": _double,
-    "boolean": _boolean,
-}
+_ENCODERS = {"string": _string, "int": _whole_number, "long": _whole_number, "double": _double, "boolean": _boolean}
+
+
+def _avro_type(field: StructField) -> str:
+    return field.dataType.simpleString().replace("bigint", "long")
+
+
+def avro_schema(payload: StructType, name: str = "Record") -> str:
+    """The writer schema that consumers need in order to read what ``framed_avro`` writes."""
+    fields = [{"name": field.name, "type": _avro_type(field)} for field in payload]
+    return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
 def framed_avro(payload: StructType, schema_id: int) -> Column:
     """A zero byte, the big-endian schema id and the payload's columns, none of which may be null."""
     header = F.lit(b"\x00" + schema_id.to_bytes(4, "big"))
-    return F.concat(header, *(_ENCODERS[field.dataType.simpleString()](F.col(field.name)) for field in payload))
+    return F.concat(header, *(_ENCODERS[_avro_type(field)](F.col(field.name)) for field in payload))

@@ -85,18 +85,19 @@ def fan_out(_shard: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
     even when it closes the bet, for the caller to pick the latest of all shards.
     """
     change_frames, event_frames = [], []
-    if state.exists:
-        change_frames.append(pa.ipc.deserialize_pandas(pa.py_buffer(state.get[0]), use_threads=False))
     for frame in frames:
         change_frames.append(frame.loc[~frame["is_event"], BET_COLUMNS].drop_duplicates("seq"))
         event_frames.append(frame.loc[frame["is_event"], EVENT_COLUMNS].drop_duplicates("seq"))
+    has_news = any(map(len, change_frames))
+    if state.exists:
+        change_frames.append(pa.ipc.deserialize_pandas(pa.py_buffer(state.get[0]), use_threads=False))
     changes = pd.concat(change_frames, ignore_index=True)
 
     spans = _spans(changes, pd.concat(event_frames).drop_duplicates("seq"))
     is_listed = (changes["is_open"] | changes["is_shared"]).to_numpy()
     held = changes[spans.is_latest & is_listed]
-    if not held.empty:
-        state.update((pa.ipc.serialize_pandas(held, nthreads=1, preserve_index=False).to_pybytes(),))
-    elif state.exists:
+    if held.empty:
         state.remove()
+    elif has_news:
+        state.update((pa.ipc.serialize_pandas(held, nthreads=1, preserve_index=False).to_pybytes(),))
     yield from _events_with_bets(changes, spans, np.where(is_listed, spans.past - spans.first, 0))

@@ -12,8 +12,8 @@ def walk(batches: Iterator[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBat
     group = sent_seq = due = None
     for batch in batches:
         blocked_by = []
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("player_id", "block", "seq", "clock"))
-        for player, block, seq, clock in zip(*columns):
+        messages = batch.select(["player_id", "block", "seq", "clock"]).to_pandas(use_threads=False)
+        for player, block, seq, clock in messages.itertuples(index=False, name=None):
             if group == (player, block) and clock < due:
                 blocked_by.append(sent_seq)
             else:

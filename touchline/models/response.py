@@ -53,7 +53,8 @@ def offer_features(messages: DataFrame, bets: DataFrame) -> DataFrame:
         responses=running_sum(F.expr("int(outcome IS TRUE)")),
     )
     features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
-    return history.where("seq IS NOT NULL").selectExpr("seq", "player_id", "logged", "responded", "event_type", *features)
+    facts = ("seq", "player_id", "event_type", "logged", "responded")
+    return history.where("seq IS NOT NULL").selectExpr(*facts, *features)
 
 
 def offer_response_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,9 @@ def _fit(examples: DataFrame, numbers: Sequence[str], categories: Sequence[str],
         "double(id) AS label", f"{_PRIOR_WEIGHT}D AS weight", *(f"0D AS {name}" for name in numbers)
     )
     weighted = examples.selectExpr("double(label) AS label", "1D AS weight", *numbers, *categories)
-    hashers = [FeatureHasher(inputCols=[name], outputCol=f"_{name}", numFeatures=_CATEGORY_SLOTS) for name in categories]
+    hashers = [
+        FeatureHasher(inputCols=[name], outputCol=f"_{name}", numFeatures=_CATEGORY_SLOTS) for name in categories
+    ]
     assembler = VectorAssembler(inputCols=[*numbers, *(f"_{name}" for name in categories)], outputCol="features")
     return Pipeline(stages=[*hashers, assembler, learner]).fit(stacked(weighted, prior))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.bets import BetLog
 from touchline.operators.followups import offers_with_followups
+from touchline.operators.lookups import look_up
 from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog
@@ -97,7 +98,7 @@ def reward_uplift_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     reached = BetLog(bets).candidates(triggers(match_events)).groupBy("player_id", "event_type")
     audience = reached.agg(F.count("*").alias("candidates"))
     return (
-        model.predict(audience.join(options, "event_type"))
+        model.predict(look_up(audience, options, "event_type", spread_by="player_id", how="inner"))
         .groupBy("player_id", "event_type", "candidates")
         .agg(
             F.max(F.expr("IF(is_current, reward, NULL)")).alias("current_reward"),

@@ -10,7 +10,7 @@ from touchline.session import materialize
 
 
 def cumulative_histogram(rows: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
-    """One row per group and distinct finite ``value``, from which any exact quantile can be read.
+    """One row per group and distinct ``value``, never NaN, from which any exact quantile can be read.
 
     ``frequency`` counts the group's rows with that value, ``below`` those with a lower one and ``total``
     those with any. Rows with a null value get a row of their own that counts towards neither of the last

@@ -234,7 +234,7 @@ def _join_on(
 
 
 def ranges_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> KeyRanges:
-    """Find the hot values of ``keys`` and where to cut them. Order columns are finite numbers or text.
+    """Find the hot values of ``keys`` and where to cut them. Order columns hold text or numbers, never NaN.
 
     The rows are counted and sampled right away. Where they are costly to compute, pass the stored log
     they come from: any rows with about the same spread serve as well.

@@ -1,11 +1,12 @@
-"""Point-in-time lookups, and the size check that stands before a broadcast."""
+"""Lookups by key and by point in time, and the size check that stands before a broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.key_ranges import KeyRanges, last_known
+from touchline.operators.key_ranges import KeyRanges, last_known, ranges_by
 from touchline.operators.records import stacked
 
+MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
@@ -21,6 +22,15 @@ def if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """Join to a table on a key with few values: by broadcast if it is small, else in pieces along ``spread_by``."""
+    if (small := if_small(table, MAX_BROADCAST_ROWS)) is not None:
+        return rows.join(F.broadcast(small), key, how)
+    if rows.isStreaming:
+        return rows.join(table, key, how)
+    return ranges_by(rows, [key], [spread_by]).join(rows, table, how=how)
+
+
 def latest_at(
     probes: DataFrame, changes: DataFrame, ranges: KeyRanges, value: str, *, inclusive: bool = True
 ) -> DataFrame:

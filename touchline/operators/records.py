@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+QUARANTINE = "source string, seq long, reason string, record string"
+
 
 def has_no_null(columns: Sequence[str]) -> Column:
     """True where all the columns are filled. NaN is a value here, which is why ``dropna`` won't do."""
@@ -17,16 +19,17 @@ def complete(rows: DataFrame) -> DataFrame:
     return rows.where(has_no_null(rows.columns))
 
 
-def quarantined(rows: DataFrame, source: str, reason: Column) -> DataFrame:
-    """Refused rows in one layout for all sources: where from, why, and the whole row as JSON."""
-    as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    return rows.select(F.lit(source).alias("source"), "seq", reason.alias("reason"), as_json.alias("record"))
+def quarantined(rows: DataFrame, source: str) -> DataFrame:
+    """Rows that were refused for a ``reason``, in one layout for all sources, with the whole row as JSON."""
+    as_json = F.to_json(F.struct(*rows.drop("reason").columns), {"ignoreNullFields": "false"})
+    return rows.select(F.lit(source).alias("source"), "seq", "reason", as_json.alias("record"))
 
 
 def incomplete(rows: DataFrame, source: str) -> DataFrame:
     """The rows that ``complete`` leaves out, ready for a quarantine table."""
-    missing = F.concat_ws(", ", *(F.expr(f"IF({name} IS NULL, '{name}', NULL)") for name in rows.columns))
-    return quarantined(rows.where(~has_no_null(rows.columns)), source, F.concat(F.lit("null in "), missing))
+    missing = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in rows.columns)
+    reason = F.expr(f"'null in ' || concat_ws(', ', {missing})")
+    return quarantined(rows.where(~has_no_null(rows.columns)).withColumn("reason", reason), source)
 
 
 def once(rows: DataFrame) -> DataFrame:

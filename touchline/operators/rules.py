@@ -5,17 +5,18 @@ not come back. Lookups add a struct with ``rule_seq``, ``min_stake``, ``reward``
 without a rule, and ``change_seq``, which names the deciding change even if that was a delete.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.stakes import is_below
 from touchline.operators.key_ranges import ranges_by
-from touchline.operators.lookups import if_small, latest_at
+from touchline.operators.lookups import if_small, latest_at, look_up
 from touchline.operators.records import latest_by_key
 from touchline.schemas import RULE_CHANGE
 
 SETS_RULE = "op != 'd' AND min_stake IS NOT NULL AND reward IS NOT NULL AND active IS NOT NULL"
 DROP_REASONS = ("no_rule", "inactive", "below_min_stake")
+OUTCOMES = (*DROP_REASONS, "offered")
 
 # A broadcast lookup tests every version of an event type, so a longer changelog is sorted in instead.
 MAX_BROADCAST_CHANGES = 2_000
@@ -44,10 +45,12 @@ class RuleLog:
         """The change behind each rule that exists at the end of the log, active or not."""
         return self.latest().where(SETS_RULE)
 
-    def attach_current(self, rows: DataFrame, name: str = "rule") -> DataFrame:
-        """Add the rule that each row's ``event_type`` has at the end of the log."""
+    def attach_current(self, events: DataFrame, name: str = "rule") -> DataFrame:
+        """Add the rule that each event's type has at the end of the log."""
         rules = self.in_force().select("event_type", _rule_of_change().alias(name))
-        return rows.join(F.broadcast(rules) if self.is_small else rules, "event_type", "left")
+        if self.is_small:
+            return events.join(F.broadcast(rules), "event_type", "left")
+        return look_up(events, rules, "event_type", spread_by="event_seq")
 
     def attach(self, rows: DataFrame, name: str = "rule", at: str = "event_seq") -> DataFrame:
         """Add the rule that each row's ``event_type`` had at the place in arrival order given by ``at``."""
@@ -57,9 +60,8 @@ class RuleLog:
             return latest_at(rows, changes, ranges_by(timeline, ["event_type"], [at]), name)
 
         # A repeated change ends where it starts, so all copies but the last match nothing.
-        versions = changes.selectExpr(
-            "event_type AS _type", f"{at} AS _from", f"lead({at}) OVER (PARTITION BY event_type ORDER BY {at}) AS _until", name
-        )
+        until = f"lead({at}) OVER (PARTITION BY event_type ORDER BY {at}) AS _until"
+        versions = changes.selectExpr("event_type AS _type", f"{at} AS _from", until, name)
         holds = F.expr(f"event_type = _type AND _from <= {at} AND (_until IS NULL OR {at} < _until)")
         return rows.join(F.broadcast(versions), holds, "left").drop("_type", "_from", "_until")
 

@@ -1,14 +1,16 @@
 """Batch jobs that start from CSV feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators.offers import last_per_player, offers
-from touchline.schemas import OFFER_FIELDS
+from touchline.schemas import OFFER_FIELDS, TABLES
 from touchline.session import cached, run_together, scratch_dir
 from touchline.sinks.keyed_log import keyed
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.sources.cdc import RULES_TABLE, unusable
-from touchline.sources.csv_feed import PAYLOADS, refused_lines, sound_records, typed_cells
+from touchline.sources.csv_feed import PAYLOADS, read_feed_files, refused_lines, sound_records, typed_cells
+from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -30,6 +32,15 @@ def load_feed(lines: DataFrame, topic: str, output_dir: str, load_id: int | None
     return log.read()
 
 
+def feed_inbox(inbox: Inbox, path: str, topic: str, output_dir: str) -> None:
+    """Deliver CSV files of bets or match events to a running job, after everything delivered so far."""
+    first_seq = (inbox.last_seq() or 0) + 1
+    lines = read_feed_files(inbox.spark, path, topic, first_seq)
+    AppendLog(inbox.spark, f"{output_dir}/refused_lines/{topic}").write(refused_lines(lines, topic), first_seq)
+    records = sound_records(lines, topic).withColumn("sent_at", F.col("logged_at")).select(*TABLES[topic].names)
+    inbox.deliver({topic: records}, through=first_seq + lines.count())
+
+
 def feed_bets_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stored lines of bet and settlement files into the bets log, keyed by bet."""
     lines = read_table(spark, data_dir, "feed_lines")
@@ -74,7 +85,7 @@ def offers_from_feed_files(spark: SparkSession, data_dir: str, output_dir: str |
             lambda: store("match_events", sound_records(lines, "match_events")),
             lambda: store("rule_changes", captured),
             lambda: store("line_quarantine", refused_lines(lines, "bets", "match_events")),
-            lambda: store("envelope_quarantine", unusable(envelopes)),
+            lambda: store("envelope_quarantine", unusable(envelopes).distinct()),
         )
     log = store("offers", offers(bets, match_events, rule_changes))
     return store("latest_offers", last_per_player(log).select(*OFFER_FIELDS, "updated_at"))

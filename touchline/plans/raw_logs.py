@@ -12,6 +12,7 @@ from touchline.session import run_together, scratch_dir
 from touchline.sinks.keyed_log import as_avro_records, keyed, partitioned
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.sources.avro_log import decode_avro
+from touchline.sources.cdc import RULES_TABLE, CapturedTable, unusable
 from touchline.sources.json_log import FIELDS, PAYLOADS, corrupt_records, decode_json
 from touchline.sources.tables import read_table, read_tables
 
@@ -39,10 +40,19 @@ def corrupt_record_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     return SnapshotTable(spark, f"{output_dir}/record_quarantine").replace(corrupt)
 
 
+def cdc_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: CapturedTable = RULES_TABLE
+) -> DataFrame:
+    """Write the change records that may hide a lost rule edit: unreadable ones, and the table's unusable ones."""
+    output_dir = output_dir or scratch_dir(spark, "decoded")
+    refused = unusable(table.read(read_table(spark, data_dir, "db_changes"))).distinct()
+    return SnapshotTable(spark, f"{output_dir}/envelope_quarantine").replace(refused)
+
+
 def avro_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw Avro log, each record under the schema version that it was written with."""
     records, writer_schemas = read_tables(spark, data_dir, "avro_records", "writer_schemas")
-    return decode_avro(once(records), writer_schemas)
+    return decode_avro(once(records.select("seq", "topic", "msg_value")), writer_schemas).drop("msg_value")
 
 
 def avro_log_publish(

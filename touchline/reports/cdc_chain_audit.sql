@@ -2,7 +2,8 @@ WITH chain AS (
     SELECT c.seq, c.player_id, c.op, lag(c.seq) OVER player AS previous_seq,
            CASE WHEN previous_seq IS NOT NULL
                 THEN lag(if(c.op = 'd', NULL, (c.bet_id, c.event_id, c.event_type, c.stake, c.reward))) OVER player
-                WHEN t.player_id IS NOT NULL THEN (t.bet_id, t.event_id, t.event_type, t.stake, t.reward) END AS expected,
+                WHEN t.player_id IS NOT NULL
+                THEN (t.bet_id, t.event_id, t.event_type, t.stake, t.reward) END AS expected,
            (doc ->> '$.before.bet_id', doc ->> '$.before.event_id', doc ->> '$.before.event_type',
             TRY_CAST(doc ->> '$.before.stake' AS DOUBLE), doc ->> '$.before.reward') AS found
     FROM offer_table_changes c LEFT JOIN player_offers t ON t.player_id = c.player_id

@@ -101,7 +101,7 @@ def field_coverage(messages: DataFrame, target_path: str) -> DataFrame:
 
 
 def sink_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields of the offer messages the offers table has a column for, and the other way round."""
+    """Which fields of the offer messages the offers table has a column for, and which of its columns they lack."""
     return field_coverage(read_table(spark, data_dir, "offer_messages"), table_path(data_dir, "player_offers"))
 
 

@@ -1,5 +1,6 @@
 SELECT m.seq, m.player_id,
-       CASE WHEN (m.player_id || m.bet_id || m.event_id || m.event_type || m.stake || m.reward) IS NULL THEN 'incomplete'
+       CASE WHEN (m.player_id || m.bet_id || m.event_id || m.event_type || m.stake || m.reward) IS NULL
+            THEN 'incomplete'
             WHEN b.seq IS NULL THEN 'unknown_bet'
             WHEN b.status <> 'OPEN' THEN 'bet_closed'
             WHEN b.player_id <> m.player_id OR b.stake <> m.stake THEN 'bet_differs'

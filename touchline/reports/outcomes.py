@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from touchline.operators.bets import BET_KEY, BetLog
 from touchline.operators.offers import decisions, triggers
 from touchline.operators.records import complete, stacked
-from touchline.operators.rules import DROP_REASONS, RuleLog, outcome
+from touchline.operators.rules import DROP_REASONS, OUTCOMES, RuleLog, outcome
 from touchline.sources.tables import read_tables
 
 
 def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, candidates and outcomes by day and event type; a null type or day marks a total."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
-    keys, outcomes = ["event_date", "event_type"], [*DROP_REASONS, "offered"]
+    keys = ["event_date", "event_type"]
     events = triggers(match_events).withColumn("event_date", F.col("event_time").cast("date"))
     judged = (
         BetLog(bets)
@@ -21,7 +21,7 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kind", F.when(F.isnull("bet_seq"), "empty_events").otherwise(outcome()))
         .selectExpr(*keys, "kind", "IF(kind = 'offered', player_id, NULL) AS player_id")
     )
-    kinds = ["events", "empty_events", *outcomes]
+    kinds = ["events", "empty_events", *OUTCOMES]
     funnel = (
         stacked(judged, events.selectExpr(*keys, "'events' AS kind"))
         .groupBy(*keys, "kind", "player_id")
@@ -36,7 +36,7 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [*kinds, "players"]
     zeros = spark.range(1).selectExpr(*(f"0L AS {name}" for name in counts))
     totalled = stacked(funnel, zeros).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-    return totalled.selectExpr(*keys, *kinds[:2], f"{' + '.join(outcomes)} AS candidates", *outcomes, "players")
+    return totalled.selectExpr(*keys, *kinds[:2], f"{' + '.join(OUTCOMES)} AS candidates", *OUTCOMES, "players")
 
 
 def player_offer_profile(spark: SparkSession, data_dir: str) -> DataFrame:

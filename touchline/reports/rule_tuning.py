@@ -1,5 +1,6 @@
 """Try rules on the whole history before putting them in force."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from touchline.functions.stakes import is_below, is_finite, total_stake
 from touchline.operators.bets import BetLog
 from touchline.operators.histograms import cumulative_histogram
+from touchline.operators.key_ranges import ranges_by
+from touchline.operators.lookups import latest_at
 from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog, qualifies
+from touchline.sources.csv_feed import sound_records
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -120,6 +124,34 @@ def min_stake_for_budget(spark: SparkSession, data_dir: str, budget_percent: int
     )
 
 
+def rule_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rule draft in the feeds, the candidates that its event type had and the offers it would make.
+
+    Each draft is looked up in its type's cumulative histogram of stakes, so drafts and candidates never pair.
+    """
+    lines, bets, match_events = read_tables(spark, data_dir, "feed_lines", "bets", "match_events")
+    # A NaN passes every test: as a stake it acts like the highest, and as a minimum like the lowest.
+    pairs = BetLog(bets).candidates(triggers(match_events)).withColumn("stake", F.nanvl("stake", F.lit(math.inf)))
+    drafts = sound_records(lines, "rule_drafts").withColumn("stake", F.nanvl("min_stake", F.lit(-math.inf)))
+
+    descending = (-F.col("stake")).alias("from_top")
+    steps = cumulative_histogram(pairs, ["event_type"], "stake").select(
+        "event_type", "total", descending, (F.col("total") - F.col("below")).alias("at_least")
+    )
+    probes = drafts.select("*", descending)
+    by_type = ranges_by(stacked(probes, steps), ["event_type"], ["from_top"])
+    counted = latest_at(probes, steps, by_type, "at_least")
+    return by_type.join(counted, steps.select("event_type", "total").distinct(), how="left").selectExpr(
+        "seq AS draft_seq",
+        "event_type",
+        "double(min_stake) AS min_stake",
+        "reward",
+        "active",
+        "coalesce(total, 0) AS candidates",
+        "IF(active, coalesce(at_least, 0), 0) AS offers",
+    )
+
+
 def approx_stake_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:

@@ -8,7 +8,8 @@ WITH carried AS (
     SELECT column_name AS field_name, true AS is_column FROM (DESCRIBE player_offers)
 )
 SELECT field_name,
-       CASE WHEN count(seq) = 0 THEN 'target_only' WHEN is_column THEN 'matched' ELSE 'missing_in_target' END AS verdict,
+       CASE WHEN count(seq) = 0 THEN 'target_only' WHEN is_column THEN 'matched'
+            ELSE 'missing_in_target' END AS verdict,
        count(DISTINCT seq) AS messages, count(DISTINCT seq) FILTER (content IS NOT NULL) AS filled,
        min(seq) AS first_seq, max(seq) AS last_seq
 FROM carried FULL JOIN target USING (field_name)

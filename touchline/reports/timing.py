@@ -80,9 +80,10 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Events whose ``ts`` cannot be epoch milliseconds are left out.
     """
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
+    timed_events = complete(match_events).where(F.col("ts").between(10**12, 10**13 - 1))
     sent = stacked(
         complete(bets).withColumns({"source": F.lit("bets"), "ts": epoch_millis("sent_at")}),
-        complete(match_events).where(F.col("ts").between(10**12, 10**13 - 1)).withColumn("source", F.lit("match_events")),
+        timed_events.withColumn("source", F.lit("match_events")),
     )
     lags = sent.select(
         "source",

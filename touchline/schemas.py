@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-FLAG, TIME = BooleanType(), TimestampNTZType()
+FLAG, TIME, BYTES = BooleanType(), TimestampNTZType(), BinaryType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -60,7 +60,7 @@ TABLES = {
     "topic_records": logged(
         record(topic=TEXT, partition_no=INT, log_offset=LONG, msg_key=TEXT, msg_value=TEXT)
     ),
-    "avro_records": logged(record(topic=TEXT, msg_key=TEXT, msg_value=BinaryType())),
+    "avro_records": logged(record(topic=TEXT, msg_key=TEXT, msg_value=BYTES)),
     "writer_schemas": record(schema_id=LONG, topic=TEXT, version_no=INT, schema_json=TEXT),
 }
 

@@ -69,7 +69,8 @@ WITH kept_bets AS (
     SELECT *,
            [CASE WHEN regexp_full_match(cell, '[+-]?[0-9]+') THEN TRY_CAST(cell AS BIGINT) END
             FOR cell IN cells] AS wholes,
-           [CASE WHEN regexp_full_match(cell, ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *')
+           [CASE WHEN regexp_full_match(cell,
+                          ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity) *')
                  THEN trim(cell, ' ') END
             FOR cell IN cells] AS reals
     FROM feed_rows

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.avro_writer import framed_avro
+from touchline.functions.avro_writer import avro_schema, framed_avro
+from touchline.operators.avro_records import with_avro_fields
 from touchline.operators.key_ranges import ranges_by_each, running_sum
 
 
@@ -21,7 +22,7 @@ def as_json_records(rows: DataFrame, payload: StructType) -> DataFrame:
 
 def from_json_records(records: DataFrame, payload: StructType) -> DataFrame:
     """The inverse of ``as_json_records``."""
-    others = [name for name in records.columns if name not in ("msg_key", "msg_value")]
+    others = records.drop("msg_key", "msg_value").columns
     return records.select(F.inline(F.array(F.from_json("msg_value", payload))), *others)
 
 
@@ -31,6 +32,12 @@ def as_avro_records(rows: DataFrame, payload: StructType, schema_id: int) -> Dat
     return keyed(rows, payload.names[0]).withColumn("msg_value", value).drop(*payload.names)
 
 
+def from_avro_records(records: DataFrame, payload: StructType) -> DataFrame:
+    """The inverse of ``as_avro_records``."""
+    values = records.drop("msg_key").withColumn("schema_json", F.lit(avro_schema(payload)))
+    return with_avro_fields(values, payload).select(*payload.names, *records.drop("msg_key", "msg_value").columns)
+
+
 def partitioned(records: DataFrame, partitions: int) -> DataFrame:
     """Lay keyed records out as a partitioned log, each record once.
 

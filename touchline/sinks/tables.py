@@ -16,6 +16,9 @@ from touchline.operators.records import latest_by_key
 from touchline.schemas import FLAG, LONG, merged, record
 from touchline.sinks.folders import Folder
 
+# The id of what an output holds before a job's first batch.
+SNAPSHOT_BATCH = -1
+
 _PREFIX = "batch_id="
 
 
@@ -134,7 +137,7 @@ class KeyedTable:
 
     def load(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before its first merge; later calls change nothing."""
-        self.snapshots.write(rows, batch_id=-1)
+        self.snapshots.write(rows, SNAPSHOT_BATCH)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one row per key: it replaces the stored row, or removes it where ``deleted`` is true."""

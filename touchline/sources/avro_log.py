@@ -4,66 +4,41 @@ Writer schemas come from a table and fields are matched by name, so a producer c
 adds, reorders or narrows fields without any change here.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchline.functions.avro_reader import read_batches
-from touchline.operators.key_ranges import ranges_by
-from touchline.operators.lookups import if_small
+from touchline.operators.avro_records import with_avro_fields
+from touchline.operators.lookups import look_up
 from touchline.operators.records import has_no_null
-from touchline.schemas import BET, FLAG, MATCH_EVENT, TEXT, merged, record
-from touchline.session import ship_with_tasks
+from touchline.schemas import BET, MATCH_EVENT, merged
 
 FIELDS = merged(BET, MATCH_EVENT)
-MAX_BROADCAST_SCHEMAS = 20_000
 
 _IS_FRAMED = "length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'"
-_NO_SCHEMA_ID = -1
-
-
-def _with_writer_schema(frames: DataFrame, writer_schemas: DataFrame) -> DataFrame:
-    registry = writer_schemas.select("schema_id", "schema_json")
-    if (small := if_small(registry, MAX_BROADCAST_SCHEMAS)) is not None:
-        return frames.join(F.broadcast(small), "schema_id", "left")
-    return ranges_by(frames, ["schema_id"]).join(frames, registry, how="left")
+_SCHEMA_ID = f"IF({_IS_FRAMED}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), -1)"
 
 
 def decode_avro(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
-    """One row per record with its ``outcome`` and, if that is ``ok``, the fields of its topic.
+    """Add each record's ``outcome`` and, if that is ``ok``, the fields of its topic.
 
     Topic ``bets`` holds bet changes and any other holds match events. The other outcomes, in the order
     tested, are ``null_value``, ``bad_frame``, ``unknown_schema``, ``bad_body`` and ``bad_field``.
     """
-    frames = records.selectExpr(
-        "seq",
-        "topic",
-        f"CASE WHEN msg_value IS NULL THEN 'null_value' WHEN NOT ({_IS_FRAMED}) THEN 'bad_frame' END AS fault",
-        f"IF({_IS_FRAMED}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), {_NO_SCHEMA_ID}) AS schema_id",
-        "coalesce(substring(msg_value, 6), X'') AS body",
-    )
-    bodies = _with_writer_schema(frames, writer_schemas).drop("schema_id").fillna({"schema_json": ""})
-
-    ship_with_tasks(read_batches)
-    verdicts = record(known_schema=FLAG, sound_body=FLAG)
-    decoded = bodies.mapInArrow(
-        partial(read_batches, wanted=to_arrow_schema(FIELDS)),
-        merged(bodies.drop("body", "schema_json").schema, verdicts, FIELDS),
-    )
+    frames = records.withColumn("schema_id", F.expr(_SCHEMA_ID))
+    described = look_up(frames, writer_schemas.select("schema_id", "schema_json"), "schema_id", spread_by="seq")
 
     is_bet = F.col("topic") == "bets"
     outcome = (
-        F.when(F.isnotnull("fault"), F.col("fault"))
+        F.when(F.isnull("msg_value"), "null_value")
+        .when(~F.expr(_IS_FRAMED), "bad_frame")
         .when(~F.col("known_schema"), "unknown_schema")
         .when(~F.col("sound_body"), "bad_body")
         .when(F.when(is_bet, has_no_null(BET.names)).otherwise(has_no_null(MATCH_EVENT.names)), "ok")
         .otherwise("bad_field")
     )
-    shown = []
-    for field in FIELDS:
-        in_topic = F.when(is_bet, field.name in BET.names).otherwise(field.name in MATCH_EVENT.names)
-        value = F.make_valid_utf8(field.name) if field.dataType == TEXT else F.col(field.name)
-        shown.append(F.when((F.col("outcome") == "ok") & in_topic, value).alias(field.name))
-    return decoded.withColumn("outcome", outcome).select("seq", "topic", "outcome", *shown)
+    fields = []
+    for name in FIELDS.names:
+        in_topic = F.when(is_bet, name in BET.names).otherwise(name in MATCH_EVENT.names)
+        fields.append(F.when((F.col("outcome") == "ok") & in_topic, F.col(name)).alias(name))
+    decoded = with_avro_fields(described, FIELDS).withColumn("outcome", outcome)
+    return decoded.select(*records.columns, "outcome", *fields)

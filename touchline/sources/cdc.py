@@ -71,5 +71,5 @@ OFFERS_TABLE = CapturedTable("public", "player_offers", TABLES["player_offers"])
 
 
 def unusable(envelopes: DataFrame) -> DataFrame:
-    """The envelopes from ``CapturedTable.read`` that belong in quarantine, each once, with the reason."""
-    return envelopes.where("reason IS NOT NULL").select("seq", "envelope", "reason").distinct()
+    """The envelopes from ``CapturedTable.read`` that belong in quarantine, with the reason."""
+    return envelopes.where("reason IS NOT NULL").select("seq", "envelope", "reason")

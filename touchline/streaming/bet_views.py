@@ -152,8 +152,9 @@ class OverdueBetsJob(StreamJob):
     def _note_deadlines(self, batch: DataFrame, batch_id: int) -> None:
         ends = batch.where("event_type = 'FULL_TIME'")
         due = F.min_by(epoch_micros("logged_at"), "seq") + micros(self.settle_within)
-        known = self.deadlines.read(before=batch_id)
-        self.deadlines.merge(ends.groupBy("event_id").agg(due.alias("due")).join(known, "event_id", "left_anti"), batch_id)
+        announced = ends.groupBy("event_id").agg(due.alias("due"))
+        known = self.deadlines.lookup(ends, before=batch_id)
+        self.deadlines.merge(announced.join(known, "event_id", "left_anti"), batch_id)
 
     def _alert(self, recent: DataFrame, is_due: Column, batch_id: int) -> None:
         due = self.deadlines.read(before=batch_id + 1, narrow=lambda deadlines: deadlines.where(is_due))

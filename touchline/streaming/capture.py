@@ -7,14 +7,12 @@ from touchline.operators.records import latest_by_key
 from touchline.schemas import LONG, TEXT, merged, record
 from touchline.session import run_together
 from touchline.sinks.keyed_log import keyed
-from touchline.sinks.tables import AppendLog, KeyedTable
+from touchline.sinks.tables import SNAPSHOT_BATCH, AppendLog, KeyedTable
 from touchline.sources.cdc import OFFERS_TABLE, RULES_TABLE, CapturedTable, unusable
 from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import Replay
 
-_SNAPSHOT_BATCH = -1
-
 
 class ChangelogJob(StreamJob):
     """Captures a table as a flat changelog keyed by its primary key: first its snapshot, then its changes.
@@ -34,7 +32,7 @@ class ChangelogJob(StreamJob):
 
     def load_snapshot(self, rows: DataFrame) -> None:
         """Store the table's rows from before its first change record. Later calls change nothing."""
-        self.write_changes(self.table.snapshot(rows), _SNAPSHOT_BATCH)
+        self.write_changes(self.table.snapshot(rows), SNAPSHOT_BATCH)
 
     def transform(self, db_changes: DataFrame) -> DataFrame:
         return self.table.read(db_changes)
@@ -43,7 +41,7 @@ class ChangelogJob(StreamJob):
         run_together(
             self.spark,
             lambda: self.write_changes(self.table.changelog(batch), batch_id),
-            lambda: self.quarantine.write(unusable(batch), batch_id),
+            lambda: self.quarantine.write(unusable(batch).distinct(), batch_id),
         )
 
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:

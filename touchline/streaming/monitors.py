@@ -15,6 +15,8 @@ from touchline.sinks.tables import AppendLog, KeyedTable, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
+SLIDE = timedelta(minutes=5)
+
 
 class OfferWindowsJob(StreamJob):
     """Keeps a table of the offers, distinct players and stake per reward in sliding windows of arrival time.
@@ -27,7 +29,7 @@ class OfferWindowsJob(StreamJob):
     logs = ("offer_messages",)
 
     def __init__(
-        self, spark: SparkSession, settings: JobSettings, slide: timedelta = timedelta(minutes=5), slides_per_window: int = 2
+        self, spark: SparkSession, settings: JobSettings, slide: timedelta = SLIDE, slides_per_window: int = 2
     ):
         super().__init__(spark, settings)
         self.slide, self.slides_per_window = micros(slide), slides_per_window
@@ -47,10 +49,9 @@ class OfferWindowsJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_player = batch.distinct().groupBy("slot", "reward", "player_id")
+        shares = per_player.agg(F.count("*").alias("offers"), total_stake().alias("total_stake"))
         _, (first, last) = run_together(
-            self.spark,
-            lambda: self.shares.write(per_player.agg(F.count("*").alias("offers"), total_stake().alias("total_stake")), batch_id),
-            batch.agg(F.min("slot"), F.max("slot")).first,
+            self.spark, lambda: self.shares.write(shares, batch_id), batch.agg(F.min("slot"), F.max("slot")).first
         )
         if first is None:
             return

@@ -1,72 +1,107 @@
 """The main job: live match events become offers for players with open bets, under rules that change."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.bets import BetLog
 from touchline.operators.messages import accepted, dead_letters
 from touchline.operators.offers import OFFER_ORDER, granted
-from touchline.operators.records import incomplete, latest_by_key, quarantined, stacked
-from touchline.operators.rules import DROP_REASONS, outcome
+from touchline.operators.records import QUARANTINE, incomplete, latest_by_key, stacked
+from touchline.operators.rules import OUTCOMES, outcome
 from touchline.schemas import LONG, OFFER, OFFER_FIELDS, TEXT, TIME, merged, record
 from touchline.session import run_together, scratch_dir
-from touchline.sinks.keyed_log import as_json_records, from_json_records, keyed
+from touchline.sinks.keyed_log import keyed
 from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
 from touchline.sinks.tables import AppendLog
 from touchline.sources.inbox import Inbox
-from touchline.sources.json_log import corrupt_records, decode_json, topic_rows
 from touchline.sources.tables import read_table, read_tables
 from touchline.streaming.job import JobSettings, StreamJob, bundle, part
 from touchline.streaming.live_rules import LiveRules
 from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
 from touchline.streaming.replay import Replay
 
-_ORIGIN = record(event_seq=LONG, bet_seq=LONG, offered_at=TIME)
-_OUTCOMES = (*DROP_REASONS, "offered")
-_EVENT_REPORT = record(
-    event_seq=LONG, event_id=TEXT, event_type=TEXT, change_seq=LONG, candidates=LONG, **dict.fromkeys(_OUTCOMES, LONG)
+OFFER_ORIGIN = record(event_seq=LONG, bet_seq=LONG, offered_at=TIME)
+DEAD_LETTER = merged(record(error=TEXT), OFFER, OFFER_ORIGIN)
+EVENT_REPORT = record(
+    event_seq=LONG, event_id=TEXT, event_type=TEXT, change_seq=LONG, candidates=LONG, **dict.fromkeys(OUTCOMES, LONG)
 )
 
 
+class OfferInputs(NamedTuple):
+    """The three typed streams that decide offers, and the input that had to be refused."""
+
+    bets: DataFrame
+    match_events: DataFrame
+    rule_changes: DataFrame
+    refused: DataFrame
+
+
 class OffersJob(StreamJob):
-    """Writes three logs under its output folder.
+    """Expands events into candidates against the open bets, applies the rules, and writes these logs:
+
+    - ``offers``, keyed by player;
+    - ``event_reports``: per event its number of candidates, 0 if it found no open bet, how many were
+      dropped for each reason, and the rule change that decided;
+    - ``quarantine``: the input that could not be used.
 
-    ``offers`` is keyed by player. ``event_reports`` has one row per event with its number of candidates,
-    0 if it found no open bet, how many were dropped for each reason, and the rule change that decided.
-    ``quarantine`` holds the input that could not be used.
+    Given a ``table``, it also upserts each player's latest offer into it. Offers that the table cannot
+    take stay in the offers log and are copied to ``dead_letters``.
     """
 
     logs = ("bets", "match_events", "rule_changes")
     caches_batches = True
-    offer_record = merged(record(msg_key=TEXT), OFFER, _ORIGIN)
+    offer_record = merged(record(msg_key=TEXT), OFFER, OFFER_ORIGIN)
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: JobSettings,
+        layout: ShardLayout | None = None,
+        table: OffersSink | None = None,
+    ):
         super().__init__(spark, settings)
         self.open_bets = OpenBetsState(self.state, layout)
         self.rules = LiveRules(self.state)
+        self.table = table
         self.offers = AppendLog(spark, self.output / "offers", self.offer_record)
-        self.event_reports = AppendLog(spark, self.output / "event_reports", _EVENT_REPORT)
-        self.quarantine = AppendLog(
-            spark, self.output / "quarantine", "source string, seq long, reason string, record string"
-        )
+        self.event_reports = AppendLog(spark, self.output / "event_reports", EVENT_REPORT)
+        self.quarantine = AppendLog(spark, self.output / "quarantine", QUARANTINE)
+        self.dead_letters = AppendLog(spark, self.output / "dead_letters", DEAD_LETTER)
 
-    def transform(self, bets: DataFrame, match_events: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    def decode(self, *streams: DataFrame) -> OfferInputs:
+        """Turn the streams of the job's ``logs`` into its typed inputs."""
+        bets, match_events, rule_changes = streams
         refused = stacked(incomplete(bets, "bets"), incomplete(match_events, "match_events"))
-        return bundle(expanded=self.open_bets.expand(bets, match_events), rules=rule_changes, refused=refused)
+        return OfferInputs(bets, match_events, rule_changes, refused)
+
+    def encode(self, offers: DataFrame) -> DataFrame:
+        """Turn offers into rows with the columns of ``offer_record``."""
+        return keyed(offers, "player_id")
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        inputs = self.decode(*streams)
+        expanded = self.open_bets.expand(inputs.bets, inputs.match_events)
+        return bundle(expanded=expanded, rules=inputs.rule_changes, refused=inputs.refused)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.rules.seen_by(batch_id, part(batch, "rules"))
         events = rules.attach(part(batch, "expanded"))
-        run_together(
-            self.spark,
-            lambda: self.write_offers(granted(self.open_bets.candidates(events.where("rule.active"))), batch_id),
+        offers = granted(self.open_bets.candidates(events.where("rule.active")))
+        writes = [
+            lambda: self.offers.write(self.encode(offers), batch_id),
             lambda: self.event_reports.write(self._reports(events), batch_id),
             lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id),
             lambda: self.rules.save(rules, batch_id),
-        )
+        ]
+        if self.table:
+            writes.append(lambda: self.table.upsert(accepted(offers), batch_id, OFFER_ORDER, time="offered_at"))
+            writes.append(lambda: self.dead_letters.write(dead_letters(offers), batch_id))
+        run_together(self.spark, *writes)
 
     def _reports(self, events: DataFrame) -> DataFrame:
-        counts = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in _OUTCOMES)
+        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
         return (
             self.open_bets.candidates(events, keep_unreached=True)
             .withColumn("outcome", F.when(F.isnotnull("bet_seq"), outcome()))
@@ -74,63 +109,15 @@ class OffersJob(StreamJob):
             .agg(F.count("outcome").alias("candidates"), *counts)
         )
 
-    def write_offers(self, offers: DataFrame, batch_id: int) -> None:
-        """Publish the offers of one micro-batch."""
-        self.offers.write(keyed(offers, "player_id"), batch_id)
-
     def result(self) -> DataFrame:
         return self.offers.read().select(*OFFER_FIELDS, *OFFER_ORDER)
 
 
-class OffersService(OffersJob):
-    """The offers job that also keeps an existing table of each player's latest offer.
-
-    Offers that the table cannot take stay in the offers log and are copied to ``dead_letters``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, settings: JobSettings, table: OffersSink, layout: ShardLayout | None = None
-    ):
-        super().__init__(spark, settings, layout)
-        self.table = table
-        self.dead_letters = AppendLog(spark, self.output / "dead_letters", merged(record(error=TEXT), OFFER, _ORIGIN))
-
-    def write_offers(self, offers: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: OffersJob.write_offers(self, offers, batch_id),
-            lambda: self.table.upsert(accepted(offers), batch_id, order=OFFER_ORDER, time="offered_at"),
-            lambda: self.dead_letters.write(dead_letters(offers), batch_id),
-        )
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
-class RawTopicOffersJob(OffersJob):
-    """The offers job between raw key/value logs: it decodes its three topics and publishes JSON records."""
-
-    logs = ("topic_records",)
-    offer_record = merged(record(msg_key=TEXT, msg_value=TEXT), _ORIGIN)
-
-    def transform(self, topic_records: DataFrame) -> DataFrame:
-        decoded = decode_json(topic_records)
-        refused = quarantined(corrupt_records(decoded), "topic_records", F.col("reason"))
-        expanded = self.open_bets.expand(topic_rows(decoded, "bets"), topic_rows(decoded, "match_events"))
-        return bundle(expanded=expanded, rules=topic_rows(decoded, "rules"), refused=refused)
-
-    def write_offers(self, offers: DataFrame, batch_id: int) -> None:
-        self.offers.write(as_json_records(offers, OFFER), batch_id)
-
-    def result(self) -> DataFrame:
-        return from_json_records(self.offers.read(), OFFER).drop("offered_at")
-
-
 def seed_from_history(inbox: Inbox, bets: DataFrame, rule_changes: DataFrame, cut: int) -> None:
     """Let a new job take over from one that stopped at ``cut``, without that job's state.
 
-    The new job's first delivery is the history boiled down to the bets then open and the rules then in
-    force. It holds no event, so it yields no offer, and the job is free to use another shard layout.
+    The new job's first delivery is the history boiled down to the bets then open and each rule's last
+    change. It holds no event, so it yields no offer, and the job is free to use another shard layout.
     """
     in_history = F.col("seq") <= cut
     open_bets = BetLog(bets.where(in_history)).open_bets()
@@ -146,21 +133,12 @@ def stream_offers(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def stream_offers_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the stored logs through the whole service into a copy of the offers table, and return that."""
-    replay = Replay.of_tables(spark, data_dir, OffersService.logs, work_dir)
+    """Stream the stored logs through the offers job and on into a copy of the offers table, and return that."""
+    replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
     bets, player_offers = read_tables(spark, data_dir, "bets", "player_offers")
     table = copy_as_offers_table(player_offers, f"{replay.settings.output_dir}/player_offers")
-    layout = ShardLayout.fitted_to(bets, replay.settings.partitions)
-    return replay.run(OffersService(spark, replay.settings, table, layout))
-
-
-def stream_offers_from_raw_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the stored raw JSON log through the offers job and return the published offers, decoded."""
-    replay = Replay.of_tables(spark, data_dir, RawTopicOffersJob.logs, work_dir)
-    records = read_table(spark, data_dir, "topic_records").where("topic = 'bets'")
-    bet_keys = records.selectExpr("json_tuple(msg_value, 'event_id', 'bet_id') AS (event_id, bet_id)")
-    layout = ShardLayout.fitted_to(bet_keys, replay.settings.partitions)
-    return replay.run(RawTopicOffersJob(spark, replay.settings, layout))
+    replay.run(OffersJob(spark, replay.settings, ShardLayout.fitted_to(bets, replay.settings.partitions), table))
+    return table.read()
 
 
 def stream_offers_rebuild_state(

@@ -7,6 +7,7 @@ of a Python call over thousands of rows, and a large match is spread over many.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,15 +42,21 @@ class ShardLayout:
 
     @classmethod
     def fitted_to(
-        cls, bets: DataFrame, partitions: int, changes_per_shard: int = CHANGES_PER_SHARD, min_lanes: int = 1
+        cls,
+        bets: DataFrame,
+        partitions: int,
+        changes_per_shard: int = CHANGES_PER_SHARD,
+        min_lanes: int = 1,
+        decode: Callable[[DataFrame], DataFrame] = lambda sample: sample,
     ) -> "ShardLayout":
         """A layout in which no shard gets much more than ``changes_per_shard`` of a stored log.
 
         Raise ``min_lanes`` for a job that will go on to meet large matches which the log doesn't hold yet.
+        For a raw log, ``decode`` types the records, and only a sample of them is decoded.
         """
         fraction = min(1.0, _SAMPLES_PER_SHARD / changes_per_shard)
         full_shard = changes_per_shard * fraction
-        sizes = bets.select(*BET_KEY).dropna().sample(fraction, seed=1).rollup(*BET_KEY).count()
+        sizes = decode(bets.sample(fraction, seed=1)).select(*BET_KEY).dropna().rollup(*BET_KEY).count()
         largest = sizes.where(F.col("count") > full_shard).orderBy(F.desc("count"), *BET_KEY).take(MAX_BUSY_KEYS)
         needed = [math.ceil(row["count"] / full_shard) for row in largest]
 

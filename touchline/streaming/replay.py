@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros
 from touchline.operators.records import stacked
-from touchline.session import run_together, scratch_dir, shuffle_partitions
+from touchline.session import overridden, run_together, scratch_dir, shuffle_partitions
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob
@@ -79,20 +79,24 @@ class Replay:
         also shows that it can be.
         """
         ends = list(self.staged)
-        for first in range(0, max(len(ends), 1), deliveries_per_run):
-            query = job.start()
-            try:
-                query.processAllAvailable()
-                for end in ends[first : first + deliveries_per_run]:
-                    released = time.monotonic()
-                    self.inbox.release(self.staged.pop(end), end)
-                    query.processAllAvailable()
-                    self.receipts.append(Receipt(end, time.monotonic() - released))
-            finally:
-                query.stop()
-        job.finish()
+        with overridden(job.spark, {"spark.sql.shuffle.partitions": str(self.settings.partitions)}):
+            for first in range(0, max(len(ends), 1), deliveries_per_run):
+                self._feed(job, ends[first : first + deliveries_per_run])
+            job.finish()
         return job.result()
 
+    def _feed(self, job: StreamJob, ends: Sequence[int]) -> None:
+        query = job.start()
+        try:
+            query.processAllAvailable()
+            for end in ends:
+                released = time.monotonic()
+                self.inbox.release(self.staged.pop(end), end)
+                query.processAllAvailable()
+                self.receipts.append(Receipt(end, time.monotonic() - released))
+        finally:
+            query.stop()
+
 
 def replay_tables(
     job_type: type[StreamJob], spark: SparkSession, data_dir: str, work_dir: str | None = None

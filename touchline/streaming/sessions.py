@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import epoch_micros, floor_div, micros
 from touchline.operators.bets import IS_OPEN
 from touchline.operators.records import complete, stacked
-from touchline.session import cached
+from touchline.session import cached, run_together
 from touchline.sinks.tables import AppendLog, KeyedTable
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
@@ -44,8 +44,12 @@ class SessionsJob(StreamJob):
             F.max("sent_at").alias("session_end"),
             F.count_distinct("seq").alias("changes"),
         )
-        self.visits.write(visits, batch_id)
-        with cached(self._changed_sessions(batch_id)) as changed:
+        _, (first_slot,) = run_together(
+            self.spark, lambda: self.visits.write(visits, batch_id), batch.agg(F.min(self._slot("sent_at"))).first
+        )
+        if first_slot is None:
+            return
+        with cached(self._changed_sessions(batch_id, first_slot)) as changed:
             absorbed = changed.selectExpr(
                 "player_id", "explode(array_remove(stored_starts, session_start)) AS session_start", "true AS deleted"
             )
@@ -55,7 +59,7 @@ class SessionsJob(StreamJob):
     def _slot(self, column: str) -> Column:
         return floor_div(epoch_micros(column), micros(self.gap))
 
-    def _changed_sessions(self, batch_id: int) -> DataFrame:
+    def _changed_sessions(self, batch_id: int, first_slot: int) -> DataFrame:
         """The sessions that hold activity of this batch, with the starts of the stored ones they replace."""
         span = [
             F.min("session_start").alias("session_start"),
@@ -64,7 +68,9 @@ class SessionsJob(StreamJob):
         ]
         visits = self.visits.read_batches([batch_id])
         players = visits.select("player_id").distinct()
-        stored = self.sessions.read(batch_id, lambda rows: rows.join(players, "player_id", "left_semi"))
+        # Sessions only grow and a deleted one has no end, so this never hides a session's latest version alone.
+        is_near = F.isnull("session_end") | (self._slot("session_end") >= first_slot - 1)
+        stored = self.sessions.read(batch_id, lambda rows: rows.where(is_near).join(players, "player_id", "left_semi"))
         seconds = (F.col("session_end") - F.col("session_start") + self.gap).cast("decimal(18, 6)")
         return (
             stacked(visits.groupBy("player_id", "slot").agg(*span), stored)

@@ -12,6 +12,8 @@ from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import Replay, replay_tables
 
+DEAD_LETTER = merged(record(seq=LONG, error=TEXT), TABLES["offer_messages"])
+
 
 class DeadLetterJob(StreamJob):
     """Splits messages between the logs ``accepted`` and ``dead_letters``.
@@ -23,9 +25,8 @@ class DeadLetterJob(StreamJob):
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         super().__init__(spark, settings)
-        message = TABLES["offer_messages"]
-        self.accepted = AppendLog(spark, self.output / "accepted", message)
-        self.dead_letters = AppendLog(spark, self.output / "dead_letters", merged(record(seq=LONG, error=TEXT), message))
+        self.accepted = AppendLog(spark, self.output / "accepted", TABLES["offer_messages"])
+        self.dead_letters = AppendLog(spark, self.output / "dead_letters", DEAD_LETTER)
 
     def transform(self, offer_messages: DataFrame) -> DataFrame:
         return offer_messages
