@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 
 from touchline.catalog import jobs
 from touchline.plans.feeds import feed_inbox, load_feed
-from touchline.schemas import TABLES
+from touchline.schemas import TABLES, SchemaMismatch
 from touchline.session import build_session
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
+from touchline.sinks.tables import MissingTable
 from touchline.sources.csv_feed import PAYLOADS, read_feed_files
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import check_tables, read_table
@@ -86,7 +87,10 @@ def _create_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
     check_tables(spark, arguments.data, *arguments.logs)
     logs = {name: read_table(spark, arguments.data, name) for name in arguments.logs}
-    Inbox(spark, arguments.inbox).deliver(logs, arguments.through)
+    inbox = Inbox(spark, arguments.inbox)
+    if (last := inbox.last_seq()) is not None and last >= arguments.through:
+        print(f"Nothing to deliver: the inbox already reaches seq {last}.")
+    inbox.deliver(logs, arguments.through)
 
 
 def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob:
@@ -187,5 +191,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         _list()
-    else:
+        return
+    try:
         arguments.action(build_session(arguments.master), arguments)
+    except (MissingTable, SchemaMismatch) as error:
+        raise SystemExit(f"touchline: {error}") from error

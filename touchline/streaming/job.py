@@ -131,3 +131,8 @@ def bundle(**streams: DataFrame) -> DataFrame:
 def part(batch: DataFrame, name: str) -> DataFrame:
     """The rows of one stream of a ``bundle``."""
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
+
+
+def part_sizes(batch: DataFrame) -> dict[str, int]:
+    """The number of rows of each stream of a ``bundle``."""
+    return batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first().asDict()

@@ -18,10 +18,17 @@ class LiveRules:
 
     def __init__(self, state: Folder):
         self.latest = SnapshotTable(state.spark, state / "rules", RULE_CHANGE)
+        self._last_seen: RuleLog | None = None
 
-    def seen_by(self, batch_id: int, new_changes: DataFrame) -> RuleLog:
-        """All that a batch's events can see: the rules before the batch and the changes within it."""
-        return RuleLog(stacked(self.latest.read(before=batch_id), new_changes))
+    def seen_by(self, batch_id: int, new_changes: DataFrame | None) -> RuleLog:
+        """All that a batch's events can see: the rules before the batch and the changes within it, if any.
+
+        Most batches bring no change, and reuse the rules that were last fetched for a broadcast.
+        """
+        if new_changes is not None or self._last_seen is None or not self._last_seen.is_small:
+            before = self.latest.read(before=batch_id)
+            self._last_seen = RuleLog(before if new_changes is None else stacked(before, new_changes))
+        return self._last_seen
 
     def save(self, rules: RuleLog, batch_id: int) -> None:
         """Keep the last change of each event type for the batches to come."""

@@ -1,5 +1,6 @@
 """The main job: live match events become offers for players with open bets, under rules that change."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
 from touchline.sinks.tables import AppendLog
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table, read_tables
-from touchline.streaming.job import JobSettings, StreamJob, bundle, part
+from touchline.streaming.job import JobSettings, StreamJob, bundle, part, part_sizes
 from touchline.streaming.live_rules import LiveRules
 from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
 from touchline.streaming.replay import Replay
@@ -86,19 +87,24 @@ class OffersJob(StreamJob):
         return bundle(expanded=expanded, rules=inputs.rule_changes, refused=inputs.refused)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rules = self.rules.seen_by(batch_id, part(batch, "rules"))
-        events = rules.attach(part(batch, "expanded"))
+        sizes = part_sizes(batch)
+        rules = self.rules.seen_by(batch_id, part(batch, "rules") if sizes["rules"] else None)
+        writes = []
+        if sizes["expanded"]:
+            writes += self._event_writes(rules.attach(part(batch, "expanded")), batch_id)
+        if sizes["rules"]:
+            writes.append(lambda: self.rules.save(rules, batch_id))
+        if sizes["refused"]:
+            writes.append(lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id))
+        run_together(self.spark, *writes)
+
+    def _event_writes(self, events: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
         offers = granted(self.open_bets.candidates(events.where("rule.active")))
-        writes = [
-            lambda: self.offers.write(self.encode(offers), batch_id),
-            lambda: self.event_reports.write(self._reports(events), batch_id),
-            lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id),
-            lambda: self.rules.save(rules, batch_id),
-        ]
+        yield lambda: self.offers.write(self.encode(offers), batch_id)
+        yield lambda: self.event_reports.write(self._reports(events), batch_id)
         if self.table:
-            writes.append(lambda: self.table.upsert(accepted(offers), batch_id, OFFER_ORDER, time="offered_at"))
-            writes.append(lambda: self.dead_letters.write(dead_letters(offers), batch_id))
-        run_together(self.spark, *writes)
+            yield lambda: self.table.upsert(accepted(offers), batch_id, OFFER_ORDER, time="offered_at")
+            yield lambda: self.dead_letters.write(dead_letters(offers), batch_id)
 
     def _reports(self, events: DataFrame) -> DataFrame:
         counts = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
