@@ -5,6 +5,7 @@ import re
 import pytest
 
 from touchline.catalog import jobs
+from touchline.operators.key_ranges import HOT_KEY_ROWS_SETTING, SALT
 from touchline.operators.offers import offers
 from touchline.sources.tables import read_tables
 
@@ -38,11 +39,15 @@ def test_reports_use_neither_cross_joins_nor_python(large_spark, sample_dir, pla
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
-def test_offers_scan_each_log_once_and_broadcast_only_the_rules(large_spark, sample_dir, plan_of):
+@pytest.mark.parametrize("hot_key_rows", [2, 10**9])
+def test_offers_shuffle_the_bets_once_and_broadcast_only_the_rules(large_spark, sample_dir, plan_of, hot_key_rows):
+    large_spark.conf.set(HOT_KEY_ROWS_SETTING, hot_key_rows)
     plan = plan_of(offers(*read_tables(large_spark, sample_dir, "bets", "match_events", "rule_changes")))
     assert count_of("Scan parquet", plan) == 2
     assert count_of("BroadcastExchange", plan) == 1
-    assert count_of("Exchange", plan) == 4
+    # The other two belong to the events: one drops their copies and one joins them.
+    assert count_of("Exchange", plan) == 3
+    assert (SALT in plan) == (hot_key_rows == 2)
     assert "IsNotNull(market)" in plan
     assert not re.search(r"\) Exchange\nInput.*market", plan)
 

@@ -4,12 +4,13 @@ A bet is identified by its match and its id together. It is open while its lates
 status ``OPEN``: any other status closes it, and a later ``OPEN`` amends or reopens it.
 """
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.key_ranges import KeyRanges, Step, following, previous, ranges_by_each, running_sum
+from touchline.operators.key_ranges import SALT, KeyRanges, Step, following, previous, ranges_by_each, running_sum
 from touchline.operators.records import complete, earliest_by_key, latest_by_key, stacked
 
 BET_KEY = ("event_id", "bet_id")
@@ -20,6 +21,13 @@ IS_OPEN = "status = 'OPEN'"
 DECIDES_AT_EVENT = "seq <= event_seq AND (next_seq IS NULL OR event_seq < next_seq)"
 
 
+def scan_bets(rows: DataFrame, by_bet: KeyRanges, **options) -> DataFrame:
+    """``by_bet.scan`` that stays within the shuffle of rows which were clustered by match."""
+    if SALT in rows.columns and not by_bet.cuts:
+        by_bet = replace(by_bet, keys=("event_id", SALT, "bet_id"))
+    return by_bet.scan(rows, **options)
+
+
 class BetLog:
     """Bet changes as stored. Every view skips rows that hold a null and counts repeated rows once.
 
@@ -32,8 +40,7 @@ class BetLog:
 
     @cached_property
     def _ranges(self) -> list[KeyRanges]:
-        # The bet id leads because Spark sorts fastest when the first column tells most rows apart.
-        return ranges_by_each(self.spread_like, [("bet_id", "event_id"), MATCH_KEY])
+        return ranges_by_each(self.spread_like, [BET_KEY, MATCH_KEY])
 
     @property
     def by_bet(self) -> KeyRanges:
@@ -54,8 +61,12 @@ class BetLog:
         return earliest_by_key(self.kept.where(IS_OPEN), BET_KEY)
 
     def changes(self, **steps: Step) -> DataFrame:
-        """Every change once, with the given calculations over its bet's changes in arrival order."""
-        return self.by_bet.scan(self.kept, drop_copies=True, **steps)
+        """Every change once, with the given calculations over its bet's changes in arrival order.
+
+        Unless a single bet is hot, the result is laid out so that ``by_match.join`` needs no second shuffle.
+        """
+        rows = self.kept if self.by_bet.cuts else self.by_match.cluster(self.kept, "bet_id")
+        return scan_bets(rows, self.by_bet, drop_copies=True, **steps)
 
     def effects(self) -> DataFrame:
         """Every change with its ``effect`` on the match's open bets and the ``delta`` in their number."""
@@ -65,7 +76,7 @@ class BetLog:
             self.changes(was_open=previous(F.expr(IS_OPEN)))
             .withColumn("effect", F.expr(effect))
             .withColumn("delta", F.expr(f"int({IS_OPEN}) - int(was_open IS TRUE)"))
-            .drop("was_open")
+            .drop("was_open", SALT)
         )
 
     def candidates(self, events: DataFrame, *, keep_unreached: bool = False) -> DataFrame:
@@ -74,11 +85,7 @@ class BetLog:
         The events keep all their columns. With ``keep_unreached``, an event that finds no open bet gives
         one row with a null bet.
         """
-        versions = (
-            self.changes(next_seq=following("seq"))
-            .where(IS_OPEN)
-            .select("seq", "next_seq", *BET_KEY, "player_id", "market", "stake")
-        )
+        versions = self.changes(next_seq=following("seq")).where(IS_OPEN).drop("status", "sent_at", "logged_at")
         how = "right" if keep_unreached else "inner"
         pairs = self.by_match.join(versions, events, F.expr(DECIDES_AT_EVENT), how)
         return pairs.withColumnRenamed("seq", "bet_seq").drop("next_seq")

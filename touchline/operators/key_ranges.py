@@ -3,7 +3,7 @@
 A window or a join sends all rows of a key to one task, and one match or one player can hold a third of
 a log. ``ranges_by`` finds such keys in a bounded sample and cuts each into consecutive *pieces* of its
 order. ``KeyRanges.scan`` then runs the window per piece and carries one summary row across each cut;
-``KeyRanges.join`` copies the other side's rows to each piece. The cuts decide only how work is spread,
+``KeyRanges.join`` salts a key as many ways as it has pieces. The cuts decide only how work is spread,
 never a result, and without a hot key both are the plain window and the plain join.
 """
 
@@ -26,6 +26,8 @@ PIECES_PER_PARTITION = 4
 SAMPLES_PER_PIECE = 25
 MAX_PIECES = 40_000
 
+SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -177,18 +179,29 @@ class KeyRanges:
         """
         if not self.cuts:
             return _join_on(rows, other, self.keys, condition, how)
-        pieces, copies = self._with_piece(rows), self._in_every_piece(other)
+        salted = rows if SALT in rows.columns else self._salted(rows, self.order)
+        copies = other.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
         if how != "right":
-            return _join_on(pieces, copies, (*self.keys, "_piece"), condition, how).drop("_piece")
+            return _join_on(salted, copies, (*self.keys, SALT), condition, how).drop(SALT)
 
-        # A copied row is unmatched only if it found no partner in any of the pieces.
-        joined = _join_on(pieces.withColumn("_met", F.lit(True)), copies, (*self.keys, "_piece"), condition, how)
+        # A copied row is unmatched only if none of its copies found a partner.
+        joined = _join_on(salted.withColumn("_met", F.lit(True)), copies, (*self.keys, SALT), condition, how)
         met = joined.where(self.is_hot() & F.col("_met")).select(*other.columns).distinct()
         return stacked(
-            joined.where(F.col("_met") | ~self.is_hot()).drop("_piece", "_met"),
+            joined.where(F.col("_met") | ~self.is_hot()).drop(SALT, "_met"),
             other.where(self.is_hot()).subtract(met),
         )
 
+    def cluster(self, rows: DataFrame, unit: str) -> DataFrame:
+        """Do the shuffle of a later ``join`` now, in a way that keeps the rows of each key and ``unit`` together.
+
+        Windows per key and unit can share that shuffle if they also partition by ``SALT``, which is added
+        where a key is hot.
+        """
+        if not self.cuts:
+            return rows.repartition(*self.keys)
+        return self._salted(rows, [unit]).repartition(*self.keys, SALT)
+
     def is_hot(self) -> Column:
         """Whether a row's key is one of those that are cut into pieces."""
         return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
@@ -206,15 +219,17 @@ class KeyRanges:
             rows = rows.withColumn("_piece", F.when(is_passed, further).otherwise(F.col("_piece")))
         return rows.drop("_position")
 
-    def _in_every_piece(self, rows: DataFrame) -> DataFrame:
-        pieces: dict[str, list[int]] = {}
-        for index, cut in enumerate(self.cuts):
-            pieces.setdefault(str(cut[0]), [index]).append(index + 1)
-        of_key = _constant(pieces, "map<string, array<int>>")[_key_hash(self.keys).cast("string")]
-        return rows.withColumn("_piece", F.explode_outer(F.when(self.is_hot(), of_key).otherwise(F.array(F.lit(0)))))
+    def _piece_count(self) -> Column:
+        cuts_per_key = Counter(cut[0] for cut in self.cuts)
+        entries = [{"key": key, "value": cuts + 1} for key, cuts in cuts_per_key.items()]
+        counts = F.map_from_entries(_constant(entries, "array<struct<key: bigint, value: bigint>>"))
+        return F.when(self.is_hot(), counts[_key_hash(self.keys)]).otherwise(1)
+
+    def _salted(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.withColumn(SALT, F.coalesce(F.pmod(F.xxhash64(*columns), self._piece_count()), F.lit(0)))
 
 
-def _constant(value: list | dict, data_type: str) -> Column:
+def _constant(value: list, data_type: str) -> Column:
     """A large literal, handed to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros, epoch_millis, floor_div
-from touchline.operators.bets import DECIDES_AT_EVENT, IS_OPEN, BetLog
+from touchline.operators.bets import BET_KEY, DECIDES_AT_EVENT, IS_OPEN, BetLog, scan_bets
 from touchline.operators.key_ranges import first_known, following, ranges_by
 from touchline.operators.offers import triggers
 from touchline.operators.records import complete, stacked
@@ -23,9 +23,9 @@ def late_arrival_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
     log = BetLog(bets.withColumn("sent", epoch_micros("sent_at")))
-    by_source_time = ranges_by(log.spread_like, log.by_bet.keys, ["sent", "seq"])
+    by_source_time = ranges_by(log.spread_like, BET_KEY, ["sent", "seq"])
     changes = log.changes(next_seq=following("seq")).withColumn("sent_ms", floor_div(F.col("sent"), 1000))
-    versions = by_source_time.scan(changes, next_sent_ms=following("sent_ms")).where(IS_OPEN)
+    versions = scan_bets(changes, by_source_time, next_sent_ms=following("sent_ms")).where(IS_OPEN)
 
     by_arrival = F.expr(DECIDES_AT_EVENT)
     by_source = F.expr("sent_ms <= ts AND (next_sent_ms IS NULL OR ts < next_sent_ms)")
