@@ -3,9 +3,13 @@
 from datetime import datetime, timedelta
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from tests.support.compare import assert_same_rows
+from tests.support.story import Story
 from tests.support.tables import frame
-from touchline.sinks.jdbc import upsert_statement
+from touchline.sinks.jdbc import JdbcOffersTable
 from touchline.sources.inbox import Inbox
 from touchline.streaming.landing import land_batch, landing_writer
 
@@ -26,14 +30,27 @@ def test_landing_interleaves_partitions_by_time_but_keeps_each_in_offset_order(s
     assert {(row.msg_key, row.msg_value, row.log) for row in landed} == {("k", None, "topic_records")}
 
 
-def test_the_upsert_statement_keeps_first_seen_and_can_be_repeated():
+def test_a_database_upsert_keeps_first_seen_can_be_repeated_and_leaves_no_staging_table(spark, monkeypatch):
+    # An in-memory DuckDB stands in at the three places where the sink would use a JDBC connection.
+    database = duckdb.connect()
     fields = "bet_id TEXT, event_id TEXT, event_type TEXT, stake DOUBLE, reward TEXT"
-    with duckdb.connect() as database:
-        database.execute(f"CREATE TABLE offers (player_id TEXT PRIMARY KEY, {fields}, updated_at TEXT DEFAULT 'now')")
-        database.execute(f"CREATE TABLE staged (player_id TEXT, {fields})")
-        database.execute("INSERT INTO offers (player_id, reward, updated_at) VALUES ('known', 'old', 'then')")
-        database.execute("INSERT INTO staged (player_id, reward) VALUES ('known', 'new'), ('fresh', 'new')")
-        for _ in range(2):
-            database.execute(upsert_statement("offers", "staged"))
-        stored = database.execute("SELECT player_id, reward, updated_at FROM offers ORDER BY player_id").fetchall()
-    assert stored == [("fresh", "new", "now"), ("known", "new", "then")]
+    database.execute(f"CREATE TABLE offers (player_id TEXT PRIMARY KEY, {fields}, updated_at TEXT DEFAULT 'now')")
+    database.execute("INSERT INTO offers (player_id, reward, updated_at) VALUES ('known', 'old', 'then')")
+
+    def write(writer, url, table, properties):
+        database.from_arrow(writer._df.toArrow()).create(table)
+
+    def read(reader, url, table, properties):
+        return spark.createDataFrame(pa.table(database.table(table)))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    monkeypatch.setattr(JdbcOffersTable, "_execute", lambda _, statement: database.execute(statement))
+
+    story = Story().message("known", "replaced").message("known", "new").message("fresh", "new")
+    table = JdbcOffersTable(spark, "jdbc:made-up", "offers")
+    for _ in range(2):
+        table.upsert(story.frames(spark, ["offer_messages"])["offer_messages"], 0, order=["seq"], time="logged_at")
+    expected = [("fresh", "new", "now"), ("known", "new", "then")]
+    assert_same_rows(table.read().select("player_id", "reward", "updated_at"), expected)
+    assert database.execute("SHOW TABLES").fetchall() == [("offers",)]

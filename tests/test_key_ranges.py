@@ -1,6 +1,7 @@
 """Cutting hot keys into pieces spreads the work and changes no result."""
 
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support.tables import frame
 from touchline.operators import key_ranges
 from touchline.operators.key_ranges import ranges_by
 from touchline.operators.lookups import if_small, latest_at
+from touchline.session import overridden
 
 
 @pytest.fixture
@@ -68,6 +70,16 @@ def test_a_key_with_most_of_the_rows_does_not_end_up_in_one_task(split_spark):
     assert largest < 6_000
 
 
+def test_planning_stays_quick_with_as_many_cuts_as_a_large_cluster_makes(split_spark):
+    rows = split_spark.range(30_000).selectExpr("'hot' || (id div 99999) AS key", "id AS seq")
+    with overridden(split_spark, {"spark.sql.shuffle.partitions": "10000"}):
+        ranges = ranges_by(rows, ["key"])
+    assert len(ranges.cuts) > 20_000
+    started = time.monotonic()
+    assert ranges.scan(rows, place=key_ranges.running_sum(F.lit(1))).where("place != seq + 1").count() == 0
+    assert time.monotonic() - started < 120
+
+
 def test_small_inputs_are_not_cut(spark):
     assert not ranges_by(spark.range(1000).selectExpr("1 AS key", "id AS seq"), ["key"]).cuts
 

@@ -73,7 +73,7 @@ def test_open_bets_survive_restarts_and_are_freed_when_they_close(spark, setting
 
 def test_spreading_busy_matches_and_bets_over_shards_changes_no_output(spark, rough_dir):
     layout = ShardLayout.fitted_to(read_table(spark, rough_dir, "bets"), partitions=2, changes_per_shard=90)
-    assert (layout.busy_matches, layout.busy_bets) == (("hot",), ("restless",))
+    assert (list(layout.busy_matches), layout.busy_bets) == (["hot"], ["restless"])
     replay = Replay.of_tables(spark, rough_dir, OffersJob.logs)
     job = OffersJob(spark, replay.settings, replace(layout, lanes=2))
     assert_same_rows(replay.run(job), run_sql(rough_dir, statement("stream_offers")))

@@ -7,11 +7,13 @@ import threading
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from touchline.catalog import jobs
 from touchline.plans.feeds import feed_inbox, load_feed
 from touchline.schemas import TABLES, SchemaMismatch
 from touchline.session import build_session
+from touchline.sinks.jdbc import JdbcOffersTable
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
 from touchline.sinks.tables import MissingTable
 from touchline.sources.csv_feed import PAYLOADS, read_feed_files
@@ -21,6 +23,7 @@ from touchline.streaming.bet_views import ExposureJob, OpenBetsChangelogJob, Ove
 from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import ChangelogJob, MirrorJob
 from touchline.streaming.job import JobSettings, StreamJob
+from touchline.streaming.landing import RAW_LOGS, landing_writer, read_kafka
 from touchline.streaming.live_rules import RuleTaggingJob
 from touchline.streaming.monitors import HeavyKeysJob, OfferWindowsJob
 from touchline.streaming.offers import OffersJob
@@ -101,9 +104,11 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
 
     job_type, options = STREAM_JOBS[arguments.job], {}
     if issubclass(job_type, (OffersJob, FanOutJob, AlignedFanOutJob)):
-        options["layout"] = ShardLayout(arguments.shards, arguments.lanes, tuple(arguments.busy_match))
+        busy_matches = dict.fromkeys(arguments.busy_match, arguments.shards)
+        options["layout"] = ShardLayout(arguments.shards, arguments.lanes, busy_matches)
     if job_type is UpsertJob or (issubclass(job_type, OffersJob) and arguments.table):
-        options["table"] = OffersTable(spark, required("table"))
+        url, table = arguments.jdbc_url, required("table")
+        options["table"] = JdbcOffersTable(spark, url, table) if url else OffersTable(spark, table)
     if job_type is AvroOffersJob:
         options.update(writer_schemas=spark.read.parquet(required("writer_schemas")), schema_id=required("schema_id"))
     settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions)
@@ -113,15 +118,11 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
     return job
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = _stream_job(spark, arguments)
-    if arguments.until_caught_up:
-        job.catch_up()
-        return
+def _until_signalled(query: StreamingQuery) -> None:
+    """Wait for the query, and stop it on request. A batch that is cut short runs again after a restart."""
     stopping = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stopping.set())
-    query = job.start(interval=arguments.interval)
     try:
         while not stopping.is_set() and not query.awaitTermination(1):
             pass
@@ -129,6 +130,19 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         query.stop()
 
 
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = _stream_job(spark, arguments)
+    if arguments.until_caught_up:
+        job.catch_up()
+    else:
+        _until_signalled(job.start(interval=arguments.interval))
+
+
+def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    records = read_kafka(spark, arguments.servers, arguments.topics)
+    _until_signalled(landing_writer(records, Inbox(spark, arguments.inbox), arguments.state, arguments.log).start())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Reward offers from live match events.")
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
@@ -168,6 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--inbox", required=True)
     deliver.add_argument("--through", type=int, required=True, help="the highest seq to deliver")
 
+    land = commands.add_parser("land", help="land Kafka topics in an inbox until SIGINT or SIGTERM")
+    land.set_defaults(action=_land)
+    land.add_argument("topics", nargs="+")
+    land.add_argument("--log", choices=RAW_LOGS, default="topic_records", help="avro_records keeps values binary")
+    for location in ("--servers", "--inbox", "--state"):
+        land.add_argument(location, required=True)
+
     stream = commands.add_parser("stream", help="run a streaming job until SIGINT or SIGTERM")
     stream.set_defaults(action=_stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -176,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--until-caught-up", action="store_true", help="stop once the inbox has been read")
     stream.add_argument("--interval", default="1 second", help="time between looks at the inbox")
     stream.add_argument("--table", help="an existing offers table to upsert into")
+    stream.add_argument("--jdbc-url", help="the database that holds --table, if it is not a folder")
     stream.add_argument("--snapshot", help="Parquet dump of the captured table, for jobs that follow one")
     stream.add_argument("--writer-schemas", help="Parquet table of the registered Avro schemas")
     stream.add_argument("--schema-id", type=int, help="the registered id of the offer's Avro schema")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.records import has_no_null, once, stacked
+from touchline.operators.records import computed_once, has_no_null, once, stacked
 from touchline.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.touchline.hotKeyRows"
@@ -217,7 +217,8 @@ class KeyRanges:
             further = F.col("_piece") + (1 << bit)
             is_passed = F.col("_position") >= F.try_element_at(cuts, further)
             rows = rows.withColumn("_piece", F.when(is_passed, further).otherwise(F.col("_piece")))
-        return rows.drop("_position")
+        # Tracing a join key back through these steps would take the optimizer exponential time.
+        return computed_once(rows.drop("_position"), "_piece", F.col("_piece"))
 
     def _piece_count(self) -> Column:
         cuts_per_key = Counter(cut[0] for cut in self.cuts)

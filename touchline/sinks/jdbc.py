@@ -24,9 +24,16 @@ class JdbcOffersTable:
     one statement then merges it. ``updated_at`` is left to the column's default, the database's clock.
     """
 
-    def __init__(self, spark: SparkSession, url: str, table: str, properties: Mapping[str, str], connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        table: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = 8,
+    ):
         self.spark, self.url, self.table = spark, url, table
-        self.properties, self.connections = dict(properties), connections
+        self.properties, self.connections = dict(properties or {}), connections
         require_columns(self.read().schema, OFFER, f"offers table {table}")
 
     def read(self) -> DataFrame:

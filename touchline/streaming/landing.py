@@ -14,6 +14,7 @@ from touchline.sources.inbox import Inbox
 
 # Each micro-batch numbers its records within a range of its own, so a retry gives the same numbers.
 SEQS_PER_BATCH = 2**36
+RAW_LOGS = ("topic_records", "avro_records")
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
@@ -22,8 +23,8 @@ def read_kafka(spark: SparkSession, servers: str, topics: Sequence[str]) -> Data
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def land_batch(records: DataFrame, batch_id: int, inbox: Inbox) -> None:
-    """Deliver records with the columns of Spark's Kafka source as ``topic_records``.
+def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, log: str = "topic_records") -> None:
+    """Deliver records with the columns of Spark's Kafka source as one of the ``RAW_LOGS``.
 
     Partitions are interleaved by timestamp, but a partition's own order holds even where its timestamps
     run backwards.
@@ -33,7 +34,7 @@ def land_batch(records: DataFrame, batch_id: int, inbox: Inbox) -> None:
         "partition AS partition_no",
         "offset AS log_offset",
         "string(key) AS msg_key",
-        "string(value) AS msg_value",
+        "value AS msg_value",
         "unix_micros(timestamp) AS stamped",
     )
     first_seq = batch_id * SEQS_PER_BATCH
@@ -44,11 +45,11 @@ def land_batch(records: DataFrame, batch_id: int, inbox: Inbox) -> None:
             numbered = in_order.scan(timed, place=running_sum(F.lit(1))).withColumns(
                 {"seq": F.col("place") + first_seq, "logged_at": from_epoch_micros(F.col("turn"))}
             )
-            log = numbered.select(*TABLES["topic_records"].names)
-            inbox.deliver({"topic_records": log}, through=first_seq + SEQS_PER_BATCH)
+            rows = numbered.select(*(F.col(field.name).cast(field.dataType) for field in TABLES[log]))
+            inbox.deliver({log: rows}, through=first_seq + SEQS_PER_BATCH)
 
 
-def landing_writer(records: DataFrame, inbox: Inbox, state_dir: str) -> DataStreamWriter:
+def landing_writer(records: DataFrame, inbox: Inbox, state_dir: str, log: str = "topic_records") -> DataStreamWriter:
     """A writer, ready to be given a trigger and started, that lands a Kafka stream in the inbox."""
-    writer = records.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, inbox))
+    writer = records.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, inbox, log))
     return writer.option("checkpointLocation", f"{state_dir}/checkpoint")

@@ -7,8 +7,8 @@ of a Python call over thousands of rows, and a large match is spread over many.
 
 import json
 import math
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,13 @@ class ShardLayout:
     """Which shard holds which bets. It affects only how evenly work is spread.
 
     A match's bets are dealt out over ``lanes`` shards by bet id, and each of its events is copied to those
-    shards. ``busy_matches`` use all shards. The changes of ``busy_bets`` are dealt out one by one.
+    shards. ``busy_matches`` have their own numbers of lanes. The changes of ``busy_bets`` are dealt out singly.
     """
 
     shards: int = 1024
     lanes: int = 4
-    busy_matches: tuple[str, ...] = ()
-    busy_bets: tuple[str, ...] = ()
+    busy_matches: Mapping[str, int] = field(default_factory=dict)
+    busy_bets: Sequence[str] = ()
 
     @classmethod
     def fitted_to(
@@ -63,17 +63,21 @@ class ShardLayout:
         shards = max([SHARDS_PER_PARTITION * partitions, *needed])
         # With more large matches than can be named, every match gets the lanes of the largest unnamed one.
         lanes = max(min_lanes, needed[-1] if len(largest) == MAX_BUSY_KEYS else 1)
-        busy = [row for row, need in zip(largest, needed) if need > lanes and row.event_id is not None]
-        return cls(
-            shards,
-            lanes,
-            tuple(sorted({row.event_id for row in busy})),
-            tuple(sorted({row.bet_id for row in largest if row.bet_id is not None})),
-        )
+        # A busy match shares its shards with ordinary ones, so it takes only half of each.
+        busy_matches = {
+            row.event_id: 2 * need
+            for row, need in zip(largest, needed)
+            if need > lanes and row.event_id is not None and row.bet_id is None
+        }
+        return cls(shards, lanes, busy_matches, sorted({row.bet_id for row in largest if row.bet_id is not None}))
 
     def lanes_of_match(self) -> Column:
         """Over how many shards a row's match is spread."""
-        return F.when(F.col("event_id").isin(*self.busy_matches), self.shards).otherwise(min(self.lanes, self.shards))
+        lanes = F.lit(self.lanes)
+        if self.busy_matches:
+            of_busy = F.create_map(*(F.lit(item) for entry in self.busy_matches.items() for item in entry))
+            lanes = F.when(F.col("event_id").isin(*self.busy_matches), of_busy[F.col("event_id")]).otherwise(lanes)
+        return F.least(lanes, F.lit(self.shards))
 
     def shard(self, lane: Column) -> Column:
         """The shard behind one lane of a row's match."""
