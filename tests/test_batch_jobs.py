@@ -13,7 +13,8 @@ from touchline.plans.feeds import offers_from_feed_files
 from touchline.plans.offers import offers_backfill, offers_replay_current_rules
 from touchline.plans.raw_logs import bets_rekey_by_match, compact, topic_compaction
 from touchline.plans.redrive import dead_letter_redrive
-from touchline.schemas import BET, TABLES, SchemaMismatch
+from touchline.reports.delivery import sink_schema_check
+from touchline.schemas import BET, TABLES, MissingTable, SchemaMismatch
 from touchline.sinks.offers_table import OffersTable
 from touchline.sinks.tables import SnapshotTable
 
@@ -33,6 +34,17 @@ def test_a_backfill_refuses_input_that_lacks_a_column(spark, tmp_path):
         offers_backfill(spark, folder)
 
 
+def test_the_schema_check_needs_an_existing_target(spark, tmp_path):
+    with pytest.raises(MissingTable, match="player_offers does not exist"):
+        sink_schema_check(spark, str(tmp_path))
+
+
+def test_inputs_can_come_from_the_catalog(spark):
+    for name, rows in Story().rule().bet("a").event().frames(spark).items():
+        rows.selectExpr("NULL AS undeclared", "*").createOrReplaceGlobalTempView(name)
+    assert offers_backfill(spark, "catalog:global_temp").count() == 1
+
+
 def test_a_replay_leaves_the_live_log_alone(spark, tmp_path):
     folder, output = write_tables(tmp_path, Story().bet("a").event().rule().event().tables), str(tmp_path / "out")
     offers_backfill(spark, folder, output)

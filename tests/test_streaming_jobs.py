@@ -176,6 +176,14 @@ def test_a_late_bet_merges_two_stored_sessions(spark, settings):
     assert advance(job, story) == [("p", KICK_OFF, KICK_OFF + timedelta(hours=1), 3, 2)]
 
 
+def test_a_message_that_is_days_late_still_counts_in_its_windows(spark, settings):
+    job, story = OfferWindowsJob(spark, settings), Story().message("p")
+    advance(job, story)
+    advance(job, story.wait(days=9).message("p"))
+    windows = advance(job, story.wait(days=-9).message("p").message("q"))
+    assert [(row.offers, row.players) for row in sorted(windows)] == [(3, 2), (3, 2), (1, 1), (1, 1)]
+
+
 def test_each_resend_renews_the_window_and_old_payloads_are_forgotten(spark, settings):
     job, story = ResendFilterJob(spark, settings), Story().event().event(match="m2")
     advance(job, story)

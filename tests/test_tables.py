@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
-from touchline.schemas import OFFER, TEXT, SchemaMismatch, merged, record
+from touchline.schemas import OFFER, TEXT, MissingTable, SchemaMismatch, merged, record
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
-from touchline.sinks.tables import AppendLog, KeyedTable, MissingTable, SnapshotTable
+from touchline.sinks.tables import AppendLog, KeyedTable, SlotLog, SnapshotTable
 
 
 def test_a_batch_written_twice_is_stored_once_and_reads_as_plain_parquet(spark, tmp_path):
@@ -21,6 +21,15 @@ def test_a_batch_written_twice_is_stored_once_and_reads_as_plain_parquet(spark,
     assert_same_rows(log.read(before=1), [(0,)])
 
 
+def test_the_recent_past_of_a_slot_log_is_read_without_its_older_batches(spark, tmp_path):
+    log = SlotLog(spark, tmp_path, "slot long")
+    batches = [[], [1, 2], [3, 6], [], [4], [7]]
+    spans = [log.append(frame(spark, zip(slots), log.schema), batch_id) for batch_id, slots in enumerate(batches)]
+    assert spans == [None, (1, 2), (3, 6), None, (4, 4), (7, 7)]
+    assert_same_rows(log.read_from(4, last_batch_id=4), [(4,), (6,)])
+    assert all("batch_id=5" in path for path in log.read_from(7, last_batch_id=5).inputFiles())
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path)
     table.write(spark.range(2))

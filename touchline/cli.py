@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.catalog import jobs
 from touchline.plans.feeds import feed_inbox, load_feed
-from touchline.schemas import TABLES, SchemaMismatch
+from touchline.schemas import TABLES, MissingTable, SchemaMismatch
 from touchline.session import build_session
 from touchline.sinks.jdbc import JdbcOffersTable
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
-from touchline.sinks.tables import MissingTable
 from touchline.sources.csv_feed import PAYLOADS, read_feed_files
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import check_tables, read_table
@@ -152,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job or report over a folder of tables")
     run.set_defaults(action=_run)
     run.add_argument("name", choices=jobs(), metavar="NAME")
-    run.add_argument("--data", required=True, help="folder of <table>.parquet")
+    run.add_argument("--data", required=True, help="folder of <table>.parquet, or catalog:<database>")
     run.add_argument("--output", help="where the job writes its tables or model; by default a scratch folder")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
 

@@ -9,6 +9,7 @@ Rewards were not assigned at random, so a proposal is a candidate for a trial an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.folders import Folder
 from touchline.operators.bets import BetLog
 from touchline.operators.followups import offers_with_followups
 from touchline.operators.lookups import look_up
@@ -16,7 +17,6 @@ from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog
 from touchline.session import materialize, scratch_dir
-from touchline.sinks.folders import Folder
 from touchline.sources.tables import read_tables
 
 LEVELS = (("event_type",), ("player_id",), ("event_type", "reward"), ("player_id", "reward"))

@@ -15,9 +15,7 @@ from touchline.operators.messages import accepted, delivered
 from touchline.operators.records import complete, has_no_null, latest_by_key, once, stacked
 from touchline.operators.rules import RuleLog, outcome, qualifies
 from touchline.schemas import OFFER_FIELDS
-from touchline.sinks.folders import Folder
-from touchline.sinks.tables import MissingTable
-from touchline.sources.tables import read_table, read_tables, table_path
+from touchline.sources.tables import read_table, read_tables, stored_schema
 
 
 def offer_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +71,10 @@ def _carried_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def field_coverage(messages: DataFrame, target_path: str) -> DataFrame:
-    """Compare the fields that messages carry with the columns of a Parquet table, which is only looked at."""
-    spark = messages.sparkSession
-    if not Folder(spark, target_path).names():
-        raise MissingTable(f"the target table {target_path} does not exist")
-    columns = spark.read.parquet(target_path).columns
-
+def field_coverage(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """Compare the fields that messages carry with the columns of the table they are meant for."""
     carried = _carried_fields(once(messages))
-    in_target = spark.range(1).select(F.explode(F.lit(columns)).alias("field_name"))
+    in_target = messages.sparkSession.range(1).select(F.explode(F.lit(columns)).alias("field_name"))
     verdict = (
         F.when(F.count("seq") == 0, "target_only")
         .when(F.col("field_name").isin(columns), "matched")
@@ -101,8 +94,12 @@ def field_coverage(messages: DataFrame, target_path: str) -> DataFrame:
 
 
 def sink_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields of the offer messages the offers table has a column for, and which of its columns they lack."""
-    return field_coverage(read_table(spark, data_dir, "offer_messages"), table_path(data_dir, "player_offers"))
+    """Which fields of the offer messages the offers table has a column for, and which of its columns they lack.
+
+    The table is only looked at. If it doesn't exist, ``MissingTable`` is raised.
+    """
+    columns = stored_schema(spark, data_dir, "player_offers").names
+    return field_coverage(read_table(spark, data_dir, "offer_messages"), columns)
 
 
 def overwritten_offers(spark: SparkSession, data_dir: str) -> DataFrame:

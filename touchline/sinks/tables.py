@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.folders import Folder
 from touchline.operators.records import latest_by_key
-from touchline.schemas import FLAG, LONG, merged, record
-from touchline.sinks.folders import Folder
+from touchline.schemas import FLAG, LONG, MissingTable, merged, record
 
 # The id of what an output holds before a job's first batch.
 SNAPSHOT_BATCH = -1
@@ -22,10 +22,6 @@ SNAPSHOT_BATCH = -1
 _PREFIX = "batch_id="
 
 
-class MissingTable(FileNotFoundError):
-    """Nothing has been stored at a location that must already hold a table."""
-
-
 @runtime_checkable
 class BatchedOutput(Protocol):
     """Anything that remembers which batches were written to it."""
@@ -97,6 +93,33 @@ class AppendLog(_Batches):
         return self.read_batches(self.batch_ids(before)).drop("batch_id")
 
 
+class SlotLog(AppendLog):
+    """A log of rows with a time ``slot``, whose recent past can be read without opening its older batches.
+
+    Beside each batch it notes the newest slot so far. Batches must be written with consecutive ids.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> tuple[int, int] | None:
+        """Store a batch and return its first and last slot, or None if it is empty."""
+        self.write(rows, batch_id)
+        first, last = self.read_batches([batch_id]).agg(F.min("slot"), F.max("slot")).first()
+        known = [slot for slot in (last, self._newest_slot(batch_id - 1)) if slot is not None]
+        if known and self._newest_slot(batch_id) is None:
+            self.folder.write_text(f"_newest_slot_{batch_id}", str(max(known)))
+        return None if first is None else (first, last)
+
+    def read_from(self, first_slot: int, last_batch_id: int) -> DataFrame:
+        """The rows from the given slot on, as stored up to and including the given batch."""
+        oldest = last_batch_id + 1
+        while (newest := self._newest_slot(oldest - 1)) is not None and newest >= first_slot:
+            oldest -= 1
+        return self.read_batches(range(oldest, last_batch_id + 1)).where(F.col("slot") >= first_slot).drop("batch_id")
+
+    def _newest_slot(self, batch_id: int) -> int | None:
+        name = f"_newest_slot_{batch_id}"
+        return int(self.folder.read_text(name)) if self.folder.has(name) else None
+
+
 class SnapshotTable(_Batches):
     """An output that every batch replaces as a whole."""
 

@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.folders import Folder
 from touchline.operators.records import stacked
 from touchline.schemas import LONG, TABLES, TEXT, merged, record
 from touchline.session import overridden
-from touchline.sinks.folders import Folder
 
 _PREFIX = "through="
 

@@ -1,18 +1,27 @@
-"""Stored input tables: one Parquet file or folder ``<name>.parquet`` per table under a data folder."""
+"""Stored input tables.
+
+A *data folder* holds one Parquet file or folder ``<name>.parquet`` per table. In its place,
+``catalog:<database>`` names a database of the session's catalog that holds the tables under their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from touchline.folders import Folder
+from touchline.schemas import TABLES, MissingTable, require_columns
 
-from touchline.schemas import TABLES, require_columns
+_CATALOG = "catalog:"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the named table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def _catalog_name(data_dir: str, name: str) -> str | None:
+    return f"{data_dir.removeprefix(_CATALOG)}.{name}" if str(data_dir).startswith(_CATALOG) else None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table under its declared schema. Columns that aren't declared are ignored."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    if table := _catalog_name(data_dir, name):
+        return spark.table(table).to(TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,8 +29,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The columns that the named table really has. Raises ``MissingTable`` if there is no such table."""
+    table = _catalog_name(data_dir, name)
+    if not (spark.catalog.tableExists(table) if table else Folder(spark, data_dir).has(f"{name}.parquet")):
+        raise MissingTable(f"the table {name} does not exist in {data_dir}")
+    return (spark.table(table) if table else spark.read.parquet(f"{data_dir}/{name}.parquet")).schema
+
+
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail before any work is done if a table lacks a declared column, which would read as all null."""
     for name in names:
-        path = table_path(data_dir, name)
-        require_columns(spark.read.parquet(path).schema, TABLES[name], path)
+        require_columns(stored_schema(spark, data_dir, name), TABLES[name], f"{name} in {data_dir}")

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.folders import Folder
 from touchline.operators.records import stacked
 from touchline.session import cached, overridden
-from touchline.sinks.folders import Folder
 from touchline.sinks.tables import BatchedOutput
 from touchline.sources.inbox import Inbox
 
@@ -26,7 +26,6 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.folders import Folder
 from touchline.operators.offers import as_triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog, rule_state
 from touchline.schemas import RULE_CHANGE
 from touchline.session import run_together
-from touchline.sinks.folders import Folder
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob, bundle, part
 from touchline.streaming.replay import replay_tables

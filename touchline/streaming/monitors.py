@@ -10,8 +10,7 @@ from touchline.functions.clock import epoch_micros, floor_div, from_epoch_micros
 from touchline.functions.stakes import total_stake
 from touchline.operators.messages import delivered
 from touchline.operators.records import stacked
-from touchline.session import run_together
-from touchline.sinks.tables import AppendLog, KeyedTable, SnapshotTable
+from touchline.sinks.tables import KeyedTable, SlotLog, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
@@ -33,7 +32,7 @@ class OfferWindowsJob(StreamJob):
     ):
         super().__init__(spark, settings)
         self.slide, self.slides_per_window = micros(slide), slides_per_window
-        self.shares = AppendLog(
+        self.shares = SlotLog(
             spark, self.state / "shares", "slot long, reward string, player_id string, offers long, total_stake double"
         )
         self.windows = KeyedTable(
@@ -50,16 +49,12 @@ class OfferWindowsJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_player = batch.distinct().groupBy("slot", "reward", "player_id")
         shares = per_player.agg(F.count("*").alias("offers"), total_stake().alias("total_stake"))
-        _, (first, last) = run_together(
-            self.spark, lambda: self.shares.write(shares, batch_id), batch.agg(F.min("slot"), F.max("slot")).first
-        )
-        if first is None:
+        if (touched := self.shares.append(shares, batch_id)) is None:
             return
-        # The range on the slot reaches the Parquet reader, which skips the files of all other times.
+        first, last = touched
         reach = self.slides_per_window - 1
         windows = (
-            self.shares.read(before=batch_id + 1)
-            .where(F.col("slot").between(first - reach, last + reach))
+            self.shares.read_from(first - reach, batch_id)
             .withColumn("slot", F.explode(F.sequence(F.col("slot") - reach, "slot")))
             .where(F.col("slot").between(first - reach, last))
             .groupBy(from_epoch_micros(F.col("slot") * self.slide).alias("window_start"), "reward")

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from touchline.folders import Folder
 from touchline.functions import bet_book
 from touchline.functions.clock import epoch_micros, from_epoch_micros
 from touchline.operators.bets import BET_KEY, IS_OPEN
 from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.session import ship_with_tasks
-from touchline.sinks.folders import Folder
 
 CHANGES_PER_SHARD = 50_000
 SHARDS_PER_PARTITION = 4
@@ -97,18 +97,23 @@ class OpenBetsState:
         self.layout = ShardLayout(**json.loads(state.read_text("layout.json")))
 
     def expand(self, bets: DataFrame, match_events: DataFrame) -> DataFrame:
-        """The streaming half: pass each micro-batch of its rows through ``candidates``."""
+        """A stream of events with arrays of the bets open at each; ``candidates`` unpacks a micro-batch of it."""
         layout = self.layout
         is_shared = F.col("bet_id").isin(*layout.busy_bets)
         draw = F.when(is_shared, F.xxhash64("seq")).otherwise(F.xxhash64("bet_id"))
         changes = complete(bets).select(
-            *bet_book.BET_COLUMNS[:-2],
+            *BET_KEY,
+            "seq",
+            "player_id",
+            "stake",
             F.expr(IS_OPEN).alias("is_open"),
             is_shared.alias("is_shared"),
             F.pmod(draw, layout.lanes_of_match()).alias("lane"),
         )
         events = complete(match_events).select(
-            *bet_book.EVENT_COLUMNS[:-1],
+            "event_id",
+            "seq",
+            "event_type",
             epoch_micros("logged_at").alias("event_micros"),
             F.lit(True).alias("is_event"),
             F.explode(F.sequence(F.lit(0), layout.lanes_of_match() - 1)).alias("lane"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import epoch_micros, floor_div, micros
 from touchline.operators.bets import IS_OPEN
 from touchline.operators.records import complete, stacked
-from touchline.session import cached, run_together
-from touchline.sinks.tables import AppendLog, KeyedTable
+from touchline.session import cached
+from touchline.sinks.tables import KeyedTable, SlotLog
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
@@ -30,7 +30,7 @@ class SessionsJob(StreamJob):
         super().__init__(spark, settings)
         self.gap = gap
         span = "player_id string, session_start timestamp_ntz, session_end timestamp_ntz, changes long"
-        self.visits = AppendLog(spark, self.state / "visits", f"{span}, slot long, event_id string")
+        self.visits = SlotLog(spark, self.state / "visits", f"{span}, slot long, event_id string")
         self.sessions = KeyedTable(
             spark, self.output / "sessions", ["player_id", "session_start"], f"{span}, matches long"
         )
@@ -44,12 +44,9 @@ class SessionsJob(StreamJob):
             F.max("sent_at").alias("session_end"),
             F.count_distinct("seq").alias("changes"),
         )
-        _, (first_slot,) = run_together(
-            self.spark, lambda: self.visits.write(visits, batch_id), batch.agg(F.min(self._slot("sent_at"))).first
-        )
-        if first_slot is None:
+        if (touched := self.visits.append(visits, batch_id)) is None:
             return
-        with cached(self._changed_sessions(batch_id, first_slot)) as changed:
+        with cached(self._changed_sessions(batch_id, first_slot=touched[0])) as changed:
             absorbed = changed.selectExpr(
                 "player_id", "explode(array_remove(stored_starts, session_start)) AS session_start", "true AS deleted"
             )
@@ -85,9 +82,9 @@ class SessionsJob(StreamJob):
         )
 
     def _with_matches(self, sessions: DataFrame, batch_id: int) -> DataFrame:
-        """Count each session's matches from the visits in its slots; files of older visits are skipped."""
+        """Count each session's matches from the visits in its slots."""
         first_slot = sessions.agg(F.min(self._slot("session_start"))).first()[0]
-        visits = self.visits.read(before=batch_id + 1).where(F.col("slot") >= first_slot)
+        visits = self.visits.read_from(first_slot, batch_id)
         slots = F.explode(F.sequence(self._slot("session_start"), self._slot("session_end")))
         return (
             sessions.withColumn("slot", slots)
