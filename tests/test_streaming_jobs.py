@@ -139,6 +139,14 @@ def test_offers_from_avro_equal_those_from_the_same_records_decoded_beforehand(s
     assert_same_rows(refused.select("seq", "reason"), list(corrupt))
 
 
+def test_a_flood_of_one_record_is_delivered_once(split_spark, tmp_path):
+    story = Story().bet("a").bet("b").event()
+    story.tables["match_events"] *= 5000
+    replay = Replay(split_spark, story.frames(split_spark, FanOutJob.logs), str(tmp_path))
+    assert replay.run(FanOutJob(split_spark, replay.settings)).count() == 2
+    assert split_spark.read.parquet(replay.settings.inbox).count() == 3
+
+
 def test_a_new_job_takes_over_the_offers_log_without_the_old_state(spark, settings, tmp_path):
     story = Story().rule().bet("a").bet("b").event().settle("b")
     assert len(advance(OffersJob(spark, settings), story)) == 2

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.operators.records import computed_once, has_no_null, once, stacked
@@ -249,6 +249,11 @@ def _join_on(
     return left.join(right, on, how).drop(*aliases.values())
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth splitting."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def ranges_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> KeyRanges:
     """Find the hot values of ``keys`` and where to cut them. Order columns hold text or numbers, never NaN.
 
@@ -263,9 +268,8 @@ def ranges_by_each(
 ) -> list[KeyRanges]:
     """``ranges_by`` for several sets of keys from one sample."""
     spark = rows.sparkSession
-    hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     total = rows.count()
-    if total <= hot_key_rows:
+    if total <= hot_key_rows(spark):
         return [KeyRanges(tuple(keys), tuple(order)) for keys in key_sets]
 
     pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
@@ -279,7 +283,7 @@ def ranges_by_each(
     for index, keys in enumerate(key_sets):
         points = sorted((row[0][index], *row[1:]) for row in sample if row[0][index] is not None)
         stride = len(points) // pieces + 1
-        hot_size = max(stride, hot_key_rows * fraction)
+        hot_size = max(stride, hot_key_rows(spark) * fraction)
         sizes = Counter(point[0] for point in points)
         cuts = sorted({cut for cut in points[stride::stride] if sizes[cut[0]] > hot_size})
         has_hot_copies = max(Counter(points).values(), default=0) > hot_size

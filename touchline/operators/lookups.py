@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.key_ranges import KeyRanges, last_known, ranges_by
-from touchline.operators.records import stacked
+from touchline.operators.records import earliest_by_key, stacked
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -39,6 +39,8 @@ def latest_at(
     Both sides go into one sorted timeline per key, so the cost is that of a sort however many probes and
     changes a key has. Changes may be repeated. With ``inclusive`` off, only earlier changes count.
     """
+    if ranges.has_hot_copies:
+        changes = earliest_by_key(changes, [*ranges.keys, *ranges.order], ranges.order)
     probe_turn = 1 if inclusive else -1
     timeline = stacked(
         probes.withColumn("_turn", F.lit(probe_turn)),

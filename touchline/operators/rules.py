@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from touchline.functions.stakes import is_below
 from touchline.operators.key_ranges import ranges_by
 from touchline.operators.lookups import if_small, latest_at, look_up
-from touchline.operators.records import latest_by_key
+from touchline.operators.records import latest_by_key, once
 from touchline.schemas import RULE_CHANGE
 
 SETS_RULE = "op != 'd' AND min_stake IS NOT NULL AND reward IS NOT NULL AND active IS NOT NULL"
@@ -34,6 +34,9 @@ class RuleLog:
     def __init__(self, stored: DataFrame):
         changes = stored.select(*RULE_CHANGE.names)
         small = if_small(changes, MAX_BROADCAST_CHANGES)
+        if small is None:
+            changes = once(changes)
+            small = if_small(changes, MAX_BROADCAST_CHANGES)
         self.is_small = small is not None
         self.changes = small if self.is_small else changes
 

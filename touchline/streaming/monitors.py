@@ -12,7 +12,7 @@ from touchline.operators.messages import delivered
 from touchline.operators.records import stacked
 from touchline.sinks.tables import KeyedTable, SlotLog, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob
-from touchline.streaming.replay import replay_tables
+from touchline.streaming.replay import Replay, replay_tables
 
 SLIDE = timedelta(minutes=5)
 
@@ -118,4 +118,5 @@ def stream_offer_windows(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def stream_heavy_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets and return the matches and players with about 1% of the rows or more."""
-    return replay_tables(HeavyKeysJob, spark, data_dir, work_dir)
+    replay = Replay.of_tables(spark, data_dir, HeavyKeysJob.logs, work_dir, all_copies=True)
+    return replay.run(HeavyKeysJob(spark, replay.settings))

@@ -1,6 +1,8 @@
 """Run a streaming job over stored logs, to reprocess history or to try the job before it goes live."""
 
+import math
 import time
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros
-from touchline.operators.records import stacked
+from touchline.operators.key_ranges import hot_key_rows
+from touchline.operators.records import once, stacked
 from touchline.session import overridden, run_together, scratch_dir, shuffle_partitions
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table
@@ -31,12 +34,41 @@ class Receipt:
     seconds: float
 
 
+@dataclass(frozen=True)
+class _Spread:
+    """How many rows there are, their highest ``seq``, and evenly spaced quantiles of their ``seq``."""
+
+    size: int
+    last: int | None
+    quantiles: list[int] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Spread":
+        shares = F.expr(f"array({', '.join(f'{step / MAX_DELIVERIES}D' for step in range(MAX_DELIVERIES))})")
+        return cls(*rows.agg(F.count("*"), F.max("seq"), F.percentile_approx("seq", shares, 2000)).first())
+
+    def even_ends(self, rows_per_delivery: int) -> list[int]:
+        """The highest ``seq`` of each delivery."""
+        if not self.size:
+            return [0]
+        deliveries = min(max(MIN_DELIVERIES, math.ceil(self.size / rows_per_delivery)), MAX_DELIVERIES)
+        return [*(self.quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries)), self.last]
+
+    def seqs_with_more_than(self, copies: int) -> list[int]:
+        """The records that span enough quantiles to have that many copies."""
+        spans = Counter(self.quantiles or [])
+        return [seq for seq, span in spans.items() if (span - 1) * self.size / MAX_DELIVERIES > copies]
+
+
 class Replay:
     """Stored logs cut into deliveries of about equal size along their common ``seq`` order.
 
     Creating a replay stages the deliveries and works out the job's ``settings``. With the ``work_dir`` of
     an earlier replay, it takes only the rows that were not yet delivered. ``cuts`` are further values of
     ``seq`` after which a delivery must end.
+
+    Repeated rows are delivered as stored. Only a record that is repeated so often that it would swamp its
+    batch is delivered once, unless the job needs ``all_copies``.
     """
 
     def __init__(
@@ -44,33 +76,39 @@ class Replay:
         spark: SparkSession,
         logs: Mapping[str, DataFrame],
         work_dir: str | None = None,
+        *,
         cuts: Iterable[int] = (),
+        all_copies: bool = False,
     ):
         work_dir = work_dir or scratch_dir(spark, "stream")
         self.inbox = Inbox(spark, JobSettings.under(work_dir).inbox)
         self.receipts: list[Receipt] = []
 
         delivered = self.inbox.last_seq()
-        due = F.lit(True) if delivered is None else F.col("seq") > delivered
+        is_due = F.lit(True) if delivered is None else F.col("seq") > delivered
         places = stacked(*(rows.select("seq", "logged_at") for rows in logs.values()))
-        size, ends = _even_ends(places.where(due), ROWS_PER_TASK * shuffle_partitions(spark))
+        spread = _Spread.of(places.where(is_due))
+        ends = spread.even_ends(ROWS_PER_TASK * shuffle_partitions(spark))
         self.through = _first_end_from(sorted({*ends, *cuts, *([] if delivered is None else [delivered])}))
-        partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, size // ROWS_PER_TASK))
-        rows_per_file = max(MIN_ROWS_PER_FILE, size // (len(ends) * partitions))
-        undelivered = {name: rows.where(due) for name, rows in logs.items()}
+
+        busy_tasks = max(spark.sparkContext.defaultParallelism, spread.size // ROWS_PER_TASK)
+        partitions = min(shuffle_partitions(spark), busy_tasks)
+        rows_per_file = max(MIN_ROWS_PER_FILE, spread.size // (len(ends) * partitions))
+        floods = [] if all_copies else spread.seqs_with_more_than(hot_key_rows(spark))
+        due = {name: _thinned(rows.where(is_due), floods) for name, rows in logs.items()}
         self.staged, slack = run_together(
             spark,
-            lambda: self.inbox.stage(undelivered, self.through, rows_per_file),
+            lambda: self.inbox.stage(due, self.through, rows_per_file),
             lambda: _clock_slack(places, self.through),
         )
         self.settings = JobSettings.under(work_dir, partitions=partitions, clock_slack=slack)
 
     @classmethod
     def of_tables(
-        cls, spark: SparkSession, data_dir: str, names: Sequence[str], work_dir: str | None = None
+        cls, spark: SparkSession, data_dir: str, names: Sequence[str], work_dir: str | None = None, **options
     ) -> "Replay":
         """A replay of the named tables of a data folder."""
-        return cls(spark, {name: read_table(spark, data_dir, name) for name in names}, work_dir)
+        return cls(spark, {name: read_table(spark, data_dir, name) for name in names}, work_dir, **options)
 
     def run(self, job: StreamJob, deliveries_per_run: int = DELIVERIES_PER_RUN) -> DataFrame:
         """Feed the job one delivery per micro-batch, tell it that the input has ended, and return its result.
@@ -106,14 +144,9 @@ def replay_tables(
     return replay.run(job_type(spark, replay.settings))
 
 
-def _even_ends(places: DataFrame, rows_per_delivery: int) -> tuple[int, list[int]]:
-    """The number of rows, and the highest ``seq`` of each delivery."""
-    shares = F.expr(f"array({', '.join(f'{step / MAX_DELIVERIES}D' for step in range(MAX_DELIVERIES))})")
-    size, last, grid = places.agg(F.count("*"), F.max("seq"), F.percentile_approx("seq", shares, 2000)).first()
-    if not size:
-        return 0, [0]
-    deliveries = min(max(MIN_DELIVERIES, -(-size // rows_per_delivery)), MAX_DELIVERIES)
-    return size, [*(min(grid[step * MAX_DELIVERIES // deliveries], last) for step in range(1, deliveries)), last]
+def _thinned(rows: DataFrame, floods: Sequence[int]) -> DataFrame:
+    is_flood = F.col("seq").isin(*floods)
+    return stacked(rows.where(~is_flood), once(rows.where(is_flood))) if floods else rows
 
 
 def _first_end_from(ends: Sequence[int]) -> Column:
