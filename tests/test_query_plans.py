@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from touchline.catalog import jobs
 from touchline.operators.key_ranges import HOT_KEY_ROWS_SETTING, SALT
 from touchline.operators.offers import offers
+from touchline.registry import jobs
 from touchline.sources.tables import read_tables
 
 REPORTS = {name: job for name, job in jobs().items() if job.__module__.startswith("touchline.reports")}

@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import splitting
 from tests.support.tables import run_sql, write_tables
-from touchline.catalog import jobs
+from touchline.registry import jobs
 from touchline.statements import statement, statement_names
 
 JOBS = jobs()

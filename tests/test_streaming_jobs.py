@@ -22,7 +22,7 @@ from touchline.streaming.monitors import OfferWindowsJob
 from touchline.streaming.offers import OffersJob, seed_from_history
 from touchline.streaming.open_bets_state import ShardLayout
 from touchline.streaming.raw_offers import stream_offers_from_avro
-from touchline.streaming.replay import Replay
+from touchline.streaming.replay import Replay, replay_tables
 from touchline.streaming.rule_delay import stream_rule_effect_delay
 from touchline.streaming.sessions import SessionsJob
 from touchline.streaming.table_writer import stream_sink_dead_letters
@@ -139,6 +139,23 @@ def test_offers_from_avro_equal_those_from_the_same_records_decoded_beforehand(s
     assert_same_rows(refused.select("seq", "reason"), list(corrupt))
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_computed_again_with_the_same_result(spark, rough_dir):
+    class Forgetful(OffersJob):
+        def write_batch(self, batch, batch_id):
+            super().write_batch(batch.unpersist(blocking=True).persist(), batch_id)
+
+    assert_same_rows(replay_tables(Forgetful, spark, rough_dir), run_sql(rough_dir, statement("stream_offers")))
+
+
+def test_seq_values_too_large_for_a_double_pass_through_the_state_unchanged(spark, settings):
+    story = Story()
+    story.seq = 2**62
+    for match in range(20):
+        story.bet("a", match=f"m{match}")
+    (candidate,) = advance(FanOutJob(spark, settings, ShardLayout(lanes=1)), story.event(match="m0"))
+    assert (candidate.bet_seq, candidate.event_seq) == (2**62 + 1, 2**62 + 21)
+
+
 def test_a_flood_of_one_record_is_delivered_once(split_spark, tmp_path):
     story = Story().bet("a").bet("b").event()
     story.tables["match_events"] *= 5000

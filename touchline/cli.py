@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.catalog import jobs
 from touchline.plans.feeds import feed_inbox, load_feed
+from touchline.registry import jobs
 from touchline.schemas import TABLES, MissingTable, SchemaMismatch
 from touchline.session import build_session
 from touchline.sinks.jdbc import JdbcOffersTable

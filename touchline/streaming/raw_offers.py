@@ -64,12 +64,17 @@ class AvroOffersJob(OffersJob):
         self.rules.latest.write(RULES_TABLE.snapshot(offer_rules), SNAPSHOT_BATCH)
 
     def decode(self, avro_records: DataFrame, db_changes: DataFrame) -> OfferInputs:
-        decoded, envelopes = decode_avro(avro_records, self.writer_schemas), RULES_TABLE.read(db_changes)
-        sound = decoded.where("outcome = 'ok'")
-        corrupt = decoded.where("outcome != 'ok'").select(*avro_records.columns, F.col("outcome").alias("reason"))
+        # Spark cannot push a filter through the decoder, so the topics are told apart before it.
+        bets, match_events = (
+            decode_avro(avro_records.where(topics), self.writer_schemas)
+            for topics in ("topic = 'bets'", "topic != 'bets'")
+        )
+        corrupt = stacked(bets, match_events).where("outcome != 'ok'")
+        corrupt = corrupt.select(*avro_records.columns, F.col("outcome").alias("reason"))
+        envelopes = RULES_TABLE.read(db_changes)
         return OfferInputs(
-            sound.where("topic = 'bets'").select("seq", *BET.names),
-            sound.where("topic != 'bets'").select("seq", *MATCH_EVENT.names, "logged_at"),
+            bets.where("outcome = 'ok'").select("seq", *BET.names),
+            match_events.where("outcome = 'ok'").select("seq", *MATCH_EVENT.names, "logged_at"),
             RULES_TABLE.changelog(envelopes),
             stacked(quarantined(corrupt, "avro_records"), quarantined(unusable(envelopes), "db_changes")),
         )
