@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.folders import Folder
-from touchline.operators.bets import BetLog
+from touchline.operators.fanout import FanOut
 from touchline.operators.followups import offers_with_followups
 from touchline.operators.lookups import look_up
-from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog
 from touchline.session import materialize, scratch_dir
@@ -95,7 +94,7 @@ def reward_uplift_model(spark: SparkSession, data_dir: str, model_dir: str | Non
         .groupBy("event_type", "reward")
         .agg((F.count("active") > 0).alias("is_current"))
     )
-    reached = BetLog(bets).candidates(triggers(match_events)).groupBy("player_id", "event_type")
+    reached = FanOut(bets, match_events).candidates().groupBy("player_id", "event_type")
     audience = reached.agg(F.count("*").alias("candidates"))
     return (
         model.predict(look_up(audience, options, "event_type", spread_by="player_id", how="inner"))

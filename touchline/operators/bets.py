@@ -17,8 +17,6 @@ BET_KEY = ("event_id", "bet_id")
 MATCH_KEY = ("event_id",)
 
 IS_OPEN = "status = 'OPEN'"
-# A change decides from its own place in arrival order until the bet's next change.
-DECIDES_AT_EVENT = "seq <= event_seq AND (next_seq IS NULL OR event_seq < next_seq)"
 
 
 def scan_bets(rows: DataFrame, by_bet: KeyRanges, **options) -> DataFrame:
@@ -79,17 +77,6 @@ class BetLog:
             .drop("was_open", SALT)
         )
 
-    def candidates(self, events: DataFrame, *, keep_unreached: bool = False) -> DataFrame:
-        """Pair each event with the bets that were open on its match at ``event_seq``.
-
-        The events keep all their columns. With ``keep_unreached``, an event that finds no open bet gives
-        one row with a null bet.
-        """
-        versions = self.changes(next_seq=following("seq")).where(IS_OPEN).drop("status", "sent_at", "logged_at")
-        how = "right" if keep_unreached else "inner"
-        pairs = self.by_match.join(versions, events, F.expr(DECIDES_AT_EVENT), how)
-        return pairs.withColumnRenamed("seq", "bet_seq").drop("next_seq")
-
     def timeline(self, events: DataFrame) -> DataFrame:
         """Changes and events of each match in order, with ``open_bets`` and ``changes_seen`` after each.
 

@@ -114,6 +114,11 @@ def running_sum(value: Column | str) -> Step:
     return Step(_column(value), _up_to(0, F.sum), lambda column, _: F.sum(column), _up_to(-1, F.sum), add, True)
 
 
+def running_count(value: Column | str) -> Step:
+    """How many values up to and including this row aren't null."""
+    return running_sum(_column(value).isNotNull().cast("int"))
+
+
 def running_max(value: Column | str) -> Step:
     """The highest value up to and including this row."""
     return Step(_column(value), _up_to(0, F.max), lambda column, _: F.max(column), _up_to(-1, F.max), F.greatest)

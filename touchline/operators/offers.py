@@ -10,25 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.bets import BetLog
-from touchline.operators.records import complete
+from touchline.operators.fanout import FanOut
 from touchline.operators.rules import RuleLog, granted_reward, outcome, qualifies
 from touchline.schemas import OFFER_FIELDS
+from touchline.session import run_together
 
 # Offers leave in this order, so within one event the bet changed last comes last.
 OFFER_ORDER = ("event_seq", "bet_seq")
 
 
-def as_triggers(match_events: DataFrame) -> DataFrame:
-    """Complete match events, renamed so that they can stand next to a bet in one row."""
-    return complete(match_events).selectExpr(
-        "seq AS event_seq", "event_id", "event_type", "ts", "logged_at AS event_time"
-    )
-
-
-def triggers(match_events: DataFrame) -> DataFrame:
-    """``as_triggers`` with repeated rows counted once. A resent event has a new ``seq`` and stays."""
-    return as_triggers(match_events).distinct()
+def _measured(bets: DataFrame, match_events: DataFrame, rule_changes: DataFrame) -> tuple[FanOut, RuleLog]:
+    """Both run small jobs of their own when they are created, so they are created side by side."""
+    return tuple(run_together(bets.sparkSession, lambda: FanOut(bets, match_events), lambda: RuleLog(rule_changes)))
 
 
 def granted(candidates: DataFrame) -> DataFrame:
@@ -47,16 +40,15 @@ def offers(
 
     Rules meet the events before the fan-out, so an event without an active rule is never expanded.
     """
-    rules = RuleLog(rule_changes)
+    fan_out, rules = _measured(bets, match_events, rule_changes)
     attach = rules.attach_current if current_rules else rules.attach
-    events = attach(triggers(match_events)).where("rule.active")
-    return granted(BetLog(bets).candidates(events))
+    return granted(fan_out.candidates(attach(fan_out.events).where("rule.active")))
 
 
 def decisions(bets: DataFrame, match_events: DataFrame, rule_changes: DataFrame) -> DataFrame:
     """Every candidate of the history with its outcome and the rule that decided it."""
-    candidates = BetLog(bets).candidates(RuleLog(rule_changes).attach(triggers(match_events)))
-    return candidates.select(
+    fan_out, rules = _measured(bets, match_events, rule_changes)
+    return fan_out.candidates(rules.attach(fan_out.events)).select(
         *OFFER_ORDER,
         "event_id",
         "event_type",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.bets import BET_KEY, BetLog
-from touchline.operators.offers import decisions, triggers
+from touchline.operators.bets import BET_KEY
+from touchline.operators.fanout import FanOut
+from touchline.operators.offers import decisions
 from touchline.operators.records import complete, stacked
 from touchline.operators.rules import DROP_REASONS, OUTCOMES, RuleLog, outcome
 from touchline.sources.tables import read_tables
@@ -14,10 +15,10 @@ def offer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, candidates and outcomes by day and event type; a null type or day marks a total."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
     keys = ["event_date", "event_type"]
-    events = triggers(match_events).withColumn("event_date", F.col("event_time").cast("date"))
+    fan_out = FanOut(bets, match_events)
+    events = fan_out.events.withColumn("event_date", F.col("event_time").cast("date"))
     judged = (
-        BetLog(bets)
-        .candidates(RuleLog(rule_changes).attach(events), keep_unreached=True)
+        fan_out.candidates(RuleLog(rule_changes).attach(events), keep_unreached=True)
         .withColumn("kind", F.when(F.isnull("bet_seq"), "empty_events").otherwise(outcome()))
         .selectExpr(*keys, "kind", "IF(kind = 'offered', player_id, NULL) AS player_id")
     )

@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from touchline.functions.stakes import total_stake
 from touchline.operators.bets import BetLog
-from touchline.operators.offers import triggers
+from touchline.operators.fanout import FanOut, triggers
 from touchline.sources.tables import read_tables
 
 
 def event_open_bets_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the bets then open on its match, however old; a null bet if there was none."""
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    pairs = BetLog(bets).candidates(triggers(match_events), keep_unreached=True)
+    pairs = FanOut(bets, match_events).candidates(keep_unreached=True)
     return pairs.select("event_seq", "bet_seq", "event_id", "event_type", "bet_id", "player_id", "stake", "market")
 
 
 def fanout_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many open bets, players and how much money each event reached."""
-    bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    events = triggers(match_events)
+    fan_out = FanOut(*read_tables(spark, data_dir, "bets", "match_events"))
     reached = (
-        BetLog(bets)
-        .candidates(events)
+        fan_out.candidates()
         .groupBy("event_seq")
         .agg(
             F.count("*").alias("open_bets"),
@@ -30,7 +28,7 @@ def fanout_count(spark: SparkSession, data_dir: str) -> DataFrame:
             total_stake().alias("open_stake"),
         )
     )
-    return events.select("event_seq", "event_id", "event_type").join(reached, "event_seq", "left").fillna(0)
+    return fan_out.events.select("event_seq", "event_id", "event_type").join(reached, "event_seq", "left").fillna(0)
 
 
 def events_without_open_bets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.bets import BetLog
+from touchline.operators.fanout import FanOut
 from touchline.operators.key_ranges import following, ranges_by
-from touchline.operators.offers import OFFER_ORDER, triggers
+from touchline.operators.offers import OFFER_ORDER
 from touchline.operators.records import stacked
 from touchline.operators.rules import SETS_RULE, RuleLog, granted_reward, qualifies
 from touchline.sources.tables import read_table, read_tables
@@ -20,10 +20,11 @@ def rules_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule change with the events it met while it held, and their candidates, offers and players."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
-    events = RuleLog(rule_changes).attach(triggers(match_events)).where("rule IS NOT NULL")
+    fan_out = FanOut(bets, match_events)
+    events = RuleLog(rule_changes).attach(fan_out.events).where("rule IS NOT NULL")
     offered_player = F.when(qualifies(), F.col("player_id"))
     impact = (
-        stacked(BetLog(bets).candidates(events), events)
+        stacked(fan_out.candidates(events), events)
         .groupBy(F.col("rule.change_seq").alias("rule_seq"))
         .agg(
             F.count_if(F.isnull("bet_seq")).alias("events"),
@@ -42,11 +43,11 @@ def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that a replay under today's rules would add, remove or change."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
+    fan_out = FanOut(bets, match_events)
     rules = RuleLog(rule_changes)
-    events = rules.attach_current(rules.attach(triggers(match_events), "past"), "today")
+    events = rules.attach_current(rules.attach(fan_out.events, "past"), "today")
     rewards = (
-        BetLog(bets)
-        .candidates(events.where("(past.active OR today.active) AND past IS DISTINCT FROM today"))
+        fan_out.candidates(events.where("(past.active OR today.active) AND past IS DISTINCT FROM today"))
         .withColumns({"reward_then": granted_reward("past"), "reward_now": granted_reward("today")})
     )
     return rewards.where("reward_then IS DISTINCT FROM reward_now").selectExpr(
@@ -63,11 +64,11 @@ def replay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_missed_in_rule_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who missed which reward while a rule was off or deleted, judged by its last active version."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
-    in_outage = RuleLog(rule_changes).attach(triggers(match_events)).where("rule.active IS NOT TRUE").drop("rule")
+    fan_out = FanOut(bets, match_events)
+    in_outage = RuleLog(rule_changes).attach(fan_out.events).where("rule.active IS NOT TRUE").drop("rule")
     events = RuleLog(rule_changes.where(f"{SETS_RULE} AND active")).attach(in_outage, "fallback")
     return (
-        BetLog(bets)
-        .candidates(events.where("fallback.active"))
+        fan_out.candidates(events.where("fallback.active"))
         .where(qualifies("fallback"))
         .groupBy("player_id", F.col("fallback.reward").alias("reward"))
         .agg(

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.stakes import is_below, is_finite, total_stake
 from touchline.operators.bets import BetLog
+from touchline.operators.fanout import FanOut
 from touchline.operators.histograms import cumulative_histogram
 from touchline.operators.key_ranges import ranges_by
 from touchline.operators.lookups import latest_at
-from touchline.operators.offers import triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog, qualifies
 from touchline.sources.csv_feed import sound_records
@@ -61,7 +61,8 @@ def rule_what_if(spark: SparkSession, data_dir: str, scenarios: Mapping[str, Sce
         raise ValueError("the name 'base' is taken by the unedited rules")
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")
     trials = {f"rule_{index}": trial for index, trial in enumerate({"base": {}, **scenarios}.items())}
-    events = RuleLog(rule_changes).attach_current(triggers(match_events)).where("rule IS NOT NULL")
+    fan_out = FanOut(bets, match_events)
+    events = RuleLog(rule_changes).attach_current(fan_out.events).where("rule IS NOT NULL")
     edited = events.withColumns({rule: _edited_rule(scenario) for rule, (_, scenario) in trials.items()})
 
     per_player, totals = [], []
@@ -77,15 +78,14 @@ def rule_what_if(spark: SparkSession, data_dir: str, scenarios: Mapping[str, Sce
                 F.expr(f"count_if(rule_0_offers > 0 AND {rule}_offers = 0)").alias("players_lost"),
             )
         )
-    players = BetLog(bets).candidates(edited).groupBy("player_id").agg(*per_player)
+    players = fan_out.candidates(edited).groupBy("player_id").agg(*per_player)
     return players.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
 def min_stake_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """For each event type, the offers, players and events that every minimum stake would give."""
-    bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    events = triggers(match_events)
-    pairs = BetLog(bets).candidates(events).withColumn("amount", F.col("stake"))
+    fan_out = FanOut(*read_tables(spark, data_dir, "bets", "match_events"))
+    pairs = fan_out.candidates().withColumn("amount", F.col("stake"))
 
     # A player or an event passes a threshold exactly when its highest stake does, so each measure boils
     # down to a histogram of stakes, and only those small histograms meet the thresholds.
@@ -100,7 +100,7 @@ def min_stake_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[int
     )
     passes = ~is_below(F.col("stake"), F.col("min_stake"))
     return (
-        stacked(histogram, events.select("event_type").distinct())
+        stacked(histogram, fan_out.events.select("event_type").distinct())
         .withColumn("min_stake", F.explode(F.lit(sorted(set(thresholds)))))
         .groupBy("event_type", "min_stake")
         .agg(*(F.sum(F.when(passes, F.col(name)).otherwise(0)).alias(name) for name in histogram.columns[2:]))
@@ -110,7 +110,7 @@ def min_stake_sweep(spark: SparkSession, data_dir: str, thresholds: Sequence[int
 def min_stake_for_budget(spark: SparkSession, data_dir: str, budget_percent: int = 25) -> DataFrame:
     """For each event type, the lowest minimum stake that keeps offers within a share of its candidates."""
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    pairs = BetLog(bets).candidates(triggers(match_events)).where(is_finite())
+    pairs = FanOut(bets, match_events).candidates().where(is_finite())
     stakes = cumulative_histogram(pairs, ["event_type"], "stake").selectExpr(
         "event_type",
         "stake",
@@ -131,7 +131,7 @@ def rule_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines, bets, match_events = read_tables(spark, data_dir, "feed_lines", "bets", "match_events")
     # A NaN passes every test: as a stake it acts like the highest, and as a minimum like the lowest.
-    pairs = BetLog(bets).candidates(triggers(match_events)).withColumn("stake", F.nanvl("stake", F.lit(math.inf)))
+    pairs = FanOut(bets, match_events).candidates().withColumn("stake", F.nanvl("stake", F.lit(math.inf)))
     drafts = sound_records(lines, "rule_drafts").withColumn("stake", F.nanvl("min_stake", F.lit(-math.inf)))
 
     descending = (-F.col("stake")).alias("from_top")

@@ -1,38 +1,43 @@
 """What arrival order and arrival delays do to the candidates of an event."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import epoch_micros, epoch_millis, floor_div
-from touchline.operators.bets import BET_KEY, DECIDES_AT_EVENT, IS_OPEN, BetLog, scan_bets
-from touchline.operators.key_ranges import first_known, following, ranges_by
-from touchline.operators.offers import triggers
+from touchline.functions.clock import epoch_micros, epoch_millis, floor_div, micros
+from touchline.operators.bets import BET_KEY, IS_OPEN, scan_bets
+from touchline.operators.fanout import BY_ARRIVAL, FanOut
+from touchline.operators.key_ranges import SALT, first_known, following, ranges_by, running_count, running_max
 from touchline.operators.records import complete, stacked
+from touchline.operators.spans import Span, join_in_blocks, looking_back
+from touchline.session import materialize
 from touchline.sources.tables import read_tables
 
 WINDOW_HOURS = (1, 6, 24, 72, 168)
 
+_BY_SOURCE_TIME = Span(start="sent_ms", end="next_sent_ms", at="ts")
+_HOUR = micros(timedelta(hours=1))
+
 
 def late_arrival_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets that an event ``missed``, or reached though they were ``spurious``, going by the senders' clocks.
 
-    Each change gets two intervals, one in arrival order and one in source time, and is paired only with
-    the events that lie in exactly one of them. So the many pairs on which both views agree never exist.
+    Each change gets two spans, one in arrival order and one in source time, and is paired only with the
+    events that lie in exactly one of them. So the many pairs on which both views agree are never shuffled.
     """
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    log = BetLog(bets.withColumn("sent", epoch_micros("sent_at")))
-    by_source_time = ranges_by(log.spread_like, BET_KEY, ["sent", "seq"])
-    changes = log.changes(next_seq=following("seq")).withColumn("sent_ms", floor_div(F.col("sent"), 1000))
+    timed = bets.withColumn("sent", epoch_micros("sent_at"))
+    fan_out = FanOut(timed, match_events)
+    changes = fan_out.log.changes(next_seq=following("seq")).withColumn("sent_ms", floor_div(F.col("sent"), 1000))
+    by_source_time = ranges_by(timed, BET_KEY, ["sent", "seq"])
     versions = scan_bets(changes, by_source_time, next_sent_ms=following("sent_ms")).where(IS_OPEN)
 
-    by_arrival = F.expr(DECIDES_AT_EVENT)
-    by_source = F.expr("sent_ms <= ts AND (next_sent_ms IS NULL OR ts < next_sent_ms)")
-    effect = F.when(by_source, "missed").otherwise("spurious")
+    effect = F.when(_BY_SOURCE_TIME.covers(), "missed").otherwise("spurious")
     finding = F.struct("event_id", "event_type", F.col("seq").alias("bet_seq"), "player_id", effect.alias("effect"))
     return (
-        log.by_match.join(versions, triggers(match_events), by_arrival != by_source)
+        fan_out.pairs(versions, fan_out.events, [BY_ARRIVAL, _BY_SOURCE_TIME])
         .groupBy("event_seq", "bet_id")
         .agg(F.count("*").alias("open_views"), F.first(finding).alias("finding"))
         .where("open_views = 1")
@@ -40,38 +45,63 @@ def late_arrival_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _events_in_windows(placements: DataFrame, events: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Rows whose ``paired`` adds up, per ``window_hours``, to the events that follow a placement within it.
+
+    No pair is formed: they are the events logged before the window closes, less those that arrived before
+    the placement. The rare event that arrived before it and yet was logged after the close is added back.
+    """
+    events = events.select("event_id", "event_seq", "event_micros")
+    earlier = {"earlier": running_count("event_seq"), "past_earlier": running_max(F.col("event_micros") + 1)}
+    windows = materialize(
+        looking_back(placements, F.col("seq") - 1, events, F.col("event_seq"), "event_id", **earlier)
+        .withColumn("window_hours", F.explode(F.lit(sorted(set(hours)))))
+        .withColumn("closed", F.col("placed") + F.col("window_hours") * _HOUR + 1)
+    )
+    counted = looking_back(
+        windows, F.col("closed") - 1, events, F.col("event_micros"), "event_id", logged=running_count("event_seq")
+    )
+    strays = join_in_blocks(
+        windows.where("earlier > 0"), events, "event_id", Span(start="closed", end="past_earlier", at="event_micros")
+    )
+    return stacked(
+        counted.selectExpr("window_hours", "logged - earlier AS paired"),
+        strays.where("event_seq < seq").selectExpr("window_hours", "1L AS paired"),
+    )
+
+
 def window_join_coverage(spark: SparkSession, data_dir: str, hours: Sequence[int] = WINDOW_HOURS) -> DataFrame:
     """What pairing each event with the bets placed in the hours before it would catch, miss and invent.
 
     This is the case for holding open bets as state instead of joining two streams in a time window.
     """
-    bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    log = BetLog(bets)
-    versions = log.changes(
-        next_seq=following("seq"), placement=first_known(F.when(F.expr(IS_OPEN), F.struct("seq", "logged_at")))
-    ).where(IS_OPEN)
-    is_candidate, is_placement = F.expr(DECIDES_AT_EVENT), F.expr("seq = placement.seq AND seq <= event_seq")
-    pairs = log.by_match.join(versions, triggers(match_events), is_candidate | is_placement).select(
-        is_candidate.alias("is_candidate"),
-        is_placement.alias("is_placement"),
-        F.expr("event_time - placement.logged_at").alias("age"),
-    )
+    fan_out = FanOut(*read_tables(spark, data_dir, "bets", "match_events"))
+    events = fan_out.events.withColumn("event_micros", epoch_micros("event_time"))
+    opening = F.when(F.expr(IS_OPEN), F.struct("seq", epoch_micros("logged_at").alias("placed")))
+    versions = fan_out.log.changes(next_seq=following("seq"), placement=first_known(opening)).where(IS_OPEN)
+    is_candidate, is_placement = BY_ARRIVAL.covers(), F.expr("seq = placement.seq AND seq <= event_seq")
+    facts = [is_candidate.alias("is_candidate"), F.expr("event_micros - placement.placed AS age")]
+
+    is_crowded = F.lit(False) if fan_out.is_crowded is None else fan_out.is_crowded
+    pairs = fan_out.by_match.join(versions.where(~is_crowded), events.where(~is_crowded), is_candidate | is_placement)
+    tally = pairs.select(*facts, F.lit(None).alias("window_hours"), is_placement.cast("long").alias("paired"))
+    if fan_out.is_crowded is not None:
+        versions, events = versions.where(is_crowded).drop(SALT), events.where(is_crowded)
+        placements = versions.where("seq = placement.seq").select("event_id", "placement.*")
+        candidates = join_in_blocks(versions, events, "event_id", BY_ARRIVAL).select(*facts)
+        tally = stacked(tally, candidates, _events_in_windows(placements, events, hours))
+
     windows = (
         F.expr(
             f"""struct({width} AS window_hours,
                        count_if(is_candidate) AS candidates,
-                       count_if(is_candidate AND age <= INTERVAL {width} HOURS) AS caught,
-                       count_if(is_placement AND age <= INTERVAL {width} HOURS) AS paired)"""
+                       count_if(is_candidate AND age <= {width * _HOUR}) AS caught,
+                       sum(paired) FILTER (WHERE age <= {width * _HOUR} OR window_hours = {width}) AS paired)"""
         )
         for width in hours
     )
-    return (
-        pairs.agg(F.array(*windows).alias("windows"))
-        .select(F.inline("windows"))
-        .selectExpr(
-            "window_hours", "candidates", "caught", "candidates - caught AS missed", "paired - caught AS false_pairs"
-        )
-    )
+    totals = tally.agg(F.array(*windows).alias("windows")).select(F.inline("windows")).fillna(0)
+    return totals.selectExpr("* EXCEPT (paired)", "candidates - caught AS missed", "paired - caught AS false_pairs")
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

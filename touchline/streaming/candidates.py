@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros, epoch_millis, micros
 from touchline.operators.bets import IS_OPEN, MATCH_KEY
-from touchline.operators.key_ranges import ranges_by
-from touchline.operators.offers import as_triggers
+from touchline.operators.fanout import as_triggers
+from touchline.operators.key_ranges import ranges_by, running_max
 from touchline.operators.records import complete, latest_by_key, stacked
+from touchline.operators.spans import Span, crowded_keys, join_in_blocks, looking_back
 from touchline.session import cached, run_together
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.sources.tables import read_table
@@ -99,9 +100,27 @@ class AlignedFanOutJob(StreamJob):
             & (F.col("logged_at") - F.col("event_time") <= self.wait)
             & (epoch_millis("sent_at") <= F.col("ts"))
         )
-        pairs = ranges_by(changes, MATCH_KEY).join(changes, events, overtaken)
+        by_match, is_crowded = run_together(
+            self.spark, lambda: ranges_by(changes, MATCH_KEY), lambda: crowded_keys(events, "event_id")
+        )
+        if is_crowded is None:
+            pairs = by_match.join(changes, events, overtaken)
+        else:
+            pairs = stacked(
+                by_match.join(changes.where(~is_crowded), events.where(~is_crowded), overtaken),
+                self._soon_after(changes.where(is_crowded), events.where(is_crowded)).where(overtaken),
+            )
         return pairs.withColumnRenamed("seq", "bet_seq").withColumn("is_open", F.expr(IS_OPEN))
 
+    def _soon_after(self, changes: DataFrame, events: DataFrame) -> DataFrame:
+        """Pair each event with the changes that follow it, up to the last one that was logged within its wait."""
+        wait_ends = epoch_micros("event_time") + micros(self.wait)
+        waits = looking_back(
+            events, wait_ends, changes, epoch_micros("logged_at"), "event_id", past_wait=running_max(F.col("seq") + 1)
+        )
+        span = Span(start="event_seq", end="past_wait", at="seq")
+        return join_in_blocks(waits.dropna(), changes.distinct(), "event_id", span).drop("past_wait")
+
     def _release(self, early: DataFrame, late: DataFrame, batch_id: int) -> None:
         """Few sightings are late, so they are resolved alone and the many early ones only checked against them."""
         pair = ["event_seq", "bet_id"]

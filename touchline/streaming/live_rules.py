@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.folders import Folder
-from touchline.operators.offers import as_triggers
+from touchline.operators.fanout import as_triggers
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog, rule_state
 from touchline.schemas import RULE_CHANGE
