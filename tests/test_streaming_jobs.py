@@ -142,7 +142,8 @@ def test_offers_from_avro_equal_those_from_the_same_records_decoded_beforehand(s
 def test_a_batch_whose_cached_rows_are_lost_is_computed_again_with_the_same_result(spark, rough_dir):
     class Forgetful(OffersJob):
         def write_batch(self, batch, batch_id):
-            super().write_batch(batch.unpersist(blocking=True).persist(), batch_id)
+            batch.persist().count()
+            super().write_batch(batch.unpersist(blocking=True), batch_id)
 
     assert_same_rows(replay_tables(Forgetful, spark, rough_dir), run_sql(rough_dir, statement("stream_offers")))
 

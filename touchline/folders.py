@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def is_local(self) -> bool:
+        """Whether the folder lies on a file system that is mounted on this machine."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._to_path(self.path))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.bets import BET_KEY, IS_OPEN, MATCH_KEY
-from touchline.operators.key_ranges import ranges_by
+from touchline.operators.key_ranges import KeyRanges, ranges_by
 from touchline.operators.records import complete, latest_by_key
 from touchline.schemas import TABLES
 from touchline.sinks.tables import KeyedTable
@@ -21,7 +21,8 @@ class OpenBetsTable(KeyedTable):
         latest = latest_by_key(complete(bets), BET_KEY)
         self.merge(latest.withColumn("deleted", ~F.expr(IS_OPEN)), batch_id)
 
-    def on_matches(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The open bets of the matches that occur in ``wanted``."""
+    def on_matches(self, wanted: DataFrame, before: int | None = None, by_match: KeyRanges | None = None) -> DataFrame:
+        """The open bets of the matches that occur in ``wanted``; a caller may know ``by_match`` already."""
         matches = wanted.select(*MATCH_KEY).distinct()
-        return self.read(before, lambda rows: ranges_by(rows, MATCH_KEY).join(rows, matches, how="left_semi"))
+        by_match = by_match or ranges_by(self.versions(before), MATCH_KEY)
+        return self.read(before, lambda rows: by_match.join(rows, matches, how="left_semi"))

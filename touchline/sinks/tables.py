@@ -174,21 +174,26 @@ class KeyedTable:
         """The number of the latest merge, -1 before the first."""
         return max(self.snapshots.last_batch_id(), self.changes.last_batch_id())
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table now, or as it stood before the given batch.
 
         ``narrow`` selects rows by their key before versions are resolved, which saves that work for all
         other keys.
         """
         snapshot_ids, change_ids = self._parts(before)
-        snapshot = self.snapshots.read_batches(snapshot_ids)
-        if not change_ids:
-            return narrow(snapshot).select(*self.schema.names)
-        versions = self.changes.read_batches(change_ids).unionByName(snapshot.withColumn("deleted", F.lit(False)))
-        latest = latest_by_key(narrow(versions), self.keys, ["batch_id"])
-        return latest.where("NOT deleted").select(*self.schema.names)
+        if snapshot_ids and change_ids and not narrow:
+            # While the changes are small enough for Spark to broadcast, the snapshot is not shuffled.
+            changes = self.changes.read_batches(change_ids)
+            untouched = self.snapshots.read(before).join(changes, self.keys, "left_anti")
+            return self._resolved(changes).unionByName(untouched)
+        versions = narrow(self.versions(before)) if narrow else self.versions(before)
+        return self._resolved(versions) if change_ids else versions.select(*self.schema.names)
+
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The stored rows behind ``read``, outdated and deleted ones included. They are cheap to count or sample."""
+        snapshot_ids, change_ids = self._parts(before)
+        snapshot = self.snapshots.read_batches(snapshot_ids).withColumn("deleted", F.lit(False))
+        return self.changes.read_batches(change_ids).unionByName(snapshot) if change_ids else snapshot
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``wanted``."""
@@ -201,6 +206,9 @@ class KeyedTable:
         folded = self.changes.batch_ids(before=kept[0] + 1) if len(kept) == 2 else []
         return self.snapshots.superseded() + [self.changes.batch_path(batch_id) for batch_id in folded]
 
+    def _resolved(self, versions: DataFrame) -> DataFrame:
+        return latest_by_key(versions, self.keys, ["batch_id"]).where("NOT deleted").select(*self.schema.names)
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the merges that came after it."""
         snapshot_ids = self.snapshots.batch_ids(before)[-1:]

@@ -158,8 +158,9 @@ class OverdueBetsJob(StreamJob):
 
     def _alert(self, recent: DataFrame, is_due: Column, batch_id: int) -> None:
         due = self.deadlines.read(before=batch_id + 1, narrow=lambda deadlines: deadlines.where(is_due))
-        changes = stacked(recent.where("bet_id IS NOT NULL"), self.open_bets.on_matches(due, before=batch_id))
-        in_time = ranges_by(changes, MATCH_KEY).join(changes, due, epoch_micros("logged_at") <= F.col("due"))
+        by_match = ranges_by(stacked(recent, self.open_bets.versions(before=batch_id)), MATCH_KEY)
+        changes = stacked(recent.where("bet_id IS NOT NULL"), self.open_bets.on_matches(due, batch_id, by_match))
+        in_time = by_match.join(changes, due, epoch_micros("logged_at") <= F.col("due"))
         overdue = latest_by_key(in_time, BET_KEY).where(IS_OPEN).withColumnRenamed("seq", "bet_seq")
         self.alerts.write(overdue.withColumn("deadline", from_epoch_micros(F.col("due"))), batch_id)
 

@@ -14,7 +14,7 @@ from touchline.operators.spans import Span, crowded_keys, join_in_blocks, lookin
 from touchline.session import cached, run_together
 from touchline.sinks.tables import AppendLog, SnapshotTable
 from touchline.sources.tables import read_table
-from touchline.streaming.job import JobSettings, StreamJob, bundle, part
+from touchline.streaming.job import JobSettings, StreamJob, bundle, computed, part
 from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
 from touchline.streaming.replay import Replay
 
@@ -31,7 +31,6 @@ class FanOutJob(StreamJob):
     """Expands each event, as soon as it arrives, into one candidate per open bet, with an empty reward."""
 
     logs = ("bets", "match_events")
-    caches_batches = True
 
     def __init__(self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None):
         super().__init__(spark, settings)
@@ -42,7 +41,8 @@ class FanOutJob(StreamJob):
         return self.open_bets.expand(bets, match_events)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.candidates.write(self.open_bets.candidates(batch).withColumn("reward", F.lit("")), batch_id)
+        with computed(batch):
+            self.candidates.write(self.open_bets.candidates(batch).withColumn("reward", F.lit("")), batch_id)
 
     def result(self) -> DataFrame:
         return self.candidates.read()
@@ -57,7 +57,6 @@ class AlignedFanOutJob(StreamJob):
     """
 
     logs = ("bets", "match_events")
-    caches_batches = True
 
     def __init__(
         self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None, wait: timedelta = WAIT
@@ -76,9 +75,12 @@ class AlignedFanOutJob(StreamJob):
         return bundle(expanded=expanded, events=as_triggers(match_events), changes=complete(bets).drop("market"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with computed(batch) as sizes:
+            if sizes["events"] or sizes["changes"]:
+                self._hold_or_release(batch, batch_id)
+
+    def _hold_or_release(self, batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.max(epoch_micros("coalesce(events.event_time, changes.logged_at)"))).first()[0]
-        if newest is None:
-            return
         held = self.held.read(before=batch_id)
         new_events = part(batch, "events").distinct()
         events = stacked(new_events, held.where("bet_id IS NULL").select(*new_events.columns))

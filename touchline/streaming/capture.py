@@ -10,7 +10,7 @@ from touchline.sinks.keyed_log import keyed
 from touchline.sinks.tables import SNAPSHOT_BATCH, AppendLog, KeyedTable
 from touchline.sources.cdc import OFFERS_TABLE, RULES_TABLE, CapturedTable, unusable
 from touchline.sources.tables import read_table
-from touchline.streaming.job import JobSettings, StreamJob
+from touchline.streaming.job import JobSettings, StreamJob, computed
 from touchline.streaming.replay import Replay
 
 
@@ -21,7 +21,6 @@ class ChangelogJob(StreamJob):
     """
 
     logs = ("db_changes",)
-    caches_batches = True
 
     def __init__(self, spark: SparkSession, settings: JobSettings, table: CapturedTable = RULES_TABLE):
         super().__init__(spark, settings)
@@ -38,11 +37,12 @@ class ChangelogJob(StreamJob):
         return self.table.read(db_changes)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self.write_changes(self.table.changelog(batch), batch_id),
-            lambda: self.quarantine.write(unusable(batch).distinct(), batch_id),
-        )
+        with computed(batch):
+            run_together(
+                self.spark,
+                lambda: self.write_changes(self.table.changelog(batch), batch_id),
+                lambda: self.quarantine.write(unusable(batch).distinct(), batch_id),
+            )
 
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:
         """Store the usable changes of one micro-batch."""

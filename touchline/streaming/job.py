@@ -5,7 +5,11 @@ and a batch reads state only as it stood before that id. A batch that Spark runs
 therefore decides as it did the first time and adds nothing twice.
 """
 
+import logging
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -21,12 +25,20 @@ from touchline.session import cached, overridden
 from touchline.sinks.tables import BatchedOutput
 from touchline.sources.inbox import Inbox
 
+_LOG = logging.getLogger(__name__)
+
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system the default manager starts several shell processes for every file that it renames.
+_LOCAL_STATE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -54,9 +66,6 @@ class StreamJob(ABC):
     """A job that follows the ``logs`` of an inbox. Started again, it resumes where it stopped."""
 
     logs: ClassVar[tuple[str, ...]]
-    # Set by jobs whose ``transform`` is costly or keeps state in Spark's state store. That state is committed
-    # by computing the batch, which must happen even if a retry finds every output written already.
-    caches_batches: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self.spark = spark
@@ -83,7 +92,7 @@ class StreamJob(ABC):
         stream = self.transform(*Inbox(self.spark, self.settings.inbox).streams(self.logs).values())
         writer = stream.writeStream.foreachBatch(partial(self._run_batch, self._reserve_batch_id("first_batch_id")))
         writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
-        settings = dict(_STREAM_SETTINGS)
+        settings = _STREAM_SETTINGS | (_LOCAL_STATE_SETTINGS if self.state.is_local() else {})
         if self.settings.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.settings.partitions)
         with overridden(self.spark, settings):
@@ -100,12 +109,9 @@ class StreamJob(ABC):
         # A stateful stream's own session has adaptive execution off. A union that starts from the job's
         # session runs there instead, where small shuffles are merged and skewed joins are split.
         batch = stacked(self.spark.sql("SELECT 1 LIMIT 0").select(), batch)
-        if not self.caches_batches:
-            self.write_batch(batch, first_batch_id + number)
-            return
-        with cached(batch):
-            batch.count()
-            self.write_batch(batch, first_batch_id + number)
+        batch_id, started = first_batch_id + number, time.monotonic()
+        self.write_batch(batch, batch_id)
+        _LOG.info("%s wrote batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
     def _final_batch_id(self) -> int:
         """The id for what ``finish`` releases. Later starts are refused, as they could not take that back."""
@@ -132,6 +138,12 @@ def part(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
-def part_sizes(batch: DataFrame) -> dict[str, int]:
-    """The number of rows of each stream of a ``bundle``."""
-    return batch.agg(*(F.count(name).alias(name) for name in batch.columns)).first().asDict()
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[dict[str, int]]:
+    """Compute and cache a micro-batch for a ``with`` block, which gets the size of each part of a ``bundle``.
+
+    Spark's state store is committed by computing the batch. A job that keeps state there must therefore do
+    so even if a retry finds every output written already.
+    """
+    with cached(batch):
+        yield batch.selectExpr(*(f"count({name}) AS {name}" for name in batch.columns)).first().asDict()

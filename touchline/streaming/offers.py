@@ -18,7 +18,7 @@ from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
 from touchline.sinks.tables import AppendLog
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table, read_tables
-from touchline.streaming.job import JobSettings, StreamJob, bundle, part, part_sizes
+from touchline.streaming.job import JobSettings, StreamJob, bundle, computed, part
 from touchline.streaming.live_rules import LiveRules
 from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
 from touchline.streaming.replay import Replay
@@ -52,7 +52,6 @@ class OffersJob(StreamJob):
     """
 
     logs = ("bets", "match_events", "rule_changes")
-    caches_batches = True
     offer_record = merged(record(msg_key=TEXT), OFFER, OFFER_ORIGIN)
 
     def __init__(
@@ -87,16 +86,16 @@ class OffersJob(StreamJob):
         return bundle(expanded=expanded, rules=inputs.rule_changes, refused=inputs.refused)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sizes = part_sizes(batch)
-        rules = self.rules.seen_by(batch_id, part(batch, "rules") if sizes["rules"] else None)
-        writes = []
-        if sizes["expanded"]:
-            writes += self._event_writes(rules.attach(part(batch, "expanded")), batch_id)
-        if sizes["rules"]:
-            writes.append(lambda: self.rules.save(rules, batch_id))
-        if sizes["refused"]:
-            writes.append(lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id))
-        run_together(self.spark, *writes)
+        with computed(batch) as sizes:
+            rules = self.rules.seen_by(batch_id, part(batch, "rules") if sizes["rules"] else None)
+            writes = []
+            if sizes["expanded"]:
+                writes += self._event_writes(rules.attach(part(batch, "expanded")), batch_id)
+            if sizes["rules"]:
+                writes.append(lambda: self.rules.save(rules, batch_id))
+            if sizes["refused"]:
+                writes.append(lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id))
+            run_together(self.spark, *writes)
 
     def _event_writes(self, events: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
         offers = granted(self.open_bets.candidates(events.where("rule.active")))
