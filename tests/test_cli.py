@@ -39,7 +39,7 @@ def test_a_job_names_the_option_that_it_lacks(tmp_path):
         run(f"stream upsert --inbox {tmp_path}/in --output {tmp_path}/out --state {tmp_path}/state")
 
 
-def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp_path):
+def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", Story().rule().bet("a").rule(reward="undelivered").tables)
     (tmp_path / "bets.csv").write_text("header\nb,p,m1,winner,12,OPEN\nc,q,m1,winner,lots,OPEN\n")
     (tmp_path / "match_events.csv").write_text("header\nm1,9,GOAL,1,0,1770000000000\n")
@@ -53,3 +53,5 @@ def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp
     stored = OffersTable(spark, tmp_path / "table").read().collect()
     assert sorted((row.bet_id, row.reward) for row in stored) == [("a", "free_bet"), ("b", "free_bet")]
     assert spark.read.parquet(f"{tmp_path}/out/refused_lines/bets").count() == 1
+    run(f"show-table --table {tmp_path}/table --player p")
+    assert capsys.readouterr().out.count("free_bet") == 1

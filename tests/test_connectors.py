@@ -1,17 +1,27 @@
 """The parts of the Kafka and database connectors that need no server."""
 
+import json
 from datetime import datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.support.compare import assert_same_rows
 from tests.support.story import Story
 from tests.support.tables import frame
+from touchline.cli import main
+from touchline.functions.avro_writer import avro_schema
+from touchline.schemas import BET, MATCH_EVENT, OFFER, TABLES
 from touchline.sinks.jdbc import JdbcOffersTable
+from touchline.sinks.keyed_log import as_avro_records, from_avro_records
 from touchline.sources.inbox import Inbox
+from touchline.sources.jdbc import Database, key_slices
+from touchline.streaming.job import JobSettings
 from touchline.streaming.landing import land_batch, landing_writer
+from touchline.streaming.publishing import as_messages, publishing_writer
+from touchline.streaming.raw_offers import AvroOffersJob
 
 KAFKA_COLUMNS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 
@@ -23,32 +33,88 @@ def test_landing_interleaves_partitions_by_time_but_keeps_each_in_offset_order(s
     records.write.parquet(f"{tmp_path}/broker")
 
     stream = split_spark.readStream.schema(KAFKA_COLUMNS).parquet(f"{tmp_path}/broker")
-    landing_writer(stream, inbox, f"{tmp_path}/state").trigger(availableNow=True).start().awaitTermination()
-    land_batch(records, 0, inbox)
+    topics = {"topic_records": ["bets", "rules"]}
+    landing_writer(stream, inbox, f"{tmp_path}/state", topics).trigger(availableNow=True).start().awaitTermination()
+    land_batch(records, 0, inbox, topics)
     landed = split_spark.read.parquet(inbox.folder.path).orderBy("seq").collect()
     assert [(row.topic, row.log_offset) for row in landed] == [(topic, offset) for topic, offset, _ in sent]
     assert {(row.msg_key, row.msg_value, row.log) for row in landed} == {("k", None, "topic_records")}
 
 
-def test_a_database_upsert_keeps_first_seen_can_be_repeated_and_leaves_no_staging_table(spark, monkeypatch):
-    # An in-memory DuckDB stands in at the three places where the sink would use a JDBC connection.
-    database = duckdb.connect()
-    fields = "bet_id TEXT, event_id TEXT, event_type TEXT, stake DOUBLE, reward TEXT"
-    database.execute(f"CREATE TABLE offers (player_id TEXT PRIMARY KEY, {fields}, updated_at TEXT DEFAULT 'now')")
-    database.execute("INSERT INTO offers (player_id, reward, updated_at) VALUES ('known', 'old', 'then')")
+def test_avro_topics_and_change_records_become_published_offers(spark, tmp_path):
+    story = Story().bet("a", player="p").event().event()
+    settings, payloads = JobSettings.under(tmp_path, partitions=2), {"bets": BET, "match_events": MATCH_EVENT}
+    rule = {"event_type": "GOAL", "min_stake": 5, "reward": "edited", "active": True}
+    edit = json.dumps({"op": "u", "after": rule, "source": {"schema": "public", "table": "offer_rules"}})
+    sent, schemas = [(None, edit.encode(), "changes", 0, 0, datetime(2026, 1, 1, 0, 2, 30))], []
+    for schema_id, (topic, rows) in enumerate(story.frames(spark, payloads).items()):
+        schemas.append((schema_id, topic, 1, avro_schema(payloads[topic])))
+        for row in as_avro_records(rows, payloads[topic], schema_id).collect():
+            sent.append((row.msg_key.encode(), row.msg_value, topic, 0, row.seq, datetime(2026, 1, 1, 0, row.seq)))
+    topics = {"avro_records": list(payloads), "db_changes": ["changes"]}
+    land_batch(frame(spark, sent, KAFKA_COLUMNS), 0, Inbox(spark, settings.inbox), topics)
+
+    job = AvroOffersJob(spark, settings, frame(spark, schemas, TABLES["writer_schemas"]), schema_id=9)
+    job.load_snapshot(Story().rule(reward="original").frames(spark)["rule_changes"])
+    job.catch_up()
+    published = []
+    for _ in range(2):
+        writer = publishing_writer(job.offers, lambda rows: published.extend(rows.collect()), f"{tmp_path}/publisher")
+        writer.trigger(availableNow=True).start().awaitTermination()
+    offers = from_avro_records(frame(spark, published, "msg_key string, msg_value binary"), OFFER).collect()
+    assert [row.key for row in published] == ["p", "p"]
+    assert [row.reward for row in offers] == ["original", "edited"]
+
+
+def test_a_changelog_is_published_in_order_with_deletes_as_empty_values(spark):
+    changes = [("GOAL", 9, "d", 1), ("GOAL", -1, "r", -1), ("GOAL", 4, "u", 0)]
+    messages = as_messages(frame(spark, changes, "msg_key string, seq long, op string, batch_id long")).collect()
+    assert messages == [("GOAL", '{"seq":-1,"op":"r"}'), ("GOAL", '{"seq":4,"op":"u"}'), ("GOAL", None)]
+
+
+@pytest.fixture
+def database(spark, monkeypatch):
+    """An in-memory DuckDB that stands in at the three places where a JDBC connection would be used."""
+    connection = duckdb.connect()
 
     def write(writer, url, table, properties):
-        database.from_arrow(writer._df.toArrow()).create(table)
+        connection.from_arrow(writer._df.toArrow()).create(table)
 
-    def read(reader, url, table, properties):
-        return spark.createDataFrame(pa.table(database.table(table)))
+    def read(reader, url, table, predicates, properties):
+        slices = " UNION ALL ".join(f"SELECT * FROM {table} WHERE {condition}" for condition in predicates)
+        return spark.createDataFrame(pa.table(connection.sql(slices)))
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
-    monkeypatch.setattr(JdbcOffersTable, "_execute", lambda _, statement: database.execute(statement))
+    monkeypatch.setattr(Database, "execute", lambda _, statement: connection.execute(statement))
+    with connection:
+        yield connection
+
+
+def test_key_slices_are_even_and_hold_every_row_once(database):
+    database.execute("CREATE TABLE players AS SELECT 'p' || range AS id FROM range(7000)")
+    slices = [database.execute(f"FROM players WHERE {condition}").fetchall() for condition in key_slices("id", 7)]
+    assert all(850 < len(rows) < 1150 for rows in slices)
+    assert sorted(row for rows in slices for row in rows) == sorted(database.execute("FROM players").fetchall())
+
+
+def test_the_rules_snapshot_can_come_from_the_database(spark, database, tmp_path):
+    columns = "event_type TEXT, min_stake DECIMAL(10, 2), reward TEXT, active BOOLEAN"
+    database.execute(f"CREATE SCHEMA public; CREATE TABLE public.offer_rules ({columns})")
+    database.execute("INSERT INTO public.offer_rules VALUES ('GOAL', 10.10, 'free_bet', true)")
+    places = [f"--{name}={tmp_path}/{name}" for name in ("inbox", "output", "state")]
+    main(["stream", "rules-capture", *places, "--jdbc-url=jdbc:made-up", "--until-caught-up"])
+    changelog = spark.read.parquet(f"{tmp_path}/output/changelog")
+    assert_same_rows(changelog.select("seq", "op", "msg_key", "min_stake"), [(-1, "r", "GOAL", 10.1)])
+
+
+def test_a_database_upsert_keeps_first_seen_can_be_repeated_and_leaves_no_staging_table(spark, database):
+    fields = "bet_id TEXT, event_id TEXT, event_type TEXT, stake DOUBLE, reward TEXT"
+    database.execute(f"CREATE TABLE offers (player_id TEXT PRIMARY KEY, {fields}, updated_at TEXT DEFAULT 'now')")
+    database.execute("INSERT INTO offers (player_id, reward, updated_at) VALUES ('known', 'old', 'then')")
 
     story = Story().message("known", "replaced").message("known", "new").message("fresh", "new")
-    table = JdbcOffersTable(spark, "jdbc:made-up", "offers")
+    table = JdbcOffersTable(Database(spark, "jdbc:made-up"), "offers")
     for _ in range(2):
         table.upsert(story.frames(spark, ["offer_messages"])["offer_messages"], 0, order=["seq"], time="logged_at")
     expected = [("fresh", "new", "now"), ("known", "new", "then")]

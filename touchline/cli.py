@@ -2,11 +2,15 @@
 
 import argparse
 import inspect
+import json
+import logging
 import signal
 import threading
 from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.feeds import feed_inbox, load_feed
@@ -15,18 +19,23 @@ from touchline.schemas import TABLES, MissingTable, SchemaMismatch
 from touchline.session import build_session
 from touchline.sinks.jdbc import JdbcOffersTable
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
+from touchline.sinks.tables import AppendLog
+from touchline.sources.cdc import RULES_TABLE, CapturedTable
 from touchline.sources.csv_feed import PAYLOADS, read_feed_files
 from touchline.sources.inbox import Inbox
+from touchline.sources.jdbc import Database
+from touchline.sources.kafka import RECORDS_PER_BATCH, Broker
 from touchline.sources.tables import check_tables, read_table
 from touchline.streaming.bet_views import ExposureJob, OpenBetsChangelogJob, OverdueBetsJob
 from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import ChangelogJob, MirrorJob
 from touchline.streaming.job import JobSettings, StreamJob
-from touchline.streaming.landing import RAW_LOGS, landing_writer, read_kafka
+from touchline.streaming.landing import RAW_LOGS, landing_writer
 from touchline.streaming.live_rules import RuleTaggingJob
 from touchline.streaming.monitors import HeavyKeysJob, OfferWindowsJob
 from touchline.streaming.offers import OffersJob
 from touchline.streaming.open_bets_state import ShardLayout
+from touchline.streaming.publishing import publishing_writer
 from touchline.streaming.raw_offers import AvroOffersJob, JsonOffersJob
 from touchline.streaming.sessions import SessionsJob
 from touchline.streaming.table_writer import DeadLetterJob, UpsertJob
@@ -86,6 +95,11 @@ def _create_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
     copy_as_offers_table(read_table(spark, arguments.data, "player_offers"), arguments.table)
 
 
+def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    rows = OffersTable(spark, arguments.table).read()
+    (rows.where(rows["player_id"].isin(arguments.player)) if arguments.player else rows).show(truncate=40)
+
+
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
     check_tables(spark, arguments.data, *arguments.logs)
     logs = {name: read_table(spark, arguments.data, name) for name in arguments.logs}
@@ -95,25 +109,40 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inbox.deliver(logs, arguments.through)
 
 
+def _properties(path: str) -> dict[str, str]:
+    """Connection properties come from a file, which keeps passwords off the command line."""
+    try:
+        return {name: str(value) for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items()}
+    except (OSError, ValueError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"{path} is not a readable JSON object") from error
+
+
 def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob:
+    database = Database(spark, arguments.jdbc_url, arguments.properties) if arguments.jdbc_url else None
+
     def required(option: str):
         if (value := getattr(arguments, option)) is None:
             raise SystemExit(f"the job {arguments.job} needs --{option.replace('_', '-')}")
         return value
 
+    def snapshot(table: CapturedTable) -> DataFrame:
+        if database and not arguments.snapshot:
+            return database.read(f"{table.schema_name}.{table.table_name}", table.key)
+        return spark.read.parquet(required("snapshot"))
+
     job_type, options = STREAM_JOBS[arguments.job], {}
     if issubclass(job_type, (OffersJob, FanOutJob, AlignedFanOutJob)):
         busy_matches = dict.fromkeys(arguments.busy_match, arguments.shards)
         options["layout"] = ShardLayout(arguments.shards, arguments.lanes, busy_matches)
     if job_type is UpsertJob or (issubclass(job_type, OffersJob) and arguments.table):
-        url, table = arguments.jdbc_url, required("table")
-        options["table"] = JdbcOffersTable(spark, url, table) if url else OffersTable(spark, table)
+        target = required("table")
+        options["table"] = JdbcOffersTable(database, target) if database else OffersTable(spark, target)
     if job_type is AvroOffersJob:
         options.update(writer_schemas=spark.read.parquet(required("writer_schemas")), schema_id=required("schema_id"))
     settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions)
     job = job_type(spark, settings, **options)
     if isinstance(job, (ChangelogJob, AvroOffersJob)):
-        job.load_snapshot(spark.read.parquet(required("snapshot")))
+        job.load_snapshot(snapshot(job.table if isinstance(job, ChangelogJob) else RULES_TABLE))
     return job
 
 
@@ -138,8 +167,18 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    records = read_kafka(spark, arguments.servers, arguments.topics)
-    _until_signalled(landing_writer(records, Inbox(spark, arguments.inbox), arguments.state, arguments.log).start())
+    topics = {log: names for log in RAW_LOGS if (names := getattr(arguments, log))}
+    if not topics:
+        raise SystemExit("name the topics to land with --json, --avro or --changes")
+    subscribed = [name for names in topics.values() for name in names]
+    records = Broker(arguments.servers, arguments.properties).stream(spark, subscribed, arguments.batch_size)
+    _until_signalled(landing_writer(records, Inbox(spark, arguments.inbox), arguments.state, topics).start())
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    send = partial(Broker(arguments.servers, arguments.properties).send, topic=arguments.topic)
+    writer = publishing_writer(AppendLog(spark, arguments.log), send, arguments.state, arguments.key)
+    _until_signalled(writer.trigger(processingTime=arguments.interval).start())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,6 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--data", required=True)
     table.add_argument("--table", required=True)
 
+    show = commands.add_parser("show-table", help="show rows of an offers table")
+    show.set_defaults(action=_show_table)
+    show.add_argument("--table", required=True)
+    show.add_argument("--player", nargs="+", help="only these players")
+
     deliver = commands.add_parser("deliver", help="hand the next rows of stored logs to an inbox")
     deliver.set_defaults(action=_deliver)
     deliver.add_argument("logs", nargs="+", choices=[name for name in TABLES if "seq" in TABLES[name].names])
@@ -183,20 +227,29 @@ def _parser() -> argparse.ArgumentParser:
 
     land = commands.add_parser("land", help="land Kafka topics in an inbox until SIGINT or SIGTERM")
     land.set_defaults(action=_land)
-    land.add_argument("topics", nargs="+")
-    land.add_argument("--log", choices=RAW_LOGS, default="topic_records", help="avro_records keeps values binary")
+    values = land.add_mutually_exclusive_group()
+    values.add_argument("--json", dest="topic_records", nargs="+", metavar="TOPIC", help="topics with JSON values")
+    values.add_argument("--avro", dest="avro_records", nargs="+", metavar="TOPIC", help="topics with Avro values")
+    land.add_argument("--changes", dest="db_changes", nargs="+", metavar="TOPIC", help="topics of change records")
+    land.add_argument("--batch-size", type=int, default=RECORDS_PER_BATCH, help="the most records per delivery")
     for location in ("--servers", "--inbox", "--state"):
         land.add_argument(location, required=True)
 
+    publish = commands.add_parser("publish", help="forward a job's log to a Kafka topic until SIGINT or SIGTERM")
+    publish.set_defaults(action=_publish)
+    publish.add_argument("log", help="the log's folder, such as <output>/offers; it must hold a first batch")
+    publish.add_argument("--key", default="msg_key", help="the column that keys the messages")
+    for location in ("--servers", "--topic", "--state"):
+        publish.add_argument(location, required=True)
+
     stream = commands.add_parser("stream", help="run a streaming job until SIGINT or SIGTERM")
     stream.set_defaults(action=_stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     for location in ("--inbox", "--output", "--state"):
         stream.add_argument(location, required=True)
     stream.add_argument("--until-caught-up", action="store_true", help="stop once the inbox has been read")
-    stream.add_argument("--interval", default="1 second", help="time between looks at the inbox")
     stream.add_argument("--table", help="an existing offers table to upsert into")
-    stream.add_argument("--jdbc-url", help="the database that holds --table, if it is not a folder")
+    stream.add_argument("--jdbc-url", help="the database that holds --table and, without --snapshot, the captured one")
     stream.add_argument("--snapshot", help="Parquet dump of the captured table, for jobs that follow one")
     stream.add_argument("--writer-schemas", help="Parquet table of the registered Avro schemas")
     stream.add_argument("--schema-id", type=int, help="the registered id of the offer's Avro schema")
@@ -204,6 +257,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--shards", type=int, default=ShardLayout.shards, help="keys of the open-bets state")
     stream.add_argument("--lanes", type=int, default=ShardLayout.lanes, help="shards per ordinary match")
     stream.add_argument("--busy-match", action="append", default=[], help="a match to spread over all shards")
+
+    for command in (publish, stream):
+        command.add_argument("--interval", default="1 second", help="time between looks for new input")
+    for command in (land, publish, stream):
+        command.add_argument("--properties", type=_properties, default={}, help="JSON file of connection properties")
     return parser
 
 
@@ -213,6 +271,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         _list()
         return
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         arguments.action(build_session(arguments.master), arguments)
     except (MissingTable, SchemaMismatch) as error:

@@ -1,12 +1,13 @@
 """The offers table in a SQL database that understands ``INSERT ... ON CONFLICT``, such as PostgreSQL."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from touchline.operators.records import latest_by_key
 from touchline.schemas import OFFER, OFFER_FIELDS, require_columns
+from touchline.sources.jdbc import Database
 
 
 def upsert_statement(table: str, staging: str) -> str:
@@ -20,43 +21,23 @@ def upsert_statement(table: str, staging: str) -> str:
 class JdbcOffersTable:
     """Upserts into an existing database table whose primary key is ``player_id``.
 
-    Executors load each batch into a staging table of its own over at most ``connections`` connections, and
-    one statement then merges it. ``updated_at`` is left to the column's default, the database's clock.
+    Executors load each batch into a staging table of its own, and one statement then merges it.
+    ``updated_at`` is left to the column's default, the database's clock.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        table: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ):
-        self.spark, self.url, self.table = spark, url, table
-        self.properties, self.connections = dict(properties or {}), connections
+    def __init__(self, database: Database, table: str):
+        self.database, self.table = database, table
         require_columns(self.read().schema, OFFER, f"offers table {table}")
 
     def read(self) -> DataFrame:
         """One row per player."""
-        return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
+        return self.database.read(self.table, "player_id")
 
     def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> None:
         """Write each player's last offer by ``order``. A retried batch writes the same values again."""
         staging = f"touchline_{batch_id}_{uuid.uuid4().hex}"
-        latest = latest_by_key(offers, ["player_id"], order).select(*OFFER_FIELDS)
         try:
-            latest.write.option("numPartitions", self.connections).jdbc(self.url, staging, properties=self.properties)
-            self._execute(upsert_statement(self.table, staging))
+            self.database.create(staging, latest_by_key(offers, ["player_id"], order).select(*OFFER_FIELDS))
+            self.database.execute(upsert_statement(self.table, staging))
         finally:
-            self._execute(f"DROP TABLE IF EXISTS {staging}")
-
-    def _execute(self, statement: str) -> None:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+            self.database.execute(f"DROP TABLE IF EXISTS {staging}")

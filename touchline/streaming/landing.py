@@ -1,8 +1,8 @@
 """Land records from Kafka in an inbox, giving them the common arrival order that the jobs rely on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,17 +14,11 @@ from touchline.sources.inbox import Inbox
 
 # Each micro-batch numbers its records within a range of its own, so a retry gives the same numbers.
 SEQS_PER_BATCH = 2**36
-RAW_LOGS = ("topic_records", "avro_records")
+RAW_LOGS = ("topic_records", "avro_records", "db_changes")
 
 
-def read_kafka(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
-    """Stream the topics from their beginning. This needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return spark.readStream.format("kafka").options(**options).load()
-
-
-def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, log: str = "topic_records") -> None:
-    """Deliver records with the columns of Spark's Kafka source as one of the ``RAW_LOGS``.
+def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, topics: Mapping[str, Sequence[str]]) -> None:
+    """Deliver records with the columns of Spark's Kafka source; ``topics`` lists those of each of the ``RAW_LOGS``.
 
     Partitions are interleaved by timestamp, but a partition's own order holds even where its timestamps
     run backwards.
@@ -45,11 +39,20 @@ def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, log: str = "topi
             numbered = in_order.scan(timed, place=running_sum(F.lit(1))).withColumns(
                 {"seq": F.col("place") + first_seq, "logged_at": from_epoch_micros(F.col("turn"))}
             )
-            rows = numbered.select(*(F.col(field.name).cast(field.dataType) for field in TABLES[log]))
-            inbox.deliver({log: rows}, through=first_seq + SEQS_PER_BATCH)
+            logs = {log: _as_log(numbered.where(F.col("topic").isin(*names)), log) for log, names in topics.items()}
+            inbox.deliver(logs, through=first_seq + SEQS_PER_BATCH)
+
+
+def _as_log(records: DataFrame, log: str) -> DataFrame:
+    columns = (F.col(field.name).cast(field.dataType) for field in TABLES[log])
+    return records.withColumn("envelope", F.col("msg_value")).select(*columns)
 
 
-def landing_writer(records: DataFrame, inbox: Inbox, state_dir: str, log: str = "topic_records") -> DataStreamWriter:
+def landing_writer(
+    records: DataFrame, inbox: Inbox, state_dir: str, topics: Mapping[str, Sequence[str]]
+) -> DataStreamWriter:
     """A writer, ready to be given a trigger and started, that lands a Kafka stream in the inbox."""
-    writer = records.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, inbox, log))
+    if {"topic_records", "avro_records"} <= topics.keys():
+        raise ValueError("an inbox holds either JSON or Avro values, so land the two in separate ones")
+    writer = records.writeStream.foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, inbox, topics))
     return writer.option("checkpointLocation", f"{state_dir}/checkpoint")
