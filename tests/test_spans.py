@@ -22,6 +22,7 @@ PAIRING_JOBS = (
     "window_join_coverage",
     "late_arrival_effects",
     "offer_funnel",
+    "fanout_count",
     "offers_backfill",
 )
 

@@ -66,6 +66,10 @@ class BetLog:
         rows = self.kept if self.by_bet.cuts else self.by_match.cluster(self.kept, "bet_id")
         return scan_bets(rows, self.by_bet, drop_copies=True, **steps)
 
+    def open_versions(self) -> DataFrame:
+        """Every OPEN change, with the ``next_seq`` at which another change of its bet replaces it."""
+        return self.changes(next_seq=following("seq")).where(IS_OPEN).drop("status", "sent_at", "logged_at")
+
     def effects(self) -> DataFrame:
         """Every change with its ``effect`` on the match's open bets and the ``delta`` in their number."""
         effect = f"""CASE WHEN {IS_OPEN} THEN IF(was_open, 'replaced', 'added')

@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.bets import IS_OPEN, BetLog
-from touchline.operators.key_ranges import SALT, following
+from touchline.operators.bets import BetLog
+from touchline.operators.key_ranges import SALT
 from touchline.operators.records import complete, stacked
 from touchline.operators.spans import Span, crowded_keys, join_in_blocks
 from touchline.session import run_together
@@ -48,9 +48,8 @@ class FanOut:
         ``events`` selects from the fan-out's own and may add columns, which are kept. With
         ``keep_unreached``, an event that finds no open bet gives one row with a null bet.
         """
-        versions = self.log.changes(next_seq=following("seq")).where(IS_OPEN).drop("status", "sent_at", "logged_at")
         events = self.events if events is None else events
-        pairs = self.pairs(versions, events, [BY_ARRIVAL], "right" if keep_unreached else "inner")
+        pairs = self.pairs(self.log.open_versions(), events, [BY_ARRIVAL], "right" if keep_unreached else "inner")
         return pairs.withColumnRenamed("seq", "bet_seq").drop("next_seq")
 
     def pairs(self, versions: DataFrame, events: DataFrame, spans: Sequence[Span], how: str = "inner") -> DataFrame:

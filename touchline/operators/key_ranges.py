@@ -124,6 +124,11 @@ def running_max(value: Column | str) -> Step:
     return Step(_column(value), _up_to(0, F.max), lambda column, _: F.max(column), _up_to(-1, F.max), F.greatest)
 
 
+def max_before(value: Column | str) -> Step:
+    """The highest value before this row."""
+    return Step(_column(value), _up_to(-1, F.max), lambda column, _: F.max(column), _up_to(-1, F.max), F.greatest)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

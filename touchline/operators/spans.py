@@ -38,6 +38,10 @@ class Span:
         """Whether a row's span covers its point."""
         return F.expr(f"{self.start} <= {self.at} AND ({self.end} IS NULL OR {self.at} < {self.end})")
 
+    def last(self) -> Column:
+        """The highest position that a span covers, unless it is empty."""
+        return F.coalesce(F.col(self.end) - 1, F.lit(_HIGHEST_LONG))
+
 
 def _crowded_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_KEY_ROWS_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
@@ -93,7 +97,7 @@ def join_in_blocks(spans: DataFrame, points: DataFrame, key: str, span: Span, ho
     def spans_by_block() -> DataFrame:
         rows = spans.where(f"{span.end} IS NULL OR {span.start} < {span.end}")
         rows = with_block(rows, F.col(span.start), "_first")
-        rows = with_block(rows, F.coalesce(F.col(span.end) - 1, F.lit(_HIGHEST_LONG)), "_last")
+        rows = with_block(rows, span.last(), "_last")
         blocks = F.explode(F.sequence("_first", "_last")).alias("_block")
         return materialize(rows.select(*spans.columns, blocks, F.xxhash64(*spans.columns).alias("_draw")))
 

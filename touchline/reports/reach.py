@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.stakes import total_stake
 from touchline.operators.bets import BetLog
-from touchline.operators.fanout import FanOut, triggers
+from touchline.operators.fanout import BY_ARRIVAL, FanOut, triggers
+from touchline.operators.key_ranges import SALT, max_before, ranges_by
 from touchline.sources.tables import read_tables
 
 
@@ -17,14 +18,21 @@ def event_open_bets_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fanout_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many open bets, players and how much money each event reached."""
-    fan_out = FanOut(*read_tables(spark, data_dir, "bets", "match_events"))
+    """How many open bets, players and how much money each event reached.
+
+    A player is counted with the oldest of their bets that is open at the event. That makes the count a plain
+    sum, so the candidates are added up where they arise and are never shuffled.
+    """
+    bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
+    fan_out = FanOut(bets, match_events)
+    by_holder = ranges_by(bets, ["event_id", "player_id"])
+    versions = by_holder.scan(fan_out.log.open_versions().drop(SALT), counted_through=max_before(BY_ARRIVAL.last()))
     reached = (
-        fan_out.candidates()
+        fan_out.pairs(versions, fan_out.events, [BY_ARRIVAL])
         .groupBy("event_seq")
         .agg(
             F.count("*").alias("open_bets"),
-            F.count_distinct("player_id").alias("players"),
+            F.count_if(F.expr("counted_through IS NULL OR counted_through < event_seq")).alias("players"),
             total_stake().alias("open_stake"),
         )
     )
