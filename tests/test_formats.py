@@ -17,6 +17,7 @@ from touchline.operators import lookups
 from touchline.operators.json_objects import with_json_object
 from touchline.plans.feeds import load_feed
 from touchline.plans.raw_logs import avro_log_decode, avro_log_publish
+from touchline.reports.producers import avro_schema_usage
 from touchline.schemas import DOUBLE, FLAG, INT, LONG, TABLES, TEXT, record
 from touchline.sinks.keyed_log import as_avro_records, as_json_records, from_avro_records, from_json_records
 from touchline.sources import avro_log
@@ -93,6 +94,22 @@ def test_avro_decoding_agrees_with_a_plain_decoder(split_spark, rough_dir, monke
     assert_same_rows(avro_log_decode(split_spark, rough_dir), list(expected.values()))
 
 
+def test_schema_usage_agrees_with_counting_plainly_decoded_records(spark, rough_dir):
+    registered = stored_rows(rough_dir, "writer_schemas")
+    schemas = {row["schema_id"]: row["schema_json"] for row in registered}
+    versions = {(row["topic"], row["schema_id"]): row["version_no"] for row in registered}
+    written = {key: {} for key in versions}
+    for row in stored_rows(rough_dir, "avro_records"):
+        outcome, _ = avro.decode(row["topic"], row["msg_value"], schemas)
+        schema_id = None if outcome in ("null_value", "bad_frame") else int.from_bytes(row["msg_value"][1:5], "big")
+        written.setdefault((row["topic"], schema_id), {})[row["logged_at"], row["seq"]] = outcome == "ok"
+    expected = [
+        (*key, versions.get(key), len(records), sum(records.values()), max(records, default=[None])[0])
+        for key, records in written.items()
+    ]
+    assert_same_rows(avro_schema_usage(spark, rough_dir), expected)
+
+
 def test_a_new_avro_schema_version_needs_no_code_change(spark):
     fields = {"nothing": "null", "blob": "bytes", **BET_V1, "stake": ["null", "long"]}
     bet = dict.fromkeys(fields, "x") | {"nothing": None, "stake": -(2**40)}

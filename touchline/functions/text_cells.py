@@ -1,5 +1,7 @@
 """Strict casts of text cells. Spark's own casts accept more, such as ``nan``, ``1d`` or a padded integer."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegerType, LongType
@@ -14,6 +16,11 @@ def split_cells(line: Column) -> Column:
     return F.split(F.rtrim(line, F.lit(",")), ",")
 
 
+def plain_spelling(column: str) -> Column:
+    """The text without outer spaces and with ASCII letters in upper case, to tell slips from other words."""
+    return F.translate(F.trim(column), ascii_lowercase, ascii_uppercase)
+
+
 def cast_cell(cell: Column, data_type: DataType) -> Column:
     """The cell as the given type, or null where it is no such value.
 

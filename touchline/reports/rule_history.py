@@ -1,13 +1,14 @@
 """The rules in force, and what their edits did to offers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.fanout import FanOut
+from touchline.functions.text_cells import plain_spelling
+from touchline.operators.fanout import FanOut, triggers
 from touchline.operators.key_ranges import following, ranges_by
 from touchline.operators.offers import OFFER_ORDER
 from touchline.operators.records import stacked
-from touchline.operators.rules import SETS_RULE, RuleLog, granted_reward, qualifies
+from touchline.operators.rules import SETS_RULE, RuleLog, granted_reward, qualifies, rule_state
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -17,6 +18,30 @@ def rules_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.selectExpr("event_type", "min_stake", "reward", "active", "seq AS rule_seq")
 
 
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event type that occurs or has a rule, to find events without a rule and rules without events.
+
+    Rules are typed by hand and match exactly, so a slip on either side silently costs offers. Where a type
+    differs from a more frequent one only in case or outer spaces, ``usual_spelling`` names that one.
+    """
+    match_events, rule_changes = read_tables(spark, data_dir, "match_events", "rule_changes")
+    rules = RuleLog(rule_changes)
+    met = (
+        rules.attach(triggers(match_events))
+        .groupBy("event_type")
+        .agg(F.count("*").alias("events"), F.count_if(F.isnull("rule.active")).alias("events_without_rule"))
+    )
+    types = met.join(rules.in_force().selectExpr("event_type", "struct(active) AS rule"), "event_type", "full")
+    spellings = Window.partitionBy(plain_spelling("event_type")).orderBy(F.desc("events"), "event_type")
+    return types.fillna(0).select(
+        "event_type",
+        rule_state().alias("rule_state"),
+        "events",
+        "events_without_rule",
+        F.nullif(F.first("event_type").over(spellings), F.col("event_type")).alias("usual_spelling"),
+    )
+
+
 def rule_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule change with the events it met while it held, and their candidates, offers and players."""
     bets, match_events, rule_changes = read_tables(spark, data_dir, "bets", "match_events", "rule_changes")

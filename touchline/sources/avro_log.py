@@ -15,7 +15,7 @@ from touchline.schemas import BET, MATCH_EVENT, merged
 FIELDS = merged(BET, MATCH_EVENT)
 
 _IS_FRAMED = "length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'"
-_SCHEMA_ID = f"IF({_IS_FRAMED}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), -1)"
+FRAME_SCHEMA_ID = f"IF({_IS_FRAMED}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), NULL)"
 
 
 def decode_avro(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def decode_avro(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
     Topic ``bets`` holds bet changes and any other holds match events. The other outcomes, in the order
     tested, are ``null_value``, ``bad_frame``, ``unknown_schema``, ``bad_body`` and ``bad_field``.
     """
-    frames = records.withColumn("schema_id", F.expr(_SCHEMA_ID))
+    frames = records.withColumn("schema_id", F.expr(f"coalesce({FRAME_SCHEMA_ID}, -1)"))
     described = look_up(frames, writer_schemas.select("schema_id", "schema_json"), "schema_id", spread_by="seq")
 
     is_bet = F.col("topic") == "bets"

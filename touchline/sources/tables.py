@@ -4,11 +4,14 @@ A *data folder* holds one Parquet file or folder ``<name>.parquet`` per table. I
 ``catalog:<database>`` names a database of the session's catalog that holds the tables under their names.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.folders import Folder
 from touchline.schemas import TABLES, MissingTable, require_columns
+from touchline.session import run_together
 
 _CATALOG = "catalog:"
 
@@ -39,5 +42,6 @@ def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail before any work is done if a table lacks a declared column, which would read as all null."""
-    for name in names:
-        require_columns(stored_schema(spark, data_dir, name), TABLES[name], f"{name} in {data_dir}")
+    schemas = run_together(spark, *(partial(stored_schema, spark, data_dir, name) for name in names))
+    for name, schema in zip(names, schemas):
+        require_columns(schema, TABLES[name], f"{name} in {data_dir}")
