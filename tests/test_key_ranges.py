@@ -42,6 +42,11 @@ def test_a_scan_in_pieces_equals_the_plain_window(rows, keys):
     assert_same_rows(ranges.scan(rows, **all_steps()), replace(ranges, cuts=()).scan(rows, **all_steps()))
 
 
+def test_the_highest_earlier_value_is_carried_across_cuts(rows):
+    ranges, step = ranges_by(rows, ["key"]), key_ranges.max_before("rare")
+    assert_same_rows(ranges.scan(rows, high=step), replace(ranges, cuts=()).scan(rows, high=step))
+
+
 @pytest.mark.parametrize("copies", [2, 500])
 def test_copies_count_once_even_when_one_record_is_hot(rows, copies):
     repeated = rows.withColumn("copy", F.expr(f"explode(sequence(1, IF(seq = 7, {copies}, 2)))")).drop("copy")

@@ -68,7 +68,7 @@ def test_crowded_keys_are_named_unless_there_are_too_many(spark, monkeypatch):
 
 
 @pytest.fixture(scope="module")
-def results(spark, rough_dir):
+def crowded_results(spark, rough_dir):
     """The jobs run side by side, in sessions where the hot match counts as crowded and others don't."""
     events = read_table(crowding(spark, 40), rough_dir, "match_events")
     assert events.where(crowded_keys(events, "event_id")).agg(F.collect_set("event_id")).first()[0] == ["hot"]
@@ -80,5 +80,5 @@ def results(spark, rough_dir):
 
 
 @pytest.mark.parametrize("name", PAIRING_JOBS)
-def test_a_crowded_match_changes_no_result(results, rough_dir, name):
-    assert_same_rows(results[name].result(timeout=900), run_sql(rough_dir, statement(name)))
+def test_a_crowded_match_changes_no_result(crowded_results, rough_dir, name):
+    assert_same_rows(crowded_results[name].result(timeout=900), run_sql(rough_dir, statement(name)))

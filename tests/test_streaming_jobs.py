@@ -88,6 +88,15 @@ def test_spreading_busy_matches_and_bets_over_shards_changes_no_output(spark, ro
     assert_same_rows(job.quarantine.read().where("source = 'bets'").select("seq"), run_sql(rough_dir, refused))
 
 
+@pytest.mark.parametrize("room", [{}, {"shards": 7, "busy_matches": {"hot": 3}}])
+def test_dealing_out_the_events_of_a_crowded_match_changes_no_output(spark, rough_dir, room):
+    replay = Replay.of_tables(spark, rough_dir, FanOutJob.logs)
+    layout = replay.shard_layout(changes_per_shard=30)
+    assert layout.crowded_matches["hot"] > 1
+    job = FanOutJob(spark, replay.settings, replace(layout, **room))
+    assert_same_rows(replay.run(job), run_sql(rough_dir, statement("stream_open_bets_fanout")))
+
+
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [

@@ -14,7 +14,7 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Exact integer division that rounds down, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 

@@ -10,8 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.key_ranges import SALT, KeyRanges, Step, following, previous, ranges_by_each, running_sum
-from touchline.operators.records import complete, earliest_by_key, latest_by_key, stacked
+from touchline.operators.key_ranges import SALT, KeyRanges, Step, following, previous, ranges_by_each
+from touchline.operators.records import complete, earliest_by_key, latest_by_key
 
 BET_KEY = ("event_id", "bet_id")
 MATCH_KEY = ("event_id",)
@@ -80,17 +80,3 @@ class BetLog:
             .withColumn("delta", F.expr(f"int({IS_OPEN}) - int(was_open IS TRUE)"))
             .drop("was_open", SALT)
         )
-
-    def timeline(self, events: DataFrame) -> DataFrame:
-        """Changes and events of each match in order, with ``open_bets`` and ``changes_seen`` after each.
-
-        This counts what an event reaches without pairing it with any bet. Events have ``is_event`` set.
-        """
-        changes = self.effects().selectExpr("event_id", "seq", "delta", "false AS is_event")
-        probes = events.selectExpr("event_id", "event_seq AS seq", "0 AS delta", "true AS is_event", "event_type")
-        return self.by_match.scan(
-            stacked(changes, probes),
-            ties=["is_event"],
-            open_bets=running_sum("delta"),
-            changes_seen=running_sum(F.expr("int(NOT is_event)")),
-        )

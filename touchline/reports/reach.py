@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from touchline.functions.stakes import total_stake
 from touchline.operators.bets import BetLog
 from touchline.operators.fanout import BY_ARRIVAL, FanOut, triggers
-from touchline.operators.key_ranges import SALT, max_before, ranges_by
+from touchline.operators.key_ranges import SALT, max_before, ranges_by, running_max, running_sum
+from touchline.operators.records import stacked
 from touchline.sources.tables import read_tables
 
 
@@ -40,25 +41,34 @@ def fanout_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_without_open_bets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that reached nobody: the match's bets were ``all_closed``, yet to come, or never came."""
+    """The events that reached nobody: the match's bets were ``all_closed``, yet to come, or never came.
+
+    No event is paired with a bet. One pass over each match's timeline tracks how long its bets stay open.
+    """
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
-    log = BetLog(bets)
-    unreached = log.timeline(triggers(match_events)).where("is_event AND open_bets = 0")
-    matches = log.kept.selectExpr("event_id", "true AS has_bets").distinct()
-    return log.by_match.join(unreached, matches, how="left").selectExpr(
-        "seq AS event_seq",
-        "event_id",
-        "event_type",
-        "CASE WHEN changes_seen > 0 THEN 'all_closed' WHEN has_bets THEN 'no_bets_yet' ELSE 'no_bets' END AS reason",
-    )
+    log = BetLog(bets, spread_like=stacked(bets, match_events))
+    versions = log.open_versions().select("event_id", "seq", BY_ARRIVAL.last().alias("last_seq"))
+    events = triggers(match_events).selectExpr("event_id", "event_seq AS seq", "event_type")
+    # Bets have no event type, which sorts them before an event with the same seq.
+    timeline = log.by_match.scan(stacked(versions, events), ties=["event_type"], open_through=running_max("last_seq"))
+    unreached = timeline.where("event_type IS NOT NULL AND (open_through IS NULL OR open_through < seq)")
+    first_changes = log.kept.groupBy("event_id").agg(F.min("seq").alias("first_seq"))
+    reason = "CASE WHEN first_seq <= seq THEN 'all_closed' WHEN first_seq > seq THEN 'no_bets_yet' ELSE 'no_bets' END"
+    explained = log.by_match.join(unreached, first_changes, how="left")
+    return explained.selectExpr("seq AS event_seq", "event_id", "event_type", f"{reason} AS reason")
 
 
 def hot_matches(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The matches that cause the most fan-out work, with the peak number of their open bets."""
+    """The matches that cause the most fan-out work, with the peak number of their open bets.
+
+    The work is counted without doing it, from a running total of open bets along each match's timeline.
+    """
     bets, match_events = read_tables(spark, data_dir, "bets", "match_events")
+    log = BetLog(bets, spread_like=stacked(bets, match_events))
+    changes = log.effects().selectExpr("event_id", "seq", "delta", "false AS is_event")
+    events = triggers(match_events).selectExpr("event_id", "event_seq AS seq", "0 AS delta", "true AS is_event")
     work = (
-        BetLog(bets)
-        .timeline(triggers(match_events))
+        log.by_match.scan(stacked(changes, events), ties=["is_event"], open_bets=running_sum("delta"))
         .rollup("event_id")
         .agg(
             F.count_if("is_event").alias("events"),

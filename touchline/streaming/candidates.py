@@ -13,7 +13,6 @@ from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.operators.spans import Span, crowded_keys, join_in_blocks, looking_back
 from touchline.session import cached, run_together
 from touchline.sinks.tables import AppendLog, SnapshotTable
-from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob, bundle, computed, part
 from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
 from touchline.streaming.replay import Replay
@@ -141,12 +140,10 @@ class AlignedFanOutJob(StreamJob):
 def stream_open_bets_fanout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets and events and return the log of candidates."""
     replay = Replay.of_tables(spark, data_dir, FanOutJob.logs, work_dir)
-    layout = ShardLayout.fitted_to(read_table(spark, data_dir, "bets"), replay.settings.partitions)
-    return replay.run(FanOutJob(spark, replay.settings, layout))
+    return replay.run(FanOutJob(spark, replay.settings, replay.shard_layout()))
 
 
 def stream_input_alignment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets and events, holding each event for five seconds, and return its candidates."""
     replay = Replay.of_tables(spark, data_dir, AlignedFanOutJob.logs, work_dir)
-    layout = ShardLayout.fitted_to(read_table(spark, data_dir, "bets"), replay.settings.partitions)
-    return replay.run(AlignedFanOutJob(spark, replay.settings, layout))
+    return replay.run(AlignedFanOutJob(spark, replay.settings, replay.shard_layout()))

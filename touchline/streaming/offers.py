@@ -133,16 +133,15 @@ def seed_from_history(inbox: Inbox, bets: DataFrame, rule_changes: DataFrame, cu
 def stream_offers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets, events and rule changes through the offers job and return its offers log."""
     replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
-    layout = ShardLayout.fitted_to(read_table(spark, data_dir, "bets"), replay.settings.partitions)
-    return replay.run(OffersJob(spark, replay.settings, layout))
+    return replay.run(OffersJob(spark, replay.settings, replay.shard_layout()))
 
 
 def stream_offers_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored logs through the offers job and on into a copy of the offers table, and return that."""
     replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
-    bets, player_offers = read_tables(spark, data_dir, "bets", "player_offers")
+    player_offers = read_table(spark, data_dir, "player_offers")
     table = copy_as_offers_table(player_offers, f"{replay.settings.output_dir}/player_offers")
-    replay.run(OffersJob(spark, replay.settings, ShardLayout.fitted_to(bets, replay.settings.partitions), table))
+    replay.run(OffersJob(spark, replay.settings, replay.shard_layout(), table))
     return table.read()
 
 
@@ -165,4 +164,5 @@ def stream_offers_rebuild_state(
 
     replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
     settings = JobSettings.under(work_dir, partitions=partitions or replay.settings.partitions)
-    return replay.run(OffersJob(spark, settings, ShardLayout.fitted_to(bets, settings.partitions)))
+    layout = ShardLayout.fitted_to(stacked(bets, match_events), settings.partitions)
+    return replay.run(OffersJob(spark, settings, layout))

@@ -10,16 +10,16 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from touchline.folders import Folder
 from touchline.functions import bet_book
-from touchline.functions.clock import epoch_micros, from_epoch_micros
+from touchline.functions.clock import epoch_micros, floor_div, from_epoch_micros
 from touchline.operators.bets import BET_KEY, IS_OPEN
 from touchline.operators.records import complete, latest_by_key, stacked
-from touchline.session import ship_with_tasks
+from touchline.session import run_together, ship_with_tasks
 
 CHANGES_PER_SHARD = 50_000
 SHARDS_PER_PARTITION = 4
@@ -33,17 +33,20 @@ class ShardLayout:
 
     A match's bets are dealt out over ``lanes`` shards by bet id, and each of its events is copied to those
     shards. ``busy_matches`` have their own numbers of lanes. The changes of ``busy_bets`` are dealt out singly.
+    ``crowded_matches`` have more events than a shard should get: their lanes exist in several *replicas*, each
+    of which holds all the bets and takes a share of the events.
     """
 
     shards: int = 1024
     lanes: int = 4
     busy_matches: Mapping[str, int] = field(default_factory=dict)
     busy_bets: Sequence[str] = ()
+    crowded_matches: Mapping[str, int] = field(default_factory=dict)
 
     @classmethod
     def fitted_to(
         cls,
-        bets: DataFrame,
+        log: DataFrame,
         partitions: int,
         changes_per_shard: int = CHANGES_PER_SHARD,
         min_lanes: int = 1,
@@ -51,37 +54,59 @@ class ShardLayout:
     ) -> "ShardLayout":
         """A layout in which no shard gets much more than ``changes_per_shard`` of a stored log.
 
-        Raise ``min_lanes`` for a job that will go on to meet large matches which the log doesn't hold yet.
-        For a raw log, ``decode`` types the records, and only a sample of them is decoded.
+        The log holds bet changes and, as rows without a ``bet_id``, events. Raise ``min_lanes`` for a job that
+        will go on to meet large matches which the log doesn't hold yet. For a raw log, ``decode`` types the
+        records, and only a sample of them is decoded.
         """
         fraction = min(1.0, _SAMPLES_PER_SHARD / changes_per_shard)
-        full_shard = changes_per_shard * fraction
-        sizes = decode(bets.sample(fraction, seed=1)).select(*BET_KEY).dropna().rollup(*BET_KEY).count()
-        largest = sizes.where(F.col("count") > full_shard).orderBy(F.desc("count"), *BET_KEY).take(MAX_BUSY_KEYS)
-        needed = [math.ceil(row["count"] / full_shard) for row in largest]
+        sample = decode(log.sample(fraction, seed=1)).select(*BET_KEY).where("event_id IS NOT NULL")
+        need = F.ceil(F.count("*") / (changes_per_shard * fraction)).alias("need")
 
-        shards = max([SHARDS_PER_PARTITION * partitions, *needed])
+        def largest(groups: GroupedData) -> list[Row]:
+            sizes = groups.agg(need).where("need > 1")
+            return sizes.orderBy(F.desc("need"), *sizes.columns).take(MAX_BUSY_KEYS)
+
+        busy, crowded = run_together(
+            log.sparkSession,
+            lambda: largest(sample.where("bet_id IS NOT NULL").rollup(*BET_KEY)),
+            lambda: largest(sample.where("bet_id IS NULL").groupBy("event_id")),
+        )
         # With more large matches than can be named, every match gets the lanes of the largest unnamed one.
-        lanes = max(min_lanes, needed[-1] if len(largest) == MAX_BUSY_KEYS else 1)
+        lanes = max(min_lanes, busy[-1].need if len(busy) == MAX_BUSY_KEYS else 1)
         # A busy match shares its shards with ordinary ones, so it takes only half of each.
         busy_matches = {
-            row.event_id: 2 * need
-            for row, need in zip(largest, needed)
-            if need > lanes and row.event_id is not None and row.bet_id is None
+            row.event_id: 2 * row.need
+            for row in busy
+            if row.need > lanes and row.event_id is not None and row.bet_id is None
         }
-        return cls(shards, lanes, busy_matches, sorted({row.bet_id for row in largest if row.bet_id is not None}))
+        needs = [*(row.need for row in busy), *(row.need * busy_matches.get(row.event_id, lanes) for row in crowded)]
+        busy_bets = sorted({row.bet_id for row in busy if row.bet_id is not None})
+        return cls(max([SHARDS_PER_PARTITION * partitions, *needs]), lanes, busy_matches, busy_bets, dict(crowded))
 
     def lanes_of_match(self) -> Column:
-        """Over how many shards a row's match is spread."""
-        lanes = F.lit(self.lanes)
-        if self.busy_matches:
-            of_busy = F.create_map(*(F.lit(item) for entry in self.busy_matches.items() for item in entry))
-            lanes = F.when(F.col("event_id").isin(*self.busy_matches), of_busy[F.col("event_id")]).otherwise(lanes)
-        return F.least(lanes, F.lit(self.shards))
+        """Over how many shards the bets of a row's match are dealt out."""
+        return F.least(_of_match(self.busy_matches, self.lanes), F.lit(self.shards))
+
+    def replicas_of_match(self) -> Column:
+        """How often those lanes exist; never so often that two of them would share a shard."""
+        room = floor_div(F.lit(self.shards), self.lanes_of_match())
+        return F.least(_of_match(self.crowded_matches, 1), room) if self.crowded_matches else F.lit(1)
+
+    def shard(self, lane: Column, replica: Column) -> Column:
+        """The shard behind one lane in one replica of a row's match."""
+        first = F.pmod(F.xxhash64("event_id"), F.lit(self.shards))
+        return (first + replica * self.lanes_of_match() + lane) % self.shards
+
+
+def _of_match(numbers: Mapping[str, int], default: int) -> Column:
+    if not numbers:
+        return F.lit(default)
+    by_match = F.create_map(*(F.lit(item) for entry in numbers.items() for item in entry))
+    return F.when(F.col("event_id").isin(*numbers), by_match[F.col("event_id")]).otherwise(default)
+
 
-    def shard(self, lane: Column) -> Column:
-        """The shard behind one lane of a row's match."""
-        return (F.pmod(F.xxhash64("event_id"), F.lit(self.shards)) + lane) % self.shards
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 class OpenBetsState:
@@ -109,6 +134,7 @@ class OpenBetsState:
             F.expr(IS_OPEN).alias("is_open"),
             is_shared.alias("is_shared"),
             F.pmod(draw, layout.lanes_of_match()).alias("lane"),
+            _each_of(layout.replicas_of_match()).alias("replica"),
         )
         events = complete(match_events).select(
             "event_id",
@@ -116,14 +142,15 @@ class OpenBetsState:
             "event_type",
             epoch_micros("logged_at").alias("event_micros"),
             F.lit(True).alias("is_event"),
-            F.explode(F.sequence(F.lit(0), layout.lanes_of_match() - 1)).alias("lane"),
+            _each_of(layout.lanes_of_match()).alias("lane"),
+            F.pmod(F.xxhash64("seq"), layout.replicas_of_match()).alias("replica"),
         )
         # pandas has no null for plain booleans and integers.
         rows = stacked(changes, events).fillna(False).fillna({"event_micros": 0})
         ship_with_tasks(bet_book.fan_out)
         return (
-            rows.withColumn("shard", layout.shard(F.col("lane")))
-            .drop("lane")
+            rows.withColumn("shard", layout.shard(F.col("lane"), F.col("replica")))
+            .drop("lane", "replica")
             .groupBy("shard")
             .applyInPandasWithState(
                 bet_book.fan_out, bet_book.OUTPUT_SCHEMA, bet_book.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout

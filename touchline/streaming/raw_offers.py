@@ -11,7 +11,7 @@ from touchline.sinks.tables import SNAPSHOT_BATCH
 from touchline.sources.avro_log import decode_avro
 from touchline.sources.cdc import RULES_TABLE, unusable
 from touchline.sources.json_log import corrupt_records, decode_json, topic_rows
-from touchline.sources.tables import read_table, read_tables
+from touchline.sources.tables import read_tables
 from touchline.streaming.job import JobSettings
 from touchline.streaming.offers import OFFER_ORIGIN, OfferInputs, OffersJob
 from touchline.streaming.open_bets_state import ShardLayout
@@ -89,21 +89,16 @@ class AvroOffersJob(OffersJob):
 def stream_offers_from_raw_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored raw JSON log through the offers job and return the published offers, decoded."""
     replay = Replay.of_tables(spark, data_dir, JsonOffersJob.logs, work_dir)
-    layout = ShardLayout.fitted_to(
-        read_table(spark, data_dir, "topic_records"), replay.settings.partitions, decode=decode_json
-    )
-    return replay.run(JsonOffersJob(spark, replay.settings, layout))
+    return replay.run(JsonOffersJob(spark, replay.settings, replay.shard_layout(decode=decode_json)))
 
 
 def stream_offers_from_avro(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, schema_id: int = 3
 ) -> DataFrame:
     """Stream the stored Avro log under the captured rules table and return the published offers, decoded."""
-    records, writer_schemas, offer_rules = read_tables(spark, data_dir, "avro_records", "writer_schemas", "offer_rules")
+    writer_schemas, offer_rules = read_tables(spark, data_dir, "writer_schemas", "offer_rules")
     replay = Replay.of_tables(spark, data_dir, AvroOffersJob.logs, work_dir)
-    layout = ShardLayout.fitted_to(
-        records, replay.settings.partitions, decode=lambda sample: decode_avro(sample, writer_schemas)
-    )
+    layout = replay.shard_layout(decode=lambda sample: decode_avro(sample, writer_schemas))
     job = AvroOffersJob(spark, replay.settings, writer_schemas, schema_id, layout)
     job.load_snapshot(offer_rules)
     return replay.run(job)

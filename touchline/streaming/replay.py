@@ -18,6 +18,7 @@ from touchline.session import overridden, run_together, scratch_dir, shuffle_par
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob
+from touchline.streaming.open_bets_state import ShardLayout
 
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 360
@@ -81,6 +82,7 @@ class Replay:
         all_copies: bool = False,
     ):
         work_dir = work_dir or scratch_dir(spark, "stream")
+        self.logs = logs
         self.inbox = Inbox(spark, JobSettings.under(work_dir).inbox)
         self.receipts: list[Receipt] = []
 
@@ -110,6 +112,10 @@ class Replay:
         """A replay of the named tables of a data folder."""
         return cls(spark, {name: read_table(spark, data_dir, name) for name in names}, work_dir, **options)
 
+    def shard_layout(self, **options) -> ShardLayout:
+        """A layout of the open-bets state that fits the stored logs; see ``ShardLayout.fitted_to``."""
+        return ShardLayout.fitted_to(stacked(*self.logs.values()), self.settings.partitions, **options)
+
     def run(self, job: StreamJob, deliveries_per_run: int = DELIVERIES_PER_RUN) -> DataFrame:
         """Feed the job one delivery per micro-batch, tell it that the input has ended, and return its result.
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from touchline.operators.records import stacked
 from touchline.sources.tables import read_table
 from touchline.streaming.offers import OffersJob
-from touchline.streaming.open_bets_state import ShardLayout
 from touchline.streaming.replay import Replay
 
 
@@ -25,7 +24,7 @@ def stream_rule_effect_delay(
     live = [row.seq for row in edits.orderBy(F.desc("seq")).take(live_edits)]
 
     replay = Replay(spark, logs, work_dir, cuts=[seq - 1 for seq in live])
-    job = OffersJob(spark, replay.settings, ShardLayout.fitted_to(logs["bets"], replay.settings.partitions))
+    job = OffersJob(spark, replay.settings, replay.shard_layout())
     replay.run(job, deliveries_per_run=len(replay.staged) + 1)
 
     receipts = [(receipt.through, receipt.seconds) for receipt in replay.receipts]
