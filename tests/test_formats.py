@@ -1,5 +1,6 @@
 """CSV, JSON and Avro at their edges. All damaged values here are made up for the tests."""
 
+import json
 import math
 import struct
 
@@ -9,8 +10,8 @@ from pyspark.sql.types import FloatType
 
 from tests.support import avro
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rough_logs import BET_V1
-from tests.support.tables import frame, stored_rows
+from tests.support.rough_logs import BET_V1, EVENT_V1
+from tests.support.tables import frame, stored_rows, write_tables
 from touchline.functions.clock import epoch_micros, epoch_millis, from_epoch_micros
 from touchline.functions.text_cells import cast_cell
 from touchline.operators import lookups
@@ -94,20 +95,26 @@ def test_avro_decoding_agrees_with_a_plain_decoder(split_spark, rough_dir, monke
     assert_same_rows(avro_log_decode(split_spark, rough_dir), list(expected.values()))
 
 
-def test_schema_usage_agrees_with_counting_plainly_decoded_records(spark, rough_dir):
-    registered = stored_rows(rough_dir, "writer_schemas")
-    schemas = {row["schema_id"]: row["schema_json"] for row in registered}
-    versions = {(row["topic"], row["schema_id"]): row["version_no"] for row in registered}
-    written = {key: {} for key in versions}
-    for row in stored_rows(rough_dir, "avro_records"):
-        outcome, _ = avro.decode(row["topic"], row["msg_value"], schemas)
-        schema_id = None if outcome in ("null_value", "bad_frame") else int.from_bytes(row["msg_value"][1:5], "big")
-        written.setdefault((row["topic"], schema_id), {})[row["logged_at"], row["seq"]] = outcome == "ok"
+def test_schema_usage_agrees_with_counting_the_frames_one_by_one(spark, rough_dir, tmp_path):
+    tables = {name: stored_rows(rough_dir, name) for name in ("writer_schemas", "avro_records")}
+    versions = {}
+    for row in tables["writer_schemas"]:
+        names = [field["name"] for field in json.loads(row["schema_json"])["fields"]]
+        row["topic"] = "bets" if "bet_id" in names else "match_events"
+        missing = [name for name in (BET_V1 if row["topic"] == "bets" else EVENT_V1) if name not in names]
+        versions[row["topic"], row["schema_id"]] = (row["version_no"], missing)
+    assert ["stake"] in [missing for _, missing in versions.values()]
+
+    used = {key: {} for key in versions}
+    for row in tables["avro_records"]:
+        is_framed = avro.decode(row["topic"], row["msg_value"], {})[0] == "unknown_schema"
+        schema_id = int.from_bytes(row["msg_value"][1:5], "big") if is_framed else None
+        used.setdefault((row["topic"], schema_id), {})[row["seq"]] = row["logged_at"]
     expected = [
-        (*key, versions.get(key), len(records), sum(records.values()), max(records, default=[None])[0])
-        for key, records in written.items()
+        (*key, *versions.get(key, (None, None)), len(times), max(times.values(), default=None))
+        for key, times in used.items()
     ]
-    assert_same_rows(avro_schema_usage(spark, rough_dir), expected)
+    assert_same_rows(avro_schema_usage(spark, write_tables(tmp_path, tables)), expected)
 
 
 def test_a_new_avro_schema_version_needs_no_code_change(spark):

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.records import once
-from touchline.sources.avro_log import FRAME_SCHEMA_ID, decode_avro
+from touchline.schemas import BET, MATCH_EVENT
+from touchline.sources.avro_log import FRAME_SCHEMA_ID
 from touchline.sources.json_log import PAYLOADS, decode_json
 from touchline.sources.tables import read_table, read_tables
 
@@ -26,21 +26,18 @@ def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avro_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and Avro schema id: its records, how many of them decode, and when it was last written with.
+    """Per topic and Avro schema id: its records, when it was last used, and the needed fields that it lacks.
 
-    This shows which versions can be retired and which break their readers. A registered version that nobody
-    uses has no records, an id not registered for the topic has no ``version_no``, and values without a
-    frame count under a null id.
+    This shows which versions can be retired and which break their readers, from the frames alone. A version
+    that nobody uses has no records, an id not registered for the topic has no ``version_no``, and values
+    without a frame count under a null id.
     """
     records, writer_schemas = read_tables(spark, data_dir, "avro_records", "writer_schemas")
-    usage = (
-        decode_avro(once(records.drop("msg_key")), writer_schemas)
-        .groupBy("topic", F.expr(FRAME_SCHEMA_ID).alias("schema_id"))
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.col("outcome") == "ok").alias("decoded"),
-            F.max("logged_at").alias("last_used_at"),
-        )
+    usage = records.groupBy("topic", F.expr(FRAME_SCHEMA_ID).alias("schema_id")).agg(
+        F.count_distinct("seq").alias("records"), F.max("logged_at").alias("last_used_at")
     )
-    versions = writer_schemas.select("topic", "schema_id", "version_no")
-    return versions.join(usage, ["topic", "schema_id"], "full").fillna(0, ["records", "decoded"])
+    needed = F.when(F.col("topic") == "bets", F.lit(BET.names)).otherwise(F.lit(MATCH_EVENT.names))
+    written = F.from_json("schema_json", "fields array<struct<name: string>>")["fields"]["name"]
+    missing = F.array_except(needed, F.coalesce(written, F.array())).alias("missing_fields")
+    versions = writer_schemas.select("topic", "schema_id", "version_no", missing)
+    return versions.join(usage, ["topic", "schema_id"], "full").fillna(0, ["records"])
