@@ -1,12 +1,15 @@
 """The command line, run against the tests' session."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
 from tests.support.story import Story
 from tests.support.tables import write_tables
 from touchline.cli import main
+from touchline.registry import jobs
 from touchline.sinks.offers_table import OffersTable
 
 
@@ -19,6 +22,11 @@ def test_list_says_what_each_job_does(capsys):
     assert "offers_backfill                 Write the offers" in capsys.readouterr().out
 
 
+def test_the_job_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", catalogue, re.MULTILINE)) == sorted(jobs())
+
+
 def test_run_writes_where_it_is_told(spark, tmp_path):
     data = write_tables(tmp_path / "data", Story().rule().bet("a").event().tables)
     run(f"run offers_backfill --data {data} --output {tmp_path}/out --save {tmp_path}/result")

@@ -17,7 +17,7 @@ def key_slices(key: str, count: int) -> list[str]:
 
 @dataclass(frozen=True)
 class Database:
-    """A PostgreSQL-style database and how many ``connections`` it grants. Its driver must be on the class path."""
+    """A PostgreSQL-style database and how many ``connections`` it grants. Its JDBC jar must be on the class path."""
 
     spark: SparkSession
     url: str = field(repr=False)
