@@ -63,3 +63,11 @@ def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp
     assert spark.read.parquet(f"{tmp_path}/out/refused_lines/bets").count() == 1
     run(f"show-table --table {tmp_path}/table --player p")
     assert capsys.readouterr().out.count("free_bet") == 1
+
+
+def test_seed_starts_a_new_inbox_with_only_the_open_bets_and_last_rules(spark, tmp_path):
+    data = write_tables(tmp_path / "data", Story().rule().rule().bet("a").bet("b").settle("a").bet("c").tables)
+    run(f"seed --data {data} --inbox {tmp_path}/in --cut 5")
+    assert sorted(row.seq for row in spark.read.parquet(f"{tmp_path}/in").collect()) == [2, 4]
+    with pytest.raises(SystemExit, match="new inbox"):
+        run(f"seed --data {data} --inbox {tmp_path}/in --cut 6")

@@ -41,6 +41,13 @@ def test_landing_interleaves_partitions_by_time_but_keeps_each_in_offset_order(s
     assert {(row.msg_key, row.msg_value, row.log) for row in landed} == {("k", None, "topic_records")}
 
 
+def test_landing_refuses_an_inbox_that_another_producer_has_filled(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(Story().bet("a").frames(spark), through=1)
+    with pytest.raises(ValueError, match="did not deliver"):
+        land_batch(frame(spark, [], KAFKA_COLUMNS), 0, inbox, {"topic_records": ["bets"]})
+
+
 def test_avro_topics_and_change_records_become_published_offers(spark, tmp_path):
     story = Story().bet("a", player="p").event().event()
     settings, payloads = JobSettings.under(tmp_path, partitions=2), {"bets": BET, "match_events": MATCH_EVENT}

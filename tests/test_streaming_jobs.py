@@ -1,5 +1,6 @@
 """Streaming jobs through restarts, failures and takeovers, and the size of what they remember."""
 
+import threading
 from dataclasses import replace
 from datetime import timedelta
 
@@ -17,7 +18,7 @@ from touchline.statements import statement
 from touchline.streaming.bet_views import OpenBetsChangelogJob, OverdueBetsJob
 from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import stream_rules_capture
-from touchline.streaming.job import JobSettings
+from touchline.streaming.job import JobSettings, stop_after_batch
 from touchline.streaming.monitors import OfferWindowsJob
 from touchline.streaming.offers import OffersJob, seed_from_history
 from touchline.streaming.open_bets_state import ShardLayout
@@ -59,6 +60,23 @@ def test_rule_edits_reach_a_job_that_keeps_running(spark, settings):
     assert [row.msg_key for row in job.offers.read().collect()] == ["holder of a"]
 
 
+def test_a_stop_lets_the_running_batch_finish(spark, settings):
+    writing = threading.Event()
+
+    class Watched(ResendFilterJob):
+        def write_batch(self, batch, batch_id):
+            writing.set()
+            super().write_batch(batch, batch_id)
+
+    job = Watched(spark, settings)
+    deliver(job, Story().event())
+    query = job.start()
+    assert writing.wait(60)
+    stop_after_batch(query, grace=timedelta(minutes=2))
+    assert not query.isActive
+    assert job.state.has("checkpoint/commits/0")
+
+
 def test_open_bets_survive_restarts_and_are_freed_when_they_close(spark, settings):
     def shards_in_state():
         return spark.read.format("statestore").load(f"{settings.state_dir}/checkpoint").count()

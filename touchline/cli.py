@@ -7,6 +7,7 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -25,15 +26,15 @@ from touchline.sources.csv_feed import PAYLOADS, read_feed_files
 from touchline.sources.inbox import Inbox
 from touchline.sources.jdbc import Database
 from touchline.sources.kafka import RECORDS_PER_BATCH, Broker
-from touchline.sources.tables import check_tables, read_table
+from touchline.sources.tables import check_tables, read_table, read_tables
 from touchline.streaming.bet_views import ExposureJob, OpenBetsChangelogJob, OverdueBetsJob
 from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import ChangelogJob, MirrorJob
-from touchline.streaming.job import JobSettings, StreamJob
+from touchline.streaming.job import JobSettings, StreamJob, stop_after_batch
 from touchline.streaming.landing import RAW_LOGS, landing_writer
 from touchline.streaming.live_rules import RuleTaggingJob
 from touchline.streaming.monitors import HeavyKeysJob, OfferWindowsJob
-from touchline.streaming.offers import OffersJob
+from touchline.streaming.offers import OffersJob, seed_from_history
 from touchline.streaming.open_bets_state import ShardLayout
 from touchline.streaming.publishing import publishing_writer
 from touchline.streaming.raw_offers import AvroOffersJob, JsonOffersJob
@@ -109,6 +110,14 @@ def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inbox.deliver(logs, arguments.through)
 
 
+def _seed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inbox, history = Inbox(spark, arguments.inbox), ("bets", "rule_changes")
+    if inbox.last_seq() not in (None, arguments.cut):
+        raise SystemExit("seed needs a new inbox")
+    check_tables(spark, arguments.data, *history)
+    seed_from_history(inbox, *read_tables(spark, arguments.data, *history), arguments.cut)
+
+
 def _properties(path: str) -> dict[str, str]:
     """Connection properties come from a file, which keeps passwords off the command line."""
     try:
@@ -139,7 +148,8 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
         options["table"] = JdbcOffersTable(database, target) if database else OffersTable(spark, target)
     if job_type is AvroOffersJob:
         options.update(writer_schemas=spark.read.parquet(required("writer_schemas")), schema_id=required("schema_id"))
-    settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions)
+    slack = timedelta(seconds=arguments.clock_slack)
+    settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions, slack)
     job = job_type(spark, settings, **options)
     if isinstance(job, (ChangelogJob, AvroOffersJob)):
         job.load_snapshot(snapshot(job.table if isinstance(job, ChangelogJob) else RULES_TABLE))
@@ -147,7 +157,7 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
 
 
 def _until_signalled(query: StreamingQuery) -> None:
-    """Wait for the query, and stop it on request. A batch that is cut short runs again after a restart."""
+    """Wait for the query, and stop it on request."""
     stopping = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stopping.set())
@@ -155,7 +165,7 @@ def _until_signalled(query: StreamingQuery) -> None:
         while not stopping.is_set() and not query.awaitTermination(1):
             pass
     finally:
-        query.stop()
+        stop_after_batch(query)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -225,6 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--inbox", required=True)
     deliver.add_argument("--through", type=int, required=True, help="the highest seq to deliver")
 
+    seed = commands.add_parser("seed", help="start a new inbox with the open bets and rules of a stopped job")
+    seed.set_defaults(action=_seed)
+    seed.add_argument("--data", required=True)
+    seed.add_argument("--inbox", required=True)
+    seed.add_argument("--cut", type=int, required=True, help="the last seq that the stopped job processed")
+
     land = commands.add_parser("land", help="land Kafka topics in an inbox until SIGINT or SIGTERM")
     land.set_defaults(action=_land)
     values = land.add_mutually_exclusive_group()
@@ -253,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--snapshot", help="Parquet dump of the captured table, for jobs that follow one")
     stream.add_argument("--writer-schemas", help="Parquet table of the registered Avro schemas")
     stream.add_argument("--schema-id", type=int, help="the registered id of the offer's Avro schema")
+    stream.add_argument("--clock-slack", type=float, default=1, help="seconds by which logged_at may run backwards")
     stream.add_argument("--partitions", type=int, help="state partitions; fixed by the first run")
     stream.add_argument("--shards", type=int, default=ShardLayout.shards, help="keys of the open-bets state")
     stream.add_argument("--lanes", type=int, default=ShardLayout.lanes, help="shards per ordinary match")

@@ -25,6 +25,8 @@ from touchline.session import cached, overridden
 from touchline.sinks.tables import BatchedOutput
 from touchline.sources.inbox import Inbox
 
+STOP_GRACE = timedelta(seconds=25)
+
 _LOG = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
@@ -128,6 +130,19 @@ class StreamJob(ABC):
         return int(self.state.read_text(name))
 
 
+def stop_after_batch(query: StreamingQuery, grace: timedelta = STOP_GRACE) -> None:
+    """Stop a query once its running micro-batch is committed. One that outlasts ``grace`` is redone at a restart."""
+    deadline, last_progress = time.monotonic() + grace.total_seconds(), _progress_time(query)
+    while query.status["isTriggerActive"] and _progress_time(query) == last_progress and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()
+
+
+def _progress_time(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress["timestamp"] if progress else None
+
+
 def bundle(**streams: DataFrame) -> DataFrame:
     """Carry several streams to one ``write_batch``: each row fills the struct column named after its stream."""
     return stacked(*(rows.select(F.struct("*").alias(name)) for name, rows in streams.items()))

@@ -21,8 +21,12 @@ def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, topics: Mapping[
     """Deliver records with the columns of Spark's Kafka source; ``topics`` lists those of each of the ``RAW_LOGS``.
 
     Partitions are interleaved by timestamp, but a partition's own order holds even where its timestamps
-    run backwards.
+    run backwards. An inbox that is ahead of the batch is refused, as it would take the records for repeats.
     """
+    first_seq, through = batch_id * SEQS_PER_BATCH, (batch_id + 1) * SEQS_PER_BATCH
+    delivered = inbox.last_seq() or 0
+    if delivered > first_seq and delivered != through:
+        raise ValueError(f"{inbox.folder.path} reaches seq {delivered}, which this landing's state did not deliver")
     renamed = records.selectExpr(
         "topic",
         "partition AS partition_no",
@@ -31,7 +35,6 @@ def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, topics: Mapping[
         "value AS msg_value",
         "unix_micros(timestamp) AS stamped",
     )
-    first_seq = batch_id * SEQS_PER_BATCH
     with cached(renamed):
         by_partition = ranges_by(renamed, ["topic", "partition_no"], ["log_offset"])
         with cached(by_partition.scan(renamed, turn=running_max("stamped"))) as timed:
@@ -40,7 +43,7 @@ def land_batch(records: DataFrame, batch_id: int, inbox: Inbox, topics: Mapping[
                 {"seq": F.col("place") + first_seq, "logged_at": from_epoch_micros(F.col("turn"))}
             )
             logs = {log: _as_log(numbered.where(F.col("topic").isin(*names)), log) for log, names in topics.items()}
-            inbox.deliver(logs, through=first_seq + SEQS_PER_BATCH)
+            inbox.deliver(logs, through)
 
 
 def _as_log(records: DataFrame, log: str) -> DataFrame:

@@ -18,13 +18,13 @@ from touchline.session import overridden, run_together, scratch_dir, shuffle_par
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob
-from touchline.streaming.open_bets_state import ShardLayout
+from touchline.streaming.open_bets_state import CHANGES_PER_SHARD, ShardLayout
 
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 360
 ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_FILE = 10_000
-DELIVERIES_PER_RUN = 2
+MAX_CHANGES_PER_SHARD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -113,19 +113,26 @@ class Replay:
         return cls(spark, {name: read_table(spark, data_dir, name) for name in names}, work_dir, **options)
 
     def shard_layout(self, **options) -> ShardLayout:
-        """A layout of the open-bets state that fits the stored logs; see ``ShardLayout.fitted_to``."""
+        """A layout of the open-bets state that fits the stored logs; see ``ShardLayout.fitted_to``.
+
+        Every delivery visits every shard, so a history of many deliveries gets fewer and larger shards.
+        """
+        stretch = max(1, len(self.staged) // MIN_DELIVERIES)
+        options.setdefault("changes_per_shard", min(stretch * CHANGES_PER_SHARD, MAX_CHANGES_PER_SHARD))
         return ShardLayout.fitted_to(stacked(*self.logs.values()), self.settings.partitions, **options)
 
-    def run(self, job: StreamJob, deliveries_per_run: int = DELIVERIES_PER_RUN) -> DataFrame:
+    def run(self, job: StreamJob, *, restart: bool = True) -> DataFrame:
         """Feed the job one delivery per micro-batch, tell it that the input has ended, and return its result.
 
-        The job is stopped after every ``deliveries_per_run`` and resumed from its checkpoint, so a replay
-        also shows that it can be.
+        With ``restart``, the job is stopped halfway and resumed from its checkpoint, so a replay also shows
+        that it can be.
         """
         ends = list(self.staged)
+        stop = math.ceil(len(ends) / 2) if restart else len(ends)
         with overridden(job.spark, {"spark.sql.shuffle.partitions": str(self.settings.partitions)}):
-            for first in range(0, max(len(ends), 1), deliveries_per_run):
-                self._feed(job, ends[first : first + deliveries_per_run])
+            self._feed(job, ends[:stop])
+            if ends[stop:]:
+                self._feed(job, ends[stop:])
             job.finish()
         return job.result()
 

@@ -25,7 +25,7 @@ def stream_rule_effect_delay(
 
     replay = Replay(spark, logs, work_dir, cuts=[seq - 1 for seq in live])
     job = OffersJob(spark, replay.settings, replay.shard_layout())
-    replay.run(job, deliveries_per_run=len(replay.staged) + 1)
+    replay.run(job, restart=False)
 
     receipts = [(receipt.through, receipt.seconds) for receipt in replay.receipts]
     delays = spark.createDataFrame(receipts, "through long, delay_seconds double")
