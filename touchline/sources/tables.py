@@ -32,12 +32,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    """The columns that the named table really has. Raises ``MissingTable`` if there is no such table."""
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table with the columns that it really has. Raises ``MissingTable`` if there is no such table."""
     table = _catalog_name(data_dir, name)
     if not (spark.catalog.tableExists(table) if table else Folder(spark, data_dir).has(f"{name}.parquet")):
         raise MissingTable(f"the table {name} does not exist in {data_dir}")
-    return (spark.table(table) if table else spark.read.parquet(f"{data_dir}/{name}.parquet")).schema
+    return spark.table(table) if table else spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
+    """The columns that the named table really has."""
+    return stored_table(spark, data_dir, name).schema
 
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
