@@ -57,3 +57,8 @@ def with_results(
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"
+
+
+def given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, also where ``body`` uses it inside a loop."""
+    return F.transform(F.array(value), body)[0]
