@@ -69,9 +69,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, in a way that survives the loss of executors."""
+    """Compute the rows once and cut their lineage, in a way that survives the loss of executors.
+
+    The shuffles behind them are then of no more use, so Spark is asked to free their disk space at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        last_use = rows.select("*")
+    return last_use.checkpoint()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
