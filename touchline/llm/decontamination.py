@@ -62,13 +62,13 @@ def _automaton(items_of: Mapping[str, set]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _spans(text: bytes, is_hit: np.ndarray) -> list[tuple]:
+def _spans(text: bytes, is_hit: np.ndarray) -> list[dict]:
     """Each run of hit words, by word number and by code point of the original text."""
     word_starts, word_ends = runs(np.frombuffer(text.translate(_NORMAL_FORM), np.uint8) != ord(" "))
     character_starts = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
     first, end = runs(is_hit)
     offsets = np.searchsorted(character_starts, [word_starts[first], word_ends[end - 1]])
-    return list(zip(first.tolist(), end.tolist(), *offsets.tolist()))
+    return [dict(zip(_SPAN.names, span)) for span in zip(first, end, *offsets)]
 
 
 def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None = None) -> dict:
