@@ -51,9 +51,8 @@ def _from_base64(digits: str) -> bytes:
 
 def _key_in(data: bytes) -> Key | None:
     """A binary key, or an armoured one that was encoded once more, as in many configuration files."""
-    for kind, _, _ in _armoured_keys(data.decode("latin-1")):
-        return Key(kind, len(data))
-    return parse_key(data)
+    armoured = [Key(kind, end) for kind, _, end in _armoured_keys(data.decode("latin-1"))]
+    return armoured[-1] if armoured else parse_key(data)
 
 
 def _armoured_keys(text: str) -> Iterator[Span]:
