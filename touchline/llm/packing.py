@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import ranges, slices, utf8
+from touchline.llm.batches import binary_array, ranges, slices, utf8
 from touchline.llm.best_fit import Placement, best_fit_decreasing
 from touchline.llm.corpus import read_texts
-from touchline.llm.tokenizing import ID, Encoder, binary_array
+from touchline.llm.tokenizing import ID, Encoder
 from touchline.session import materialize
 
 SEQUENCE_TOKENS = 1024

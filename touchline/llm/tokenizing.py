@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from touchline.llm.batches import binary_array
+
 ID = np.dtype("<u4")
 MAX_REMEMBERED_CHUNKS = 600_000
 
@@ -33,12 +35,6 @@ def _byte_class(byte: int) -> int:
 _BYTE_CLASSES = bytes(map(_byte_class, range(256)))
 
 
-def binary_array(data: bytes | np.ndarray, borders: np.ndarray) -> pa.Array:
-    """The stretches of the data between consecutive byte offsets, without copying them."""
-    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
-
-
 def _borders(parts: list[bytes]) -> np.ndarray:
     return np.fromiter(chain([0], map(len, parts)), np.int64).cumsum()
 
