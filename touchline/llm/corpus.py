@@ -48,10 +48,10 @@ def with_results(
     ``results`` has at most one row per value of its column ``doc``, which is matched with ``key``, by default the
     ``document_key``. ``result`` is that row as a struct, or null.
     """
-    name = spare_name()
-    same_document = (document_key() if key is None else key) == F.col(name)["doc"]
-    joined = docs.join(results.select(F.struct("*").alias(name)), same_document, "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    doc, result = spare_name(), spare_name()
+    keyed = docs.withColumn(doc, document_key() if key is None else key)
+    joined = keyed.join(results.select(F.col("doc").alias(doc), F.struct("*").alias(result)), doc, "left")
+    return joined.withColumns(dict(columns(F.col(result)))).drop(doc, result)
 
 
 def spare_name() -> str:

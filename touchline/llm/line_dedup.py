@@ -8,38 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import document_key, given, read_texts, spare_name, whole_text, with_results
-from touchline.llm.set_similarity import with_earlier_match
-from touchline.session import overridden, scratch_dir
+from touchline.llm.set_similarity import SEPARATORS, SimilarityJoin
 
 MIN_JACCARD = 0.8
 
-_SEPARATORS = " \t\r"
-
 
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
 def _is_blank(line: Column) -> Column:
-    return F.ltrim(line, F.lit(_SEPARATORS)) == ""
-
-
-def _tokens(line: Column) -> Column:
-    """The distinct hashes of a line's words. Splitting at one character is several times faster than at a pattern."""
-    is_plain = ~line.contains("\t") & ~line.contains("\r")
-    words = F.when(is_plain, F.split(line, " ")).otherwise(F.split(line, f"[{_SEPARATORS}]"))
-    return F.array_remove(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    return F.ltrim(line, F.lit(SEPARATORS)) == ""
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line's ``tokens`` and the ``place`` where it first occurs, as a table in the shared folder."""
-    lines = docs.select(document_key().alias("doc"), F.posexplode(_lines()).alias("number", "line"))
-    firsts = lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(F.min(F.struct("doc", "number")).alias("place"))
-    sets = firsts.select(F.monotonically_increasing_id().alias("id"), "place", _tokens(F.col("line")).alias("tokens"))
-    path = scratch_dir(docs.sparkSession, "distinct_lines")
-    with overridden(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        sets.write.option("parquet.dictionary.page.size", 16 * 1024 * 1024).parquet(path)
-    return docs.sparkSession.read.parquet(path)
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    lines = docs.withColumn("doc", document_key()).select("doc", F.posexplode(_lines()).alias("number", "line"))
+    return lines.where(~_is_blank(F.col("line"))).select(F.struct("doc", "number").alias("place"), "line")
 
 
 def _outcome(kept: Column) -> Column:
@@ -57,12 +41,12 @@ def _outcome(kept: Column) -> Column:
     return given(_lines(), cut)
 
 
-def _with_outcome(docs: DataFrame, name: str, min_jaccard: float) -> DataFrame:
-    lines = _distinct_lines(docs)
-    firsts = lines.select("place.doc", F.col("place.number").alias("first"), F.lit(None).alias("similar"))
-    similar = with_earlier_match(lines, min_jaccard).select("place.doc", F.lit(None), "place.number")
+def _with_outcome(docs: DataFrame, name: str, join: SimilarityJoin) -> DataFrame:
+    firsts, similar = join.first_and_similar(_filled_lines(docs))
+    firsts = firsts.select("place.doc", F.col("place.number").alias("first"), F.lit(None).alias("similar"))
+    similar = similar.select("place.doc", F.lit(None), "place.number")
     numbers = F.array_except(F.collect_list("first"), F.collect_list("similar"))
-    kept = firsts.union(similar).groupBy("doc").agg(numbers.alias("numbers"))
+    kept = firsts.union(similar).repartition("doc").groupBy("doc").agg(numbers.alias("numbers"))
     return with_results(docs, kept, lambda found: {name: _outcome(F.coalesce(found["numbers"], F.array()))})
 
 
@@ -79,14 +63,14 @@ def remove_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) ->
     """
     name = spare_name()
     fields = {field: F.col(name)[field] for field in ("text", "n_lines", "removed_lines")}
-    return _with_outcome(docs, name, min_jaccard).withColumns(fields).drop(name)
+    return _with_outcome(docs, name, SimilarityJoin(min_jaccard)).withColumns(fields).drop(name)
 
 
 def without_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """The same columns with the ``text`` of ``remove_repeated_lines``, less the rows that lose all their lines."""
     name = spare_name()
     removed = F.size(F.col(name)["removed_lines"])
-    cleaned = _with_outcome(docs, name, min_jaccard).where((removed == 0) | (removed < F.col(name)["n_lines"]))
+    cleaned = _with_outcome(docs, name, SimilarityJoin(min_jaccard)).where((removed == 0) | (removed < F.col(name)["n_lines"]))
     return cleaned.withColumn("text", F.col(name)["text"]).drop(name)
 
 

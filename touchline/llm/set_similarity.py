@@ -1,4 +1,4 @@
-"""An exact set-similarity self-join that finds the sets with a similar earlier one, in built-in functions only.
+"""An exact set-similarity self-join over the words of lines, in built-in functions only.
 
 Tokens are ordered by rarity. Two similar sets must share a token within short *prefixes* of that order, so only
 prefix tokens are joined, and length and positional filters prune the pairs inside the join (Xiao et al., "Efficient
@@ -6,7 +6,7 @@ Similarity Joins for Near Duplicate Detection", 2008). So does a parity bitmap o
 Filter", 2017). No filter loses a match, and the Jaccard similarity of every remaining pair is verified.
 
 One earlier match is enough, which keeps large groups from being paired up. Each set first tries only the earliest
-set of its size under each of its prefix tokens. Just the sets that fail there go through all their candidates.
+sets under the last tokens of its prefix. Just the sets that fail there go through all their candidates.
 """
 
 from fractions import Fraction
@@ -15,116 +15,172 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.key_ranges import ranges_by
-from touchline.session import materialize
-
-# Tokens are counted in at most this many hash buckets. A shared bucket blurs the order, which costs only time.
-MAX_BUCKETS = 1 << 20
+from touchline.operators.records import computed_once
+from touchline.session import materialize, overridden
+
+SEPARATORS = " \t\r"
+# Tokens are counted in a fixed number of hash buckets. A shared bucket blurs the order, which costs only time.
+BUCKET_BITS = 19
+BUCKETS = 1 << BUCKET_BITS
+# A token's sort key is its *level*, the logarithm of its bucket's count, followed by the other bits of its hash.
+LEVELS_PER_DOUBLING = 3
+MAX_LEVEL = 127
+LEVEL_SHIFT = 64 - BUCKET_BITS
+FIRST_COMMON_KEY = 13 * LEVELS_PER_DOUBLING << LEVEL_SHIFT
+# Sets with more tokens than this get a second bitmap, since one would tell them apart too seldom.
+BITMAP_BITS = 64
 MAX_BROADCAST_IDS = 1_000_000
 
-# A token's sort key has the logarithm of its count in the top byte and the token's own bits below.
-_LEVELS_PER_DOUBLING = 3
-_LEVEL_SHIFT = 56
-_FIRST_COMMON_KEY = 12 * _LEVELS_PER_DOUBLING << _LEVEL_SHIFT
-
-
-def _rarity_levels(sets: DataFrame, buckets: int) -> Column:
-    """An array with one byte per bucket, from the tokens of all sets."""
-    tokens = sets.select(F.explode_outer("tokens").alias("id")).union(sets.sparkSession.range(buckets))
-    counts = tokens.groupBy(F.col("id").bitwiseAND(buckets - 1).alias("bucket")).count()
-    level = F.least(F.floor(F.log2("count") * _LEVELS_PER_DOUBLING), F.lit(127))
-    in_order = F.sort_array(F.collect_list(F.shiftleft("bucket", 8) + level))
-    return counts.agg(F.transform(in_order, lambda entry: entry.bitwiseAND(127).cast("byte"))).scalar()
-
+_FIRST_TRIES = 2
 
-def _parity(tokens: str, bit: Column | None = None) -> Column:
-    def flip(bits: Column, token: Column) -> Column:
-        one = F.lit(1).cast("long") if bit is None else bit(token)
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, token.bitwiseAND(63).cast("int")))
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+def _words() -> Column:
+    """Splitting at one character is several times faster than at a pattern, and most lines need no more."""
+    is_plain = ~F.col("line").contains("\t") & ~F.col("line").contains("\r")
+    return F.when(is_plain, F.split("line", " ")).otherwise(F.split("line", f"[{SEPARATORS}]"))
 
 
-def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row per set and prefix token, with what the filters need. ``rest`` counts the tokens from this one on."""
-    buckets = min(MAX_BUCKETS, 1 << sets.count().bit_length())
+def _tokens() -> Column:
+    return F.array_remove(F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
 
-    def sort_key(token: Column) -> Column:
-        level = F.col("levels")[token.bitwiseAND(buckets - 1)]
-        return F.shiftleft(level.cast("long"), _LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(token, 64 - _LEVEL_SHIFT))
 
-    ordered = sets.withColumn("levels", _rarity_levels(sets, buckets)).select(
-        "id",
-        F.size("tokens").alias("size"),
-        _parity("tokens").alias("all_bits"),
-        _parity("tokens", lambda token: F.shiftrightunsigned(token, 63)).alias("odd_bits"),
-        F.sort_array(F.transform("tokens", sort_key)).alias("keys"),
-    )
-    may_miss = F.expr(f"size * {threshold.denominator - threshold.numerator}L DIV {threshold.denominator}")
-    prefix = F.posexplode(F.slice("keys", 1, may_miss.cast("int") + 1)).alias("position", "key")
-    return ordered.select("*", prefix).selectExpr(
-        "key", "id", "size", "size - position AS rest", "all_bits ^ odd_bits AS even_bits", "odd_bits"
-    )
+def _never_null(number: Column) -> Column:
+    """Spark sorts such numbers unboxed, and adds no null checks that keep a self-join from sharing its shuffle."""
+    return F.coalesce(number, F.lit(0))
 
 
 def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in shared})
 
 
-def _is_enough(overlap: Column, threshold: Fraction) -> Column:
-    """Whether sets of ``size`` and ``other_size`` tokens with this overlap reach the threshold, in whole numbers."""
-    total = F.col("size").cast("long") + F.col("other_size")
-    return overlap.cast("long") * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
-
-
-def _may_match(threshold: Fraction) -> Column:
-    """Three upper bounds on the overlap of two sets that meet at the rarest token they share."""
-    differing = F.expr("bit_count(even_bits ^ other_even_bits) + bit_count(odd_bits ^ other_odd_bits)")
-    return (
-        _is_enough(F.least("size", "other_size"), threshold)
-        & _is_enough(F.least("rest", "other_rest"), threshold)
-        & _is_enough(F.shiftright(F.col("size") + F.col("other_size") - differing, 1), threshold)
-    )
-
-
-def _with_candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The few entries for which another passes the filters.
-
-    Entries of a common token all count, and are scattered so that each meets only itself. No key of this join
-    therefore has more than a few thousand rows.
-    """
-    is_common = F.col("key") >= _FIRST_COMMON_KEY
-    spread = entries.withColumn("lane", F.when(is_common, F.col("id")).otherwise(0)).repartition("key", "lane")
-    meets = F.expr("key = other_key AND lane = other_lane") & _may_match(threshold)
-    return spread.join(_as_other(spread), meets & (is_common | F.expr("id <> other_id")), "left_semi")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``id`` of each pair that really is similar."""
-    tokens = sets.select("id", "tokens", F.size("tokens").alias("size"))
-    both = pairs.select("id", "other_id").distinct().join(tokens, "id").join(_as_other(tokens), "other_id")
-    return both.where(_is_enough(F.size(F.array_intersect("tokens", "other_tokens")), threshold)).select("id")
-
-
-def with_earlier_match(sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """The ``place`` of each set whose Jaccard similarity to one with a smaller ``place`` is at least ``min_jaccard``.
-
-    ``sets`` is read several times. Each row has a unique ``id`` (long), a unique ``place`` of any ordered type, and
-    ``tokens``: one or more distinct 64-bit hashes.
-    """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError("min_jaccard must be above 0 and at most 1")
-    threshold = Fraction(min_jaccard).limit_denominator(1_000_000)
-    entries = materialize(_with_candidates(_prefix_entries(sets, threshold), threshold))
-    ids = entries.select("id").distinct()
-    sets = materialize(sets.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", "left_semi"))
-    entries = materialize(entries.join(sets.select("id", "place"), "id"))
-
-    by_token = ranges_by(entries, ["key"], ["id"])
-    leaders = entries.groupBy("key", "size").agg(F.min_by("id", "place").alias("id"))
-    first_tries = by_token.join(entries, _as_other(leaders, "key"), F.expr("size = other_size AND id <> other_id"))
-    settled = materialize(_verified(first_tries, sets, threshold).distinct())
-
-    unsettled = _as_other(entries.join(settled, "id", "left_anti"), "key")
-    other_tries = by_token.join(entries, unsettled, _may_match(threshold) & F.expr("place < other_place"))
-    found = settled.union(_verified(other_tries.selectExpr("other_id AS id", "id AS other_id"), sets, threshold))
-    return sets.select("id", "place").join(found, "id", "left_semi").select("place")
+def _rarity_levels(lines: DataFrame) -> Column:
+    """An array with each bucket's level, shifted into place, from the words of all lines."""
+    spark = lines.sparkSession
+    hashes = lines.select(F.explode_outer(_words()).alias("word")).select(F.xxhash64("word").alias("id"))
+    # Every task ends up with a count for most buckets, so there are no more tasks than can run at once.
+    hashes = hashes.coalesce(spark.sparkContext.defaultParallelism).union(spark.range(BUCKETS, numPartitions=1))
+    counts = hashes.groupBy(F.col("id").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
+    level = F.least(F.floor(F.log2("count") * LEVELS_PER_DOUBLING), F.lit(MAX_LEVEL))
+    in_order = F.sort_array(F.collect_list(F.col("bucket") * (MAX_LEVEL + 1) + level))
+    levels = F.transform(in_order, lambda entry: F.shiftleft(entry.bitwiseAND(MAX_LEVEL), LEVEL_SHIFT))
+    with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(BUCKET_BITS)}):
+        return materialize(counts.agg(levels)).scalar()
+
+
+def _parity(keys: Column) -> Column:
+    """A bitmap in which each bit tells whether an odd number of the keys falls on it."""
+    bits = F.expr(f"array({', '.join(f'shiftleft(1L, {place})' for place in range(BITMAP_BITS))})")
+
+    def flip(flips: Column, key: Column) -> Column:
+        return flips.bitwiseXOR(bits[key.bitwiseAND(BITMAP_BITS - 1)])
+
+    return F.aggregate(keys, F.lit(0).cast("long"), flip)
+
+
+class SimilarityJoin:
+    """The join for one threshold, over rows with a ``place`` of any ordered type and a ``line`` that isn't blank."""
+
+    def __init__(self, min_jaccard: float):
+        if not 0 < min_jaccard <= 1:
+            raise ValueError("min_jaccard must be above 0 and at most 1")
+        # Bounds are worked out in whole numbers, so that a pair exactly at the threshold is never lost to rounding.
+        self.above, self.below = Fraction(min_jaccard).limit_denominator(1_000_000).as_integer_ratio()
+
+    def first_and_similar(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``place`` where each distinct line first occurs, and those of them that have a similar earlier line.
+
+        Copies of a line collapse before the first shuffle, however many there are.
+        """
+        first = F.min(F.struct("place", "size", "bits", "odd_bits", "prefix")).alias("first")
+        distinct = self._signatures(lines).groupBy("digest", "bits").agg(first)
+        sets = materialize(distinct.select(F.monotonically_increasing_id().alias("id"), "first.*"))
+        return sets.select("place"), self._with_earlier_match(self._suspects(sets, lines))
+
+    def _signatures(self, lines: DataFrame) -> DataFrame:
+        """Each line's ``place`` and ``digest``, and all that the filters need to know of its set."""
+
+        def sort_key(token: Column) -> Column:
+            level = _never_null(F.col("levels")[token.bitwiseAND(BUCKETS - 1)])
+            return level.bitwiseOR(F.shiftrightunsigned(_never_null(token), BUCKET_BITS))
+
+        tokenized = computed_once(lines.withColumn("digest", F.xxhash64("line")), "tokens", _tokens())
+        ranked = tokenized.withColumn("levels", _rarity_levels(lines))
+        size = F.size("keys")
+        may_miss = F.expr(f"int(size(keys) * {self.below - self.above}L DIV {self.below})")
+        odd = F.filter("keys", lambda key: key.bitwiseAND(BITMAP_BITS) > 0)
+        return computed_once(ranked, "keys", F.sort_array(F.transform("tokens", sort_key))).select(
+            "place",
+            "digest",
+            size.alias("size"),
+            _parity(F.col("keys")).alias("bits"),
+            F.when(size > BITMAP_BITS, _parity(odd)).otherwise(0).alias("odd_bits"),
+            F.slice("keys", 1, may_miss + 1).alias("prefix"),
+        )
+
+    def _entries(self, sets: DataFrame) -> DataFrame:
+        """A row per set and prefix token.
+
+        ``largest`` is the size of the largest set that this one could match if this token were the rarest they share.
+        """
+        by_length = F.expr(f"size * {self.below}L DIV {self.above}")
+        by_position = F.expr(f"(size - position) * {self.above + self.below}L DIV {self.above} - size")
+        entries = sets.select("*", F.posexplode("prefix").alias("position", "key"))
+        entries = entries.withColumn("largest", F.least(by_length, by_position)).drop("prefix", "position", "tokens")
+        return entries.withColumns({name: _never_null(F.col(name)) for name in entries.drop("place").columns})
+
+    def _is_enough(self, overlap: Column) -> Column:
+        """Whether sets of ``size`` and ``other_size`` tokens with this overlap reach the threshold."""
+        total = F.col("size").cast("long") + F.col("other_size")
+        return overlap.cast("long") * (self.above + self.below) >= total * self.above
+
+    def _may_match(self) -> Column:
+        """The length, positional and bitmap filters, for two entries of one token."""
+        odd = f"IF(least(size, other_size) > {BITMAP_BITS}, odd_bits ^ other_odd_bits, 0)"
+        differing = f"bit_count({odd}) + bit_count(bits ^ other_bits ^ {odd})"
+        most_shared = F.expr(f"shiftright(size + other_size - ({differing}), 1)")
+        return F.expr("least(largest - other_size, other_largest - size) >= 0") & self._is_enough(most_shared)
+
+    def _ids_with_candidates(self, sets: DataFrame) -> DataFrame:
+        """The ``id`` of each of the few sets for which another passes the filters, once or more.
+
+        Entries of a common token all count, and get a negative key under which each meets only its own set. No key
+        of this join therefore has more than a few thousand rows.
+        """
+        entries = self._entries(sets).withColumn("key", F.expr(f"IF(key < {FIRST_COMMON_KEY}, key, ~id)"))
+        meets = F.expr("key = other_key") & self._may_match() & F.expr("key < 0 OR id <> other_id")
+        passing = entries.withColumn("largest", F.expr("IF(key < 0, size, largest)"))
+        return passing.join(_as_other(passing).hint("merge"), meets, "left_semi").select("id")
+
+    def _suspects(self, sets: DataFrame, lines: DataFrame) -> DataFrame:
+        """The sets that have a candidate, with their ``tokens`` read from the lines again."""
+        ids = materialize(self._ids_with_candidates(sets.drop("place")).distinct())
+        if ids.count() > MAX_BROADCAST_IDS:
+            sets = sets.join(ids, "id", "left_semi")
+        else:
+            sets = materialize(sets.join(F.broadcast(ids), "id", "left_semi"))
+            wanted = F.broadcast(sets.select(F.xxhash64("place").alias("wanted")))
+            lines = lines.join(wanted, F.xxhash64("place") == F.col("wanted"), "left_semi")
+        found = lines.join(sets, "place", "left_semi").distinct()
+        return materialize(found.select("place", _tokens().alias("tokens")).join(sets, "place"))
+
+    def _with_earlier_match(self, suspects: DataFrame) -> DataFrame:
+        entries = self._entries(suspects)
+        by_token = ranges_by(entries, ["key"], ["id"])
+
+        # Unrelated sets share a common token too, so there the size must help to find a set's own kind.
+        cells = suspects.withColumn("key", F.explode(F.slice(F.reverse("prefix"), 1, _FIRST_TRIES)))
+        cells = cells.selectExpr("id", "place", "key", f"IF(key < {FIRST_COMMON_KEY}, 0, size) AS kind")
+        leaders = _as_other(cells.groupBy("key", "kind").agg(F.min_by("id", "place").alias("id")), "key")
+        first_tries = by_token.join(cells, leaders, F.expr("kind = other_kind AND id <> other_id"))
+        settled = materialize(self._verified(first_tries, suspects))
+
+        unsettled = _as_other(self._entries(suspects.join(settled, "id", "left_anti")), "key")
+        other_tries = by_token.join(entries, unsettled, self._may_match() & F.expr("place < other_place"))
+        found = self._verified(other_tries.selectExpr("other_id AS id", "id AS other_id"), suspects)
+        return settled.union(found).select("place").distinct()
+
+    def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The ``id`` and ``place`` of each set that really is similar to its ``other_id``."""
+        sets = suspects.select("id", "place", "tokens", F.size("tokens").alias("size"))
+        both = pairs.select("id", "other_id").distinct().join(sets, "id").join(_as_other(sets), "other_id")
+        return both.where(self._is_enough(F.size(F.array_intersect("tokens", "other_tokens")))).select("id", "place")
