@@ -19,6 +19,7 @@ from touchline.models.response import offer_features, offer_response_model
 from touchline.models.segments import FEATURES, player_segments
 from touchline.models.training import holdout_start, with_probability
 from touchline.models.uplift import UpliftModel, offer_cells, reward_uplift_model
+from touchline.models.versions import latest_version
 from touchline.sources.tables import read_table, read_tables
 from touchline.statements import statement
 
@@ -53,6 +54,10 @@ FACTS = {
 }
 
 
+def stored_model(spark, folder):
+    return PipelineModel.load(latest_version(spark, f"{folder}/model"))
+
+
 def area_under_curve(scores, labels):
     positives, negatives = labels.sum(), (~labels).sum()
     return (pd.Series(scores).rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -66,9 +71,11 @@ def test_facts_are_exact_and_predictions_finite_on_rough_logs(split_spark, rough
 
 
 @pytest.mark.parametrize("job", [*FACTS, reward_uplift_model])
-def test_a_history_too_short_to_learn_from_still_gets_an_answer(spark, tmp_path, job):
+def test_a_history_too_short_to_learn_from_still_gets_an_answer_and_a_new_version(spark, tmp_path, job):
     story = Story().rule().bet("a", player="p").event().message("p").wait(days=20).settle("a", player="p")
-    assert len(job(spark, write_tables(tmp_path, story.tables)).collect()) == 1
+    (tmp_path / "model/version=9").mkdir(parents=True)
+    assert len(job(spark, write_tables(tmp_path, story.tables), f"{tmp_path}/model").collect()) == 1
+    assert latest_version(spark, f"{tmp_path}/model").endswith("version=10")
 
 
 def test_lapse_risk_ranks_better_than_idle_time(spark, medium_dir):
@@ -95,7 +102,7 @@ def test_response_scores_beat_the_players_past_share_and_the_stored_model_repeat
     assert area_under_curve(held_out.score, held_out.responded) > area_under_curve(baseline, held_out.responded)
 
     features = offer_features(*read_tables(spark, medium_dir, "offer_messages", "bets"))
-    again = with_probability(features, PipelineModel.load(f"{tmp_path}/model"), "score")
+    again = with_probability(features, stored_model(spark, tmp_path), "score")
     assert_same_rows(again.join(scored.select("seq"), "seq").select(*scored.columns), scored)
 
 
@@ -109,7 +116,7 @@ def test_response_features_ignore_everything_after_their_message(spark, sample_d
 def test_the_demand_forecast_halves_the_error_of_the_mean(spark, medium_dir, tmp_path):
     forecast = match_demand_forecast(spark, medium_dir, f"{tmp_path}/model").toPandas().set_index("event_id")
     matches = match_features(*read_tables(spark, medium_dir, "bets", "match_events"))
-    again = with_forecast(matches, PipelineModel.load(f"{tmp_path}/model")).toPandas().set_index("event_id")
+    again = with_forecast(matches, stored_model(spark, tmp_path)).toPandas().set_index("event_id")
     mean, truth = np.log1p(again.drop(forecast.index).bets).mean(), np.log1p(forecast.bets)
     assert (np.log1p(forecast.predicted_bets) - truth).abs().mean() < 0.5 * (mean - truth).abs().mean()
     assert np.allclose(again.predicted_bets[forecast.index], forecast.predicted_bets)
@@ -134,7 +141,7 @@ def test_segments_come_close_to_the_best_of_many_attempts(spark, medium_dir, tmp
     assert set(players.segment) == {0, 1, 2, 3}
     assert (found.argmin(axis=1) == players.segment).mean() > 0.97
     assert found[np.arange(len(points)), players.segment].sum() < 1.1 * min(costs)
-    again = PipelineModel.load(f"{tmp_path}/model").transform(segmented.drop("segment"))
+    again = stored_model(spark, tmp_path).transform(segmented.drop("segment"))
     assert_same_rows(again.select(*segmented.columns), segmented)
 
 
@@ -169,6 +176,16 @@ def test_uplift_predicts_held_out_betting_better_than_the_base_rate(spark, mediu
     assert log_likelihood(cells.expected) > log_likelihood(cells.bets.sum() / cells.offers.sum())
 
 
+def test_a_rare_but_better_reward_is_proposed(spark, tmp_path):
+    story = Story().rule(reward="common").bet("a", player="0").event()
+    for number in range(4000):
+        story.wait(hours=1).message(str(number % 30), "common")
+    for player in map(str, range(30)):
+        story.wait(hours=1).message(player, "rare").bet(f"after {player}", match="m2", player=player)
+    (proposal,) = reward_uplift_model(spark, write_tables(tmp_path, story.tables)).collect()
+    assert (proposal.current_reward, proposal.best_reward) == ("common", "rare")
+
+
 def test_every_reached_player_gets_a_proposal_no_worse_than_the_current_rule(split_spark, rough_dir):
     proposals = reward_uplift_model(split_spark, rough_dir).toArrow()
     reached = f"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros
 from touchline.models.training import fit_regression, holdout_start
+from touchline.models.versions import store_version
 from touchline.operators.bets import BetLog
 from touchline.operators.records import complete, stacked
-from touchline.session import materialize, scratch_dir
+from touchline.session import materialize
 from touchline.sources.tables import read_tables
 
 LEAD = timedelta(hours=6)
@@ -54,5 +55,5 @@ def match_demand_forecast(spark: SparkSession, data_dir: str, model_dir: str | N
     matches = materialize(features.withColumn("start", epoch_micros("starts_at")))
     is_training = F.col("start") <= holdout_start(matches, "start")
     model = fit_regression(matches.where(is_training).withColumn("label", F.log1p("bets")), list(FEATURES))
-    model.save(model_dir or scratch_dir(spark, "demand-model"))
+    store_version(spark, model_dir, model.save)
     return with_forecast(matches.where(~is_training), model).select("event_id", "early_bets", "bets", "predicted_bets")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros, micros
 from touchline.models.training import DAY, HOLDOUT, fit_classifier, holdout_start, with_probability
+from touchline.models.versions import store_version
 from touchline.operators.bets import BetLog
-from touchline.session import materialize, scratch_dir
+from touchline.session import materialize
 from touchline.sources.tables import read_table
 
 # Rates and recent counts, not lifetime counts, so that they mean the same however long the history is.
@@ -50,6 +51,6 @@ def player_lapse_model(spark: SparkSession, data_dir: str, model_dir: str | None
     cutoff = holdout_start(BetLog(bets).kept.withColumn("logged", epoch_micros("logged_at")), "logged")
     placements = materialize(placement_times(bets))
     model = train_lapse_model(placements, cutoff)
-    model.save(model_dir or scratch_dir(spark, "lapse-model"))
+    store_version(spark, model_dir, model.save)
     scored = with_probability(players_at(placements, cutoff), model, "risk")
     return scored.select("player_id", "past_bets", "idle_days", "lapsed", "risk")

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from touchline.functions.clock import epoch_micros, micros
 from touchline.models.lapse import placement_times
 from touchline.models.training import DAY, fit_classifier, holdout_start, with_probability
+from touchline.models.versions import store_version
 from touchline.operators.followups import RESPONSE_WINDOW
 from touchline.operators.key_ranges import first_known, last_known, next_known, ranges_by, running_sum
 from touchline.operators.messages import delivered
 from touchline.operators.records import stacked
-from touchline.session import materialize, scratch_dir
+from touchline.session import materialize
 from touchline.sources.tables import read_tables
 
 # Counts are smoothed, so that a player without a history starts near the usual values.
@@ -63,5 +64,5 @@ def offer_response_model(spark: SparkSession, data_dir: str, model_dir: str | No
     is_training = F.col("logged") <= holdout_start(offers, "logged")
     examples = offers.where(is_training).withColumnRenamed("responded", "label")
     model = fit_classifier(examples, list(FEATURES), ["event_type"])
-    model.save(model_dir or scratch_dir(spark, "response-model"))
+    store_version(spark, model_dir, model.save)
     return with_probability(offers.where(~is_training), model, "score").select("seq", "player_id", "responded", "score")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.stakes import is_finite
+from touchline.models.versions import store_version
 from touchline.operators.bets import BetLog
 from touchline.operators.records import complete
-from touchline.session import cached, materialize, run_together, scratch_dir
+from touchline.session import cached, materialize, run_together
 from touchline.sources.tables import read_tables
 
 FEATURES = ["log_bets", "mean_log_stake", "live_share"]
@@ -51,5 +52,5 @@ def player_segments(spark: SparkSession, data_dir: str, model_dir: str | None =
     if players.isEmpty():
         return players.withColumn("segment", F.lit(0))
     model = train_segments(players)
-    model.save(model_dir or scratch_dir(spark, "segment-model"))
+    store_version(spark, model_dir, model.save)
     return model.transform(players).select(*players.columns, "segment")

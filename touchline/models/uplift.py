@@ -10,19 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.folders import Folder
+from touchline.models.versions import store_version
 from touchline.operators.fanout import FanOut
 from touchline.operators.followups import offers_with_followups
 from touchline.operators.lookups import look_up
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog
-from touchline.session import materialize, scratch_dir
+from touchline.session import materialize
 from touchline.sources.tables import read_tables
 
 LEVELS = (("event_type",), ("player_id",), ("event_type", "reward"), ("player_id", "reward"))
 
-# A reward is proposed for an event type only if it made up this share of the type's offers, which also
-# bounds the number of options per type.
-MIN_SHARE = 0.01
 _MAX_PRIOR_STRENGTH = 1e6
 
 
@@ -76,6 +74,7 @@ def offer_cells(messages: DataFrame, bets: DataFrame) -> DataFrame:
 def reward_uplift_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and store the model, and propose a reward for each player and event type that reached them.
 
+    Every reward ever offered for the event type competes; thin evidence only shrinks its estimate.
     ``uplift`` is the bets per offer that ``best_reward`` is expected to add over the reward of the active
     rule, null where there is no such rule. ``candidates`` tells how often the proposal would have applied.
     """
@@ -83,14 +82,11 @@ def reward_uplift_model(spark: SparkSession, data_dir: str, model_dir: str | Non
         spark, data_dir, "offer_messages", "bets", "match_events", "rule_changes"
     )
     cells = materialize(offer_cells(messages, bets))
-    model = UpliftModel(spark, model_dir or scratch_dir(spark, "uplift-model"))
-    model.fit(cells)
+    model = UpliftModel(spark, store_version(spark, model_dir, lambda path: UpliftModel(spark, path).fit(cells)))
 
-    tried = cells.groupBy("event_type", "reward").agg(F.sum("offers").alias("offers"))
-    common = tried.withColumn("share", F.expr("offers / sum(offers) OVER (PARTITION BY event_type)"))
     current = RuleLog(rule_changes).in_force().where("active").select("event_type", "reward", "active")
     options = (
-        stacked(common.where(F.col("share") >= MIN_SHARE), current)
+        stacked(cells, current)
         .groupBy("event_type", "reward")
         .agg((F.count("active") > 0).alias("is_current"))
     )
