@@ -1,6 +1,8 @@
 """Avro binary encoding of flat records as built-in expressions, so it needs neither Python nor a plug-in."""
 
 import json
+import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,10 +36,21 @@ def _string(value: Column) -> Column:
     return F.concat(_varint(F.octet_length(value).cast("long") * 2, max_bytes=5), value.cast("binary"))
 
 
+def _double_bits(value: Column) -> Column:
+    """The IEEE 754 bits of a double. Scaling by powers of two is exact, so they can be had by arithmetic."""
+    size = F.abs(value)
+    guess = F.floor(F.log2(F.greatest(size, F.lit(sys.float_info.min))) + 0.5)
+    exponent = F.greatest(guess - (F.pow(2, guess) > size).cast("long"), F.lit(-1022))
+    # The leading bit of a normal number's significand carries into the exponent and completes its bias.
+    finite = F.shiftleft(exponent + 1022, 52) + (size / F.pow(2, exponent) * 2.0**52).cast("long")
+    unsigned = F.when(size < math.inf, finite).when(F.isnan(value), 0x7FF8 << 48).otherwise(0x7FF0 << 48)
+    is_negative = (value < 0) | (F.pow(value, -1) < 0)
+    return unsigned.bitwiseOR(F.shiftleft(is_negative.cast("long"), 63))
+
+
 def _double(value: Column) -> Column:
-    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value).cast("long")
-    little_endian = F.reflect(F.lit("java.lang.Long"), F.lit("reverseBytes"), bits).cast("long")
-    return F.unhex(F.lpad(F.hex(little_endian), 16, "0"))
+    big_endian = F.decode(F.unhex(F.lpad(F.hex(_double_bits(value)), 16, "0")), "ISO-8859-1")
+    return F.encode(F.reverse(big_endian), "ISO-8859-1")
 
 
 def _boolean(value: Column) -> Column:

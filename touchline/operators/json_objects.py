@@ -44,15 +44,26 @@ def _checked(data_type: DataType, path: str = "") -> Column:
     return from_epoch_micros(value) if data_type == TIME else value
 
 
+def _sealed(text: str) -> tuple[Column, Column]:
+    """Reading "[<text>, <its hash>]" and finding the hash in second place shows that the text is one whole value."""
+    seal = F.xxhash64(text)
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]")), seal
+
+
+def has_member_object(text: str, name: str) -> Column:
+    """Whether the text is exactly one JSON object with an object of that name in it, in one pass. Never null."""
+    sealed, seal = _sealed(text)
+    frames = F.array(F.from_json(sealed, f"array<struct<_seal: bigint, {name}: struct<_seal: bigint>>>", _OPTIONS))
+    return F.exists(frames, lambda frame: F.get(frame, 0)[name].isNotNull() & F.get(frame, 1)["_seal"].eqNullSafe(seal))
+
+
 def with_json_object(rows: DataFrame, text: str, name: str, schema: StructType) -> DataFrame:
     """Add the ``text`` column parsed as a struct, null unless the text is exactly one JSON object.
 
     Names are case-sensitive, and a field is null if it is absent, of another JSON type or out of range. Any
     number fills a double, and timestamps are read from epoch microseconds.
     """
-    # Reading "[<text>, <its hash>]" and finding the hash in second place shows that the text is one whole value.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed, seal = _sealed(text)
     is_object = F.get("_frame", 0).isNotNull() & (F.get("_frame", 1)["_seal"] == seal)
     in_doubt = F.expr(" OR ".join(["false", *map(_LIKE_OTHER_TYPE.format, _text_paths(schema, "_value"))]))
     parsed = (

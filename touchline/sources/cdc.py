@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.json_objects import with_json_object
+from touchline.operators.json_objects import has_member_object, with_json_object
 from touchline.schemas import RULE, TABLES, TEXT, record
 
 SNAPSHOT_SEQ = -1
@@ -51,8 +51,11 @@ class CapturedTable:
                           WHEN source IS NULL THEN 'no_source'
                           WHEN op IS NULL OR op NOT IN ('c', 'u', 'r', 'd') THEN 'unknown_op'
                           WHEN IF(op = 'd', before.{self.key} IS NULL, NOT ({required})) THEN 'bad_image' END"""
+        # An envelope that has a source and cannot spell this table's name needs no closer look.
+        may_name_table = F.col("envelope").contains(self.table_name) | F.col("envelope").contains("\\")
+        of_interest = db_changes.where(may_name_table | ~has_member_object("envelope", "source"))
         return (
-            with_json_object(db_changes, "envelope", "_object", envelope)
+            with_json_object(of_interest, "envelope", "_object", envelope)
             .select("*", "_object.*")
             .where(is_this_table | F.isnull("source"))
             .withColumn("reason", F.expr(reason))
