@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.story import KICK_OFF, Story
 from tests.support.tables import frame, run_sql, write_tables
-from touchline.plans.bet_tables import LoadedOpenBets
+from touchline.plans.bet_tables import Load, LoadedOpenBets, open_bets_incremental_merge
 from touchline.plans.feeds import offers_from_feed_files
 from touchline.plans.offers import offers_backfill, offers_replay_current_rules
 from touchline.plans.raw_logs import bets_rekey_by_match, compact, topic_compaction
@@ -16,14 +16,13 @@ from touchline.plans.redrive import dead_letter_redrive
 from touchline.reports.delivery import sink_schema_check
 from touchline.schemas import BET, TABLES, MissingTable, SchemaMismatch
 from touchline.sinks.offers_table import OffersTable
-from touchline.sinks.tables import SnapshotTable
 
 
 def test_a_backfill_quarantines_nulls_and_a_rerun_replaces_its_output(spark, tmp_path):
     story, output = Story().rule().bet("a").bet("b", stake=None).event(), str(tmp_path / "out")
     assert offers_backfill(spark, write_tables(tmp_path / "first", story.tables), output).count() == 1
     assert offers_backfill(spark, write_tables(tmp_path / "second", story.event().tables), output).count() == 2
-    (refused,) = SnapshotTable(spark, f"{output}/quarantine").read().collect()
+    (refused,) = spark.read.parquet(f"{output}/incomplete_rows").collect()
     assert (refused.source, refused.seq, refused.reason) == ("bets", 3, "null in stake")
 
 
@@ -49,13 +48,13 @@ def test_a_replay_leaves_the_live_log_alone(spark, tmp_path):
     folder, output = write_tables(tmp_path, Story().bet("a").event().rule().event().tables), str(tmp_path / "out")
     offers_backfill(spark, folder, output)
     assert offers_replay_current_rules(spark, folder, output).count() == 2
-    assert SnapshotTable(spark, f"{output}/offers").read().count() == 1
+    assert spark.read.parquet(f"{output}/offers").count() == 1
 
 
 def test_the_run_from_raw_sources_stores_every_stage_and_can_be_repeated(spark, rough_dir, tmp_path):
     def stages():
         offers_from_feed_files(spark, rough_dir, str(tmp_path))
-        return {path.name: rows_of(SnapshotTable(spark, path).read()) for path in tmp_path.iterdir()}
+        return {path.name: rows_of(spark.read.parquet(str(path))) for path in tmp_path.glob("[a-z]*")}
 
     first, second = stages(), stages()
     assert len(first) == 7
@@ -68,7 +67,7 @@ def test_a_later_load_with_an_older_change_does_not_reopen_a_bet(spark, tmp_path
     opened, settled, other = Story().bet("a").settle("a").bet("b").tables["bets"]
     table = LoadedOpenBets(spark, tmp_path)
     for load_id, load in enumerate([[settled], [opened, other], [opened, other]]):
-        table.merge(frame(spark, load, TABLES["bets"]), load_id)
+        table.merge(frame(spark, load, TABLES["bets"]), Load(load_id, str(load), highest_seq=3))
     assert [row.bet_id for row in table.read().collect()] == ["b"]
     assert_same_rows(table.summary(), [(0, 0, 0, 0, 0, 0.0), (1, 1, 0, 0, 1, 20.0), (2, 0, 0, 0, 1, 20.0)])
 
@@ -84,7 +83,29 @@ def test_a_redrive_never_overwrites_a_newer_offer_and_a_second_one_changes_nothi
         assert [row.outcome for row in outcomes.collect()] == ["updated", "superseded", "unrepairable", "inserted"]
         table = OffersTable(spark, f"{tmp_path}/out/player_offers").read()
         assert_same_rows(table.select("player_id", "reward", "updated_at"), expected)
-        assert SnapshotTable(spark, f"{tmp_path}/out/dead_letters").read().count() == 1
+        assert spark.read.parquet(f"{tmp_path}/out/dead_letters").count() == 1
+
+
+def test_a_second_redrive_applies_a_new_dead_letter(spark, tmp_path):
+    story = Story()
+    for player in "ab":
+        # The reward is corrupted on purpose.
+        data = write_tables(tmp_path / player, story.message(player, "mend\x00ed").tables)
+        dead_letter_redrive(spark, data, f"{tmp_path}/out")
+    table = OffersTable(spark, f"{tmp_path}/out/player_offers").read()
+    assert_same_rows(table.select("player_id", "reward"), [("a", "mended"), ("b", "mended")])
+
+
+def test_only_a_week_that_has_grown_is_merged_again(spark, tmp_path):
+    story, output = Story().bet("a").wait(days=7).bet("b"), f"{tmp_path}/out"
+    open_bets_incremental_merge(spark, write_tables(tmp_path / "early", story.tables), output)
+    grown = write_tables(tmp_path / "grown", story.settle("a").tables)
+    for _ in range(2):
+        weeks = open_bets_incremental_merge(spark, grown, output).orderBy("week_start")
+        assert [(week.deleted, week.open_bets) for week in weeks.collect()] == [(0, 1), (1, 1)]
+    table = LoadedOpenBets(spark, f"{output}/open_bets")
+    assert [row.bet_id for row in table.read().collect()] == ["b"]
+    assert len(table.versions.batch_ids()) == 3
 
 
 def test_a_rekeyed_log_numbers_keys_and_partitions_without_gaps(split_spark, rough_dir):

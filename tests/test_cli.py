@@ -57,7 +57,7 @@ def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp
     run(f"deliver bets rule_changes --data {data} --inbox {tmp_path}/in --through 2")
     for topic in ("bets", "match_events"):
         run(f"feed-inbox {topic} {tmp_path}/{topic}.csv {places}")
-    run(f"stream offers {places} --state {tmp_path}/state --table {tmp_path}/table --until-caught-up --shards 8")
+    run(f"stream offers {places} --state {tmp_path}/state --table {tmp_path}/table --until-caught-up")
     stored = OffersTable(spark, tmp_path / "table").read().collect()
     assert sorted((row.bet_id, row.reward) for row in stored) == [("a", "free_bet"), ("b", "free_bet")]
     assert spark.read.parquet(f"{tmp_path}/out/refused_lines/bets").count() == 1
@@ -65,6 +65,19 @@ def test_the_service_runs_from_stored_logs_and_csv_files_into_a_table(spark, tmp
     assert capsys.readouterr().out.count("free_bet") == 1
 
 
+def test_a_second_service_takes_over_from_the_ledger_into_a_plain_table(spark, tmp_path):
+    data = write_tables(tmp_path / "data", Story().rule().bet("a").event().bet("b", 500.0).event().tables)
+    stream = f"stream offers --inbox {tmp_path}/in --output {tmp_path}/out --table {tmp_path}/table --until-caught-up"
+    run(f"create-table --data {data} --table {tmp_path}/table --plain --check modest 'stake < 100'")
+    for through, options in ((3, ""), (5, f"--take-over {data}")):
+        run(f"deliver bets match_events rule_changes --data {data} --inbox {tmp_path}/in --through {through}")
+        run(f"{stream} --state {tmp_path}/state-{through} {options}")
+    offers, letters = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("offers", "dead_letters"))
+    assert sorted((row.event_seq, row.bet_id) for row in offers.collect()) == [(3, "a"), (5, "a"), (5, "b")]
+    assert [row.bet_id for row in spark.read.parquet(f"{tmp_path}/table").collect()] == ["a"]
+    assert [row.error for row in letters.collect()] == ["violates constraint modest"]
+
+
 def test_seed_starts_a_new_inbox_with_only_the_open_bets_and_last_rules(spark, tmp_path):
     data = write_tables(tmp_path / "data", Story().rule().rule().bet("a").bet("b").settle("a").bet("c").tables)
     run(f"seed --data {data} --inbox {tmp_path}/in --cut 5")

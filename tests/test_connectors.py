@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.support.compare import assert_same_rows
@@ -17,11 +18,12 @@ from touchline.schemas import BET, MATCH_EVENT, OFFER, TABLES
 from touchline.sinks.jdbc import JdbcOffersTable
 from touchline.sinks.keyed_log import as_avro_records, from_avro_records
 from touchline.sources.inbox import Inbox
-from touchline.sources.jdbc import Database, key_slices
+from touchline.sources.jdbc import Database, RefusedWrite, key_slices
 from touchline.streaming.job import JobSettings
 from touchline.streaming.landing import land_batch, landing_writer
 from touchline.streaming.publishing import as_messages, publishing_writer
 from touchline.streaming.raw_offers import AvroOffersJob
+from touchline.streaming.table_writer import UpsertJob
 
 KAFKA_COLUMNS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 
@@ -61,7 +63,7 @@ def test_avro_topics_and_change_records_become_published_offers(spark, tmp_path)
     topics = {"avro_records": list(payloads), "db_changes": ["changes"]}
     land_batch(frame(spark, sent, KAFKA_COLUMNS), 0, Inbox(spark, settings.inbox), topics)
 
-    job = AvroOffersJob(spark, settings, frame(spark, schemas, TABLES["writer_schemas"]), schema_id=9)
+    job = AvroOffersJob(spark, settings, lambda: frame(spark, schemas, TABLES["writer_schemas"]), schema_id=9)
     job.load_snapshot(Story().rule(reward="original").frames(spark)["rule_changes"])
     job.catch_up()
     published = []
@@ -91,9 +93,15 @@ def database(spark, monkeypatch):
         slices = " UNION ALL ".join(f"SELECT * FROM {table} WHERE {condition}" for condition in predicates)
         return spark.createDataFrame(pa.table(connection.sql(slices)))
 
+    def execute(_, statement, *parameters):
+        try:
+            connection.execute(statement, parameters)
+        except duckdb.ConstraintException as error:
+            raise RefusedWrite(str(error)) from error
+
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
-    monkeypatch.setattr(Database, "execute", lambda _, statement: connection.execute(statement))
+    monkeypatch.setattr(Database, "execute", execute)
     with connection:
         yield connection
 
@@ -127,3 +135,31 @@ def test_a_database_upsert_keeps_first_seen_can_be_repeated_and_leaves_no_stagin
     expected = [("fresh", "new", "now"), ("known", "new", "then")]
     assert_same_rows(table.read().select("player_id", "reward", "updated_at"), expected)
     assert database.execute("SHOW TABLES").fetchall() == [("offers",)]
+
+
+def test_offers_that_the_database_refuses_become_dead_letters_and_stop_nothing(spark, database, tmp_path):
+    fields = "bet_id TEXT, event_id TEXT, event_type TEXT, stake DOUBLE CHECK (stake < 100), reward TEXT NOT NULL"
+    database.execute(f"CREATE TABLE offers (player_id TEXT PRIMARY KEY, {fields})")
+    story = Story().message("p", "first").message("p", "second").message("q", None).message("p", stake=500.0)
+    settings = JobSettings.under(tmp_path)
+    Inbox(spark, settings.inbox).deliver(story.message("r").frames(spark, UpsertJob.logs), through=story.seq)
+
+    job = UpsertJob(spark, settings, JdbcOffersTable(Database(spark, "jdbc:made-up"), "offers"))
+    job.catch_up()
+    assert_same_rows(job.result().select("player_id", "reward"), [("p", "second"), ("r", "free_bet")])
+    errors = dict(job.dead_letters.read().select("seq", "error").collect())
+    assert errors.keys() == {3, 4}
+    assert "NOT NULL" in errors[3] and "CHECK" in errors[4]
+
+
+def test_a_refusal_is_told_from_other_errors_by_its_sql_state(spark, tmp_path):
+    # Derby comes with Spark and runs inside its process, in memory.
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+    database.execute("CREATE TABLE rewards (reward VARCHAR(4) CHECK (reward <> 'bad'))")
+    database.execute("INSERT INTO rewards VALUES (?)", "good")
+    for reward in ("bad", "far too long"):
+        with pytest.raises(RefusedWrite):
+            database.execute("INSERT INTO rewards VALUES (?)", reward)
+    with pytest.raises(Py4JJavaError):
+        database.execute("INSERT INTO absent VALUES ('good')")

@@ -48,7 +48,7 @@ def test_files_are_loaded_with_line_numbers_even_when_read_in_blocks(split_spark
 
     for _ in range(2):
         lines = read_feed_files(split_spark, str(feeds), "bets", first_seq=1001)
-        *first_file, last = load_feed(lines, "bets", str(tmp_path), load_id=0).orderBy("seq").collect()
+        *first_file, last = load_feed(lines, "bets", str(tmp_path)).orderBy("seq").collect()
     assert [(row.seq, row.stake) for row in first_file] == [(1000 + n, n) for n in range(2, 201) if n != 150]
     assert last == (1203, '"b"', '"b"', "", "m", " winner ", 7.0, "OPEN")
     (refused,) = split_spark.read.parquet(f"{tmp_path}/refused_lines/bets").collect()
@@ -149,6 +149,14 @@ def test_avro_encoding_at_the_limits_of_each_type(spark):
     assert [row["msg_value"] for row in found] == [avro.framed(1, kinds, dict(zip(kinds, row))) for row in rows]
 
 
+def test_doubles_are_encoded_bit_for_bit_around_every_power_of_two(spark):
+    powers = [math.ldexp(1, exponent) for exponent in range(-1074, 1024)]
+    near = [x for p in powers for x in (p, math.nextafter(p, 0), -math.nextafter(p, math.inf), p * math.sqrt(2))]
+    values = [*near, math.inf, math.nextafter(math.inf, 0), 0.1]
+    found = rows_of(as_avro_records(frame(spark, zip(values), "real double"), record(real=DOUBLE), 1))
+    assert [row["msg_value"][5:] for row in found] == [avro.encode("double", value) for value in values]
+
+
 def test_epoch_conversions_ignore_the_session_time_zone(split_spark):
     times = split_spark.sql("VALUES (TIMESTAMP_NTZ '2026-03-08 02:30:00'), (TIMESTAMP_NTZ '1969-12-31 23:59:59.9995')")
     converted = times.select(epoch_millis("col1"), from_epoch_micros(epoch_micros("col1")) == F.col("col1"))

@@ -1,69 +1,29 @@
 """The helpers that run inside tasks, against record-by-record models."""
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from touchline.functions import bet_book
-from touchline.functions.pauses import sent_before_blocks, ways_through
+from touchline.functions.pauses import sent_before_blocks, walk, ways_through
 
-NAMES = st.sampled_from(["a", "b", "a\x00x", "a\x00y"])
-STEPS = st.lists(st.tuples(st.sampled_from(["open", "open", "close", "event"]), NAMES, NAMES), min_size=1, max_size=15)
+MESSAGES = st.tuples(st.sampled_from(["a", "a\x00x", "a\x00y"]), st.integers(0, 1), st.integers(-60, 60))
 
 
-class MemoryState:
-    def __init__(self):
-        self.get = None
+@settings(max_examples=300, deadline=None)
+@given(st.lists(MESSAGES, min_size=1, max_size=60), st.integers(1, 15), st.integers(1, 30))
+def test_jumping_between_sent_messages_equals_judging_each_wherever_batches_are_cut(messages, pause, batch_rows):
+    rows = sorted((player, block, seq, clock) for seq, (player, block, clock) in enumerate(messages))
+    expected, last_sent = [], {}
+    for player, block, seq, clock in rows:
+        sent_seq, due = last_sent.get((player, block), (None, clock))
+        expected.append(sent_seq if clock < due else None)
+        if clock >= due:
+            last_sent[player, block] = seq, clock + pause
 
-    @property
-    def exists(self):
-        return self.get is not None
-
-    def update(self, value):
-        self.get = value
-
-    def remove(self):
-        self.get = None
-
-
-def shard_row(seq, kind, match, bet):
-    flags = {"is_open": kind == "open", "is_event": kind == "event", "is_shared": False}
-    constants = {"player_id": "p", "stake": 1.0, "event_type": "GOAL", "event_micros": 0}
-    return {"seq": seq, "event_id": match, "bet_id": bet, **flags, **constants}
-
-
-def listed_by_event(rows, state):
-    """Feed the rows backwards and twice, and gather the changes listed for each event."""
-    found = {}
-    for frame in bet_book.fan_out((0,), iter([pd.DataFrame(rows[::-1]), pd.DataFrame(rows)]), state):
-        for event_seq, changes in zip(frame["event_seq"], frame["seq"]):
-            found[event_seq] = sorted([*found.get(event_seq, []), *changes])
-    return found
-
-
-@settings(max_examples=150, deadline=None)
-@given(st.lists(STEPS, min_size=1, max_size=4))
-def test_a_shard_lists_the_open_bets_wherever_batches_are_cut(batches):
-    state, held, seq = MemoryState(), {}, 0
-    for steps in batches:
-        rows, expected = [], {}
-        for kind, match, bet in steps:
-            rows.append(shard_row(seq := seq + 1, kind, match, bet))
-            if kind == "event":
-                expected[seq] = sorted(opened for (on_match, _), opened in held.items() if on_match == match)
-            elif kind == "open":
-                held[match, bet] = seq
-            else:
-                held.pop((match, bet), None)
-        assert listed_by_event(rows, state) == expected
-        assert state.exists == bool(held)
-
-
-def test_a_large_fan_out_is_whole_across_frames(monkeypatch):
-    monkeypatch.setattr(bet_book, "PAIRS_PER_FRAME", 7)
-    rows = [shard_row(seq, "event" if seq % 5 == 0 else "open", "m", f"b{seq}") for seq in range(40)]
-    expected = {event: [seq for seq in range(event) if seq % 5] for event in range(0, 40, 5)}
-    assert listed_by_event(rows, MemoryState()) == expected
+    table = pa.table(list(zip(*rows)), ["player_id", "block", "seq", "clock"])
+    walked = walk(iter(table.to_batches(batch_rows)), pause)
+    assert pa.Table.from_batches(walked)["blocked_by"].to_pylist() == expected
 
 
 @settings(max_examples=150, deadline=None)

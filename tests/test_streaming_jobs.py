@@ -6,11 +6,16 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import avro
 from tests.support.compare import assert_same_rows
+from tests.support.rough_logs import BET_V1, EVENT_V1
 from tests.support.story import KICK_OFF, Story
-from tests.support.tables import run_sql, stored_rows, write_tables
+from tests.support.tables import frame, run_sql, stored_rows, write_tables
+from touchline.operators.records import stacked
+from touchline.plans.raw_logs import avro_log_decode
+from touchline.schemas import OFFER, RULE, TABLES
 from touchline.sinks.offers_table import copy_as_offers_table
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table
@@ -18,15 +23,17 @@ from touchline.statements import statement
 from touchline.streaming.bet_views import OpenBetsChangelogJob, OverdueBetsJob
 from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import stream_rules_capture
-from touchline.streaming.job import JobSettings, stop_after_batch
+from touchline.streaming.job import JobSettings, running, stop_after_batch
+from touchline.streaming.live_rules import RuleTaggingJob
 from touchline.streaming.monitors import OfferWindowsJob
 from touchline.streaming.offers import OffersJob, seed_from_history
-from touchline.streaming.open_bets_state import ShardLayout
-from touchline.streaming.raw_offers import stream_offers_from_avro
+from touchline.streaming.raw_offers import AvroOffersJob, stream_offers_from_avro
 from touchline.streaming.replay import Replay, replay_tables
 from touchline.streaming.rule_delay import stream_rule_effect_delay
+from touchline.streaming.rules_topic import RuleFollowerJob, stream_rules_avro_topic
+from touchline.streaming.schema_recovery import AvroDecoderJob, stream_avro_schema_recovery
 from touchline.streaming.sessions import SessionsJob
-from touchline.streaming.table_writer import stream_sink_dead_letters
+from touchline.streaming.table_writer import DeadLetterJob, UpsertJob, stream_sink_dead_letters
 from touchline.streaming.throttles import CooldownJob, ResendFilterJob
 
 
@@ -78,22 +85,41 @@ def test_a_stop_lets_the_running_batch_finish(spark, settings):
 
 
 def test_open_bets_survive_restarts_and_are_freed_when_they_close(spark, settings):
-    def shards_in_state():
-        return spark.read.format("statestore").load(f"{settings.state_dir}/checkpoint").count()
-
-    story = Story().bet("a").bet("b", match="m2")
-    assert not advance(FanOutJob(spark, settings), story)
-    assert shards_in_state() == 2
-    restarted = FanOutJob(spark, settings, ShardLayout(shards=3, lanes=1))
+    job, story = FanOutJob(spark, settings), Story().bet("a").bet("b", match="m2")
+    assert not advance(job, story)
+    assert job.open_bets.read().count() == 2
+    restarted = FanOutJob(spark, settings)
+    restarted.open_bets.compact_after = 2
     assert [row.bet_id for row in advance(restarted, story.event().settle("a").settle("b", match="m2"))] == ["a"]
-    assert shards_in_state() == 0
+    assert restarted.open_bets.versions().count() == 0
+
 
+def test_a_match_that_turns_hot_is_spread_and_later_changes_write_only_kilobytes(spark, settings, tmp_path):
+    def state_bytes():
+        return sum(path.stat().st_size for path in (tmp_path / "state").rglob("*") if path.is_file())
 
-def test_spreading_busy_matches_and_bets_over_shards_changes_no_output(spark, rough_dir):
-    layout = ShardLayout.fitted_to(read_table(spark, rough_dir, "bets"), partitions=2, changes_per_shard=90)
-    assert (list(layout.busy_matches), layout.busy_bets) == (["hot"], ["restless"])
-    replay = Replay.of_tables(spark, rough_dir, OffersJob.logs)
-    job = OffersJob(spark, replay.settings, replace(layout, lanes=2))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    job, story, size = FanOutJob(session, settings), Story().bet("a").event(), 300_000
+    assert len(advance(job, story)) == 1
+    rush = story.frames(session)["bets"].withColumn("seq", F.expr(f"explode(sequence(3L, {size + 1}))"))
+    Inbox(session, settings.inbox).deliver({"bets": rush.withColumn("bet_id", F.md5(F.hex("seq")))}, through=size + 1)
+    job.catch_up()
+
+    before, story.seq = state_bytes(), size + 1
+    for number in range(20):
+        story.bet(str(number))
+    deliver(job, story.event())
+    job.catch_up()
+    assert state_bytes() - before < 50_000 < before / 100
+    per_task = job.candidates.read_batches([2]).groupBy(F.input_file_name()).count().collect()
+    assert sum(row["count"] for row in per_task) == size + 20
+    assert max(row["count"] for row in per_task) < size / 2
+
+
+def test_event_reports_and_quarantine_account_for_every_row(split_spark, rough_dir):
+    replay = Replay.of_tables(split_spark, rough_dir, OffersJob.logs)
+    job = OffersJob(split_spark, replay.settings)
     assert_same_rows(replay.run(job), run_sql(rough_dir, statement("stream_offers")))
 
     reports = f"""
@@ -106,15 +132,6 @@ def test_spreading_busy_matches_and_bets_over_shards_changes_no_output(spark, ro
     assert_same_rows(job.quarantine.read().where("source = 'bets'").select("seq"), run_sql(rough_dir, refused))
 
 
-@pytest.mark.parametrize("room", [{}, {"shards": 7, "busy_matches": {"hot": 3}}])
-def test_dealing_out_the_events_of_a_crowded_match_changes_no_output(spark, rough_dir, room):
-    replay = Replay.of_tables(spark, rough_dir, FanOutJob.logs)
-    layout = replay.shard_layout(changes_per_shard=30)
-    assert layout.crowded_matches["hot"] > 1
-    job = FanOutJob(spark, replay.settings, replace(layout, **room))
-    assert_same_rows(replay.run(job), run_sql(rough_dir, statement("stream_open_bets_fanout")))
-
-
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [
@@ -125,6 +142,9 @@ def test_dealing_out_the_events_of_a_crowded_match_changes_no_output(spark, roug
         (SessionsJob, "stream_player_sessions"),
         (OfferWindowsJob, "stream_offer_windows"),
         (CooldownJob, "stream_offer_cooldown"),
+        (RuleTaggingJob, "stream_live_rules"),
+        (UpsertJob, "stream_offers_upsert_sink"),
+        (DeadLetterJob, "rejected_messages"),
     ],
 )
 def test_a_batch_that_fails_after_writing_is_retried_without_doubling(spark, rough_dir, tmp_path, job_type, name):
@@ -136,11 +156,13 @@ def test_a_batch_that_fails_after_writing_is_retried_without_doubling(spark, rou
 
     def attempt(kind):
         replay = Replay.of_tables(spark, rough_dir, kind.logs, str(tmp_path))
-        if job_type is not OffersJob:
-            return replay.run(kind(spark, replay.settings))
+        settings = replace(replay.settings, clock_slack=timedelta(hours=8))
+        if job_type not in (OffersJob, UpsertJob):
+            return replay.run(kind(spark, settings)).drop("batch_id")
         table = copy_as_offers_table(read_table(spark, rough_dir, "player_offers"), tmp_path / "table")
-        log = replay.run(kind(spark, replay.settings, table=table))
-        assert_same_rows(log, run_sql(rough_dir, statement("stream_offers")))
+        log = replay.run(kind(spark, settings, table=table))
+        if job_type is OffersJob:
+            assert_same_rows(log, run_sql(rough_dir, statement("stream_offers")))
         return table.read()
 
     with pytest.raises(StreamingQueryException, match="made-up loss"):
@@ -180,16 +202,88 @@ def test_seq_values_too_large_for_a_double_pass_through_the_state_unchanged(spar
     story.seq = 2**62
     for match in range(20):
         story.bet("a", match=f"m{match}")
-    (candidate,) = advance(FanOutJob(spark, settings, ShardLayout(lanes=1)), story.event(match="m0"))
+    (candidate,) = advance(FanOutJob(spark, settings), story.event(match="m0"))
     assert (candidate.bet_seq, candidate.event_seq) == (2**62 + 1, 2**62 + 21)
 
 
-def test_a_flood_of_one_record_is_delivered_once(split_spark, tmp_path):
-    story = Story().bet("a").bet("b").event()
+def test_a_flood_of_one_record_collapses_inside_the_job(split_spark, settings):
+    job, story = FanOutJob(split_spark, settings), Story().bet("a").bet("b").event()
     story.tables["match_events"] *= 5000
-    replay = Replay(split_spark, story.frames(split_spark, FanOutJob.logs), str(tmp_path))
-    assert replay.run(FanOutJob(split_spark, replay.settings)).count() == 2
-    assert split_spark.read.parquet(replay.settings.inbox).count() == 3
+    story.tables["bets"] += story.tables["bets"][:1] * 5000
+    assert sorted(row.bet_id for row in advance(job, story)) == ["a", "b"]
+    assert split_spark.read.parquet(settings.inbox).count() == 10_002
+
+
+@pytest.mark.parametrize("unwritten", ["offers", "event_reports", "dead_letters"])
+def test_a_takeover_in_mid_batch_neither_loses_nor_doubles_a_row(spark, settings, tmp_path, unwritten):
+    def fail(*_):
+        raise OSError("made-up loss of the machine")
+
+    def new_job(settings):
+        return OffersJob(spark, settings, copy_as_offers_table(frame(spark, [], OFFER), tmp_path / "table"))
+
+    job, story = new_job(settings), Story().rule().bet("a").event()
+    advance(job, story)
+    getattr(job, unwritten).write = fail
+    with pytest.raises(StreamingQueryException, match="made-up loss"):
+        advance(job, story.bet("b").bet("c", stake=None).event().settle("b"))
+
+    successor, history = new_job(replace(settings, state_dir=f"{tmp_path}/new")), story.frames(spark)
+    successor.take_over(history["bets"], history["rule_changes"])
+    offers = advance(successor, story.event())
+    assert sorted((row.event_seq, row.bet_id) for row in offers) == [(3, "a"), (6, "a"), (6, "b"), (8, "a")]
+    assert_same_rows(successor.event_reports.read().select("event_seq"), [(3,), (6,), (8,)])
+    assert_same_rows(successor.quarantine.read().select("seq"), [(5,)])
+    assert_same_rows(successor.table.read().select("bet_id"), [("a",), ("b",)])
+    assert_same_rows(successor.ledger.read().select("run_no", "committed_seq"), [(1, 3), (2, 8)])
+
+
+def test_a_running_avro_job_takes_up_a_new_schema_and_rules_from_a_topic(spark, settings):
+    rule_fields = dict(note="string", event_type="string", min_stake="int", reward="string", active="boolean")
+    fields, registered = {1: BET_V1, 2: EVENT_V1, 3: rule_fields, 4: {"note": "string", **BET_V1}}, [1, 2, 3]
+    story = Story().rule(min_stake=10).bet("old").event().bet("new").event().event()
+    rows = {row["seq"]: row | {"note": ""} for table in story.tables.values() for row in table}
+
+    def schemas():
+        versions = [(n, "any", n, avro.schema_json(**fields[n])) for n in registered]
+        return frame(spark, versions, TABLES["writer_schemas"])
+
+    def send(*records):
+        raw = [(seq, topic, "GOAL", value, KICK_OFF) for seq, topic, value in records]
+        Inbox(spark, settings.inbox).deliver({"avro_records": frame(spark, raw, TABLES["avro_records"])}, raw[-1][0])
+        query.processAllAvailable()
+
+    def record(step, topic, schema_id):
+        return 10 * step, topic, avro.framed(schema_id, fields[schema_id], rows[step])
+
+    job = AvroOffersJob(spark, settings, schemas, schema_id=9)
+    with running(job) as query:
+        send(record(1, "rules", 3), record(2, "bets", 1), record(3, "match_events", 2))
+        registered.append(4)
+        # The first of these values is corrupt on purpose, and the null one deletes the rule.
+        late = [record(4, "bets", 4), record(5, "match_events", 2), (55, "rules", None), record(6, "match_events", 2)]
+        send((35, "rules", b"?"), *late)
+    assert_same_rows(job.result().select("event_seq", "bet_id"), [(30, "old"), (50, "old"), (50, "new")])
+    assert_same_rows(job.quarantine.read().select("seq", "reason"), [(35, "bad_frame")])
+
+
+def test_the_rules_topic_leaves_the_current_rules_in_the_table(split_spark, rough_dir, tmp_path):
+    effects = stream_rules_avro_topic(split_spark, rough_dir, str(tmp_path))
+    assert_same_rows(effects.select("seq"), run_sql(rough_dir, "SELECT DISTINCT seq FROM rule_changes"))
+    table = RuleFollowerJob(split_spark, JobSettings.under(tmp_path), writer_schemas=None).rules.read()
+    current = run_sql(rough_dir, f"SELECT {', '.join(RULE.names)} FROM ({statement('rules_current')})")
+    assert_same_rows(table.select(*RULE.names), current)
+
+
+def test_after_a_schema_recovery_every_record_is_decoded_or_quarantined_once(spark, rough_dir, tmp_path):
+    tables = {name: stored_rows(rough_dir, name) for name in ("avro_records", "writer_schemas")}
+    for row in tables["writer_schemas"]:
+        row["version_no"] = min(row["schema_id"], 2)
+    parked = stream_avro_schema_recovery(spark, write_tables(tmp_path / "data", tables), str(tmp_path))
+    assert {row.outcome for row in parked.collect()} == {"ok", "unknown_schema", "bad_body", "bad_field"}
+    job = AvroDecoderJob(spark, JobSettings.under(tmp_path), writer_schemas=None)
+    expected = avro_log_decode(spark, rough_dir)
+    assert_same_rows(stacked(job.decoded.read(), job.quarantine.read()).select(*expected.columns), expected)
 
 
 def test_a_new_job_takes_over_the_offers_log_without_the_old_state(spark, settings, tmp_path):
@@ -199,7 +293,7 @@ def test_a_new_job_takes_over_the_offers_log_without_the_old_state(spark, settin
     fresh = replace(JobSettings.under(tmp_path / "new", partitions=3), output_dir=settings.output_dir)
     history = story.frames(spark)
     seed_from_history(Inbox(spark, fresh.inbox), history["bets"], history["rule_changes"], cut=story.seq)
-    offers = advance(OffersJob(spark, fresh, ShardLayout(shards=7)), story.event())
+    offers = advance(OffersJob(spark, fresh), story.event())
     assert sorted((row.event_seq, row.bet_id) for row in offers) == [(4, "a"), (4, "b"), (6, "a")]
 
 
@@ -237,13 +331,30 @@ def test_a_message_that_is_days_late_still_counts_in_its_windows(spark, settings
     assert [(row.offers, row.players) for row in sorted(windows)] == [(3, 2), (3, 2), (1, 1), (1, 1)]
 
 
-def test_each_resend_renews_the_window_and_old_payloads_are_forgotten(spark, settings):
+def test_each_resend_renews_the_window(spark, settings):
     job, story = ResendFilterJob(spark, settings), Story().event().event(match="m2")
     advance(job, story)
     for pause in (10, 10, 11):
         story.wait(minutes=pause).event().tables["match_events"][-1]["ts"] = story.tables["match_events"][0]["ts"]
     assert sorted(row.seq for row in advance(job, story)) == [1, 2, 5]
-    assert job.recent.read().count() == 1
+    assert job.last_copies.read().count() == 2
+
+
+@pytest.mark.parametrize("job_type", [ResendFilterJob, CooldownJob])
+def test_a_throttle_needs_no_slack_when_the_clock_runs_back_between_batches(spark, settings, job_type):
+    job, story = job_type(spark, settings), Story()
+    advance(job, story.event().message("p").wait(days=1).event(match="m2").message("q"))
+    rows = advance(job, story.wait(days=-1).event().message("p"))
+    passed = sorted(row.seq for row in rows if getattr(row, "sent", True))
+    assert passed == ([2, 4] if job_type is CooldownJob else [1, 3])
+
+
+@pytest.mark.parametrize("job_type", [AlignedFanOutJob, OverdueBetsJob])
+def test_a_job_that_waits_lists_the_rows_that_break_its_clock_slack(spark, settings, job_type):
+    job, story = job_type(spark, replace(settings, clock_slack=timedelta(seconds=5))), Story().bet("a").event()
+    advance(job, story)
+    advance(job, story.wait(seconds=-5).bet("tolerated").wait(seconds=-1).bet("late"))
+    assert_same_rows(job.late_rows.read().select("seq", "bet_id"), [(4, "late")])
 
 
 def test_a_capture_that_runs_again_repeats_neither_snapshot_nor_changes(spark, rough_dir, tmp_path):
@@ -263,8 +374,8 @@ def test_accepted_and_rejected_messages_add_up_to_the_input(spark, rough_dir, tm
 
 
 def test_every_rule_change_is_timed_and_tied_to_what_it_decided(spark, rough_dir):
-    timed = stream_rule_effect_delay(spark, rough_dir, live_edits=2)
+    timed = stream_rule_effect_delay(spark, rough_dir, rows_per_second=300)
     impact = run_sql(rough_dir, f"SELECT rule_seq, candidates, offers FROM ({statement('rule_version_impact')})")
     assert_same_rows(timed.select("rule_seq", "candidates", "offers"), impact)
-    assert timed.where("caught_up").count() == 2
+    assert timed.select("delay_seconds").distinct().count() >= 4
     assert timed.where("delay_seconds > 0 AND batch_rows > 0").count() == impact.num_rows

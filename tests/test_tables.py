@@ -2,15 +2,18 @@
 
 import shutil
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
+from touchline.folders import Folder
 from touchline.schemas import OFFER, TEXT, MissingTable, SchemaMismatch, merged, record
+from touchline.sinks.keyed_table import BUCKET_BYTES_SETTING, KeyedTable, PlainTable
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
-from touchline.sinks.tables import AppendLog, KeyedTable, SlotLog, SnapshotTable
+from touchline.sinks.tables import AppendLog, ForeignOutput, SlotLog, replace_table
 
 
 def test_a_batch_written_twice_is_stored_once_and_reads_as_plain_parquet(spark, tmp_path):
@@ -30,32 +33,106 @@ def test_the_recent_past_of_a_slot_log_is_read_without_its_older_batches(spark,
     assert all("batch_id=5" in path for path in log.read_from(7, last_batch_id=5).inputFiles())
 
 
+def test_a_second_writer_is_refused_the_batch_of_the_first(spark, tmp_path):
+    first, second = AppendLog(spark, tmp_path), AppendLog(spark, tmp_path)
+    first.claim("first")
+    second.claim("second")
+    first.write(spark.range(1), 0)
+    with pytest.raises(ForeignOutput, match="another job"):
+        second.write(spark.range(2), 0)
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
-    table = SnapshotTable(spark, tmp_path)
-    table.write(spark.range(2))
+    path = f"{tmp_path}/table"
+    replace_table(spark.range(2), path)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.write(spark.range(100).selectExpr("IF(id = 99, raise_error('disk on fire'), id) AS id"))
-    assert SnapshotTable(spark, tmp_path).read().count() == 2
-    assert table.replace(spark.range(3)).count() == 3
+        replace_table(spark.range(100).selectExpr("IF(id = 99, raise_error('disk on fire'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 2
+    assert replace_table(spark.range(3), path).count() == spark.read.parquet(path).count() == 3
+
+
+@pytest.fixture
+def small_buckets(spark):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES_SETTING, 16 * 1024)
+    return session
+
+
+def numbered(spark, start, end, salt=0):
+    return spark.range(start, end, numPartitions=1).selectExpr("id AS key", f"xxhash64(id, {salt}) AS value")
 
 
-def test_merges_hold_through_compaction_and_retention(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], "key string, value long", compact_after=2)
-    table.load(frame(spark, [("kept", -1), ("k0", -1)], table.schema))
-    expected = {"kept": -1, "k0": -1}
+@pytest.mark.parametrize("loaded", [2, 8000])
+def test_merges_hold_through_compaction_and_retention(small_buckets, tmp_path, loaded):
+    table = KeyedTable(small_buckets, tmp_path, ["key"], "key long, value long", compact_after=2)
+    table.load(numbered(small_buckets, 0, loaded))
+    expected = dict(table.read().collect())
     for batch_id in range(7):
         before = dict(expected)
-        changes = [(f"k{batch_id % 3}", batch_id, False), (f"k{(batch_id + 1) % 3}", None, True)]
-        table.merge(frame(spark, changes, table.changes.schema), batch_id)
+        changes = [(batch_id % 3, batch_id, False), ((batch_id + 1) % 3, None, True), (10 + batch_id, None, True)]
+        table.merge(frame(small_buckets, changes, table.changes.schema), batch_id)
         expected[changes[0][0]] = batch_id
-        expected.pop(changes[1][0], None)
+        for key, _, _ in changes[1:]:
+            expected.pop(key, None)
 
-    assert table.snapshots.batch_ids() == [-1, 1, 3, 5]
-    assert len(table.superseded()) == 6
+    assert len(table.superseded()) >= 7
     for path in table.superseded():
         shutil.rmtree(path)
     assert_same_rows(table.read(), list(expected.items()))
     assert_same_rows(table.read(before=6), list(before.items()))
+    assert_same_rows(table.lookup(numbered(small_buckets, 0, 20)), [row for row in expected.items() if row[0] < 20])
+
+
+def test_the_cost_of_a_batch_stays_flat_as_a_table_and_its_history_grow_tenfold(small_buckets, tmp_path, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+
+    def cost(scale):
+        path, batch = tmp_path / str(scale), numbered(small_buckets, 7, 8, salt=1)
+        table = KeyedTable(small_buckets, path, ["key"], batch.schema, compact_after=2)
+        table.load(numbered(small_buckets, 0, 8000 * scale))
+        for batch_id in range(2 * scale):
+            table.merge(batch, batch_id)
+        listed.clear()
+        files = set(path.rglob("part-*"))
+        read = table.lookup(batch, before=2 * scale).inputFiles()
+        table.merge(batch, 2 * scale)
+        bytes_read = sum(Folder(small_buckets, file).size() for file in read)
+        return len(read), len(set(path.rglob("part-*")) - files), len(listed), bytes_read < 32 * 1024
+
+    assert cost(1) == cost(10) == (2, 1, 0, True)
+
+
+def plain_rows(path):
+    return duckdb.sql(f"SELECT key, value FROM '{path}/bucket=*/*.parquet'").fetchall()
+
+
+def test_a_plain_table_shows_any_reader_its_current_rows_and_rewrites_only_touched_buckets(small_buckets, tmp_path):
+    table, expected = PlainTable(small_buckets, tmp_path, ["key"], "key long, value long"), {}
+    for batch_id, (start, end) in enumerate([(0, 10), (5, 2000), (7, 8), (1000, 20_000), (7, 8)]):
+        files, changes = set(tmp_path.glob("bucket=*/part-*")), numbered(small_buckets, start, end, batch_id)
+        table.merge(changes, batch_id)
+        expected |= dict(changes.collect())
+        assert_same_rows(plain_rows(tmp_path), list(expected.items()))
+        assert end - start > 1 or len(files) > len(set(tmp_path.glob("bucket=*/part-*")) - files) == 1
+
+
+def test_a_swap_that_was_interrupted_is_completed_by_the_retry(small_buckets, tmp_path, monkeypatch):
+    def opened():
+        return PlainTable(small_buckets, tmp_path, ["key"], "key long, value long")
+
+    def failing(folder, staged, name):
+        if (folder.path, name) == (str(tmp_path), "bucket=1"):
+            raise OSError("made-up loss of the machine")
+        publish(folder, staged, name)
+
+    opened().load(numbered(small_buckets, 0, 3000))
+    changes, publish = numbered(small_buckets, 0, 3000, salt=1), Folder.publish
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Folder, "publish", failing)
+        opened().merge(changes, 0)
+    opened().merge(changes, 0)
+    assert_same_rows(plain_rows(tmp_path), changes)
 
 
 def test_the_offers_table_must_exist_with_every_offer_field(spark, tmp_path):

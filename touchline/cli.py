@@ -20,24 +20,25 @@ from touchline.schemas import TABLES, MissingTable, SchemaMismatch
 from touchline.session import build_session
 from touchline.sinks.jdbc import JdbcOffersTable
 from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
-from touchline.sinks.tables import AppendLog
+from touchline.sinks.tables import AppendLog, ForeignOutput
 from touchline.sources.cdc import RULES_TABLE, CapturedTable
 from touchline.sources.csv_feed import PAYLOADS, read_feed_files
 from touchline.sources.inbox import Inbox
 from touchline.sources.jdbc import Database
 from touchline.sources.kafka import RECORDS_PER_BATCH, Broker
-from touchline.sources.tables import check_tables, read_table, read_tables
+from touchline.sources.tables import read_table, read_tables
 from touchline.streaming.bet_views import ExposureJob, OpenBetsChangelogJob, OverdueBetsJob
 from touchline.streaming.candidates import AlignedFanOutJob, FanOutJob
 from touchline.streaming.capture import ChangelogJob, MirrorJob
-from touchline.streaming.job import JobSettings, StreamJob, stop_after_batch
+from touchline.streaming.job import SERVICE_INTERVAL, JobSettings, StreamJob, stop_after_batch
 from touchline.streaming.landing import RAW_LOGS, landing_writer
 from touchline.streaming.live_rules import RuleTaggingJob
 from touchline.streaming.monitors import HeavyKeysJob, OfferWindowsJob
 from touchline.streaming.offers import OffersJob, seed_from_history
-from touchline.streaming.open_bets_state import ShardLayout
 from touchline.streaming.publishing import publishing_writer
 from touchline.streaming.raw_offers import AvroOffersJob, JsonOffersJob
+from touchline.streaming.rules_topic import RuleFollowerJob, RulePublisherJob
+from touchline.streaming.schema_recovery import AvroDecoderJob
 from touchline.streaming.sessions import SessionsJob
 from touchline.streaming.table_writer import DeadLetterJob, UpsertJob
 from touchline.streaming.throttles import CooldownJob, ResendFilterJob
@@ -50,6 +51,9 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "aligned-candidates": AlignedFanOutJob,
     "rule-tagging": RuleTaggingJob,
     "rules-capture": ChangelogJob,
+    "rules-publisher": RulePublisherJob,
+    "rules-follower": RuleFollowerJob,
+    "avro-decoder": AvroDecoderJob,
     "table-mirror": MirrorJob,
     "upsert": UpsertJob,
     "dead-letters": DeadLetterJob,
@@ -82,7 +86,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _load_feed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     lines = read_feed_files(spark, arguments.files, arguments.topic, arguments.first_seq)
-    log = load_feed(lines, arguments.topic, arguments.output, load_id=arguments.first_seq)
+    log = load_feed(lines, arguments.topic, arguments.output)
     print(f"The {arguments.topic} log holds {log.count()} records.")
     print(f"The next load can start at --first-seq {arguments.first_seq + lines.count()}.")
 
@@ -92,8 +96,8 @@ def _feed_inbox(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _create_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    check_tables(spark, arguments.data, "player_offers")
-    copy_as_offers_table(read_table(spark, arguments.data, "player_offers"), arguments.table)
+    rows = read_table(spark, arguments.data, "player_offers")
+    copy_as_offers_table(rows, arguments.table, plain=arguments.plain, constraints=dict(arguments.check))
 
 
 def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -102,7 +106,6 @@ def _show_table(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    check_tables(spark, arguments.data, *arguments.logs)
     logs = {name: read_table(spark, arguments.data, name) for name in arguments.logs}
     inbox = Inbox(spark, arguments.inbox)
     if (last := inbox.last_seq()) is not None and last >= arguments.through:
@@ -114,7 +117,6 @@ def _seed(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inbox, history = Inbox(spark, arguments.inbox), ("bets", "rule_changes")
     if inbox.last_seq() not in (None, arguments.cut):
         raise SystemExit("seed needs a new inbox")
-    check_tables(spark, arguments.data, *history)
     seed_from_history(inbox, *read_tables(spark, arguments.data, *history), arguments.cut)
 
 
@@ -140,18 +142,21 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
         return spark.read.parquet(required("snapshot"))
 
     job_type, options = STREAM_JOBS[arguments.job], {}
-    if issubclass(job_type, (OffersJob, FanOutJob, AlignedFanOutJob)):
-        busy_matches = dict.fromkeys(arguments.busy_match, arguments.shards)
-        options["layout"] = ShardLayout(arguments.shards, arguments.lanes, busy_matches)
     if job_type is UpsertJob or (issubclass(job_type, OffersJob) and arguments.table):
         target = required("table")
         options["table"] = JdbcOffersTable(database, target) if database else OffersTable(spark, target)
-    if job_type is AvroOffersJob:
-        options.update(writer_schemas=spark.read.parquet(required("writer_schemas")), schema_id=required("schema_id"))
+    if job_type in (AvroOffersJob, AvroDecoderJob, RuleFollowerJob):
+        options["writer_schemas"] = partial(spark.read.parquet, required("writer_schemas"))
+    if job_type in (AvroOffersJob, RulePublisherJob):
+        options["schema_id"] = required("schema_id")
     slack = timedelta(seconds=arguments.clock_slack)
     settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions, slack)
     job = job_type(spark, settings, **options)
-    if isinstance(job, (ChangelogJob, AvroOffersJob)):
+    if arguments.take_over:
+        if not isinstance(job, OffersJob):
+            raise SystemExit("only the offers jobs keep a ledger to take over from")
+        job.take_over(*read_tables(spark, arguments.take_over, "bets", "rule_changes"))
+    if isinstance(job, ChangelogJob) or (isinstance(job, AvroOffersJob) and (database or arguments.snapshot)):
         job.load_snapshot(snapshot(job.table if isinstance(job, ChangelogJob) else RULES_TABLE))
     return job
 
@@ -169,6 +174,8 @@ def _until_signalled(query: StreamingQuery) -> None:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", arguments.partitions)
     job = _stream_job(spark, arguments)
     if arguments.until_caught_up:
         job.catch_up()
@@ -222,6 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     table.set_defaults(action=_create_table)
     table.add_argument("--data", required=True)
     table.add_argument("--table", required=True)
+    table.add_argument("--plain", action="store_true", help="keep it readable as plain Parquet; upserts cost more")
+    table.add_argument("--check", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help="a constraint")
 
     show = commands.add_parser("show-table", help="show rows of an offers table")
     show.set_defaults(action=_show_table)
@@ -235,11 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--inbox", required=True)
     deliver.add_argument("--through", type=int, required=True, help="the highest seq to deliver")
 
-    seed = commands.add_parser("seed", help="start a new inbox with the open bets and rules of a stopped job")
+    seed = commands.add_parser("seed", help="start a new inbox with the open bets and rules of a past moment")
     seed.set_defaults(action=_seed)
     seed.add_argument("--data", required=True)
     seed.add_argument("--inbox", required=True)
-    seed.add_argument("--cut", type=int, required=True, help="the last seq that the stopped job processed")
+    seed.add_argument("--cut", type=int, required=True, help="the last seq that counts as history")
 
     land = commands.add_parser("land", help="land Kafka topics in an inbox until SIGINT or SIGTERM")
     land.set_defaults(action=_land)
@@ -270,13 +279,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--writer-schemas", help="Parquet table of the registered Avro schemas")
     stream.add_argument("--schema-id", type=int, help="the registered id of the offer's Avro schema")
     stream.add_argument("--clock-slack", type=float, default=1, help="seconds by which logged_at may run backwards")
-    stream.add_argument("--partitions", type=int, help="state partitions; fixed by the first run")
-    stream.add_argument("--shards", type=int, default=ShardLayout.shards, help="keys of the open-bets state")
-    stream.add_argument("--lanes", type=int, default=ShardLayout.lanes, help="shards per ordinary match")
-    stream.add_argument("--busy-match", action="append", default=[], help="a match to spread over all shards")
+    stream.add_argument("--partitions", type=int, help="shuffle partitions of each batch")
+    stream.add_argument("--take-over", metavar="DATA", help="continue --output from its ledger, with this history")
 
     for command in (publish, stream):
-        command.add_argument("--interval", default="1 second", help="time between looks for new input")
+        command.add_argument("--interval", default=SERVICE_INTERVAL, help="time between looks for new input")
     for command in (land, publish, stream):
         command.add_argument("--properties", type=_properties, default={}, help="JSON file of connection properties")
     return parser
@@ -292,5 +299,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
         arguments.action(build_session(arguments.master), arguments)
-    except (MissingTable, SchemaMismatch) as error:
+    except (ForeignOutput, MissingTable, SchemaMismatch) as error:
         raise SystemExit(f"touchline: {error}") from error

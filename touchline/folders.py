@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,12 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def child(self, name: str) -> "Folder":
+        """The folder of that name inside this one."""
+        folder = copy.copy(self)
+        folder.path = self / name
+        return folder
+
     def is_local(self) -> bool:
         """Whether the folder lies on a file system that is mounted on this machine."""
         return self._files.getUri().getScheme() == "file"
@@ -36,6 +43,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(path)]
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
     def publish(self, staged: str, name: str) -> None:
         """Give a fully written file or folder its final name, so that readers see all of it or none."""
         self.create()
@@ -50,14 +61,18 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file in one step."""
-        staged = self.staging_path()
-        stream = self._files.create(self._to_path(staged), False)
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file in a folder that nobody reads yet."""
+        stream = self._files.create(self._to_path(self / name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file in one step."""
+        staged = self.staging_path()
+        self.create_text(staged.removeprefix(self / ""), text)
         self.publish(staged, name)
 
     def staging_path(self) -> str:

@@ -12,6 +12,7 @@ PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "str
 # The written types that may fill a column of each Arrow type, as Avro's promotion of numbers allows.
 READABLE_AS = {
     "string": ("string",),
+    "bool": ("boolean",),
     "int32": ("int",),
     "int64": ("int", "long"),
     "double": ("int", "long", "float", "double"),

@@ -5,21 +5,33 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def _are_sent(opens_group: np.ndarray, clocks: np.ndarray, pause: int) -> np.ndarray:
+    """Jump from each sent message straight to the next, in all groups at once."""
+    group = np.cumsum(opens_group)
+    ranks = np.unique(np.append(clocks, clocks + pause), return_inverse=True)[1].reshape(2, -1)
+    # With the groups laid end to end on one axis, a jump past the end of one lands on the start of the next.
+    at, due = group * ranks.size + ranks
+    successor = np.searchsorted(np.maximum.accumulate(at), due)
+    is_sent, latest = np.append(opens_group, True), np.flatnonzero(opens_group)
+    while len(latest := successor[latest][~is_sent[successor[latest]]]):
+        is_sent[latest] = True
+    return is_sent[:-1]
 
 
 def walk(batches: Iterator[pa.RecordBatch], pause: int) -> Iterator[pa.RecordBatch]:
     """Add ``blocked_by`` to messages sorted by player, block and order; each block's first one is sent."""
-    group = sent_seq = due = None
-    for batch in batches:
-        blocked_by = []
-        messages = batch.select(["player_id", "block", "seq", "clock"]).to_pandas(use_threads=False)
-        for player, block, seq, clock in messages.itertuples(index=False, name=None):
-            if group == (player, block) and clock < due:
-                blocked_by.append(sent_seq)
-            else:
-                blocked_by.append(None)
-                group, sent_seq, due = (player, block), seq, clock + pause
-        yield batch.append_column("blocked_by", pa.array(blocked_by, pa.int64()))
+    carried = []
+    for batch in filter(len, batches):
+        messages = pa.Table.from_batches([*carried, batch.select(["player_id", "block", "seq", "clock"])])
+        players, blocks, seqs, clocks = messages.columns
+        differs = pc.or_(pc.not_equal(players[1:], players[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        is_sent = _are_sent(np.append(True, differs.to_numpy()), clocks.to_numpy(), pause)
+        last_sent = np.flatnonzero(is_sent)[np.cumsum(is_sent) - 1]
+        yield batch.append_column("blocked_by", pa.array(seqs.to_numpy()[last_sent], mask=is_sent)[len(carried) :])
+        carried = messages.take(last_sent[-1:]).to_batches()
 
 
 def ways_through(block: pd.DataFrame, pause: int) -> pd.DataFrame:

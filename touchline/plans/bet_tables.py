@@ -1,5 +1,7 @@
 """Batch jobs that keep tables derived from the bets log."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from touchline.operators.key_ranges import following, running_sum
 from touchline.operators.records import complete, stacked
 from touchline.schemas import BET, LONG, TEXT, merged, record
 from touchline.session import run_together, scratch_dir
-from touchline.sinks.tables import SnapshotTable
+from touchline.sinks.tables import SnapshotTable, replace_table
 from touchline.sources.tables import read_table
 
 
@@ -32,7 +34,24 @@ def bet_version_history(spark: SparkSession, data_dir: str, output_dir: str | No
         "logged_at AS from_time",
         "successor.logged_at AS to_time",
     )
-    return SnapshotTable(spark, f"{output_dir}/bet_versions").replace(history)
+    return replace_table(history, f"{output_dir}/bet_versions")
+
+
+class Load(NamedTuple):
+    """What identifies a load of bet changes. ``digest`` differs for different content."""
+
+    load_id: int
+    digest: str
+    highest_seq: int
+
+
+class _Merged(NamedTuple):
+    """A load within a version of the table, which forgot the bets that were closed up to ``forgot_through``."""
+
+    load_id: int
+    digest: str
+    version: int
+    forgot_through: int | None
 
 
 class LoadedOpenBets:
@@ -43,44 +62,60 @@ class LoadedOpenBets:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.versions = SnapshotTable(spark, path, merged(record(seq=LONG), BET, record(action=TEXT)))
+        self.versions = SnapshotTable(spark, path, merged(record(seq=LONG), BET, record(action=TEXT, load_id=LONG)))
 
     def read(self) -> DataFrame:
         """The latest change of every open bet."""
-        return self.versions.read().where(IS_OPEN).drop("action")
+        return self.versions.read().where(IS_OPEN).drop("action", "load_id")
+
+    def _history(self) -> list[_Merged]:
+        """The loads behind the latest version, in order."""
+        return [_Merged(*load) for load in self.versions.notes(self.versions.last_batch_id()).get("loads", [])]
 
-    def merge(self, load: DataFrame, load_id: int, lowest_seq_to_come: int | None = None) -> None:
-        """Merge a load of bet changes; ids must rise from load to load.
+    def merge(self, changes: DataFrame, load: Load, lowest_seq_to_come: int | None = None) -> None:
+        """Merge a load unless it is merged already. Loads are merged in the order of their ids.
 
+        If a load's content has changed, the table goes back to before it, and later loads must be merged again.
         A closed bet is remembered so that an older change in a later load cannot reopen it. Naming the
         lowest ``seq`` that later loads can hold lets the table forget the bets that were closed before it.
         """
-        stored = self.versions.read(before=load_id).withColumn("open_seq", F.expr(f"IF({IS_OPEN}, seq, NULL)"))
+        history = self._history()
+        may_forget = None if lowest_seq_to_come is None else min(lowest_seq_to_come, load.highest_seq)
+        if any((*done[:2], done.forgot_through) == (*load[:2], may_forget) for done in history):
+            return
+        earlier = [done for done in history if done.load_id < load.load_id]
+        stored = self.versions.read_batches([done.version for done in earlier[-1:]])
+        rows = self._after(stored, changes).withColumn("load_id", F.lit(load.load_id).cast("long"))
+        if may_forget is not None:
+            rows = rows.where(f"{IS_OPEN} OR action = 'deleted' OR seq > {may_forget}")
+        version = self.versions.last_batch_id() + 1
+        self.versions.write(rows, version, loads=[*earlier, _Merged(*load[:2], version, may_forget)])
+
+    @staticmethod
+    def _after(stored: DataFrame, load: DataFrame) -> DataFrame:
+        stored = stored.withColumn("open_seq", F.expr(f"IF({IS_OPEN}, seq, NULL)"))
         change = F.struct("seq", *(name for name in BET.names if name not in BET_KEY))
         action = f"""CASE WHEN NOT {IS_OPEN} THEN IF(open_seq IS NULL, 'none', 'deleted')
                           WHEN open_seq IS NULL THEN 'inserted'
                           ELSE IF(open_seq = seq, 'none', 'updated') END"""
-        version = (
+        return (
             stacked(stored, complete(load))
             .groupBy(*BET_KEY)
             .agg(F.max_by(change, "seq").alias("latest"), F.max("open_seq").alias("open_seq"))
             .select(*BET_KEY, "latest.*", "open_seq")
             .withColumn("action", F.expr(action))
         )
-        if lowest_seq_to_come is not None:
-            version = version.where(f"{IS_OPEN} OR action = 'deleted' OR seq > {lowest_seq_to_come}")
-        self.versions.write(version, load_id)
 
     def summary(self) -> DataFrame:
         """What each load inserted, updated and deleted, and the size of the table after it."""
-        load_ids = self.versions.batch_ids()
+        history = self._history()
         every_load = self.versions.spark.range(1).select(
-            F.explode(F.lit(load_ids).cast("array<bigint>")).alias("batch_id")
+            F.explode(F.lit([done.load_id for done in history]).cast("array<bigint>")).alias("load_id")
         )
         is_open = F.expr(IS_OPEN)
         return (
-            stacked(self.versions.read_batches(load_ids), every_load)
-            .groupBy(F.col("batch_id").alias("load_id"))
+            stacked(self.versions.read_batches([done.version for done in history]), every_load)
+            .groupBy("load_id")
             .agg(
                 *(F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated", "deleted")),
                 F.count_if(is_open).alias("open_bets"),
@@ -90,19 +125,24 @@ class LoadedOpenBets:
 
 
 def open_bets_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the bets log into a table of open bets week by week, and report what each week did to it."""
+    """Merge the bets log into a table of open bets week by week, and report what each week did to it.
+
+    A rerun merges only from the first week on whose content has changed.
+    """
     output_dir = output_dir or scratch_dir(spark, "weekly-loads")
     monday = F.unix_date(F.trunc(F.col("logged_at").cast("date"), "week"))
     changes = complete(read_table(spark, data_dir, "bets")).select("seq", *BET.names, monday.alias("week"))
+    digest = F.sum(F.xxhash64(*changes.columns).cast("decimal(20, 0)")).cast("string")
     loads, weeks = run_together(
         spark,
-        lambda: SnapshotTable(spark, f"{output_dir}/loads", partition_by=["week"]).replace(changes),
-        lambda: sorted(changes.groupBy("week").agg(F.min("seq"), F.max("seq")).collect()),
+        lambda: replace_table(changes, f"{output_dir}/loads", partition_by=["week"]),
+        lambda: sorted(changes.groupBy("week").agg(digest, F.max("seq"), F.min("seq")).collect()),
     )
 
     table = LoadedOpenBets(spark, f"{output_dir}/open_bets")
-    for index, (week, _, highest_seq) in enumerate(weeks):
-        lowest_to_come = min((lowest for _, lowest, _ in weeks[index + 1 :]), default=highest_seq)
-        table.merge(loads.where(F.col("week") == week).drop("week"), week, lowest_to_come)
+    for index, week in enumerate(weeks):
+        load = Load(*week[:3])
+        lowest_to_come = min((lowest for *_, lowest in weeks[index + 1 :]), default=load.highest_seq)
+        table.merge(loads.where(F.col("week") == load.load_id).drop("week"), load, lowest_to_come)
     summary = table.summary()
     return summary.select(F.date_from_unix_date("load_id").alias("week_start"), *summary.columns[1:])

@@ -7,28 +7,25 @@ from touchline.operators.offers import last_per_player, offers
 from touchline.schemas import OFFER_FIELDS, TABLES
 from touchline.session import cached, run_together, scratch_dir
 from touchline.sinks.keyed_log import keyed
-from touchline.sinks.tables import AppendLog, SnapshotTable
+from touchline.sinks.tables import AppendLog, replace_table
 from touchline.sources.cdc import RULES_TABLE, unusable
-from touchline.sources.csv_feed import PAYLOADS, read_feed_files, refused_lines, sound_records, typed_cells
+from touchline.sources.csv_feed import PAYLOADS, read_feed_files, refused_lines, routed_lines, typed_cells
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table, read_tables
 
 
-def load_feed(lines: DataFrame, topic: str, output_dir: str, load_id: int | None = None) -> DataFrame:
+def load_feed(lines: DataFrame, topic: str, output_dir: str) -> DataFrame:
     """Append a topic's sound lines to its log, keyed by their first field, and quarantine the others.
 
-    ``lines`` come from ``read_feed_files`` or a table of feed lines. A load that is given a ``load_id``
-    can be retried without being appended twice. Returns the whole log.
+    ``lines`` come from ``read_feed_files`` or a table of feed lines. A line whose ``seq`` was loaded before is left
+    out, so a load can be retried, or repeated once its input has grown. Returns the whole log.
     """
     spark, fields = lines.sparkSession, PAYLOADS[topic].names
     log = AppendLog(spark, f"{output_dir}/logs/{topic}")
     quarantine = AppendLog(spark, f"{output_dir}/refused_lines/{topic}")
-    records = keyed(sound_records(lines, topic), fields[0]).select("seq", "msg_key", *fields)
-    run_together(
-        spark,
-        lambda: log.write(records, load_id),
-        lambda: quarantine.write(refused_lines(lines, topic), load_id),
-    )
+    with routed_lines(lines, topic) as (sound, refused):
+        records = keyed(sound, fields[0]).select("seq", "msg_key", *fields)
+        run_together(spark, lambda: log.append_new(records), lambda: quarantine.append_new(refused))
     return log.read()
 
 
@@ -36,9 +33,10 @@ def feed_inbox(inbox: Inbox, path: str, topic: str, output_dir: str) -> None:
     """Deliver CSV files of bets or match events to a running job, after everything delivered so far."""
     first_seq = (inbox.last_seq() or 0) + 1
     lines = read_feed_files(inbox.spark, path, topic, first_seq)
-    AppendLog(inbox.spark, f"{output_dir}/refused_lines/{topic}").write(refused_lines(lines, topic), first_seq)
-    records = sound_records(lines, topic).withColumn("sent_at", F.col("logged_at")).select(*TABLES[topic].names)
-    inbox.deliver({topic: records}, through=first_seq + lines.count())
+    with routed_lines(lines, topic) as (sound, refused):
+        AppendLog(inbox.spark, f"{output_dir}/refused_lines/{topic}").append_new(refused)
+        records = sound.withColumn("sent_at", F.col("logged_at")).select(*TABLES[topic].names)
+        inbox.deliver({topic: records}, through=first_seq + lines.count())
 
 
 def feed_bets_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +55,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the lines that the loader must refuse, so that their sender can repair them."""
     output_dir = output_dir or scratch_dir(spark, "feed")
     refused = refused_lines(read_table(spark, data_dir, "feed_lines"), "bets", "match_events")
-    return SnapshotTable(spark, f"{output_dir}/line_quarantine").replace(refused)
+    return replace_table(refused, f"{output_dir}/line_quarantine")
 
 
 def schema_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +73,20 @@ def offers_from_feed_files(spark: SparkSession, data_dir: str, output_dir: str |
     lines, offer_rules, db_changes = read_tables(spark, data_dir, "feed_lines", "offer_rules", "db_changes")
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return SnapshotTable(spark, f"{output_dir}/{name}").replace(rows)
+        return replace_table(rows, f"{output_dir}/{name}")
 
-    with cached(RULES_TABLE.read(db_changes)) as envelopes:
+    with (
+        cached(RULES_TABLE.read(db_changes)) as envelopes,
+        routed_lines(lines, "bets") as (sound_bets, refused_bets),
+        routed_lines(lines, "match_events") as (sound_events, refused_events),
+    ):
         captured = RULES_TABLE.snapshot(offer_rules).union(RULES_TABLE.changelog(envelopes).distinct())
         bets, match_events, rule_changes, *_ = run_together(
             spark,
-            lambda: store("bets", sound_records(lines, "bets")),
-            lambda: store("match_events", sound_records(lines, "match_events")),
+            lambda: store("bets", sound_bets),
+            lambda: store("match_events", sound_events),
             lambda: store("rule_changes", captured),
-            lambda: store("line_quarantine", refused_lines(lines, "bets", "match_events")),
+            lambda: store("line_quarantine", refused_bets.union(refused_events)),
             lambda: store("envelope_quarantine", unusable(envelopes).distinct()),
         )
     log = store("offers", offers(bets, match_events, rule_changes))

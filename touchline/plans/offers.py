@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.offers import decisions, last_per_player, offers
 from touchline.operators.records import incomplete, stacked
 from touchline.session import run_together, scratch_dir
-from touchline.sinks.tables import SnapshotTable
-from touchline.sources.tables import check_tables, read_tables
+from touchline.sinks.tables import replace_table
+from touchline.sources.tables import read_tables
 
 INPUTS = ("bets", "match_events", "rule_changes")
 
@@ -14,19 +14,18 @@ INPUTS = ("bets", "match_events", "rule_changes")
 def offers_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the offers that each past event produced, with the bets and rules as they stood then.
 
-    Bets and events that hold a null go to ``quarantine`` beside ``offers``. A rerun replaces both.
+    Bets and events that hold a null are quarantined in ``incomplete_rows`` beside ``offers``. A rerun replaces
+    both, but never the offers log of a streaming job.
     """
     output_dir = output_dir or scratch_dir(spark, "backfill")
-    check_tables(spark, data_dir, *INPUTS)
     bets, match_events, rule_changes = read_tables(spark, data_dir, *INPUTS)
     refused = stacked(incomplete(bets, "bets"), incomplete(match_events, "match_events")).distinct()
-    log = SnapshotTable(spark, f"{output_dir}/offers")
-    run_together(
+    log, _ = run_together(
         spark,
-        lambda: log.write(offers(bets, match_events, rule_changes)),
-        lambda: SnapshotTable(spark, f"{output_dir}/quarantine").write(refused),
+        lambda: replace_table(offers(bets, match_events, rule_changes), f"{output_dir}/offers"),
+        lambda: replace_table(refused, f"{output_dir}/incomplete_rows"),
     )
-    return log.read()
+    return log
 
 
 def offers_replay_current_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,14 +35,14 @@ def offers_replay_current_rules(spark: SparkSession, data_dir: str, output_dir:
     """
     output_dir = output_dir or scratch_dir(spark, "replay")
     replayed = offers(*read_tables(spark, data_dir, *INPUTS), current_rules=True).drop("offered_at")
-    return SnapshotTable(spark, f"{output_dir}/replayed_offers").replace(replayed)
+    return replace_table(replayed, f"{output_dir}/replayed_offers")
 
 
 def decision_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write for every candidate whether it became an offer, or why it was dropped."""
     output_dir = output_dir or scratch_dir(spark, "audit")
     audit = decisions(*read_tables(spark, data_dir, *INPUTS))
-    return SnapshotTable(spark, f"{output_dir}/decisions").replace(audit)
+    return replace_table(audit, f"{output_dir}/decisions")
 
 
 def latest_offer_per_player(spark: SparkSession, data_dir: str) -> DataFrame:

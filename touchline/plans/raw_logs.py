@@ -10,7 +10,7 @@ from touchline.operators.records import complete, incomplete, latest_by_key, onc
 from touchline.schemas import BET
 from touchline.session import run_together, scratch_dir
 from touchline.sinks.keyed_log import as_avro_records, keyed, partitioned
-from touchline.sinks.tables import AppendLog, SnapshotTable
+from touchline.sinks.tables import AppendLog, replace_table
 from touchline.sources.avro_log import decode_avro
 from touchline.sources.cdc import RULES_TABLE, CapturedTable, unusable
 from touchline.sources.json_log import FIELDS, PAYLOADS, corrupt_records, decode_json
@@ -27,7 +27,7 @@ def log_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None
     def store(topic: str) -> DataFrame:
         sound = decoded.where((F.col("topic") == topic) & F.isnull("reason"))
         typed = sound.select("seq", "topic", "msg_key", "deleted", *PAYLOADS[topic].names)
-        return SnapshotTable(spark, f"{output_dir}/{topic}").replace(typed)
+        return replace_table(typed, f"{output_dir}/{topic}")
 
     tables = run_together(spark, *(partial(store, topic) for topic in PAYLOADS))
     return stacked(*tables).select("seq", "topic", "msg_key", "deleted", *FIELDS.names)
@@ -37,7 +37,7 @@ def corrupt_record_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     """Write the raw JSON records that cannot be decoded, with the reason. A rule delete is not one of them."""
     output_dir = output_dir or scratch_dir(spark, "decoded")
     corrupt = corrupt_records(decode_json(read_table(spark, data_dir, "topic_records"))).distinct()
-    return SnapshotTable(spark, f"{output_dir}/record_quarantine").replace(corrupt)
+    return replace_table(corrupt, f"{output_dir}/record_quarantine")
 
 
 def cdc_quarantine(
@@ -46,7 +46,7 @@ def cdc_quarantine(
     """Write the change records that may hide a lost rule edit: unreadable ones, and the table's unusable ones."""
     output_dir = output_dir or scratch_dir(spark, "decoded")
     refused = unusable(table.read(read_table(spark, data_dir, "db_changes"))).distinct()
-    return SnapshotTable(spark, f"{output_dir}/envelope_quarantine").replace(refused)
+    return replace_table(refused, f"{output_dir}/envelope_quarantine")
 
 
 def avro_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +58,15 @@ def avro_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def avro_log_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema_id: int = 1
 ) -> DataFrame:
-    """Append the bet changes to a framed Avro log keyed by bet; rows that hold a null go to quarantine."""
+    """Append the bet changes that it lacks to a framed Avro log keyed by bet; rows with a null go to quarantine."""
     output_dir = output_dir or scratch_dir(spark, "published")
     bets = read_table(spark, data_dir, "bets")
     records = as_avro_records(once(complete(bets)), BET, schema_id).select("seq", "msg_key", "msg_value")
     log = AppendLog(spark, f"{output_dir}/avro_bets")
     run_together(
         spark,
-        lambda: log.write(records),
-        lambda: AppendLog(spark, f"{output_dir}/unpublished_bets").write(incomplete(bets, "bets").distinct()),
+        lambda: log.append_new(records),
+        lambda: AppendLog(spark, f"{output_dir}/unpublished_bets").append_new(incomplete(bets, "bets").distinct()),
     )
     return log.read()
 
@@ -80,7 +80,7 @@ def bets_rekey_by_match(
     log = partitioned(keyed(changes, "event_id"), partitions).select(
         "seq", "msg_key", "key_position", "partition_no", "log_offset", *BET.names
     )
-    return SnapshotTable(spark, f"{output_dir}/bets_by_match", partition_by=["partition_no"]).replace(log)
+    return replace_table(log, f"{output_dir}/bets_by_match", partition_by=["partition_no"])
 
 
 def compact(records: DataFrame, topics: Sequence[str] = COMPACTED_TOPICS) -> DataFrame:
@@ -93,6 +93,6 @@ def compact(records: DataFrame, topics: Sequence[str] = COMPACTED_TOPICS) -> Dat
 def topic_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the raw JSON log compacted, one folder per topic, so that state can be restored quickly."""
     output_dir = output_dir or scratch_dir(spark, "compacted")
-    log = SnapshotTable(spark, f"{output_dir}/compacted_log", partition_by=["topic"])
+    compacted = compact(read_table(spark, data_dir, "topic_records"))
     # A folder name cannot tell an empty topic from a null one, and topics are never null.
-    return log.replace(compact(read_table(spark, data_dir, "topic_records"))).fillna({"topic": ""})
+    return replace_table(compacted, f"{output_dir}/compacted_log", partition_by=["topic"]).fillna({"topic": ""})

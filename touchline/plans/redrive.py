@@ -8,12 +8,10 @@ from touchline.operators.messages import UNREPAIRABLE_ERRORS, accepted, dead_let
 from touchline.operators.records import once, stacked
 from touchline.schemas import OFFER_FIELDS
 from touchline.session import run_together, scratch_dir
-from touchline.sinks.offers_table import OffersTable, copy_as_offers_table
-from touchline.sinks.tables import SnapshotTable
+from touchline.sinks.offers_table import copy_as_offers_table
+from touchline.sinks.tables import replace_table
 from touchline.sources.tables import read_tables
 
-_ACCEPTED_BATCH, _REPAIRED_BATCH = 0, 1
-
 
 def redrive_outcomes(messages: DataFrame, player_offers: DataFrame) -> DataFrame:
     """Each dead letter, repaired, with what sending it again does to the offers table.
@@ -43,23 +41,18 @@ def redrive_outcomes(messages: DataFrame, player_offers: DataFrame) -> DataFrame
 def dead_letter_redrive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the winning repairs into a copy of the offers table that holds the accepted messages.
 
-    What cannot be repaired stays in ``dead_letters``. A second run changes nothing. Returns the outcomes.
+    What cannot be repaired stays in ``dead_letters``. A second run applies only what is new. Returns the outcomes.
     """
     output_dir = output_dir or scratch_dir(spark, "redrive")
     messages, player_offers = read_tables(spark, data_dir, "offer_messages", "player_offers")
     lost = once(dead_letters(messages).where(F.col("error").isin(*UNREPAIRABLE_ERRORS)))
-
-    def table_with_accepted_messages() -> OffersTable:
-        table = copy_as_offers_table(player_offers, f"{output_dir}/player_offers")
-        table.upsert(accepted(messages), _ACCEPTED_BATCH, order=["seq"], time="logged_at")
-        return table
-
     table, outcomes, _ = run_together(
         spark,
-        table_with_accepted_messages,
-        lambda: SnapshotTable(spark, f"{output_dir}/outcomes").replace(redrive_outcomes(messages, player_offers)),
-        lambda: SnapshotTable(spark, f"{output_dir}/dead_letters").write(lost),
+        lambda: copy_as_offers_table(player_offers, f"{output_dir}/player_offers"),
+        lambda: replace_table(redrive_outcomes(messages, player_offers), f"{output_dir}/outcomes"),
+        lambda: replace_table(lost, f"{output_dir}/dead_letters"),
     )
-    winners = outcomes.where("outcome IN ('updated', 'inserted')")
-    table.upsert(winners, _REPAIRED_BATCH, order=["seq"], time="logged_at")
+    # The upsert covers all messages so far, so repeating it is harmless and every run takes a batch of its own.
+    written = stacked(accepted(messages), outcomes.where("outcome IN ('updated', 'inserted')"))
+    table.upsert(written, table.last_batch_id() + 1, order=["seq"], time="logged_at")
     return outcomes.drop("logged_at")

@@ -10,7 +10,7 @@ from touchline.operators.key_ranges import ranges_by, running_sum
 from touchline.operators.messages import delivered
 from touchline.operators.records import complete
 from touchline.session import materialize, scratch_dir
-from touchline.sinks.tables import SnapshotTable
+from touchline.sinks.tables import replace_table
 from touchline.sources.tables import read_table
 
 # Sketches of 2^14 slots have a standard error of about 0.8% and are exact for small counts.
@@ -33,9 +33,8 @@ def players_reached_between(sketches: DataFrame, first_day: date, last_day: date
 def approx_players_reached(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily sketches, and estimate each reward's players per day, trailing week and to date."""
     output_dir = output_dir or scratch_dir(spark, "reach")
-    sketches = SnapshotTable(spark, f"{output_dir}/daily_reach").replace(
-        daily_reach_sketches(read_table(spark, data_dir, "offer_messages"))
-    )
+    daily = daily_reach_sketches(read_table(spark, data_dir, "offer_messages"))
+    sketches = replace_table(daily, f"{output_dir}/daily_reach")
     days = Window.partitionBy("reward").orderBy(F.unix_date("offer_date"))
     spans = {"players_week": -6, "players_to_date": Window.unboundedPreceding}
     return sketches.select(

@@ -4,24 +4,31 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.operators.records import latest_by_key
+from touchline.operators.key_ranges import ranges_by, running_sum
+from touchline.operators.records import earliest_by_key
 from touchline.schemas import OFFER, OFFER_FIELDS, require_columns
-from touchline.sources.jdbc import Database
+from touchline.session import materialize
+from touchline.sources.jdbc import Database, RefusedWrite
 
 
-def upsert_statement(table: str, staging: str) -> str:
-    """Merge a staging table by player. Other columns keep their values or, in new rows, take their defaults."""
+def upsert_statement(table: str, staging: str, first: int, last: int) -> str:
+    """Merge a range of staged offers by player. Other columns keep their values or, in new rows, take defaults."""
     columns = ", ".join(OFFER_FIELDS)
     updates = ", ".join(f"{name} = excluded.{name}" for name in OFFER_FIELDS[1:])
-    insert = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
-    return f"{insert} ON CONFLICT (player_id) DO UPDATE SET {updates}"
+    return (
+        f"INSERT INTO {table} ({columns}) SELECT DISTINCT ON (player_id) {columns} FROM {staging} "
+        f"WHERE place BETWEEN {first} AND {last} ORDER BY player_id, place DESC "
+        f"ON CONFLICT (player_id) DO UPDATE SET {updates}"
+    )
 
 
 class JdbcOffersTable:
     """Upserts into an existing database table whose primary key is ``player_id``.
 
-    Executors load each batch into a staging table of its own, and one statement then merges it.
+    Executors load each batch into a staging table of its own, and one statement then merges it. If the database
+    refuses that, the batch is halved until the offers at fault stand alone, so each costs a few more statements.
     ``updated_at`` is left to the column's default, the database's clock.
     """
 
@@ -33,11 +40,36 @@ class JdbcOffersTable:
         """One row per player."""
         return self.database.read(self.table, "player_id")
 
-    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> None:
-        """Write each player's last offer by ``order``. A retried batch writes the same values again."""
+    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> DataFrame:
+        """Write each player's last offer by ``order`` that the database takes, and return those that it refused.
+
+        An offer that a later one of the same batch replaces may never be tried. A retry writes the same again.
+        """
+        distinct = earliest_by_key(offers, order, order)
+        numbered = materialize(ranges_by(offers, [], order).scan(distinct, place=running_sum(F.lit(1))))
+        unjudged = numbered.withColumn("error", F.lit(None).cast("string"))
         staging = f"touchline_{batch_id}_{uuid.uuid4().hex}"
         try:
-            self.database.create(staging, latest_by_key(offers, ["player_id"], order).select(*OFFER_FIELDS))
-            self.database.execute(upsert_statement(self.table, staging))
+            self.database.create(staging, unjudged.select("place", *OFFER_FIELDS, "error"))
+            self.database.execute(f"CREATE INDEX {staging}_place ON {staging} (place)")
+            if self._merge(staging, 1, numbered.count()):
+                return unjudged.limit(0)
+            errors = self.database.read(staging, "player_id").where("error IS NOT NULL").select("place", "error")
+            return numbered.join(materialize(errors), "place")
         finally:
             self.database.execute(f"DROP TABLE IF EXISTS {staging}")
+
+    def _merge(self, staging: str, first: int, last: int) -> bool:
+        """Merge a range of staged offers in order, note the errors, and tell whether it went in at one go."""
+        try:
+            self.database.execute(upsert_statement(self.table, staging, first, last))
+            return True
+        except RefusedWrite as refusal:
+            error = str(refusal)
+        if first >= last:
+            self.database.execute(f"UPDATE {staging} SET error = ? WHERE place = {first}", error)
+        else:
+            middle = (first + last) // 2
+            self._merge(staging, first, middle)
+            self._merge(staging, middle + 1, last)
+        return False

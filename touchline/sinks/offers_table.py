@@ -1,14 +1,19 @@
 """The table that holds each player's latest offer."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from touchline.folders import Folder
 from touchline.operators.offers import last_per_player
-from touchline.schemas import OFFER, OFFER_FIELDS, require_columns
-from touchline.sinks.tables import KeyedTable
+from touchline.schemas import OFFER, OFFER_FIELDS, MissingTable, require_columns
+from touchline.sinks.keyed_table import KeyedTable, PlainTable
+
+_DEFINITION = "_table.json"
 
 
 class OffersSink(Protocol):
@@ -17,8 +22,16 @@ class OffersSink(Protocol):
     def read(self) -> DataFrame:
         """One row per player."""
 
-    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> None:
-        """Write each player's last offer by ``order``; doing so again for a batch changes nothing."""
+    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> DataFrame:
+        """Write each player's last offer by ``order``; doing so again for a batch changes nothing.
+
+        Returns the offers that the table refused, with its ``error``. They stop no other offer.
+        """
+
+
+def _storage(folder: Folder, schema: StructType, plain: bool) -> KeyedTable | PlainTable:
+    others = [name for name in schema.names if name not in OFFER_FIELDS]
+    return (PlainTable if plain else KeyedTable)(folder.spark, folder.path, ["player_id"], schema, first_wins=others)
 
 
 class OffersTable:
@@ -28,32 +41,51 @@ class OffersTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["player_id"])
+        folder = Folder(spark, path)
+        if not folder.has(_DEFINITION):
+            raise MissingTable(f"no table is stored at {folder.path}")
+        definition = json.loads(folder.read_text(_DEFINITION))
+        self.table = _storage(folder, StructType.fromJson(definition["schema"]), definition["plain"])
+        self.constraints = definition["constraints"]
         require_columns(self.table.schema, OFFER, f"offers table {path}")
 
     def read(self) -> DataFrame:
         """One row per player."""
         return self.table.read()
 
+    def claim(self, writer: str) -> None:
+        """Name the writer of the upserts to come."""
+        self.table.claim(writer)
+
     def last_batch_id(self) -> int:
         """The number of the latest upsert, -1 before the first."""
         return self.table.last_batch_id()
 
-    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> None:
-        """Write each player's last offer by ``order``.
+    def upsert(self, offers: DataFrame, batch_id: int, order: Sequence[str], time: str) -> DataFrame:
+        """Write each player's last offer by ``order`` that meets the constraints, and return all that don't.
 
         Only the offer fields of a stored row change. So ``updated_at`` means first seen: a new player
         gets the ``time`` of their first offer, and a known player keeps theirs, even if it is null.
         """
-        latest = last_per_player(offers, order, time)
-        stored = self.table.lookup(offers, before=batch_id).select("player_id", F.struct("*").alias("stored"))
-        untouched = {name: F.col("stored")[name] for name in self.table.schema.names if name not in OFFER_FIELDS}
-        if "updated_at" in untouched:
-            untouched["updated_at"] = F.expr("IF(stored IS NULL, updated_at, stored.updated_at)")
-        self.table.merge(latest.join(stored, "player_id", "left").withColumns(untouched), batch_id)
+        broken = (F.when(~F.expr(test), f"violates constraint {name}") for name, test in self.constraints.items())
+        judged = offers.withColumn("error", F.coalesce(*broken, F.lit(None).cast("string")))
+        latest = last_per_player(judged.where("error IS NULL"), order, time).select(*OFFER_FIELDS, "updated_at")
+        unset = {f.name: F.lit(None).cast(f.dataType) for f in self.table.schema if f.name not in latest.columns}
+        self.table.merge(latest.withColumns(unset), batch_id)
+        return judged.where("error IS NOT NULL")
 
 
-def copy_as_offers_table(rows: DataFrame, path: str) -> OffersTable:
-    """Set up an offers table with the given rows and columns, unless one is there already, and open it."""
-    KeyedTable(rows.sparkSession, path, ["player_id"], rows.schema).load(rows)
+def copy_as_offers_table(
+    rows: DataFrame, path: str, *, plain: bool = False, constraints: Mapping[str, str] | None = None
+) -> OffersTable:
+    """Set up an offers table with the given rows and columns, unless one is there already, and open it.
+
+    Any Parquet reader can query a ``plain`` table, at the price of dearer upserts. ``constraints`` are named SQL
+    conditions that no offer written later may make false, like the CHECK constraints of a database.
+    """
+    folder = Folder(rows.sparkSession, path)
+    if not folder.has(_DEFINITION):
+        _storage(folder, rows.schema, plain).load(rows)
+        definition = {"schema": rows.schema.jsonValue(), "plain": plain, "constraints": dict(constraints or {})}
+        folder.write_text(_DEFINITION, json.dumps(definition))
     return OffersTable(rows.sparkSession, path)

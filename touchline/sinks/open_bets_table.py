@@ -1,20 +1,29 @@
-"""The stored table of open bets, for jobs whose state others want to query."""
+"""The stored table of open bets, which streaming jobs carry from batch to batch and others can query.
+
+A stream-stream join cannot stand in for it: bets are placed days before their match and never expire by time.
+Nor can Spark's state store, which ties a key to one task for good, while any match can turn hot at any moment.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.bets import BET_KEY, IS_OPEN, MATCH_KEY
+from touchline.operators.fanout import FanOut
 from touchline.operators.key_ranges import KeyRanges, ranges_by
 from touchline.operators.records import complete, latest_by_key
-from touchline.schemas import TABLES
-from touchline.sinks.tables import KeyedTable
+from touchline.schemas import BET, LONG, TABLES, merged, record
+from touchline.sinks.keyed_table import KeyedTable
+
+BET_CHANGE = merged(record(seq=LONG), BET)
+MAX_BROADCAST_EVENTS = 1_000_000
 
 
 class OpenBetsTable(KeyedTable):
-    """The latest change of every open bet, with the columns of the bets log."""
+    """The latest change of every open bet, bucketed by match, by default with the columns of the bets log."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, BET_KEY, TABLES["bets"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = TABLES["bets"]):
+        super().__init__(spark, path, BET_KEY, schema, bucket_by=MATCH_KEY)
 
     def apply(self, bets: DataFrame, batch_id: int) -> None:
         """Merge bet changes that follow all earlier batches in arrival order."""
@@ -24,5 +33,20 @@ class OpenBetsTable(KeyedTable):
     def on_matches(self, wanted: DataFrame, before: int | None = None, by_match: KeyRanges | None = None) -> DataFrame:
         """The open bets of the matches that occur in ``wanted``; a caller may know ``by_match`` already."""
         matches = wanted.select(*MATCH_KEY).distinct()
-        by_match = by_match or ranges_by(self.versions(before), MATCH_KEY)
-        return self.read(before, lambda rows: by_match.join(rows, matches, how="left_semi"))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return (by_match or ranges_by(rows, MATCH_KEY)).join(rows, matches, how="left_semi")
+
+        return self.read(before, narrow, near=wanted)
+
+    def fan_out(self, bets: DataFrame, match_events: DataFrame, event_count: int, batch_id: int) -> FanOut:
+        """Pair the ``event_count`` events of a batch with the bets held before it and the changes within it.
+
+        Hot and crowded matches are measured anew in every batch, so one that turns hot is spread at once.
+        """
+        held = self.versions(before=batch_id, near=match_events)
+        changes = held.select(*self.schema.names).union(complete(bets).select(*self.schema.names))
+        if event_count <= MAX_BROADCAST_EVENTS:
+            matches = match_events.select(F.xxhash64("event_id").alias("match"))
+            changes = changes.join(F.broadcast(matches), F.xxhash64("event_id") == F.col("match"), "left_semi")
+        return FanOut(changes, match_events)

@@ -1,11 +1,17 @@
-"""Parquet outputs that are written one numbered batch at a time.
+"""Parquet outputs that are safe to write again after a failure.
 
-A batch is written aside and then renamed to ``batch_id=<n>``. A failed write therefore shows nothing, a
-batch that is written again changes nothing, and no write removes or alters a file. Each output has one
-writer, and its file system must rename atomically, as Spark's streaming checkpoints also require.
+Everything is written aside and then renamed into place, so a failed write shows nothing and no write removes or
+alters a file. The file system must rename atomically, as Spark's streaming checkpoints also require.
+
+Logs and state take one numbered batch at a time, as ``batch_id=<n>``. Each batch names its writer: that writer's
+retry changes nothing, and anybody else's write under the same number is refused.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import threading
+import uuid
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Sequence
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +19,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.folders import Folder
-from touchline.operators.records import latest_by_key
-from touchline.schemas import FLAG, LONG, MissingTable, merged, record
+from touchline.schemas import LONG, MissingTable, merged, record
 
 # The id of what an output holds before a job's first batch.
 SNAPSHOT_BATCH = -1
+# The folder in which replaced files wait for retention. Parquet readers skip it.
+SUPERSEDED = "_superseded"
 
 _PREFIX = "batch_id="
+_NOTES = "_batch.json"
+_REPLACEABLE = "_replaceable"
+
+
+class ForeignOutput(RuntimeError):
+    """A location holds what another writer stored, so that writing there would lose or double rows."""
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make the rows all that any Parquet reader finds at the path, and return them as read back.
+
+    An earlier version moves to ``_superseded`` beside it. Anything that this function did not write is refused.
+    """
+    parent, _, name = str(path).rstrip("/").rpartition("/")
+    folder = Folder(rows.sparkSession, parent or ".")
+    table = folder.child(name)
+    if not table.has(_REPLACEABLE) and table.names():
+        raise ForeignOutput(f"{table.path} holds data that is not an earlier version of this table")
+    staged = Folder(rows.sparkSession, folder.staging_path())
+    rows.write.partitionBy(list(partition_by)).parquet(staged.path)
+    staged.create_text(_REPLACEABLE, "")
+    if folder.has(name):
+        folder.child(SUPERSEDED).publish(table.path, f"{name}-{uuid.uuid4().hex}")
+    folder.publish(staged.path, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
 
 
 @runtime_checkable
 class BatchedOutput(Protocol):
-    """Anything that remembers which batches were written to it."""
+    """Anything that remembers which batches were written to it, and by whom."""
+
+    def claim(self, writer: str) -> None:
+        """Name the writer of the batches to come."""
 
     def last_batch_id(self) -> int:
         """The number of the latest batch, -1 before the first."""
@@ -44,45 +79,76 @@ class _Batches:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._writer = ""
+        self._ids: list[int] | None = None
+        self._ids_lock = threading.Lock()
+
+    def claim(self, writer: str) -> None:
+        """Name the writer of the batches to come."""
+        self._writer, self._ids = writer, None
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored batches in rising order, optionally only those below ``before``."""
-        ids = (int(name.removeprefix(_PREFIX)) for name in self.folder.names() if name.startswith(_PREFIX))
-        return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
+    def batch_ids(self, before: int | None = None, after: int | None = None) -> list[int]:
+        """The numbers of the stored batches in rising order, optionally only those between two others.
+
+        What lies ``before`` its own batch the writer knows already, so for that the folder is listed only once.
+        """
+        with self._ids_lock:
+            if before is None or self._ids is None:
+                names = (name for name in self.folder.names() if name.startswith(_PREFIX))
+                self._ids = sorted(int(name.removeprefix(_PREFIX)) for name in names)
+            start = None if after is None else bisect_right(self._ids, after)
+            return self._ids[start : None if before is None else bisect_left(self._ids, before)]
 
     def last_batch_id(self) -> int:
         """The number of the latest batch, -1 before the first."""
         return max(self.batch_ids(), default=-1)
 
-    def batch_path(self, batch_id: int) -> str:
+    def batch(self, batch_id: int) -> Folder:
         """Where a batch lies."""
-        return self.folder / f"{_PREFIX}{batch_id}"
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch is stored."""
-        return self.folder.has(f"{_PREFIX}{batch_id}")
-
-    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Store the rows as the given batch unless it is stored already; by default as the next one."""
+        return self.folder.child(f"{_PREFIX}{batch_id}")
+
+    def notes(self, batch_id: int) -> dict:
+        """What was noted with a stored batch."""
+        batch = self.batch(batch_id)
+        return json.loads(batch.read_text(_NOTES)) if batch.has(_NOTES) else {}
+
+    def is_written(self, batch_id: int) -> bool:
+        """Whether this writer has stored the batch. Raises ``ForeignOutput`` if its place is taken."""
+        if self.folder.has(_REPLACEABLE):
+            raise ForeignOutput(f"{self.folder.path} holds a table that a batch job replaces")
+        if not self.folder.has(f"{_PREFIX}{batch_id}"):
+            return False
+        if batch_id != SNAPSHOT_BATCH and self.notes(batch_id).get("writer", self._writer) != self._writer:
+            raise ForeignOutput(f"{self.batch(batch_id).path} was written by another job or from other input")
+        return True
+
+    def write(self, rows: DataFrame, batch_id: int | None = None, **notes) -> None:
+        """Store the rows, with any notes, as the given batch unless that is done already; by default as the next."""
         self.schema = self.schema or rows.schema
         if batch_id is None:
             batch_id = self.last_batch_id() + 1
-        if not self.has_batch(batch_id):
-            staged = self.folder.staging_path()
-            rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(staged)
-            self.folder.publish(staged, f"{_PREFIX}{batch_id}")
+        if self.is_written(batch_id):
+            return
+        staged = Folder(self.spark, self.folder.staging_path())
+        rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(staged.path)
+        staged.create_text(_NOTES, json.dumps({"writer": self._writer, **notes}))
+        with self._ids_lock:
+            self.folder.publish(staged.path, f"{_PREFIX}{batch_id}")
+            if self._ids is not None:
+                insort(self._ids, batch_id)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch_id``."""
         reader = self.spark.read.option("basePath", self.folder.path)
+        paths = [self.batch(batch_id).path for batch_id in batch_ids]
         if self.schema:
             schema = merged(self.schema, record(batch_id=LONG))
             if not batch_ids:
                 return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-            return reader.schema(schema).parquet(*map(self.batch_path, batch_ids)).select(*schema.names)
+            return reader.schema(schema).parquet(*paths).select(*schema.names)
         if not batch_ids:
             raise MissingTable(f"no table is stored at {self.folder.path}")
-        return reader.parquet(*map(self.batch_path, batch_ids))
+        return reader.parquet(*paths)
 
 
 class AppendLog(_Batches):
@@ -92,6 +158,12 @@ class AppendLog(_Batches):
         """All rows, or those that were stored before the given batch."""
         return self.read_batches(self.batch_ids(before)).drop("batch_id")
 
+    def append_new(self, rows: DataFrame) -> None:
+        """Append the rows whose ``seq`` the log lacks, so that loading the same or a grown input doubles nothing."""
+        if stored := self.batch_ids():
+            rows = rows.join(self.read_batches(stored).select("seq"), "seq", "left_anti").select(*rows.columns)
+        self.write(rows, max(stored, default=-1) + 1)
+
 
 class SlotLog(AppendLog):
     """A log of rows with a time ``slot``, whose recent past can be read without opening its older batches.
@@ -121,96 +193,12 @@ class SlotLog(AppendLog):
 
 
 class SnapshotTable(_Batches):
-    """An output that every batch replaces as a whole."""
+    """A job's state of which a batch writes a whole new version, beside the old ones that a retry may need."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the one that was the latest before the given batch."""
         return self.read_batches(self.batch_ids(before)[-1:]).drop("batch_id")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store a new version and return it as read back."""
-        self.write(rows)
-        return self.read()
-
     def superseded(self) -> list[str]:
         """Folders that retention may remove: all but the latest version and the one a retry would read."""
-        return [self.batch_path(batch_id) for batch_id in self.batch_ids()[:-2]]
-
-
-class KeyedTable:
-    """A table with one row per key that takes inserts, updates and deletes, batch by batch.
-
-    A merge stores only the changed rows, so that its cost follows the batch and not the table. Once
-    ``compact_after`` merges have gathered, they are folded into a new snapshot.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | str | None = None,
-        compact_after: int = 16,
-    ):
-        self.keys = list(keys)
-        self.compact_after = compact_after
-        self.snapshots = SnapshotTable(spark, f"{path}/snapshots", schema)
-        self.schema = self.snapshots.schema = self.snapshots.schema or self.snapshots.read().schema
-        self.changes = AppendLog(spark, f"{path}/changes", merged(self.schema, record(deleted=FLAG)))
-
-    def load(self, rows: DataFrame) -> None:
-        """Store the rows that the table holds before its first merge; later calls change nothing."""
-        self.snapshots.write(rows, SNAPSHOT_BATCH)
-
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one row per key: it replaces the stored row, or removes it where ``deleted`` is true."""
-        if "deleted" not in changes.columns:
-            changes = changes.withColumn("deleted", F.lit(False))
-        self.changes.write(changes, batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self.compact_after:
-            self.snapshots.write(self.read(batch_id + 1), batch_id)
-
-    def last_batch_id(self) -> int:
-        """The number of the latest merge, -1 before the first."""
-        return max(self.snapshots.last_batch_id(), self.changes.last_batch_id())
-
-    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table now, or as it stood before the given batch.
-
-        ``narrow`` selects rows by their key before versions are resolved, which saves that work for all
-        other keys.
-        """
-        snapshot_ids, change_ids = self._parts(before)
-        if snapshot_ids and change_ids and not narrow:
-            # While the changes are small enough for Spark to broadcast, the snapshot is not shuffled.
-            changes = self.changes.read_batches(change_ids)
-            untouched = self.snapshots.read(before).join(changes, self.keys, "left_anti")
-            return self._resolved(changes).unionByName(untouched)
-        versions = narrow(self.versions(before)) if narrow else self.versions(before)
-        return self._resolved(versions) if change_ids else versions.select(*self.schema.names)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The stored rows behind ``read``, outdated and deleted ones included. They are cheap to count or sample."""
-        snapshot_ids, change_ids = self._parts(before)
-        snapshot = self.snapshots.read_batches(snapshot_ids).withColumn("deleted", F.lit(False))
-        return self.changes.read_batches(change_ids).unionByName(snapshot) if change_ids else snapshot
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        return self.read(before, lambda rows: rows.join(keys, self.keys, "left_semi"))
-
-    def superseded(self) -> list[str]:
-        """Folders that retention may remove: those that neither a reader nor a retried batch needs."""
-        kept = self.snapshots.batch_ids()[-2:]
-        folded = self.changes.batch_ids(before=kept[0] + 1) if len(kept) == 2 else []
-        return self.snapshots.superseded() + [self.changes.batch_path(batch_id) for batch_id in folded]
-
-    def _resolved(self, versions: DataFrame) -> DataFrame:
-        return latest_by_key(versions, self.keys, ["batch_id"]).where("NOT deleted").select(*self.schema.names)
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the merges that came after it."""
-        snapshot_ids = self.snapshots.batch_ids(before)[-1:]
-        newest = max(snapshot_ids, default=-1)
-        return snapshot_ids, [batch_id for batch_id in self.changes.batch_ids(before) if batch_id > newest]
+        return [self.batch(batch_id).path for batch_id in self.batch_ids()[:-2]]

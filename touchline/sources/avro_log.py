@@ -4,41 +4,61 @@ Writer schemas come from a table and fields are matched by name, so a producer c
 adds, reorders or narrows fields without any change here.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.operators.avro_records import with_avro_fields
 from touchline.operators.lookups import look_up
 from touchline.operators.records import has_no_null
-from touchline.schemas import BET, MATCH_EVENT, merged
+from touchline.schemas import BET, MATCH_EVENT, RULE, merged
 
 FIELDS = merged(BET, MATCH_EVENT)
+RULES_TOPIC = "rules"
 
 _IS_FRAMED = "length(msg_value) >= 5 AND substring(msg_value, 1, 1) = X'00'"
 FRAME_SCHEMA_ID = f"IF({_IS_FRAMED}, bigint(conv(hex(substring(msg_value, 2, 4)), 16, 10)), NULL)"
 
 
-def decode_avro(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
-    """Add each record's ``outcome`` and, if that is ``ok``, the fields of its topic.
-
-    Topic ``bets`` holds bet changes and any other holds match events. The other outcomes, in the order
-    tested, are ``null_value``, ``bad_frame``, ``unknown_schema``, ``bad_body`` and ``bad_field``.
-    """
+def _decoded(records: DataFrame, writer_schemas: DataFrame, fields: StructType, is_complete: Column) -> DataFrame:
     frames = records.withColumn("schema_id", F.expr(f"coalesce({FRAME_SCHEMA_ID}, -1)"))
     described = look_up(frames, writer_schemas.select("schema_id", "schema_json"), "schema_id", spread_by="seq")
-
-    is_bet = F.col("topic") == "bets"
     outcome = (
         F.when(F.isnull("msg_value"), "null_value")
         .when(~F.expr(_IS_FRAMED), "bad_frame")
         .when(~F.col("known_schema"), "unknown_schema")
         .when(~F.col("sound_body"), "bad_body")
-        .when(F.when(is_bet, has_no_null(BET.names)).otherwise(has_no_null(MATCH_EVENT.names)), "ok")
+        .when(is_complete, "ok")
         .otherwise("bad_field")
     )
+    return with_avro_fields(described, fields).withColumn("outcome", outcome)
+
+
+def decode_avro(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
+    """Add each record's ``outcome`` and, if that is ``ok``, the fields of its topic.
+
+    Topic ``bets`` holds bet changes and any other holds match events. The other outcomes, in the order
+    tested, are ``null_value``, ``bad_frame``, ``unknown_schema``, ``bad_body`` and ``bad_field``.
+    """
+    is_bet = F.col("topic") == "bets"
+    is_complete = F.when(is_bet, has_no_null(BET.names)).otherwise(has_no_null(MATCH_EVENT.names))
     fields = []
     for name in FIELDS.names:
         in_topic = F.when(is_bet, name in BET.names).otherwise(name in MATCH_EVENT.names)
         fields.append(F.when((F.col("outcome") == "ok") & in_topic, F.col(name)).alias(name))
-    decoded = with_avro_fields(described, FIELDS).withColumn("outcome", outcome)
-    return decoded.select(*records.columns, "outcome", *fields)
+    return _decoded(records, writer_schemas, FIELDS, is_complete).select(*records.columns, "outcome", *fields)
+
+
+def decode_avro_rules(records: DataFrame, writer_schemas: DataFrame) -> DataFrame:
+    """Add to records of the rules topic the ``outcome`` and, if that is ``ok``, the columns of a rule change.
+
+    A null value under a key is no fault here: it deletes that key's rule.
+    """
+    is_delete = F.isnull("msg_value") & F.isnotnull("msg_key")
+    return _decoded(records, writer_schemas, RULE, has_no_null(RULE.names)).select(
+        *records.columns,
+        F.when(is_delete, "ok").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(is_delete, "d").otherwise("u").alias("op"),
+        F.when(is_delete, F.col("msg_key")).otherwise(F.col("event_type")).alias("event_type"),
+        *RULE.names[1:],
+    )

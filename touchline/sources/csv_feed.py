@@ -4,6 +4,9 @@ Feeds know no quoting: a comma always separates, and text is kept exactly as wri
 file is its header whatever it holds. Spark's CSV reader differs on all of these, so lines are read as text.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from touchline.functions.text_cells import cast_cell, split_cells
 from touchline.operators.key_ranges import first_known, ranges_by_each, running_sum
 from touchline.operators.records import computed_once, stacked
 from touchline.schemas import BET, MATCH_EVENT, RULE_DRAFT, TEXT
-from touchline.session import materialize
+from touchline.session import cached, materialize
 
 PAYLOADS = {"bets": BET, "match_events": MATCH_EVENT, "rule_drafts": RULE_DRAFT}
 
@@ -82,15 +85,31 @@ def parse_lines(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def _sound(parsed: DataFrame, topic: str) -> DataFrame:
+    return parsed.where("reason IS NULL").select("seq", *PAYLOADS[topic].names, "logged_at")
+
+
+def _refused(parsed: DataFrame) -> DataFrame:
+    columns = ("seq", "topic", "file_name", "line_no", "line_text", "reason", "bad_field")
+    return parsed.where("reason IS NOT NULL").select(*columns)
+
+
 def sound_records(lines: DataFrame, topic: str) -> DataFrame:
     """The topic's sound lines as a typed log."""
-    return parse_lines(lines, topic).where("reason IS NULL").select("seq", *PAYLOADS[topic].names, "logged_at")
+    return _sound(parse_lines(lines, topic), topic)
 
 
 def refused_lines(lines: DataFrame, *topics: str) -> DataFrame:
     """The lines of the topics that cannot be loaded, with their place and the reason."""
-    columns = ("seq", "topic", "file_name", "line_no", "line_text", "reason", "bad_field")
-    return stacked(*(parse_lines(lines, topic).where("reason IS NOT NULL").select(*columns) for topic in topics))
+    return stacked(*(_refused(parse_lines(lines, topic)) for topic in topics))
+
+
+@contextmanager
+def routed_lines(lines: DataFrame, topic: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``sound_records`` and ``refused_lines`` for a ``with`` block, in which each line is parsed only once."""
+    parsed = parse_lines(lines, topic).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    with cached(parsed):
+        yield _sound(parsed, topic), _refused(parsed)
 
 
 def typed_cells(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ share one listing of the folder, so a micro-batch always holds whole deliveries:
 another, and the copies of a record travel together.
 """
 
+import json
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ class Inbox:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._receipts = self.folder.child("_log/receipts")
 
     def streams(self, logs: Sequence[str]) -> dict[str, DataFrame]:
         """One stream per log under its declared schema, from the first delivery on a job's first run."""
@@ -37,6 +40,17 @@ class Inbox:
         files = self.spark.readStream.schema(schema).parquet(self.folder.path)
         return {name: files.where(F.col("log") == name).select(*TABLES[name].names) for name in logs}
 
+    def read(self, log: str) -> DataFrame:
+        """The delivered rows of one log, each with the end of its delivery as ``through``."""
+        self.folder.create()
+        files = self.spark.read.schema(merged(TABLES[log], record(through=LONG, log=TEXT))).parquet(self.folder.path)
+        return files.where(F.col("log") == log).drop("log")
+
+    def receipts(self) -> DataFrame:
+        """Each delivery's ``through`` and the moment it was ``delivered_at``, in epoch seconds."""
+        self._receipts.create()
+        return self.spark.read.schema("through long, delivered_at double").json(self._receipts.path)
+
     def last_seq(self) -> int | None:
         """Where the latest delivery ends; None before the first."""
         return max(_ends(self.folder), default=None)
@@ -71,4 +85,6 @@ class Inbox:
 
     def release(self, staged: str, through: int) -> None:
         """Let jobs see a staged delivery."""
+        receipt = json.dumps({"through": through, "delivered_at": time.time()})
         self.folder.publish(staged, f"{_PREFIX}{through}")
+        self._receipts.write_text(f"{through}.json", receipt)

@@ -4,9 +4,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _DIGEST_PREFIXES = 16**4
+# The SQLSTATE classes that blame the data: data exceptions, broken constraints, check options and raising triggers.
+_REFUSALS = ("22", "23", "44", "P0")
+
+
+class RefusedWrite(ValueError):
+    """The database refused a statement for the values that it would write."""
 
 
 def key_slices(key: str, count: int) -> list[str]:
@@ -38,14 +46,23 @@ class Database:
         """Store the rows as a new table."""
         rows.write.option("numPartitions", self.connections).jdbc(self.url, table, properties=dict(self.properties))
 
-    def execute(self, statement: str) -> None:
-        """Run one statement that returns no rows."""
+    def execute(self, statement: str, *parameters: str) -> None:
+        """Run one statement that returns no rows. Raises ``RefusedWrite`` if the data is at fault."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            prepared = connection.prepareStatement(statement)
+            for number, value in enumerate(parameters, start=1):
+                prepared.setString(number, value)
+            prepared.executeUpdate()
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            is_sql_error = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+            if is_sql_error and (cause.getSQLState() or "").startswith(_REFUSALS):
+                raise RefusedWrite(cause.toString()) from error
+            raise
         finally:
             connection.close()

@@ -21,15 +21,18 @@ def _catalog_name(data_dir: str, name: str) -> str | None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table under its declared schema. Columns that aren't declared are ignored."""
-    if table := _catalog_name(data_dir, name):
-        return spark.table(table).to(TABLES[name])
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The named table under its declared schema. Columns that aren't declared are ignored.
+
+    Raises ``MissingTable``, or ``SchemaMismatch`` for an absent or mistyped column, which would read as all null.
+    """
+    stored = stored_table(spark, data_dir, name)
+    require_columns(stored.schema, TABLES[name], f"{name} in {data_dir}")
+    return stored.select(*TABLES[name].names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,10 +46,3 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stored_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     """The columns that the named table really has."""
     return stored_table(spark, data_dir, name).schema
-
-
-def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Fail before any work is done if a table lacks a declared column, which would read as all null."""
-    schemas = run_together(spark, *(partial(stored_schema, spark, data_dir, name) for name in names))
-    for name, schema in zip(names, schemas):
-        require_columns(schema, TABLES[name], f"{name} in {data_dir}")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros, from_epoch_micros, micros
@@ -13,9 +13,10 @@ from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.schemas import TABLES, TEXT, merged, record
 from touchline.session import run_together
 from touchline.sinks.keyed_log import keyed
+from touchline.sinks.keyed_table import KeyedTable
 from touchline.sinks.open_bets_table import OpenBetsTable
-from touchline.sinks.tables import AppendLog, KeyedTable, SnapshotTable
-from touchline.streaming.job import JobSettings, StreamJob
+from touchline.sinks.tables import AppendLog, SnapshotTable
+from touchline.streaming.job import JobSettings, StreamJob, WaitingJob
 from touchline.streaming.replay import replay_tables
 
 SETTLE_WITHIN = timedelta(hours=6)
@@ -98,7 +99,7 @@ class ExposureJob(StreamJob):
         return self.exposure.read()
 
 
-class OverdueBetsJob(StreamJob):
+class OverdueBetsJob(WaitingJob):
     """Raises one alert per bet that is still open ``settle_within`` after its match's first FULL_TIME.
 
     Time is the logs' own ``logged_at``. A deadline falls due once no row from before it can still arrive,
@@ -113,6 +114,7 @@ class OverdueBetsJob(StreamJob):
         self.open_bets = OpenBetsTable(spark, self.state / "open_bets")
         self.recent = SnapshotTable(spark, self.state / "recent", merged(TABLES["bets"], record(event_type=TEXT)))
         self.deadlines = KeyedTable(spark, self.state / "deadlines", MATCH_KEY, "event_id string, due long")
+        self.pending = SnapshotTable(spark, self.state / "pending_deadlines", self.deadlines.schema)
         self.alerts = AppendLog(
             spark,
             self.output / "overdue_bets",
@@ -125,14 +127,20 @@ class OverdueBetsJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         logged = epoch_micros("logged_at")
         rows = stacked(batch, self.recent.read(before=batch_id).withColumn("seen_before", logged))
-        was_newest, newest = rows.agg(F.max("seen_before"), F.max(logged)).first()
+        oldest_new = F.min(F.when(F.isnull("seen_before"), logged))
+        was_newest, newest, oldest = rows.agg(F.max("seen_before"), F.max(logged), oldest_new).first()
         if newest is None:
             return
+        self.report_late(batch, oldest, was_newest, batch_id)
         frontier = newest - micros(self.settings.clock_slack)
 
         def raise_alerts() -> None:
-            self._note_deadlines(batch, batch_id)
-            self._alert(rows, self._is_pending(was_newest) & (F.col("due") < frontier), batch_id)
+            pending = stacked(self._new_deadlines(batch, batch_id), self.pending.read(before=batch_id))
+            run_together(
+                self.spark,
+                lambda: self._alert(rows, pending.where(F.col("due") < frontier), batch_id),
+                lambda: self.pending.write(pending.where(F.col("due") >= frontier), batch_id),
+            )
 
         def fold_settled_rows() -> None:
             is_recent = F.col("seq") >= rows.where(logged >= frontier).agg(F.min("seq")).first()[0]
@@ -145,20 +153,16 @@ class OverdueBetsJob(StreamJob):
 
         run_together(self.spark, raise_alerts, fold_settled_rows)
 
-    def _is_pending(self, newest: int | None) -> Column:
-        """The deadlines that had not fallen due when the newest row seen was logged at ``newest``."""
-        return F.lit(True) if newest is None else F.col("due") >= newest - micros(self.settings.clock_slack)
-
-    def _note_deadlines(self, batch: DataFrame, batch_id: int) -> None:
+    def _new_deadlines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         ends = batch.where("event_type = 'FULL_TIME'")
         due = F.min_by(epoch_micros("logged_at"), "seq") + micros(self.settle_within)
         announced = ends.groupBy("event_id").agg(due.alias("due"))
         known = self.deadlines.lookup(ends, before=batch_id)
         self.deadlines.merge(announced.join(known, "event_id", "left_anti"), batch_id)
+        return self.deadlines.changes.read_batches([batch_id]).select("event_id", "due")
 
-    def _alert(self, recent: DataFrame, is_due: Column, batch_id: int) -> None:
-        due = self.deadlines.read(before=batch_id + 1, narrow=lambda deadlines: deadlines.where(is_due))
-        by_match = ranges_by(stacked(recent, self.open_bets.versions(before=batch_id)), MATCH_KEY)
+    def _alert(self, recent: DataFrame, due: DataFrame, batch_id: int) -> None:
+        by_match = ranges_by(stacked(recent, self.open_bets.versions(before=batch_id, near=due)), MATCH_KEY)
         changes = stacked(recent.where("bet_id IS NOT NULL"), self.open_bets.on_matches(due, batch_id, by_match))
         in_time = by_match.join(changes, due, epoch_micros("logged_at") <= F.col("due"))
         overdue = latest_by_key(in_time, BET_KEY).where(IS_OPEN).withColumnRenamed("seq", "bet_seq")
@@ -168,7 +172,7 @@ class OverdueBetsJob(StreamJob):
         batch_id, recent = self._final_batch_id(), self.recent.read()
         newest = recent.agg(F.max(epoch_micros("logged_at"))).first()[0]
         if newest is not None:
-            self._alert(recent, self._is_pending(newest) & (F.col("due") <= newest), batch_id)
+            self._alert(recent, self.pending.read().where(F.col("due") <= newest), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from touchline.functions.clock import epoch_micros, epoch_millis, micros
 from touchline.operators.bets import IS_OPEN, MATCH_KEY
-from touchline.operators.fanout import as_triggers
+from touchline.operators.fanout import FanOut
 from touchline.operators.key_ranges import ranges_by, running_max
 from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.operators.spans import Span, crowded_keys, join_in_blocks, looking_back
 from touchline.session import cached, run_together
+from touchline.sinks.open_bets_table import BET_CHANGE, OpenBetsTable
 from touchline.sinks.tables import AppendLog, SnapshotTable
-from touchline.streaming.job import JobSettings, StreamJob, bundle, computed, part
-from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
-from touchline.streaming.replay import Replay
+from touchline.streaming.job import JobSettings, StreamJob, WaitingJob, bundle, computed, part
+from touchline.streaming.replay import replay_tables
 
 WAIT = timedelta(seconds=5)
 
@@ -31,23 +31,28 @@ class FanOutJob(StreamJob):
 
     logs = ("bets", "match_events")
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None):
+    def __init__(self, spark: SparkSession, settings: JobSettings):
         super().__init__(spark, settings)
-        self.open_bets = OpenBetsState(self.state, layout)
+        self.open_bets = OpenBetsTable(spark, self.state / "open_bets", BET_CHANGE)
         self.candidates = AppendLog(spark, self.output / "candidates", f"{_CANDIDATE}, reward string")
 
     def transform(self, bets: DataFrame, match_events: DataFrame) -> DataFrame:
-        return self.open_bets.expand(bets, match_events)
+        return bundle(changes=complete(bets), events=complete(match_events))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with computed(batch):
-            self.candidates.write(self.open_bets.candidates(batch).withColumn("reward", F.lit("")), batch_id)
+        def publish() -> None:
+            fan_out = self.open_bets.fan_out(part(batch, "changes"), part(batch, "events"), sizes["events"], batch_id)
+            self.candidates.write(fan_out.candidates().withColumn("reward", F.lit("")), batch_id)
+
+        with computed(batch) as sizes:
+            steps = {"events": publish, "changes": lambda: self.open_bets.apply(part(batch, "changes"), batch_id)}
+            run_together(self.spark, *(step for name, step in steps.items() if sizes[name]))
 
     def result(self) -> DataFrame:
         return self.candidates.read()
 
 
-class AlignedFanOutJob(StreamJob):
+class AlignedFanOutJob(WaitingJob):
     """Holds each event for ``wait``, so that it doesn't overtake bet changes that were sent before it.
 
     While an event is held, the job gathers its *sightings*: the bets that were open when it arrived, and
@@ -57,12 +62,10 @@ class AlignedFanOutJob(StreamJob):
 
     logs = ("bets", "match_events")
 
-    def __init__(
-        self, spark: SparkSession, settings: JobSettings, layout: ShardLayout | None = None, wait: timedelta = WAIT
-    ):
+    def __init__(self, spark: SparkSession, settings: JobSettings, wait: timedelta = WAIT):
         super().__init__(spark, settings)
         self.wait = wait
-        self.open_bets = OpenBetsState(self.state, layout)
+        self.open_bets = OpenBetsTable(spark, self.state / "open_bets", BET_CHANGE)
         self.candidates = AppendLog(spark, self.output / "candidates", f"{_CANDIDATE}, waited boolean")
         # Held events are the rows without a bet; the others are their sightings.
         self.held = SnapshotTable(
@@ -70,29 +73,35 @@ class AlignedFanOutJob(StreamJob):
         )
 
     def transform(self, bets: DataFrame, match_events: DataFrame) -> DataFrame:
-        expanded = self.open_bets.expand(bets, match_events)
-        return bundle(expanded=expanded, events=as_triggers(match_events), changes=complete(bets).drop("market"))
+        return bundle(changes=complete(bets), events=complete(match_events))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with computed(batch) as sizes:
-            if sizes["events"] or sizes["changes"]:
-                self._hold_or_release(batch, batch_id)
+        logged = epoch_micros("coalesce(events.logged_at, changes.logged_at)")
+        with computed(batch, oldest=F.min(logged), newest=F.max(logged)) as figures:
+            if figures["newest"] is None:
+                return
+            changes, events = part(batch, "changes"), part(batch, "events")
+            earlier = [self.held.notes(last)["newest"] for last in self.held.batch_ids(before=batch_id)[-1:]]
+            fan_out = self.open_bets.fan_out(changes, events, figures["events"], batch_id)
+            run_together(
+                self.spark,
+                lambda: self._hold_or_release(fan_out, changes, max([figures["newest"], *earlier]), batch_id),
+                lambda: self.open_bets.apply(changes, batch_id),
+            )
+            self.report_late(stacked(changes, events), figures["oldest"], max(earlier, default=None), batch_id)
 
-    def _hold_or_release(self, batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max(epoch_micros("coalesce(events.event_time, changes.logged_at)"))).first()[0]
+    def _hold_or_release(self, fan_out: FanOut, changes: DataFrame, newest: int, batch_id: int) -> None:
         held = self.held.read(before=batch_id)
-        new_events = part(batch, "events").distinct()
-        events = stacked(new_events, held.where("bet_id IS NULL").select(*new_events.columns))
-        on_arrival = self.open_bets.candidates(part(batch, "expanded"))
+        events = stacked(fan_out.events, held.where("bet_id IS NULL").select(*fan_out.events.columns))
         has_waited = epoch_micros("event_time") < newest - micros(self.wait + self.settings.clock_slack)
-        with cached(self._in_the_wait(part(batch, "changes"), events)) as in_the_wait:
+        with cached(self._in_the_wait(changes.drop("market"), events)) as in_the_wait:
             in_the_wait.count()
-            early = stacked(on_arrival, held.where(_ON_ARRIVAL))
+            early = stacked(fan_out.candidates().withColumn("is_open", F.lit(True)), held.where(_ON_ARRIVAL))
             late = stacked(in_the_wait, held.where(_IN_THE_WAIT))
             run_together(
                 self.spark,
                 lambda: self._release(early.where(has_waited), late.where(has_waited), batch_id),
-                lambda: self.held.write(stacked(events, early, late).where(~has_waited), batch_id),
+                lambda: self.held.write(stacked(events, early, late).where(~has_waited), batch_id, newest=newest),
             )
 
     def _in_the_wait(self, changes: DataFrame, events: DataFrame) -> DataFrame:
@@ -139,11 +148,9 @@ class AlignedFanOutJob(StreamJob):
 
 def stream_open_bets_fanout(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets and events and return the log of candidates."""
-    replay = Replay.of_tables(spark, data_dir, FanOutJob.logs, work_dir)
-    return replay.run(FanOutJob(spark, replay.settings, replay.shard_layout()))
+    return replay_tables(FanOutJob, spark, data_dir, work_dir)
 
 
 def stream_input_alignment(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets and events, holding each event for five seconds, and return its candidates."""
-    replay = Replay.of_tables(spark, data_dir, AlignedFanOutJob.logs, work_dir)
-    return replay.run(AlignedFanOutJob(spark, replay.settings, replay.shard_layout()))
+    return replay_tables(AlignedFanOutJob, spark, data_dir, work_dir)

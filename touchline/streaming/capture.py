@@ -7,7 +7,8 @@ from touchline.operators.records import latest_by_key
 from touchline.schemas import LONG, TEXT, merged, record
 from touchline.session import run_together
 from touchline.sinks.keyed_log import keyed
-from touchline.sinks.tables import SNAPSHOT_BATCH, AppendLog, KeyedTable
+from touchline.sinks.keyed_table import KeyedTable
+from touchline.sinks.tables import SNAPSHOT_BATCH, AppendLog
 from touchline.sources.cdc import OFFERS_TABLE, RULES_TABLE, CapturedTable, unusable
 from touchline.sources.tables import read_table
 from touchline.streaming.job import JobSettings, StreamJob, computed

@@ -1,12 +1,13 @@
 """What all streaming jobs share: their settings, their life cycle and their way of writing a batch.
 
-Every output and every piece of state outside Spark's state store is written under its micro-batch's id,
-and a batch reads state only as it stood before that id. A batch that Spark runs again after a failure
-therefore decides as it did the first time and adds nothing twice.
+Every output and every piece of state is written under its micro-batch's id, and a batch reads state only as it
+stood before that id. A batch that Spark runs again after a failure therefore decides as it did the first time and
+adds nothing twice.
 """
 
 import logging
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,26 +16,22 @@ from datetime import timedelta
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.folders import Folder
+from touchline.functions.clock import epoch_micros, micros
 from touchline.operators.records import stacked
 from touchline.session import cached, overridden
-from touchline.sinks.tables import BatchedOutput
+from touchline.sinks.tables import AppendLog, BatchedOutput
 from touchline.sources.inbox import Inbox
 
+SERVICE_INTERVAL = "250 milliseconds"
 STOP_GRACE = timedelta(seconds=25)
 
 _LOG = logging.getLogger(__name__)
 
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # On a mounted file system the default manager starts several shell processes for every file that it renames.
 _LOCAL_STATE_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -47,9 +44,9 @@ _LOCAL_STATE_SETTINGS = {
 class JobSettings:
     """Where a job reads, writes and keeps its state.
 
-    ``partitions`` overrides the session's shuffle partitions and is fixed by a job's first run.
-    ``clock_slack`` is how far ``logged_at`` may run backwards from one delivery to a later one; jobs that
-    wait for a moment to pass, or forget old rows, wait that much longer.
+    ``partitions`` overrides the session's shuffle partitions while the job is ``running``. ``clock_slack`` matters
+    only to jobs that wait for a moment to pass: it is how far ``logged_at`` may run backwards from one delivery to
+    a later one. They wait that much longer, and list any row that is later still in their output ``late_rows``.
     """
 
     inbox: str
@@ -87,17 +84,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as stored so far."""
 
+    @property
+    def is_finished(self) -> bool:
+        """Whether the job has released what it held back for later input, and so can take no more."""
+        return self.state.has("final_batch_id")
+
     def start(self, *, until_caught_up: bool = False, interval: str = "0 seconds") -> StreamingQuery:
         """Start the job. It runs until it is stopped, or only until it has read what is there now."""
-        if self.state.has("final_batch_id"):
+        if self.is_finished:
             raise RuntimeError(f"the input of the job in {self.state.path} was declared finished")
         stream = self.transform(*Inbox(self.spark, self.settings.inbox).streams(self.logs).values())
         writer = stream.writeStream.foreachBatch(partial(self._run_batch, self._reserve_batch_id("first_batch_id")))
         writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
-        settings = _STREAM_SETTINGS | (_LOCAL_STATE_SETTINGS if self.state.is_local() else {})
-        if self.settings.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.settings.partitions)
-        with overridden(self.spark, settings):
+        with overridden(self.spark, _LOCAL_STATE_SETTINGS if self.state.is_local() else {}):
             return writer.option("checkpointLocation", self.state / "checkpoint").start()
 
     def catch_up(self) -> None:
@@ -108,8 +107,8 @@ class StreamJob(ABC):
         """Declare that the stopped job will get no more input; jobs that hold rows back release them."""
 
     def _run_batch(self, first_batch_id: int, batch: DataFrame, number: int) -> None:
-        # A stateful stream's own session has adaptive execution off. A union that starts from the job's
-        # session runs there instead, where small shuffles are merged and skewed joins are split.
+        # A stream has a session of its own. A union that starts from the job's session runs there instead, with
+        # the same settings as the job's stored tables.
         batch = stacked(self.spark.sql("SELECT 1 LIMIT 0").select(), batch)
         batch_id, started = first_batch_id + number, time.monotonic()
         self.write_batch(batch, batch_id)
@@ -120,16 +119,52 @@ class StreamJob(ABC):
         return self._reserve_batch_id("final_batch_id")
 
     def _reserve_batch_id(self, name: str) -> int:
-        """The next id that none of the job's outputs has used, fixed the first time it is asked for.
+        """Claim the job's outputs, and return the next id that none had used when it was first asked for.
 
-        Spark numbers a new job's batches from 0, and outputs that the job takes over would skip those.
+        Spark numbers a new job's batches from 0, and outputs that the job takes over would refuse those.
         """
+        outputs = [output for output in vars(self).values() if isinstance(output, BatchedOutput)]
+        if not self.state.has("identity"):
+            self.state.write_text("identity", f"{type(self).__name__}-{uuid.uuid4().hex}")
+        identity = self.state.read_text("identity")
+        for output in outputs:
+            output.claim(identity)
         if not self.state.has(name):
-            used = [output.last_batch_id() for output in vars(self).values() if isinstance(output, BatchedOutput)]
-            self.state.write_text(name, str(max(used, default=-1) + 1))
+            self.state.write_text(name, str(max((output.last_batch_id() for output in outputs), default=-1) + 1))
         return int(self.state.read_text(name))
 
 
+class WaitingJob(StreamJob):
+    """A job that waits for moments to pass on the logs' own clock, and so relies on the ``clock_slack``."""
+
+    def __init__(self, spark: SparkSession, settings: JobSettings):
+        super().__init__(spark, settings)
+        self.late_rows = AppendLog(
+            spark, self.output / "late_rows", "seq long, event_id string, bet_id string, logged_at timestamp_ntz"
+        )
+
+    def report_late(self, rows: DataFrame, oldest: int | None, newest_before: int | None, batch_id: int) -> None:
+        """Log the rows that output of earlier batches may have missed. Times are in epoch microseconds."""
+        slack = micros(self.settings.clock_slack)
+        if oldest is not None and newest_before is not None and oldest < newest_before - slack:
+            self.late_rows.write(rows.where(epoch_micros("logged_at") < newest_before - slack).distinct(), batch_id)
+            step = timedelta(microseconds=newest_before - oldest)
+            _LOG.warning("logged_at ran back by %s, beyond the clock slack; see %s", step, self.late_rows.folder.path)
+
+
+@contextmanager
+def running(job: StreamJob, interval: str = "0 seconds") -> Iterator[StreamingQuery]:
+    """Keep a job running for the length of a ``with`` block, which begins once the job has caught up."""
+    partitions = job.settings.partitions
+    with overridden(job.spark, {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}):
+        query = job.start(interval=interval)
+        try:
+            query.processAllAvailable()
+            yield query
+        finally:
+            query.stop()
+
+
 def stop_after_batch(query: StreamingQuery, grace: timedelta = STOP_GRACE) -> None:
     """Stop a query once its running micro-batch is committed. One that outlasts ``grace`` is redone at a restart."""
     deadline, last_progress = time.monotonic() + grace.total_seconds(), _progress_time(query)
@@ -154,11 +189,11 @@ def part(batch: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def computed(batch: DataFrame) -> Iterator[dict[str, int]]:
-    """Compute and cache a micro-batch for a ``with`` block, which gets the size of each part of a ``bundle``.
+def computed(batch: DataFrame, **totals: Column) -> Iterator[dict[str, int]]:
+    """Compute and cache a micro-batch for a ``with`` block.
 
-    Spark's state store is committed by computing the batch. A job that keeps state there must therefore do
-    so even if a retry finds every output written already.
+    The block gets the size of each part of a ``bundle``, and the values of any further aggregates, by name.
     """
+    sizes = (F.count(name).alias(name) for name in batch.columns)
     with cached(batch):
-        yield batch.selectExpr(*(f"count({name}) AS {name}" for name in batch.columns)).first().asDict()
+        yield batch.agg(*sizes, *(total.alias(name) for name, total in totals.items())).first().asDict()

@@ -10,9 +10,10 @@ from touchline.functions.clock import epoch_micros, floor_div, from_epoch_micros
 from touchline.functions.stakes import total_stake
 from touchline.operators.messages import delivered
 from touchline.operators.records import stacked
-from touchline.sinks.tables import KeyedTable, SlotLog, SnapshotTable
+from touchline.sinks.keyed_table import KeyedTable
+from touchline.sinks.tables import SlotLog, SnapshotTable
 from touchline.streaming.job import JobSettings, StreamJob
-from touchline.streaming.replay import Replay, replay_tables
+from touchline.streaming.replay import replay_tables
 
 SLIDE = timedelta(minutes=5)
 
@@ -95,14 +96,13 @@ class HeavyKeysJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ones = batch.selectExpr("key_kind", "explode(array(key_value, NULL)) AS key_value", "1L AS est_rows")
         counts = stacked(ones, self.summary.read(before=batch_id)).groupBy("key_kind", "key_value")
+        totals = counts.agg(F.sum("est_rows").alias("est_rows"))
+        order, first_left_out = (F.desc("est_rows"), F.asc_nulls_first("key_value")), self.counters + 2
+        tops = (totals.where(F.col("key_kind") == kind).orderBy(*order).limit(first_left_out) for kind in self.kinds)
         of_kind = Window.partitionBy("key_kind")
-        place = F.row_number().over(of_kind.orderBy(F.desc("est_rows"), F.asc_nulls_first("key_value")))
-        first_left_out = self.counters + 2
-        top = counts.agg(F.sum("est_rows").alias("est_rows")).withColumn("place", place)
+        placed = stacked(*tops).withColumn("place", F.row_number().over(of_kind.orderBy(*order)))
         toll = F.max(F.when(F.col("place") == first_left_out, F.col("est_rows")).otherwise(0)).over(of_kind)
-        lowered = top.where(F.col("place") <= first_left_out).withColumn(
-            "est_rows", F.col("est_rows") - F.when(F.isnull("key_value"), 0).otherwise(toll)
-        )
+        lowered = placed.withColumn("est_rows", F.col("est_rows") - F.when(F.isnull("key_value"), 0).otherwise(toll))
         self.summary.write(lowered.where("est_rows > 0"), batch_id)
 
     def result(self) -> DataFrame:
@@ -118,5 +118,4 @@ def stream_offer_windows(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def stream_heavy_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets and return the matches and players with about 1% of the rows or more."""
-    replay = Replay.of_tables(spark, data_dir, HeavyKeysJob.logs, work_dir, all_copies=True)
-    return replay.run(HeavyKeysJob(spark, replay.settings))
+    return replay_tables(HeavyKeysJob, spark, data_dir, work_dir)

@@ -1,6 +1,6 @@
 """The main job: live match events become offers for players with open bets, under rules that change."""
 
-from collections.abc import Callable, Iterator
+import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 from touchline.operators.bets import BetLog
 from touchline.operators.messages import accepted, dead_letters
 from touchline.operators.offers import OFFER_ORDER, granted
-from touchline.operators.records import QUARANTINE, incomplete, latest_by_key, stacked
+from touchline.operators.records import QUARANTINE, complete, incomplete, latest_by_key, stacked
 from touchline.operators.rules import OUTCOMES, outcome
 from touchline.schemas import LONG, OFFER, OFFER_FIELDS, TEXT, TIME, merged, record
-from touchline.session import run_together, scratch_dir
+from touchline.session import cached, run_together, scratch_dir
 from touchline.sinks.keyed_log import keyed
 from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
-from touchline.sinks.tables import AppendLog
+from touchline.sinks.open_bets_table import BET_CHANGE, OpenBetsTable
+from touchline.sinks.tables import SNAPSHOT_BATCH, AppendLog
 from touchline.sources.inbox import Inbox
 from touchline.sources.tables import read_table, read_tables
 from touchline.streaming.job import JobSettings, StreamJob, bundle, computed, part
+from touchline.streaming.ledger import Ledger
 from touchline.streaming.live_rules import LiveRules
-from touchline.streaming.open_bets_state import OpenBetsState, ShardLayout
-from touchline.streaming.replay import Replay
+from touchline.streaming.replay import Replay, seq_range
 
 OFFER_ORIGIN = record(event_seq=LONG, bet_seq=LONG, offered_at=TIME)
 DEAD_LETTER = merged(record(error=TEXT), OFFER, OFFER_ORIGIN)
@@ -29,6 +30,10 @@ EVENT_REPORT = record(
     event_seq=LONG, event_id=TEXT, event_type=TEXT, change_seq=LONG, candidates=LONG, **dict.fromkeys(OUTCOMES, LONG)
 )
 
+_TAKEOVER = "takeover.json"
+# Each log of the job, with the column that tells a row's place in arrival order.
+_PLACES = {"offers": "event_seq", "event_reports": "event_seq", "dead_letters": "event_seq", "quarantine": "seq"}
+
 
 class OfferInputs(NamedTuple):
     """The three typed streams that decide offers, and the input that had to be refused."""
@@ -45,7 +50,8 @@ class OffersJob(StreamJob):
     - ``offers``, keyed by player;
     - ``event_reports``: per event its number of candidates, 0 if it found no open bet, how many were
       dropped for each reason, and the rule change that decided;
-    - ``quarantine``: the input that could not be used.
+    - ``quarantine``: the input that could not be used;
+    - ``ledger``: the highest ``seq`` of each batch whose outputs are all written.
 
     Given a ``table``, it also upserts each player's latest offer into it. Offers that the table cannot
     take stay in the offers log and are copied to ``dead_letters``.
@@ -54,86 +60,146 @@ class OffersJob(StreamJob):
     logs = ("bets", "match_events", "rule_changes")
     offer_record = merged(record(msg_key=TEXT), OFFER, OFFER_ORIGIN)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        settings: JobSettings,
-        layout: ShardLayout | None = None,
-        table: OffersSink | None = None,
-    ):
+    def __init__(self, spark: SparkSession, settings: JobSettings, table: OffersSink | None = None):
         super().__init__(spark, settings)
-        self.open_bets = OpenBetsState(self.state, layout)
+        self.open_bets = OpenBetsTable(spark, self.state / "open_bets", BET_CHANGE)
         self.rules = LiveRules(self.state)
         self.table = table
         self.offers = AppendLog(spark, self.output / "offers", self.offer_record)
         self.event_reports = AppendLog(spark, self.output / "event_reports", EVENT_REPORT)
         self.quarantine = AppendLog(spark, self.output / "quarantine", QUARANTINE)
         self.dead_letters = AppendLog(spark, self.output / "dead_letters", DEAD_LETTER)
+        self.ledger = Ledger(spark, self.output / "ledger")
+        # How far a predecessor had come with the input, and with each log that it had written beyond that.
+        self._done = json.loads(self.state.read_text(_TAKEOVER)) if self.has_taken_over else {}
+
+    @property
+    def has_taken_over(self) -> bool:
+        """Whether this job continues the output of another."""
+        return self.state.has(_TAKEOVER)
+
+    def take_over(self, bets: DataFrame, rule_changes: DataFrame) -> None:
+        """Prepare a job with a new state folder to continue the output of one that is gone. A repeat does nothing.
+
+        Open bets and rules are rebuilt from the given history up to the ledger's last position, and input up to
+        there is ignored. What the other job wrote without committing may have been consumed already, so it stays
+        and is not written again.
+        """
+        if self.has_taken_over:
+            return
+        if self.state.has("checkpoint"):
+            raise RuntimeError(f"a takeover needs a new state folder, and a job has run in {self.state.path}")
+        entry = self.ledger.last_entry()
+        if entry:
+            self._done["input"] = entry["committed_seq"]
+            history = _state_at(bets, rule_changes, entry["committed_seq"])
+            run_together(
+                self.spark,
+                lambda: self.open_bets.load(history["bets"]),
+                lambda: self.rules.latest.write(history["rule_changes"], SNAPSHOT_BATCH),
+            )
+        for name, place in _PLACES.items():
+            log = getattr(self, name)
+            if uncommitted := log.batch_ids(after=entry and entry["batch_id"]):
+                self._done[name] = log.read_batches(uncommitted).agg(F.max(place)).first()[0]
+        self.state.write_text(_TAKEOVER, json.dumps(self._done))
 
     def decode(self, *streams: DataFrame) -> OfferInputs:
         """Turn the streams of the job's ``logs`` into its typed inputs."""
         bets, match_events, rule_changes = streams
         refused = stacked(incomplete(bets, "bets"), incomplete(match_events, "match_events"))
-        return OfferInputs(bets, match_events, rule_changes, refused)
+        return OfferInputs(complete(bets), complete(match_events), rule_changes, refused)
 
     def encode(self, offers: DataFrame) -> DataFrame:
         """Turn offers into rows with the columns of ``offer_record``."""
         return keyed(offers, "player_id")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        inputs = self.decode(*streams)
-        expanded = self.open_bets.expand(inputs.bets, inputs.match_events)
-        return bundle(expanded=expanded, rules=inputs.rule_changes, refused=inputs.refused)
+        return self.typed(*streams)
+
+    def typed(self, *logs: DataFrame, **options) -> DataFrame:
+        """The decoded inputs as the ``bundle`` that ``write_batch`` takes. Any options go to ``decode``."""
+        return bundle(**self.decode(*(self._beyond("input", "seq", rows) for rows in logs), **options)._asdict())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with computed(batch) as sizes:
-            rules = self.rules.seen_by(batch_id, part(batch, "rules") if sizes["rules"] else None)
-            writes = []
-            if sizes["expanded"]:
-                writes += self._event_writes(rules.attach(part(batch, "expanded")), batch_id)
-            if sizes["rules"]:
-                writes.append(lambda: self.rules.save(rules, batch_id))
+        seq = F.coalesce(*(f"{name}.seq" for name in OfferInputs._fields))
+        with computed(batch, first_seq=F.min(seq), committed_seq=F.max(seq), batch_rows=F.count("*")) as figures:
+            sizes = {name: figures.pop(name) for name in OfferInputs._fields}
+            inputs = OfferInputs(*(part(batch, name) for name in OfferInputs._fields))
+            steps = [lambda: self._decide(inputs, sizes, batch_id)]
+            if sizes["bets"]:
+                steps.append(lambda: self.open_bets.apply(inputs.bets, batch_id))
             if sizes["refused"]:
-                writes.append(lambda: self.quarantine.write(part(batch, "refused").distinct(), batch_id))
-            run_together(self.spark, *writes)
-
-    def _event_writes(self, events: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
-        offers = granted(self.open_bets.candidates(events.where("rule.active")))
-        yield lambda: self.offers.write(self.encode(offers), batch_id)
-        yield lambda: self.event_reports.write(self._reports(events), batch_id)
-        if self.table:
-            yield lambda: self.table.upsert(accepted(offers), batch_id, OFFER_ORDER, time="offered_at")
-            yield lambda: self.dead_letters.write(dead_letters(offers), batch_id)
-
-    def _reports(self, events: DataFrame) -> DataFrame:
-        counts = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
-        return (
-            self.open_bets.candidates(events, keep_unreached=True)
-            .withColumn("outcome", F.when(F.isnotnull("bet_seq"), outcome()))
-            .groupBy("event_seq", "event_id", "event_type", "rule.change_seq")
-            .agg(F.count("outcome").alias("candidates"), *counts)
+                steps.append(lambda: self._append("quarantine", inputs.refused.distinct(), batch_id))
+            if figures["batch_rows"]:
+                run_together(self.spark, *steps)
+                self.commit(batch, batch_id, **figures)
+
+    def commit(self, batch: DataFrame, batch_id: int, **figures: int) -> None:
+        """Note in the ledger that all outputs of the batch are written."""
+        self.ledger.commit(batch_id, **figures)
+
+    def _decide(self, inputs: OfferInputs, sizes: dict[str, int], batch_id: int) -> None:
+        event_count = sizes["match_events"]
+        rules, fan_out = run_together(
+            self.spark,
+            lambda: self.rules.seen_by(batch_id, inputs.rule_changes if sizes["rule_changes"] else None),
+            lambda: event_count and self.open_bets.fan_out(inputs.bets, inputs.match_events, event_count, batch_id),
         )
+        writes = [lambda: self.rules.save(rules, batch_id)] if sizes["rule_changes"] else []
+        if event_count:
+            candidates = fan_out.candidates(rules.attach(fan_out.events), keep_unreached=True)
+            # With this filter the optimizer leaves out events without an active rule before they are expanded.
+            offers = granted(candidates.where("rule.active AND bet_seq IS NOT NULL"))
+            writes.append(lambda: self._send(offers, batch_id))
+            writes.append(lambda: self._append("event_reports", _reports(candidates), batch_id))
+        run_together(self.spark, *writes)
+
+    def _send(self, offers: DataFrame, batch_id: int) -> None:
+        if not self.table:
+            self._append("offers", self.encode(offers), batch_id)
+            return
+        with cached(offers):
+            self._append("offers", self.encode(offers), batch_id)
+            refused = self.table.upsert(accepted(offers), batch_id, OFFER_ORDER, time="offered_at")
+            self._append("dead_letters", stacked(dead_letters(offers), refused), batch_id)
+
+    def _append(self, log: str, rows: DataFrame, batch_id: int) -> None:
+        getattr(self, log).write(self._beyond(log, _PLACES[log], rows), batch_id)
+
+    def _beyond(self, name: str, place: str, rows: DataFrame) -> DataFrame:
+        """The rows that no predecessor has dealt with."""
+        return rows if self._done.get(name) is None else rows.where(F.col(place) > self._done[name])
 
     def result(self) -> DataFrame:
         return self.offers.read().select(*OFFER_FIELDS, *OFFER_ORDER)
 
 
-def seed_from_history(inbox: Inbox, bets: DataFrame, rule_changes: DataFrame, cut: int) -> None:
-    """Let a new job take over from one that stopped at ``cut``, without that job's state.
+def _reports(candidates: DataFrame) -> DataFrame:
+    counts = (F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES)
+    return (
+        candidates.withColumn("outcome", F.when(F.isnotnull("bet_seq"), outcome()))
+        .groupBy("event_seq", "event_id", "event_type", "rule.change_seq")
+        .agg(F.count("outcome").alias("candidates"), *counts)
+    )
 
-    The new job's first delivery is the history boiled down to the bets then open and each rule's last
-    change. It holds no event, so it yields no offer, and the job is free to use another shard layout.
-    """
+
+def _state_at(bets: DataFrame, rule_changes: DataFrame, cut: int) -> dict[str, DataFrame]:
+    """The history up to ``cut`` boiled down to the bets then open and each rule's last change."""
     in_history = F.col("seq") <= cut
     open_bets = BetLog(bets.where(in_history)).open_bets()
-    rules = latest_by_key(rule_changes.where(in_history), ["event_type"])
-    inbox.deliver({"bets": open_bets, "rule_changes": rules}, through=cut)
+    return {"bets": open_bets, "rule_changes": latest_by_key(rule_changes.where(in_history), ["event_type"])}
+
+
+def seed_from_history(inbox: Inbox, bets: DataFrame, rule_changes: DataFrame, cut: int) -> None:
+    """Start a new inbox at ``cut``, with the state of that moment as its first delivery, which yields no offer."""
+    inbox.deliver(_state_at(bets, rule_changes, cut), through=cut)
 
 
 def stream_offers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored bets, events and rule changes through the offers job and return its offers log."""
     replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
-    return replay.run(OffersJob(spark, replay.settings, replay.shard_layout()))
+    return replay.run(OffersJob(spark, replay.settings))
 
 
 def stream_offers_to_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -141,7 +207,7 @@ def stream_offers_to_table(spark: SparkSession, data_dir: str, work_dir: str | N
     replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
     player_offers = read_table(spark, data_dir, "player_offers")
     table = copy_as_offers_table(player_offers, f"{replay.settings.output_dir}/player_offers")
-    replay.run(OffersJob(spark, replay.settings, replay.shard_layout(), table))
+    replay.run(OffersJob(spark, replay.settings, table))
     return table.read()
 
 
@@ -159,10 +225,9 @@ def stream_offers_rebuild_state(
     work_dir = work_dir or scratch_dir(spark, "takeover")
     bets, match_events, rule_changes = read_tables(spark, data_dir, *OffersJob.logs)
     if cut is None:
-        cut = sum(seq or 0 for seq in match_events.agg(F.min("seq"), F.max("seq")).first()) // 2
+        cut = sum(seq_range(match_events)) // 2
     seed_from_history(Inbox(spark, JobSettings.under(work_dir).inbox), bets, rule_changes, cut)
 
     replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir)
     settings = JobSettings.under(work_dir, partitions=partitions or replay.settings.partitions)
-    layout = ShardLayout.fitted_to(stacked(bets, match_events), settings.partitions)
-    return replay.run(OffersJob(spark, settings, layout))
+    return replay.run(OffersJob(spark, settings))

@@ -1,20 +1,22 @@
 """The offers job between raw key/value logs: it decodes its input and publishes offers in the same format."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.records import quarantined, stacked
-from touchline.schemas import BET, BYTES, MATCH_EVENT, OFFER, TEXT, merged, record
+from touchline.schemas import BET, BYTES, MATCH_EVENT, OFFER, RULE_CHANGE, TEXT, merged, record
+from touchline.session import run_together
 from touchline.sinks.keyed_log import as_avro_records, as_json_records, from_avro_records, from_json_records
 from touchline.sinks.offers_table import OffersSink
-from touchline.sinks.tables import SNAPSHOT_BATCH
-from touchline.sources.avro_log import decode_avro
+from touchline.sinks.tables import SNAPSHOT_BATCH, SnapshotTable
+from touchline.sources.avro_log import RULES_TOPIC, decode_avro, decode_avro_rules
 from touchline.sources.cdc import RULES_TABLE, unusable
 from touchline.sources.json_log import corrupt_records, decode_json, topic_rows
 from touchline.sources.tables import read_tables
-from touchline.streaming.job import JobSettings
+from touchline.streaming.job import JobSettings, bundle, part
 from touchline.streaming.offers import OFFER_ORIGIN, OfferInputs, OffersJob
-from touchline.streaming.open_bets_state import ShardLayout
 from touchline.streaming.replay import Replay
 
 
@@ -37,10 +39,11 @@ class JsonOffersJob(OffersJob):
 
 
 class AvroOffersJob(OffersJob):
-    """Reads bets and events as framed Avro, follows the rules table's change records, and publishes Avro.
+    """Reads bets and events as framed Avro and publishes Avro.
 
-    ``writer_schemas`` is read when the job starts. ``schema_id`` is the id under which consumers find the
-    offer's schema.
+    Rules come from the Avro topic ``rules``, from the rules table's change records, or both. ``writer_schemas``
+    reads the registered schemas and is called for every batch, so a new version needs no restart. ``schema_id`` is
+    the id under which consumers find the offer's schema.
     """
 
     logs = ("avro_records", "db_changes")
@@ -50,32 +53,44 @@ class AvroOffersJob(OffersJob):
         self,
         spark: SparkSession,
         settings: JobSettings,
-        writer_schemas: DataFrame,
+        writer_schemas: Callable[[], DataFrame],
         schema_id: int,
-        layout: ShardLayout | None = None,
         table: OffersSink | None = None,
     ):
-        super().__init__(spark, settings, layout, table)
+        super().__init__(spark, settings, table)
         self.writer_schemas = writer_schemas
+        self.schemas_seen = SnapshotTable(spark, self.state / "schemas", "schema_id long, schema_json string")
         self.schema_id = schema_id
 
     def load_snapshot(self, offer_rules: DataFrame) -> None:
         """Store the rules from before the first change record. Later calls change nothing."""
         self.rules.latest.write(RULES_TABLE.snapshot(offer_rules), SNAPSHOT_BATCH)
 
-    def decode(self, avro_records: DataFrame, db_changes: DataFrame) -> OfferInputs:
+    def transform(self, avro_records: DataFrame, db_changes: DataFrame) -> DataFrame:
+        return bundle(avro_records=avro_records, db_changes=db_changes)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A retry must meet the same schemas, whatever has been registered since.
+        self.schemas_seen.write(self.writer_schemas(), batch_id)
+        schemas = self.schemas_seen.read(before=batch_id + 1)
+        super().write_batch(self.typed(*(part(batch, name) for name in self.logs), schemas=schemas), batch_id)
+
+    def decode(self, avro_records: DataFrame, db_changes: DataFrame, schemas: DataFrame) -> OfferInputs:
         # Spark cannot push a filter through the decoder, so the topics are told apart before it.
-        bets, match_events = (
-            decode_avro(avro_records.where(topics), self.writer_schemas)
-            for topics in ("topic = 'bets'", "topic != 'bets'")
+        topic = F.col("topic")
+        bets, match_events, rules = run_together(
+            self.spark,
+            lambda: decode_avro(avro_records.where(topic == "bets"), schemas),
+            lambda: decode_avro(avro_records.where(~topic.isin("bets", RULES_TOPIC)), schemas),
+            lambda: decode_avro_rules(avro_records.where(topic == RULES_TOPIC), schemas),
         )
-        corrupt = stacked(bets, match_events).where("outcome != 'ok'")
+        corrupt = stacked(bets, match_events, rules).where("outcome != 'ok'")
         corrupt = corrupt.select(*avro_records.columns, F.col("outcome").alias("reason"))
         envelopes = RULES_TABLE.read(db_changes)
         return OfferInputs(
             bets.where("outcome = 'ok'").select("seq", *BET.names),
             match_events.where("outcome = 'ok'").select("seq", *MATCH_EVENT.names, "logged_at"),
-            RULES_TABLE.changelog(envelopes),
+            rules.where("outcome = 'ok'").select(*RULE_CHANGE.names).union(RULES_TABLE.changelog(envelopes)),
             stacked(quarantined(corrupt, "avro_records"), quarantined(unusable(envelopes), "db_changes")),
         )
 
@@ -89,7 +104,7 @@ class AvroOffersJob(OffersJob):
 def stream_offers_from_raw_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the stored raw JSON log through the offers job and return the published offers, decoded."""
     replay = Replay.of_tables(spark, data_dir, JsonOffersJob.logs, work_dir)
-    return replay.run(JsonOffersJob(spark, replay.settings, replay.shard_layout(decode=decode_json)))
+    return replay.run(JsonOffersJob(spark, replay.settings))
 
 
 def stream_offers_from_avro(
@@ -98,7 +113,6 @@ def stream_offers_from_avro(
     """Stream the stored Avro log under the captured rules table and return the published offers, decoded."""
     writer_schemas, offer_rules = read_tables(spark, data_dir, "writer_schemas", "offer_rules")
     replay = Replay.of_tables(spark, data_dir, AvroOffersJob.logs, work_dir)
-    layout = replay.shard_layout(decode=lambda sample: decode_avro(sample, writer_schemas))
-    job = AvroOffersJob(spark, replay.settings, writer_schemas, schema_id, layout)
+    job = AvroOffersJob(spark, replay.settings, lambda: writer_schemas, schema_id)
     job.load_snapshot(offer_rules)
     return replay.run(job)

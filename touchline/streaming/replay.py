@@ -2,37 +2,26 @@
 
 import math
 import time
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.clock import epoch_micros
-from touchline.operators.key_ranges import hot_key_rows
-from touchline.operators.records import once, stacked
-from touchline.session import overridden, run_together, scratch_dir, shuffle_partitions
+from touchline.operators.records import stacked
+from touchline.session import scratch_dir, shuffle_partitions
 from touchline.sources.inbox import Inbox
-from touchline.sources.tables import read_table
-from touchline.streaming.job import JobSettings, StreamJob
-from touchline.streaming.open_bets_state import CHANGES_PER_SHARD, ShardLayout
+from touchline.sources.tables import read_tables
+from touchline.streaming.job import JobSettings, StreamJob, WaitingJob, running
 
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 360
 ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_FILE = 10_000
-MAX_CHANGES_PER_SHARD = 1_000_000
-
-
-@dataclass(frozen=True)
-class Receipt:
-    """How long the job took from the moment a delivery appeared until all its output was committed."""
-
-    through: int
-    seconds: float
 
 
 @dataclass(frozen=True)
@@ -55,21 +44,13 @@ class _Spread:
         deliveries = min(max(MIN_DELIVERIES, math.ceil(self.size / rows_per_delivery)), MAX_DELIVERIES)
         return [*(self.quantiles[step * MAX_DELIVERIES // deliveries] for step in range(1, deliveries)), self.last]
 
-    def seqs_with_more_than(self, copies: int) -> list[int]:
-        """The records that span enough quantiles to have that many copies."""
-        spans = Counter(self.quantiles or [])
-        return [seq for seq, span in spans.items() if (span - 1) * self.size / MAX_DELIVERIES > copies]
-
 
 class Replay:
-    """Stored logs cut into deliveries of about equal size along their common ``seq`` order.
+    """Stored logs cut into deliveries of about equal size along their common ``seq`` order, exactly as stored.
 
     Creating a replay stages the deliveries and works out the job's ``settings``. With the ``work_dir`` of
     an earlier replay, it takes only the rows that were not yet delivered. ``cuts`` are further values of
-    ``seq`` after which a delivery must end.
-
-    Repeated rows are delivered as stored. Only a record that is repeated so often that it would swamp its
-    batch is delivered once, unless the job needs ``all_copies``.
+    ``seq`` after which a delivery must end, and ``ends`` replaces the even cuts altogether.
     """
 
     def __init__(
@@ -79,98 +60,90 @@ class Replay:
         work_dir: str | None = None,
         *,
         cuts: Iterable[int] = (),
-        all_copies: bool = False,
+        ends: Sequence[int] = (),
+        rows_per_delivery: int | None = None,
     ):
-        work_dir = work_dir or scratch_dir(spark, "stream")
-        self.logs = logs
-        self.inbox = Inbox(spark, JobSettings.under(work_dir).inbox)
-        self.receipts: list[Receipt] = []
+        self.work_dir = work_dir or scratch_dir(spark, "stream")
+        self.inbox = Inbox(spark, JobSettings.under(self.work_dir).inbox)
 
         delivered = self.inbox.last_seq()
         is_due = F.lit(True) if delivered is None else F.col("seq") > delivered
-        places = stacked(*(rows.select("seq", "logged_at") for rows in logs.values()))
-        spread = _Spread.of(places.where(is_due))
-        ends = spread.even_ends(ROWS_PER_TASK * shuffle_partitions(spark))
-        self.through = _first_end_from(sorted({*ends, *cuts, *([] if delivered is None else [delivered])}))
+        self._places = stacked(*(rows.select("seq", "logged_at") for rows in logs.values()))
+        spread = _Spread.of(self._places.where(is_due))
+        ends = ends or spread.even_ends(rows_per_delivery or ROWS_PER_TASK * shuffle_partitions(spark))
+        self._through = _first_end_from(sorted({*ends, *cuts, *([] if delivered is None else [delivered])}))
 
         busy_tasks = max(spark.sparkContext.defaultParallelism, spread.size // ROWS_PER_TASK)
         partitions = min(shuffle_partitions(spark), busy_tasks)
         rows_per_file = max(MIN_ROWS_PER_FILE, spread.size // (len(ends) * partitions))
-        floods = [] if all_copies else spread.seqs_with_more_than(hot_key_rows(spark))
-        due = {name: _thinned(rows.where(is_due), floods) for name, rows in logs.items()}
-        self.staged, slack = run_together(
-            spark,
-            lambda: self.inbox.stage(due, self.through, rows_per_file),
-            lambda: _clock_slack(places, self.through),
-        )
-        self.settings = JobSettings.under(work_dir, partitions=partitions, clock_slack=slack)
+        due = {name: rows.where(is_due) for name, rows in logs.items()}
+        self.staged = self.inbox.stage(due, self._through, rows_per_file)
+        self._rows_per_delivery = spread.size / max(len(self.staged), 1)
+        self.settings = JobSettings.under(self.work_dir, partitions=partitions)
 
     @classmethod
     def of_tables(
         cls, spark: SparkSession, data_dir: str, names: Sequence[str], work_dir: str | None = None, **options
     ) -> "Replay":
         """A replay of the named tables of a data folder."""
-        return cls(spark, {name: read_table(spark, data_dir, name) for name in names}, work_dir, **options)
+        return cls(spark, dict(zip(names, read_tables(spark, data_dir, *names))), work_dir, **options)
 
-    def shard_layout(self, **options) -> ShardLayout:
-        """A layout of the open-bets state that fits the stored logs; see ``ShardLayout.fitted_to``.
-
-        Every delivery visits every shard, so a history of many deliveries gets fewer and larger shards.
-        """
-        stretch = max(1, len(self.staged) // MIN_DELIVERIES)
-        options.setdefault("changes_per_shard", min(stretch * CHANGES_PER_SHARD, MAX_CHANGES_PER_SHARD))
-        return ShardLayout.fitted_to(stacked(*self.logs.values()), self.settings.partitions, **options)
+    def clock_slack(self) -> timedelta:
+        """The most by which a row's ``logged_at`` lies before that of a row in an earlier delivery."""
+        logged = epoch_micros("logged_at")
+        spans = sorted(self._places.groupBy(self._through).agg(F.min(logged), F.max(logged)).collect())
+        newest = accumulate((latest for _, _, latest in spans), max)
+        steps_back = (before - earliest for before, (_, earliest, _) in zip(newest, spans[1:]))
+        return timedelta(microseconds=max([0, *steps_back]))
 
-    def run(self, job: StreamJob, *, restart: bool = True) -> DataFrame:
+    def run(self, job: StreamJob) -> DataFrame:
         """Feed the job one delivery per micro-batch, tell it that the input has ended, and return its result.
 
-        With ``restart``, the job is stopped halfway and resumed from its checkpoint, so a replay also shows
-        that it can be.
+        The job is stopped halfway and resumed from its checkpoint, so a replay also shows that it can be.
         """
-        ends = list(self.staged)
-        stop = math.ceil(len(ends) / 2) if restart else len(ends)
-        with overridden(job.spark, {"spark.sql.shuffle.partitions": str(self.settings.partitions)}):
-            self._feed(job, ends[:stop])
-            if ends[stop:]:
-                self._feed(job, ends[stop:])
-            job.finish()
+        for through in self.halves() if self.staged or not job.is_finished else ():
+            with running(job) as query:
+                self.feed(query, through=through)
+        job.finish()
         return job.result()
 
-    def _feed(self, job: StreamJob, ends: Sequence[int]) -> None:
-        query = job.start()
-        try:
-            query.processAllAvailable()
-            for end in ends:
-                released = time.monotonic()
-                self.inbox.release(self.staged.pop(end), end)
+    def halves(self) -> list[int | None]:
+        """Up to where to ``feed`` before a restart and after it."""
+        ends = list(self.staged)
+        return [ends[(len(ends) - 1) // 2], None] if len(ends) > 1 else [None]
+
+    def feed(self, *queries: StreamingQuery, through: int | None = None) -> None:
+        """Release the deliveries up to ``through``, or all, and wait after each for the queries in turn."""
+        for end in [end for end in self.staged if through is None or end <= through]:
+            self.inbox.release(self.staged.pop(end), end)
+            for query in queries:
                 query.processAllAvailable()
-                self.receipts.append(Receipt(end, time.monotonic() - released))
-        finally:
-            query.stop()
+
+    def release_steadily(self, rows_per_second: float) -> None:
+        """Release all deliveries by the clock, as a producer would that waits for nobody."""
+        started = time.monotonic()
+        for number, end in enumerate(list(self.staged)):
+            time.sleep(max(0.0, started + number * self._rows_per_delivery / rows_per_second - time.monotonic()))
+            self.feed(through=end)
 
 
 def replay_tables(
     job_type: type[StreamJob], spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run a job that needs nothing but its settings over the stored tables that it reads."""
+    """Run a job that needs nothing but its settings over the stored tables that it reads.
+
+    A job that waits gets the clock slack that these logs need, so that none of their rows is late.
+    """
     replay = Replay.of_tables(spark, data_dir, job_type.logs, work_dir)
-    return replay.run(job_type(spark, replay.settings))
+    slack = {"clock_slack": replay.clock_slack()} if issubclass(job_type, WaitingJob) else {}
+    return replay.run(job_type(spark, replace(replay.settings, **slack)))
 
 
-def _thinned(rows: DataFrame, floods: Sequence[int]) -> DataFrame:
-    is_flood = F.col("seq").isin(*floods)
-    return stacked(rows.where(~is_flood), once(rows.where(is_flood))) if floods else rows
+def seq_range(rows: DataFrame) -> tuple[int, int]:
+    """The lowest and the highest ``seq``; both 0 without rows."""
+    return tuple(seq or 0 for seq in rows.agg(F.min("seq"), F.max("seq")).first())
 
 
 def _first_end_from(ends: Sequence[int]) -> Column:
     """The end of the delivery that holds a row."""
     return F.expr(f"CASE {' '.join(f'WHEN seq <= {end}L THEN {end}L' for end in ends)} END")
-
-
-def _clock_slack(places: DataFrame, through: Column) -> timedelta:
-    """The most by which a row's ``logged_at`` lies before that of a row in an earlier delivery."""
-    logged = epoch_micros("logged_at")
-    spans = sorted(places.groupBy(through).agg(F.min(logged), F.max(logged)).collect())
-    newest = accumulate((latest for _, _, latest in spans), max)
-    steps_back = (before - earliest for before, (_, earliest, _) in zip(newest, spans[1:]))
-    return timedelta(microseconds=max([0, *steps_back]))

@@ -1,36 +1,32 @@
-"""Measure how long a rule edit takes to show in the offers of the running job."""
+"""How long a rule edit takes to show in the offers of the running job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.key_ranges import ranges_by
+from touchline.operators.lookups import latest_at
 from touchline.operators.records import stacked
-from touchline.sources.tables import read_table
+from touchline.sources.inbox import Inbox
+from touchline.streaming.job import SERVICE_INTERVAL, running
 from touchline.streaming.offers import OffersJob
 from touchline.streaming.replay import Replay
 
+ROWS_PER_SECOND = 10_000
 
-def stream_rule_effect_delay(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, live_edits: int = 3
-) -> DataFrame:
-    """Run the offers job over the whole history without a stop, and time every rule change.
 
-    Most changes arrive inside a large backlog. The last ``live_edits`` each open a small delivery of their
-    own, as they would once the job has caught up, and have ``caught_up`` set. ``delay_seconds`` is the wall
-    time from the delivery's appearance until its offers were committed, and ``batch_rows`` is the load that
-    came with it. ``first_event_seq``, ``candidates`` and ``offers`` show what the change went on to decide.
+def rule_effect_delays(job: OffersJob) -> DataFrame:
+    """Every rule change that a job has committed, from its inbox and outputs alone; the job may still be running.
+
+    ``delay_seconds`` runs from the delivery of the change until the offers of its batch were committed, waiting
+    included, and ``batch_rows`` is the load of that batch. ``first_event_seq``, ``candidates`` and ``offers`` show
+    what the change went on to decide.
     """
-    logs = {name: read_table(spark, data_dir, name) for name in OffersJob.logs}
-    edits = logs["rule_changes"].select("seq", "event_type", "op").distinct()
-    live = [row.seq for row in edits.orderBy(F.desc("seq")).take(live_edits)]
-
-    replay = Replay(spark, logs, work_dir, cuts=[seq - 1 for seq in live])
-    job = OffersJob(spark, replay.settings, replay.shard_layout())
-    replay.run(job, restart=False)
-
-    receipts = [(receipt.through, receipt.seconds) for receipt in replay.receipts]
-    delays = spark.createDataFrame(receipts, "through long, delay_seconds double")
-    places = stacked(*(rows.select("seq") for rows in logs.values()))
-    loads = places.groupBy(replay.through.alias("through")).agg(F.count("*").alias("batch_rows"))
+    inbox = Inbox(job.spark, job.settings.inbox)
+    edits = inbox.read("rule_changes").select("seq", "event_type", "op", "through").distinct()
+    commit = F.struct("committed_seq", "committed_at", "batch_rows").alias("commit")
+    commits = job.ledger.read().select(F.col("first_seq").alias("seq"), commit)
+    in_order = ranges_by(stacked(edits, commits), [])
+    timed = latest_at(edits.join(inbox.receipts(), "through"), commits, in_order, "commit")
     effects = (
         job.event_reports.read()
         .groupBy(F.col("change_seq").alias("seq"))
@@ -41,10 +37,31 @@ def stream_rule_effect_delay(
         )
     )
     return (
-        edits.withColumns({"caught_up": F.col("seq").isin(live), "through": replay.through})
-        .join(loads.join(delays, "through"), "through")
+        timed.where("seq <= commit.committed_seq")
         .join(effects, "seq", "left")
         .fillna(0, ["candidates", "offers"])
-        .withColumnRenamed("seq", "rule_seq")
-        .drop("through")
+        .selectExpr(
+            "seq AS rule_seq",
+            "event_type",
+            "op",
+            "commit.batch_rows",
+            "commit.committed_at - delivered_at AS delay_seconds",
+            *effects.columns[1:],
+        )
     )
+
+
+def stream_rule_effect_delay(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rows_per_second: int = ROWS_PER_SECOND
+) -> DataFrame:
+    """Feed the stored logs to the offers job at a steady rate, and time every rule change.
+
+    Deliveries come by the clock, about one a second, whether or not the job keeps up, and the job runs under the
+    live service's trigger. The first batches include the job's warm-up.
+    """
+    replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir, rows_per_delivery=rows_per_second)
+    job = OffersJob(spark, replay.settings)
+    with running(job, SERVICE_INTERVAL) as query:
+        replay.release_steadily(rows_per_second)
+        query.processAllAvailable()
+    return rule_effect_delays(job)

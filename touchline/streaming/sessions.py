@@ -9,7 +9,8 @@ from touchline.functions.clock import epoch_micros, floor_div, micros
 from touchline.operators.bets import IS_OPEN
 from touchline.operators.records import complete, stacked
 from touchline.session import cached
-from touchline.sinks.tables import KeyedTable, SlotLog
+from touchline.sinks.keyed_table import KeyedTable
+from touchline.sinks.tables import SlotLog
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
@@ -32,7 +33,11 @@ class SessionsJob(StreamJob):
         span = "player_id string, session_start timestamp_ntz, session_end timestamp_ntz, changes long"
         self.visits = SlotLog(spark, self.state / "visits", f"{span}, slot long, event_id string")
         self.sessions = KeyedTable(
-            spark, self.output / "sessions", ["player_id", "session_start"], f"{span}, matches long"
+            spark,
+            self.output / "sessions",
+            ["player_id", "session_start"],
+            f"{span}, matches long",
+            bucket_by=["player_id"],
         )
 
     def transform(self, bets: DataFrame) -> DataFrame:
@@ -67,7 +72,9 @@ class SessionsJob(StreamJob):
         players = visits.select("player_id").distinct()
         # Sessions only grow and a deleted one has no end, so this never hides a session's latest version alone.
         is_near = F.isnull("session_end") | (self._slot("session_end") >= first_slot - 1)
-        stored = self.sessions.read(batch_id, lambda rows: rows.where(is_near).join(players, "player_id", "left_semi"))
+        stored = self.sessions.read(
+            batch_id, lambda rows: rows.where(is_near).join(players, "player_id", "left_semi"), near=visits
+        )
         seconds = (F.col("session_end") - F.col("session_start") + self.gap).cast("decimal(18, 6)")
         return (
             stacked(visits.groupBy("player_id", "slot").agg(*span), stored)

@@ -1,10 +1,13 @@
 """Jobs that take offer messages towards the offers table and divert those that it cannot take."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators.messages import accepted, dead_letters
-from touchline.operators.records import once
-from touchline.schemas import LONG, TABLES, TEXT, merged, record
+from touchline.operators.records import once, stacked
+from touchline.schemas import LONG, OFFER_FIELDS, TABLES, TEXT, merged, record
 from touchline.session import run_together
 from touchline.sinks.offers_table import OffersSink, copy_as_offers_table
 from touchline.sinks.tables import AppendLog
@@ -13,6 +16,11 @@ from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import Replay, replay_tables
 
 DEAD_LETTER = merged(record(seq=LONG, error=TEXT), TABLES["offer_messages"])
+USUAL_CONSTRAINTS = {
+    "reward_is_set": "reward IS NOT NULL",
+    "reward_fits": "length(reward) <= 64",
+    "stake_is_a_number": "NOT isnan(stake)",
+}
 
 
 class DeadLetterJob(StreamJob):
@@ -34,27 +42,27 @@ class DeadLetterJob(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
-            lambda: self.pass_on(accepted(batch), batch_id),
+            lambda: self.accepted.write(once(accepted(batch)), batch_id),
             lambda: self.dead_letters.write(once(dead_letters(batch)), batch_id),
         )
 
-    def pass_on(self, messages: DataFrame, batch_id: int) -> None:
-        """Write the accepted messages of one micro-batch."""
-        self.accepted.write(once(messages), batch_id)
-
     def result(self) -> DataFrame:
         return self.dead_letters.read_batches(self.dead_letters.batch_ids())
 
 
 class UpsertJob(DeadLetterJob):
-    """Upserts the accepted messages into an existing offers table instead of logging them."""
+    """Upserts the accepted messages into an existing offers table instead of logging them.
+
+    Whatever the table itself refuses joins the dead letters, with the table's error.
+    """
 
     def __init__(self, spark: SparkSession, settings: JobSettings, table: OffersSink):
         super().__init__(spark, settings)
         self.table = table
 
-    def pass_on(self, messages: DataFrame, batch_id: int) -> None:
-        self.table.upsert(messages, batch_id, order=["seq"], time="logged_at")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        refused = self.table.upsert(accepted(batch), batch_id, order=["seq"], time="logged_at")
+        self.dead_letters.write(once(stacked(dead_letters(batch), refused)), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -71,3 +79,20 @@ def stream_offers_upsert_sink(spark: SparkSession, data_dir: str, work_dir: str
     player_offers = read_table(spark, data_dir, "player_offers")
     table = copy_as_offers_table(player_offers, f"{replay.settings.output_dir}/player_offers")
     return replay.run(UpsertJob(spark, replay.settings, table))
+
+
+def stream_sink_refusals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, constraints: Mapping[str, str] = USUAL_CONSTRAINTS
+) -> DataFrame:
+    """Stream the stored offer messages into a plain table with constraints, and return it with the dead letters.
+
+    The constraints belong to the table, and the job learns of them only through its refusals. ``place`` tells
+    whether a row is in the ``table`` or a ``dead_letter``.
+    """
+    replay = Replay.of_tables(spark, data_dir, UpsertJob.logs, work_dir)
+    player_offers, path = read_table(spark, data_dir, "player_offers"), f"{replay.settings.output_dir}/player_offers"
+    table = copy_as_offers_table(player_offers, path, plain=True, constraints=constraints)
+    job = UpsertJob(spark, replay.settings, table)
+    stored = replay.run(job).withColumn("place", F.lit("table"))
+    refused = job.dead_letters.read().withColumn("place", F.lit("dead_letter"))
+    return stacked(stored, refused).select("place", "seq", *OFFER_FIELDS, "updated_at", "error")

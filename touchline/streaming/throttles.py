@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import epoch_micros, micros
+from touchline.functions.clock import epoch_micros
 from touchline.operators.cooldown import with_cooldown
 from touchline.operators.key_ranges import previous, ranges_by
 from touchline.operators.messages import delivered
 from touchline.operators.records import complete, latest_by_key, stacked
 from touchline.schemas import MATCH_EVENT, TABLES
-from touchline.session import cached, run_together
-from touchline.sinks.tables import AppendLog, SnapshotTable
+from touchline.session import run_together
+from touchline.sinks.keyed_table import KeyedTable
+from touchline.sinks.tables import AppendLog
 from touchline.streaming.job import JobSettings, StreamJob
 from touchline.streaming.replay import replay_tables
 
@@ -24,7 +25,8 @@ class ResendFilterJob(StreamJob):
     """Drops a match event that arrives within ``window`` of the previous event with the same payload.
 
     Each copy, kept or not, renews the window. ``dropDuplicatesWithinWatermark`` would count from the first
-    copy instead, and would not keep the earliest copy of a batch.
+    copy instead, and would not keep the earliest copy of a batch. The last copy of every payload is remembered,
+    so the result is the same wherever batches end and however ``logged_at`` jumps.
     """
 
     logs = ("match_events",)
@@ -32,27 +34,27 @@ class ResendFilterJob(StreamJob):
     def __init__(self, spark: SparkSession, settings: JobSettings, window: timedelta = RESEND_WINDOW):
         super().__init__(spark, settings)
         self.window = window
-        self.recent = SnapshotTable(spark, self.state / "recent", TABLES["match_events"])
+        self.last_copies = KeyedTable(
+            spark, self.state / "last_copies", MATCH_EVENT.names, TABLES["match_events"], bucket_by=["event_id"]
+        )
         self.kept = AppendLog(spark, self.output / "match_events", TABLES["match_events"])
 
     def transform(self, match_events: DataFrame) -> DataFrame:
         return complete(match_events)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = stacked(batch.withColumn("is_new", F.lit(True)), self.recent.read(before=batch_id))
-        run_together(self.spark, lambda: self._pass_on(events, batch_id), lambda: self._remember(events, batch_id))
+        run_together(
+            self.spark,
+            lambda: self._pass_on(batch, batch_id),
+            lambda: self.last_copies.merge(latest_by_key(batch, MATCH_EVENT.names), batch_id),
+        )
 
-    def _pass_on(self, events: DataFrame, batch_id: int) -> None:
-        by_payload = ranges_by(events, MATCH_EVENT.names)
-        timed = by_payload.scan(events, drop_copies=True, last_copy=previous("logged_at"))
+    def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
+        events = stacked(batch.withColumn("is_new", F.lit(True)), self.last_copies.lookup(batch, before=batch_id))
+        timed = ranges_by(batch, MATCH_EVENT.names).scan(events, drop_copies=True, last_copy=previous("logged_at"))
         is_fresh = F.isnull("last_copy") | (F.col("logged_at") - F.col("last_copy") > self.window)
         self.kept.write(timed.where(F.col("is_new") & is_fresh), batch_id)
 
-    def _remember(self, events: DataFrame, batch_id: int) -> None:
-        age = events.agg(F.max("logged_at")).scalar() - F.col("logged_at")
-        last_copies = latest_by_key(events, MATCH_EVENT.names)
-        self.recent.write(last_copies.where(age <= self.window + self.settings.clock_slack), batch_id)
-
     def result(self) -> DataFrame:
         return self.kept.read()
 
@@ -65,30 +67,28 @@ class CooldownJob(StreamJob):
     def __init__(self, spark: SparkSession, settings: JobSettings, pause: timedelta = PAUSE):
         super().__init__(spark, settings)
         self.pause = pause
-        self.pausing = SnapshotTable(spark, self.state / "pausing", "player_id string, seq long, clock long")
+        self.last_sent = KeyedTable(
+            spark, self.state / "last_sent", ["player_id"], "player_id string, seq long, clock long"
+        )
         self.decisions = AppendLog(
-            spark, self.output / "decisions", "seq long, player_id string, reward string, sent boolean, blocked_by long"
+            spark,
+            self.output / "decisions",
+            "seq long, player_id string, reward string, sent boolean, blocked_by long, clock long",
         )
 
     def transform(self, offer_messages: DataFrame) -> DataFrame:
         return delivered(offer_messages).select("seq", "player_id", "reward", epoch_micros("logged_at").alias("clock"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A pause that still runs is carried as the message that started it, recognisable by its null reward.
-        messages = stacked(batch.distinct(), self.pausing.read(before=batch_id))
-        judged = with_cooldown(messages, ranges_by(batch, ["player_id"]), self.pause)
-        with cached(judged.withColumn("sent", F.isnull("blocked_by"))) as decided:
-            newest = decided.agg(F.max("clock")).first()[0] or 0
-            still_runs = F.col("clock") > newest - micros(self.pause + self.settings.clock_slack)
-            last_sent = latest_by_key(decided.where(F.col("sent") & still_runs), ["player_id"])
-            run_together(
-                self.spark,
-                lambda: self.decisions.write(decided.where("reward IS NOT NULL"), batch_id),
-                lambda: self.pausing.write(last_sent, batch_id),
-            )
+        # Each player's last sent message comes first in their order, recognisable by its null reward.
+        messages = stacked(batch.distinct(), self.last_sent.lookup(batch, before=batch_id))
+        judged = with_cooldown(messages, ranges_by(batch, ["player_id"]), self.pause).where("reward IS NOT NULL")
+        self.decisions.write(judged.withColumn("sent", F.isnull("blocked_by")), batch_id)
+        sent = self.decisions.read_batches([batch_id]).where("sent")
+        self.last_sent.merge(latest_by_key(sent, ["player_id"]), batch_id)
 
     def result(self) -> DataFrame:
-        return self.decisions.read()
+        return self.decisions.read().drop("clock")
 
 
 def stream_event_resend_filter(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
