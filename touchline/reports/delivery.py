@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.clock import epoch_micros, micros
-from touchline.operators.bets import BET_KEY, IS_OPEN
+from touchline.functions.clock import epoch_micros, epoch_millis, micros
+from touchline.operators.bets import BET_KEY, IS_OPEN, MATCH_KEY
 from touchline.operators.followups import offers_with_followups
 from touchline.operators.histograms import cumulative_histogram
-from touchline.operators.key_ranges import following, ranges_by
+from touchline.operators.key_ranges import following, ranges_by, ranges_by_each
 from touchline.operators.lookups import latest_at
 from touchline.operators.messages import accepted, delivered
+from touchline.operators.offers import offers as due_offers
 from touchline.operators.records import complete, has_no_null, latest_by_key, once, stacked
 from touchline.operators.rules import RuleLog, outcome, qualifies
 from touchline.schemas import OFFER_FIELDS
@@ -136,3 +137,51 @@ def offer_followup_bets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("bets").alias("bets"),
         F.sum("total_stake").alias("total_stake"),
     )
+
+
+def offer_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each message to the latest event of its match and type, and tell whether it came before the match ended.
+
+    The ``verdict`` is ``no_trigger``, ``post_match`` if already the event came at or after the first FULL_TIME,
+    ``too_late`` if only the message did, or else ``in_time``.
+    """
+    messages, match_events = read_tables(spark, data_dir, "offer_messages", "match_events")
+    keys, logged = ["event_id", "event_type"], epoch_millis("logged_at").alias("logged")
+    offers = messages.where(has_no_null(["player_id", *keys])).select("seq", "player_id", *keys, logged)
+    events = complete(match_events).select("seq", *keys, F.struct("seq", logged).alias("cause"))
+    by_type, by_match = ranges_by_each(stacked(offers, events), [keys, MATCH_KEY])
+    endings = events.where("event_type = 'FULL_TIME'").groupBy("event_id").agg(F.min("seq").alias("end_seq"))
+    return by_match.join(latest_at(offers.distinct(), events, by_type, "cause"), endings, how="left").selectExpr(
+        "seq",
+        "player_id",
+        *keys,
+        "cause.seq AS trigger_seq",
+        "logged - cause.logged AS delay_ms",
+        """CASE WHEN cause IS NULL THEN 'no_trigger' WHEN end_seq <= cause.seq THEN 'post_match'
+                WHEN end_seq <= seq THEN 'too_late' ELSE 'in_time' END AS verdict""",
+    )
+
+
+def offers_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that another service delivered less often or more often than they were due.
+
+    A message doesn't name the event behind it, so both sides are counted per player, bet, match, event type and
+    reward over the whole history, in one aggregation.
+    """
+    messages, *history = read_tables(spark, data_dir, "offer_messages", "bets", "match_events", "rule_changes")
+    keys = [name for name in OFFER_FIELDS if name != "stake"]
+    sent = messages.where(has_no_null(keys)).select(*keys, "seq").distinct()
+    verdict = """CASE WHEN delivered = 0 THEN 'missing' WHEN due = 0 THEN 'unexpected'
+                      WHEN delivered < due THEN 'too_few' ELSE 'too_many' END AS verdict"""
+    return (
+        stacked(due_offers(*history).select(*keys, "event_seq"), sent)
+        .groupBy(*keys)
+        .agg(
+            F.count("event_seq").alias("due"),
+            F.count("seq").alias("delivered"),
+            F.max("event_seq").alias("last_event_seq"),
+            F.max("seq").alias("last_message_seq"),
+        )
+        .where("due != delivered")
+        .selectExpr(*keys, "due", "delivered", verdict, "last_event_seq", "last_message_seq")
+    )
