@@ -1,5 +1,6 @@
 """Language identification, judged on held-out rows."""
 
+import os
 import zlib
 
 import numpy as np
@@ -40,7 +41,9 @@ def test_held_out_languages_are_predicted_and_never_used(spark, stored, medium_d
     assert_same_rows(document_languages(spark, str(tmp_path)), identified)
 
 
-def test_scores_are_calibrated_when_labels_are_noisy(stored):
+def test_scores_are_calibrated_when_labels_are_noisy(spark):
+    # A temperature fitted on noisy labels needs several hundred rows to settle.
+    stored = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
     any_language = F.lit(["de", "en", "es", "fr"])[F.pmod(F.hash("doc_id"), F.lit(4))]
     noisy = stored.withColumn("lang", F.when(F.xxhash64("doc_id") % 3 == 0, any_language).otherwise(F.col("lang")))
     rows = identify_language(noisy.where(is_held_out()), train_language_model(noisy.where(~is_held_out()))).toPandas()

@@ -27,8 +27,9 @@ from touchline.llm.packing import (
     token_pieces,
 )
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "\x00", "word", "É", "7", "'s", "'", ".", "!?"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "語", "\U0001f3c6"]) | st.text(max_size=2), max_size=25).map("".join)
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "\x00"]
+FRAGMENTS += ["word", "É", "7", "'s", "'", ".", "!?", "語", "\U0001f3c6"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
 @cache
@@ -78,9 +79,9 @@ def fills_without_gaps(places):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 40).flatmap(lambda n: st.tuples(st.just(n), st.dictionaries(st.integers(1, n), st.integers(1, 12)))))
-def test_the_plan_fills_bins_as_placing_items_one_by_one_does(case):
-    capacity, counts = case
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 12)), st.integers(0, 20))
+def test_the_plan_fills_bins_as_placing_items_one_by_one_does(counts, spare):
+    capacity = max(counts, default=1) + spare
     places = [
         (p.first_bin + item // p.per_bin, p.first_offset + item % p.per_bin * p.length, p.length)
         for p in best_fit_decreasing(counts, capacity)

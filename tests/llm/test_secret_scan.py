@@ -82,7 +82,8 @@ def test_keys_and_tokens_are_found_in_every_encoding_with_their_exact_place(spar
     ]
     cases = [(kind, encode(key)) for kind, key in KEYS.items() for encode in encodings]
     cipher = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0F' * 16}\n\n"
-    cases += [("encrypted_key", armoured(NOISE(160), "RSA PRIVATE KEY", cipher)), ("signed_token", token({"alg": "HS256"}))]
+    cases += [("encrypted_key", armoured(NOISE(160), "RSA PRIVATE KEY", cipher))]
+    cases += [("signed_token", token({"alg": "HS256"}))]
     assert confirmed(spark, [f"é\U0001f3c6 {secret}\nand so on" for _, secret in cases]) == [[case] for case in cases]
 
 

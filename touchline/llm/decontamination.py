@@ -156,8 +156,8 @@ WITH texts AS (
         unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS run
     FROM words WHERE item_id IS NOT NULL AND len(words) > 0
 ), passages AS (
-    SELECT doc_id, width, unnest(generate_series(1, len(words) - width + 1)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM words, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT word_no) AS n_hit, list_sort(list(DISTINCT item_id)) AS items

@@ -11,7 +11,6 @@ passage in a third of the corpus reaches its reducer as one row per task.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -161,7 +160,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     holders = anchors.groupBy("hash").agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"))
     docs = _with_lists(docs, materialize(_lists(holders.where("doc = last_doc"))), own_anchors)
 
-    windows = docs.select(doc, utf8("text"), own_anchors).mapInArrow(search.window_rows, "doc long, hash long, rest long")
+    anchored = docs.select(doc, utf8("text"), own_anchors)
+    windows = anchored.mapInArrow(search.window_rows, "doc long, hash long, rest long")
     earliest = windows.dropna().groupBy("hash", "rest").agg(F.min("doc").alias("doc"))
     docs = _with_lists(docs, _lists(earliest), own_windows)
 
@@ -182,7 +182,8 @@ WITH texts AS (
 ), words AS (
     SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM texts
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ')
+        OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
     FROM words
 ), judged AS (
     SELECT *, place + 50 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM windows
