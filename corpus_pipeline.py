@@ -5,6 +5,8 @@ the last return the columns that they were given, whatever those are called. A n
 table gives an empty result, and the operators in ``touchline.llm`` say how ties and repeated rows are settled.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from touchline.llm.language_id import keep_identified, train_language_model
 from touchline.llm.line_dedup import without_repeated_lines
 from touchline.llm.packing import packing_index
 from touchline.llm.simhash import drop_near_duplicates
-from touchline.session import scratch_dir
+from touchline.session import build_session, scratch_dir
 from touchline.sources.tables import stored_table
 
 
@@ -67,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet, or catalog:<database>")
+    parser.add_argument("--output", required=True, help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output).show()
