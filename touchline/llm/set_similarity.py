@@ -5,8 +5,8 @@ prefix tokens are joined, and length and positional filters prune the pairs insi
 Similarity Joins for Near Duplicate Detection", 2008). So does a parity bitmap of each set (Sandes et al., "Bitmap
 Filter", 2017). No filter loses a match, and the Jaccard similarity of every remaining pair is verified.
 
-One earlier match is enough, which keeps large groups from being paired up. Each set first tries only the earliest
-sets under the last tokens of its prefix. Just the sets that fail there go through all their candidates.
+One earlier match is enough, which keeps large groups from being paired up. Under each token, the earliest set of each
+size and position is a *leader*. A set first tries its likeliest leaders, and only if that fails all of its candidates.
 """
 
 from fractions import Fraction
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.key_ranges import ranges_by
-from touchline.operators.records import computed_once
+from touchline.operators.records import computed_once, earliest_by_key
 from touchline.session import materialize, overridden
 
 SEPARATORS = " \t\r"
@@ -27,11 +27,13 @@ LEVELS_PER_DOUBLING = 3
 MAX_LEVEL = 127
 LEVEL_SHIFT = 64 - BUCKET_BITS
 FIRST_COMMON_KEY = 13 * LEVELS_PER_DOUBLING << LEVEL_SHIFT
-# Sets with more tokens than this get a second bitmap, since one would tell them apart too seldom.
 BITMAP_BITS = 64
-MAX_BROADCAST_IDS = 1_000_000
+# Larger sets get a second bitmap for half of their tokens, since one would tell them apart too seldom.
+ONE_BITMAP_SIZE = 24
+MAX_BROADCAST_IDS = 500_000
 
-_FIRST_TRIES = 2
+_ODD_FLIPS = f"IF(least(size, other_size) > {ONE_BITMAP_SIZE}, odd_bits ^ other_odd_bits, 0)"
+_DIFFERING_BITS = f"bit_count({_ODD_FLIPS}) + bit_count(bits ^ other_bits ^ {_ODD_FLIPS})"
 
 
 def _words() -> Column:
@@ -113,19 +115,19 @@ class SimilarityJoin:
             "digest",
             size.alias("size"),
             _parity(F.col("keys")).alias("bits"),
-            F.when(size > BITMAP_BITS, _parity(odd)).otherwise(0).alias("odd_bits"),
+            F.when(size > ONE_BITMAP_SIZE, _parity(odd)).otherwise(0).alias("odd_bits"),
             F.slice("keys", 1, may_miss + 1).alias("prefix"),
         )
 
-    def _entries(self, sets: DataFrame) -> DataFrame:
-        """A row per set and prefix token.
+    def _entries(self, sets: DataFrame, positions: Column) -> DataFrame:
+        """A row per set and position in its prefix.
 
         ``largest`` is the size of the largest set that this one could match if this token were the rarest they share.
         """
         by_length = F.expr(f"size * {self.below}L DIV {self.above}")
         by_position = F.expr(f"(size - position) * {self.above + self.below}L DIV {self.above} - size")
-        entries = sets.select("*", F.posexplode("prefix").alias("position", "key"))
-        entries = entries.withColumn("largest", F.least(by_length, by_position)).drop("prefix", "position", "tokens")
+        entry = {"key": F.expr("prefix[position]"), "largest": F.least(by_length, by_position)}
+        entries = sets.withColumn("position", F.explode(positions)).withColumns(entry).drop("prefix", "tokens", "span")
         return entries.withColumns({name: _never_null(F.col(name)) for name in entries.drop("place").columns})
 
     def _is_enough(self, overlap: Column) -> Column:
@@ -133,48 +135,59 @@ class SimilarityJoin:
         total = F.col("size").cast("long") + F.col("other_size")
         return overlap.cast("long") * (self.above + self.below) >= total * self.above
 
+    def _look_alike(self) -> Column:
+        """The bitmap filter: two sets differ in at least as many tokens as their bitmaps do in bits."""
+        return self._is_enough(F.expr(f"shiftright(size + other_size - ({_DIFFERING_BITS}), 1)"))
+
     def _may_match(self) -> Column:
         """The length, positional and bitmap filters, for two entries of one token."""
-        odd = f"IF(least(size, other_size) > {BITMAP_BITS}, odd_bits ^ other_odd_bits, 0)"
-        differing = f"bit_count({odd}) + bit_count(bits ^ other_bits ^ {odd})"
-        most_shared = F.expr(f"shiftright(size + other_size - ({differing}), 1)")
-        return F.expr("least(largest - other_size, other_largest - size) >= 0") & self._is_enough(most_shared)
+        return F.expr("least(largest - other_size, other_largest - size) >= 0") & self._look_alike()
 
-    def _ids_with_candidates(self, sets: DataFrame) -> DataFrame:
-        """The ``id`` of each of the few sets for which another passes the filters, once or more.
+    def _promising_positions(self, sets: DataFrame) -> DataFrame:
+        """The ``id`` and ``position`` of each of the few entries for which another passes the filters.
 
-        Entries of a common token all count, and get a negative key under which each meets only its own set. No key
-        of this join therefore has more than a few thousand rows.
+        Entries of a common token all count, and get a negative key under which each meets only itself. No key of
+        this join therefore has more than a few thousand rows.
         """
-        entries = self._entries(sets).withColumn("key", F.expr(f"IF(key < {FIRST_COMMON_KEY}, key, ~id)"))
-        meets = F.expr("key = other_key") & self._may_match() & F.expr("key < 0 OR id <> other_id")
-        passing = entries.withColumn("largest", F.expr("IF(key < 0, size, largest)"))
-        return passing.join(_as_other(passing).hint("merge"), meets, "left_semi").select("id")
+        entries = self._entries(sets, F.expr("sequence(0, size(prefix) - 1)"))
+        scattered = {"key": f"xxhash64(id, position) | {-(2**63)}L", "largest": "size"}
+        entries = entries.withColumns(
+            {name: F.expr(f"IF(key < {FIRST_COMMON_KEY}, {name}, {value})") for name, value in scattered.items()}
+        )
+        # Renaming through a generator and using every column keeps both plans equal, so that they share one shuffle.
+        row = F.inline(F.array(F.struct(*entries.columns)))
+        own, other = (entries.select(row.alias(*side.columns)) for side in (entries, _as_other(entries)))
+        is_partner = F.expr("IF(key < 0, position = other_position, id <> other_id)")
+        meets = F.expr("key = other_key") & self._may_match() & is_partner
+        return own.join(other.hint("merge"), meets, "left_semi").select("id", "position")
 
     def _suspects(self, sets: DataFrame, lines: DataFrame) -> DataFrame:
-        """The sets that have a candidate, with their ``tokens`` read from the lines again."""
-        ids = materialize(self._ids_with_candidates(sets.drop("place")).distinct())
-        if ids.count() > MAX_BROADCAST_IDS:
-            sets = sets.join(ids, "id", "left_semi")
+        """The sets that have a candidate, with the ``span`` of their promising positions and their ``tokens``."""
+        span = F.array(F.min("position"), F.max("position")).alias("span")
+        spans = materialize(self._promising_positions(sets.drop("place")).groupBy("id").agg(span))
+        if spans.count() > MAX_BROADCAST_IDS:
+            sets = sets.join(spans, "id")
         else:
-            sets = materialize(sets.join(F.broadcast(ids), "id", "left_semi"))
+            sets = materialize(sets.join(F.broadcast(spans), "id"))
             wanted = F.broadcast(sets.select(F.xxhash64("place").alias("wanted")))
             lines = lines.join(wanted, F.xxhash64("place") == F.col("wanted"), "left_semi")
-        found = lines.join(sets, "place", "left_semi").distinct()
-        return materialize(found.select("place", _tokens().alias("tokens")).join(sets, "place"))
+        found = lines.distinct().join(sets, "place")
+        return materialize(found.withColumn("tokens", _tokens()).drop("line"))
 
     def _with_earlier_match(self, suspects: DataFrame) -> DataFrame:
-        entries = self._entries(suspects)
+        promising = F.expr("sequence(span[0], span[1])")
+        entries = self._entries(suspects, promising)
         by_token = ranges_by(entries, ["key"], ["id"])
 
-        # Unrelated sets share a common token too, so there the size must help to find a set's own kind.
-        cells = suspects.withColumn("key", F.explode(F.slice(F.reverse("prefix"), 1, _FIRST_TRIES)))
-        cells = cells.selectExpr("id", "place", "key", f"IF(key < {FIRST_COMMON_KEY}, 0, size) AS kind")
-        leaders = _as_other(cells.groupBy("key", "kind").agg(F.min_by("id", "place").alias("id")), "key")
-        first_tries = by_token.join(cells, leaders, F.expr("kind = other_kind AND id <> other_id"))
-        settled = materialize(self._verified(first_tries, suspects))
+        leaders = _as_other(earliest_by_key(entries, ["key", "size", "position"], ["place"]), "key")
+        is_worth_a_try = self._look_alike() & F.expr("other_place < place")
+        first_tries = by_token.join(self._entries(suspects, F.array_distinct("span")), leaders, is_worth_a_try)
+        # The earlier a leader has the token, the fewer rarer ones it has that could set the two apart.
+        likeliest = f"array(min_by(other_id, {_DIFFERING_BITS}), min_by(other_id, other_position))"
+        chosen = first_tries.groupBy("id").agg(F.explode(F.expr(likeliest)).alias("other_id"))
+        settled = materialize(self._verified(chosen, suspects))
 
-        unsettled = _as_other(self._entries(suspects.join(settled, "id", "left_anti")), "key")
+        unsettled = _as_other(self._entries(suspects.join(settled, "id", "left_anti"), promising), "key")
         other_tries = by_token.join(entries, unsettled, self._may_match() & F.expr("place < other_place"))
         found = self._verified(other_tries.selectExpr("other_id AS id", "id AS other_id"), suspects)
         return settled.union(found).select("place").distinct()
