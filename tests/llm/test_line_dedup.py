@@ -7,11 +7,12 @@ from fractions import Fraction
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.support import assert_others_untouched, documents, odd_rows, with_clashing_columns, words
+from tests.llm.support import assert_others_untouched, documents, odd_rows, plan_of, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
-from tests.support.tables import stored_rows
+from tests.support.tables import frame, stored_rows
 from touchline.llm.line_dedup import deduplicated_lines, remove_repeated_lines, without_repeated_lines
 from touchline.llm.set_similarity import SimilarityJoin
+from touchline.session import materialize
 
 
 def place(row):
@@ -47,20 +48,26 @@ def edited_lines(seed):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
-def test_removed_lines_are_exactly_those_with_a_similar_earlier_one(spark, threshold):
+@pytest.mark.parametrize("with_arrow", [False, True])
+def test_removed_lines_are_exactly_those_with_a_similar_earlier_one(spark, threshold, with_arrow):
     rows = edited_lines(seed=threshold.numerator) + odd_rows()
     rows += [(None, rows[0][1]), (rows[1][0], rows[1][1] + "\nmore"), rows[2]]
-    found = remove_repeated_lines(with_clashing_columns(documents(spark, rows)), float(threshold)).toArrow()
+    rows += [(600, "a\vb c\f\nc\f  a\vb\nb a c")]
+    rows += [(601, "\n".join(f"{'é' * (n // 2)}\x00{' ' * (n % 2)}" for n in range(50)))]
+    docs = with_clashing_columns(documents(spark, rows))
+    found = remove_repeated_lines(docs, float(threshold), with_arrow=with_arrow).toArrow()
     assert_same_rows(found.select(["doc_id", "text", "n_lines", "removed_lines"]), brute_force(rows, threshold))
     assert_others_untouched(found)
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up(split_spark, monkeypatch):
+@pytest.mark.parametrize("with_arrow", [False, True])
+def test_a_large_group_of_near_copies_is_not_paired_up(split_spark, monkeypatch, with_arrow):
+    monkeypatch.setattr("touchline.llm.set_similarity.MAX_BROADCAST_IDS", 100)
     verified, verify = [], SimilarityJoin._verified
     monkeypatch.setattr(SimilarityJoin, "_verified", lambda *args: verified.append(args[1].count()) or verify(*args))
     template = " ".join(words(30, seed=1))
-    rows = [(doc_id, f"{template} own{doc_id}\nsame footer") for doc_id in range(1000, 6000)]
-    found = remove_repeated_lines(documents(split_spark, rows)).select("doc_id", "removed_lines")
+    rows = [(doc_id, f"{template} own{doc_id}\nsame footer") for doc_id in range(1000, 10_000)]
+    found = remove_repeated_lines(documents(split_spark, rows), with_arrow=with_arrow).select("doc_id", "removed_lines")
     assert_same_rows(found, [(doc_id, [] if doc_id == 1000 else [0, 1]) for doc_id, _ in rows])
     assert sum(verified) < 10 * len(rows)
 
@@ -70,8 +77,17 @@ def test_only_documents_that_lose_every_line_are_dropped(spark):
     assert_same_rows(without_repeated_lines(documents(spark, rows)), [(1, "a b c d\n"), (3, ""), (4, "a b c")])
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert remove_repeated_lines(documents(spark, [])).collect() == []
+def test_built_in_functions_alone_shuffle_the_prefix_tokens_once(spark):
+    schema = "id long, size int, bits long, odd_bits long, prefix array<long>"
+    sets = frame(spark, [(n, 5, 0, 0, [7, n]) for n in range(3)], schema)
+    promising = SimilarityJoin(0.8)._promising_positions(materialize(sets))
+    assert sorted(promising.collect()) == [(0, 0), (1, 0), (2, 0)]
+    assert "ReusedExchange" in plan_of(promising)
+
+
+@pytest.mark.parametrize("with_arrow", [False, True])
+def test_an_empty_table_gives_no_rows(spark, with_arrow):
+    assert remove_repeated_lines(documents(spark, []), with_arrow=with_arrow).collect() == []
 
 
 def test_stored_documents_agree_with_brute_force(spark, sample_dir):

@@ -1,4 +1,4 @@
-"""Removal of lines that repeat or nearly repeat an earlier line of the corpus, in built-in functions only.
+"""Removal of lines that repeat or nearly repeat an earlier line of the corpus.
 
 Copies of a line collapse into its first occurrence before anything else happens, so boilerplate that a third of the
 documents carry costs no more than one line. The distinct lines then go through an exact set-similarity join.
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.corpus import document_key, given, read_texts, spare_name, whole_text, with_results
 from touchline.llm.set_similarity import SEPARATORS, SimilarityJoin
+from touchline.llm.set_similarity_arrow import ArrowSimilarityJoin
 
 MIN_JACCARD = 0.8
 
@@ -41,7 +42,8 @@ def _outcome(kept: Column) -> Column:
     return given(_lines(), cut)
 
 
-def _with_outcome(docs: DataFrame, name: str, join: SimilarityJoin) -> DataFrame:
+def _with_outcome(docs: DataFrame, name: str, min_jaccard: float, with_arrow: bool) -> DataFrame:
+    join = (ArrowSimilarityJoin if with_arrow else SimilarityJoin)(min_jaccard)
     firsts, similar = join.first_and_similar(_filled_lines(docs))
     firsts = firsts.select("place.doc", F.col("place.number").alias("first"), F.lit(None).alias("similar"))
     similar = similar.select("place.doc", F.lit(None), "place.number")
@@ -50,7 +52,7 @@ def _with_outcome(docs: DataFrame, name: str, join: SimilarityJoin) -> DataFrame
     return with_results(docs, kept, lambda found: {name: _outcome(F.coalesce(found["numbers"], F.array()))})
 
 
-def remove_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, *, with_arrow: bool = False) -> DataFrame:
     """Remove each line whose set of words has a Jaccard similarity of ``min_jaccard`` or more with an earlier line.
 
     Lines end at line feeds. Words are split at spaces, tabs and carriage returns and compared unchanged, through
@@ -60,20 +62,23 @@ def remove_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) ->
 
     Blank lines stay, and a null text becomes empty. Rows without an id come last, and different texts under one id
     are ordered by their hash. Rows that agree in id and text are one document and don't count against each other.
+
+    By default only built-in functions run. ``with_arrow`` gives the same result for less CPU time, with NumPy in tasks.
     """
     name = spare_name()
     fields = {field: F.col(name)[field] for field in ("text", "n_lines", "removed_lines")}
-    return _with_outcome(docs, name, SimilarityJoin(min_jaccard)).withColumns(fields).drop(name)
+    return _with_outcome(docs, name, min_jaccard, with_arrow).withColumns(fields).drop(name)
 
 
-def without_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_jaccard: float = MIN_JACCARD, *, with_arrow: bool = False) -> DataFrame:
     """The same columns with the ``text`` of ``remove_repeated_lines``, less the rows that lose all their lines."""
     name = spare_name()
     removed = F.size(F.col(name)["removed_lines"])
-    cleaned = _with_outcome(docs, name, SimilarityJoin(min_jaccard)).where((removed == 0) | (removed < F.col(name)["n_lines"]))
+    stays = (removed == 0) | (removed < F.col(name)["n_lines"])
+    cleaned = _with_outcome(docs, name, min_jaccard, with_arrow).where(stays)
     return cleaned.withColumn("text", F.col(name)["text"]).drop(name)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line, and which lines those were."""
-    return remove_repeated_lines(read_texts(spark, data_dir))
+    return remove_repeated_lines(read_texts(spark, data_dir), with_arrow=True)
