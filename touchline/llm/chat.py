@@ -14,7 +14,7 @@ from operator import itemgetter, or_
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -106,12 +106,11 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     rows = turns.select(
         "conv_id",
-        F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(LAST_ID)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    ordered = ranges_by(rows, ["conversation"], ["turn", "role"]).scan(
+    ordered = ranges_by(rows, ["conv_id"], ["turn", "role"]).scan(
         rows, ties=["text"], number=running_count("role"), state=previous("role"), next_role=following("role")
     )
     return ordered.select(
@@ -156,7 +155,7 @@ def _digest(template: ChatTemplate, pages: Iterator[dict]) -> dict:
         result["n_turns"] += len(parsed)
         result["loss_chars"] += len(under_mask)
         result["formatted_chars"] += len(page["text"])
-        result["valid"] &= not page["violations"]
+        result["valid"] &= page["page"] == page["pages_before"] and not page["violations"]
     return result | {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
 
 
@@ -173,9 +172,11 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Audit formatted conversations by parsing them again, to prove that no turn was lost, altered or forged.
 
     Per ``conv_id``: the number and SHA-256 of the turns (role, line feed, text, line feed), the length and SHA-256
-    of the unescaped text under the loss mask, the formatted length, and whether the order of roles is ``valid``.
-    A SHA-256 can't be computed in parts, so a conversation streams through one task, a page at a time.
+    of the unescaped text under the loss mask, the formatted length, and ``valid``: no page is missing and
+    no turn was refused. A SHA-256 can't be computed in parts, so a conversation streams through one task, page by page.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "page")
+    # Unlike a repartition, a window orders the pages without a shuffle if a conversation's pages are together already.
+    in_order = Window.partitionBy("conv_id").orderBy("page")
+    ordered = formatted.withColumn("pages_before", F.row_number().over(in_order) - 1)
     return ordered.mapInArrow(partial(_digest_all, template, to_arrow_schema(schema)), schema)
