@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import assert_others_untouched, documents, odd_rows, with_clashing_columns, words
+from tests.llm.support import assert_others_untouched, documents, odd_rows, plan_of, with_clashing_columns, words
 from tests.support.compare import assert_same_rows
 from touchline.llm.substring_dedup import (
     DIFFERENCE_COVERS,
@@ -68,6 +68,15 @@ def test_the_layout_around_a_cut_is_kept(spark):
     assert cleaned.where("doc_id = 2").first()[1:] == (" é\n\ne\n", 5, 3, [(1, 4)])
 
 
+def test_the_texts_are_shuffled_only_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    report = repeated_passages(session, sample_dir)
+    report.collect()
+    # The other three carry the owned anchors, the windows and the owned windows.
+    assert plan_of(report).partition("Initial Plan")[0].count("- Exchange ") == 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

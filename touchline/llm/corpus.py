@@ -40,16 +40,13 @@ def document_key() -> Column:
     return F.struct(id_order().alias("id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def with_results(
-    docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]], key: Column | None = None
-) -> DataFrame:
+def with_results(docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add ``columns(result)`` to each document, whatever its other columns are called.
 
-    ``results`` has at most one row per value of its column ``doc``, which is matched with ``key``, by default the
-    ``document_key``. ``result`` is that row as a struct, or null.
+    ``results`` has at most one row per ``document_key``, in its column ``doc``. ``result`` is that row, or null.
     """
     doc, result = spare_name(), spare_name()
-    keyed = docs.withColumn(doc, document_key() if key is None else key)
+    keyed = docs.withColumn(doc, document_key())
     joined = keyed.join(results.select(F.col("doc").alias(doc), F.struct("*").alias(result)), doc, "left")
     return joined.withColumns(dict(columns(F.col(result)))).drop(doc, result)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.batches import covered, over_texts, ranges, runs, slices, utf8
-from touchline.llm.corpus import read_texts, spare_name, with_results
+from touchline.llm.corpus import read_texts, spare_name
 from touchline.session import materialize
 
 WINDOW_WORDS = 50
@@ -137,12 +137,6 @@ def _lists(owners: DataFrame) -> DataFrame:
     return owners.groupBy("doc").agg(F.collect_list("hash").alias("hashes"))
 
 
-def _with_lists(docs: DataFrame, lists: DataFrame, name: str) -> DataFrame:
-    """Rows without an id are spread by their text, so that they don't meet in one task. They ignore any list."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return with_results(docs, lists, lambda found: {name: found["hashes"]}, key)
-
-
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Cut out each word inside ``window_words`` consecutive words that a document with a smaller id holds too.
 
@@ -154,19 +148,21 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     earlier nor later than another, so it loses nothing and causes no loss.
     """
     search, doc = _Search(window_words), F.col("doc_id").cast("long")
-    own_anchors, own_windows = spare_name(), spare_name()
+    key, own_anchors, own_windows = spare_name(), spare_name(), spare_name()
+    # Both joins share one shuffle of the texts. Rows without an id are spread by their text and ignore any list.
+    docs = docs.withColumn(key, F.coalesce(doc, F.xxhash64("text")))
 
     anchors = docs.select(doc, utf8("text")).mapInArrow(search.anchor_rows, "doc long, hash long")
     holders = anchors.groupBy("hash").agg(F.min("doc").alias("doc"), F.max("doc").alias("last_doc"))
-    docs = _with_lists(docs, materialize(_lists(holders.where("doc = last_doc"))), own_anchors)
+    docs = docs.join(materialize(_lists(holders.where("doc = last_doc"))).toDF(key, own_anchors), key, "left")
 
     anchored = docs.select(doc, utf8("text"), own_anchors)
     windows = anchored.mapInArrow(search.window_rows, "doc long, hash long, rest long")
     earliest = windows.dropna().groupBy("hash", "rest").agg(F.min("doc").alias("doc"))
-    docs = _with_lists(docs, _lists(earliest), own_windows)
+    docs = docs.join(_lists(earliest).toDF(key, own_windows), key, "left")
 
     result = over_texts(search.cut, _RESULT, "text", doc.isNotNull(), F.col(own_anchors), F.col(own_windows))
-    return docs.withColumns({field.name: result[field.name] for field in _RESULT}).drop(own_anchors, own_windows)
+    return docs.withColumns({field.name: result[field.name] for field in _RESULT}).drop(key, own_anchors, own_windows)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
