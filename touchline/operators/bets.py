@@ -29,15 +29,18 @@ def scan_bets(rows: DataFrame, by_bet: KeyRanges, **options) -> DataFrame:
 class BetLog:
     """Bet changes as stored. Every view skips rows that hold a null and counts repeated rows once.
 
-    Hot keys are looked for in ``spread_like``, by default the stored rows themselves.
+    Hot keys are looked for in ``spread_like``, by default the stored rows themselves, unless the log ``is_small``.
     """
 
-    def __init__(self, stored: DataFrame, spread_like: DataFrame | None = None):
+    def __init__(self, stored: DataFrame, spread_like: DataFrame | None = None, *, is_small: bool = False):
+        self.is_small = is_small
         self.spread_like = stored if spread_like is None else spread_like
         self.kept = complete(stored)
 
     @cached_property
     def _ranges(self) -> list[KeyRanges]:
+        if self.is_small:
+            return [KeyRanges(keys, ("seq",)) for keys in (BET_KEY, MATCH_KEY)]
         return ranges_by_each(self.spread_like, [BET_KEY, MATCH_KEY])
 
     @property

@@ -32,11 +32,17 @@ class FanOut:
     """The ``log`` of bets and the ``events``, measured on creation so that they pair up in balanced tasks.
 
     A match with many bets is salted. One with many events, for which ``is_crowded`` holds, is joined block
-    by block. Without such a match ``is_crowded`` is None.
+    by block. Without such a match ``is_crowded`` is None. A caller that knows that the input ``is_small`` saves the
+    jobs that look for both.
     """
 
-    def __init__(self, bets: DataFrame, match_events: DataFrame):
-        self.log = BetLog(bets)
+    def __init__(self, bets: DataFrame, match_events: DataFrame, *, is_small: bool = False):
+        self.log = BetLog(bets, is_small=is_small)
+        if is_small:
+            # One shuffle can then both drop the events' copies and join them.
+            self.events = triggers(match_events.repartition("event_id"))
+            self.by_match, self.is_crowded = self.log.by_match, None
+            return
         self.events = triggers(match_events)
         self.by_match, self.is_crowded = run_together(
             bets.sparkSession, lambda: self.log.by_match, lambda: crowded_keys(match_events, "event_id")

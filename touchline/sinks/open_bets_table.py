@@ -10,14 +10,19 @@ from pyspark.sql.types import StructType
 
 from touchline.operators.bets import BET_KEY, IS_OPEN, MATCH_KEY
 from touchline.operators.fanout import FanOut
-from touchline.operators.key_ranges import KeyRanges, ranges_by
+from touchline.operators.key_ranges import KeyRanges, hot_key_rows, ranges_by
 from touchline.operators.records import complete, latest_by_key
 from touchline.schemas import BET, LONG, TABLES, merged, record
+from touchline.session import estimated_bytes
 from touchline.sinks.keyed_table import KeyedTable
 
 BET_CHANGE = merged(record(seq=LONG), BET)
 MAX_BROADCAST_EVENTS = 1_000_000
 
+_LEAST_BYTES_PER_BET = 16
+# One task tests this many pairs of a bet and an event in a few seconds.
+_FEW_PAIRS = 500_000_000
+
 
 class OpenBetsTable(KeyedTable):
     """The latest change of every open bet, bucketed by match, by default with the columns of the bets log."""
@@ -39,14 +44,18 @@ class OpenBetsTable(KeyedTable):
 
         return self.read(before, narrow, near=wanted)
 
-    def fan_out(self, bets: DataFrame, match_events: DataFrame, event_count: int, batch_id: int) -> FanOut:
-        """Pair the ``event_count`` events of a batch with the bets held before it and the changes within it.
+    def fan_out(self, bets: DataFrame, match_events: DataFrame, counts: tuple[int, int], batch_id: int) -> FanOut:
+        """Pair the events of a batch with the bets held before it and the changes within it.
 
-        Hot and crowded matches are measured anew in every batch, so one that turns hot is spread at once.
+        ``counts`` are the numbers of changes and of events. Unless they rule them out, hot and crowded matches are
+        looked for anew in every batch, so one that turns hot is spread at once.
         """
+        bet_count, event_count = counts
         held = self.versions(before=batch_id, near=match_events)
         changes = held.select(*self.schema.names).union(complete(bets).select(*self.schema.names))
         if event_count <= MAX_BROADCAST_EVENTS:
             matches = match_events.select(F.xxhash64("event_id").alias("match"))
             changes = changes.join(F.broadcast(matches), F.xxhash64("event_id") == F.col("match"), "left_semi")
-        return FanOut(changes, match_events)
+        rows = bet_count + estimated_bytes(held) // _LEAST_BYTES_PER_BET
+        is_small = max(rows, event_count) <= hot_key_rows(self.spark) and rows * event_count <= _FEW_PAIRS
+        return FanOut(changes, match_events, is_small=is_small)

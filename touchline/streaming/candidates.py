@@ -41,7 +41,8 @@ class FanOutJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         def publish() -> None:
-            fan_out = self.open_bets.fan_out(part(batch, "changes"), part(batch, "events"), sizes["events"], batch_id)
+            counts = sizes["changes"], sizes["events"]
+            fan_out = self.open_bets.fan_out(part(batch, "changes"), part(batch, "events"), counts, batch_id)
             self.candidates.write(fan_out.candidates().withColumn("reward", F.lit("")), batch_id)
 
         with computed(batch) as sizes:
@@ -82,7 +83,7 @@ class AlignedFanOutJob(WaitingJob):
                 return
             changes, events = part(batch, "changes"), part(batch, "events")
             earlier = [self.held.notes(last)["newest"] for last in self.held.batch_ids(before=batch_id)[-1:]]
-            fan_out = self.open_bets.fan_out(changes, events, figures["events"], batch_id)
+            fan_out = self.open_bets.fan_out(changes, events, (figures["changes"], figures["events"]), batch_id)
             run_together(
                 self.spark,
                 lambda: self._hold_or_release(fan_out, changes, max([figures["newest"], *earlier]), batch_id),

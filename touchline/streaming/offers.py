@@ -141,10 +141,11 @@ class OffersJob(StreamJob):
 
     def _decide(self, inputs: OfferInputs, sizes: dict[str, int], batch_id: int) -> None:
         event_count = sizes["match_events"]
+        counts = sizes["bets"], event_count
         rules, fan_out = run_together(
             self.spark,
             lambda: self.rules.seen_by(batch_id, inputs.rule_changes if sizes["rule_changes"] else None),
-            lambda: event_count and self.open_bets.fan_out(inputs.bets, inputs.match_events, event_count, batch_id),
+            lambda: event_count and self.open_bets.fan_out(inputs.bets, inputs.match_events, counts, batch_id),
         )
         writes = [lambda: self.rules.save(rules, batch_id)] if sizes["rule_changes"] else []
         if event_count:
