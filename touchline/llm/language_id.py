@@ -61,13 +61,17 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per language and a column per bucket in use; ``columns`` maps buckets to those."""
+    """``weights`` has a row per language and a column per bucket in use; ``columns`` maps buckets to those.
+
+    The sample holds less of a frequent language than the corpus does, and ``log_priors`` make up for that.
+    """
 
     languages: tuple[str, ...]
     idf: np.ndarray
     columns: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
+    log_priors: np.ndarray | float = 0.0
 
     def logits(self, vectors: _Vectors) -> np.ndarray:
         """The uncalibrated score of each language, one row per vector."""
@@ -81,7 +85,7 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             has_letters = np.diff(vectors.borders()) > 0
-            chances = _softmax(self.logits(vectors)[has_letters] / self.temperature)
+            chances = _softmax(self.logits(vectors)[has_letters] / self.temperature + self.log_priors)
             names[has_letters] = np.array(self.languages, object)[chances.argmax(axis=1)]
             scores[has_letters] = chances.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], fields=list(_PREDICTION))
@@ -163,9 +167,8 @@ def _language_sizes(labelled: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct texts in the order of their ``draw``, with equal room for each language."""
-    shares = {lang: min(1.0, max_rows / len(sizes) / size) for lang, size in sizes.items()}
+def _sample(labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """The given share of each language's distinct texts, with a ``draw`` that shuffles them."""
     share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))[F.col("lang")]
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**53)) < share * 2**53).distinct()
     return chosen.withColumn("draw", F.xxhash64("lang", "text"))
@@ -200,14 +203,30 @@ def _fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(temperatures[np.argmin(losses)])
 
 
+def _fit(sample: pa.Table, languages: tuple[str, ...], idf: np.ndarray, ftrl: Ftrl) -> LanguageModel:
+    """Fit the weights on most of each language's sampled vectors, and the temperature on the rest."""
+    langs, buckets, values = (sample[name].combine_chunks() for name in ("lang", "buckets", "values"))
+    entries = (buckets.value_parent_indices(), buckets.flatten(), values.flatten())
+    vectors = _Vectors(len(langs), *(column.to_numpy() for column in entries))
+    targets = (langs.to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)).astype(np.float32)
+
+    number_in_language = (targets.cumsum(axis=0) * targets).sum(axis=1)
+    calibrates = number_in_language % _CALIBRATION_STRIDE == 0
+    weights = _fit_weights(vectors, targets, np.flatnonzero(~calibrates), ftrl)
+    is_used = weights.any(axis=1)
+    columns = np.where(is_used, np.cumsum(is_used), 0).astype(np.int32)
+    model = LanguageModel(languages, idf, columns, np.pad(weights[is_used].T, ((0, 0), (1, 0))))
+    return replace(model, temperature=_fit_temperature(model.logits(vectors)[calibrates], targets[calibrates]))
+
+
 def train_language_model(
     docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, ftrl: Ftrl = Ftrl()
 ) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``. Rows in which either is null are left out.
 
     Document frequencies cover all other rows. Weights and temperature are fitted on at most ``max_training_rows``
-    distinct texts, chosen by hash, so the model doesn't depend on the order or partitioning of the rows. Without
-    any labelled row it knows no language.
+    distinct texts, with equal room for each language. They are chosen by hash, so the model doesn't depend on the
+    order or partitioning of the rows. Without any labelled row it knows no language.
     """
     labelled = docs.select("lang", "text").dropna()
     sizes = _language_sizes(labelled)
@@ -216,19 +235,11 @@ def train_language_model(
         return LanguageModel((), idf, np.zeros(BUCKETS, np.int32), np.zeros((0, 1)))
 
     vector = over_texts(partial(_vector_rows, idf), _VECTOR, "text")
-    drawn = _sample(labelled, sizes, max_training_rows).select("draw", "lang", vector["buckets"], vector["values"])
-    _, langs, buckets, values = (c.combine_chunks() for c in drawn.orderBy("draw").limit(max_training_rows).toArrow())
-    entries = (buckets.value_parent_indices(), buckets.flatten(), values.flatten())
-    vectors = _Vectors(len(langs), *(column.to_numpy() for column in entries))
-    targets = (langs.to_numpy(zero_copy_only=False)[:, None] == np.array(list(sizes), object)).astype(np.float32)
-
-    number_in_language = (targets.cumsum(axis=0) * targets).sum(axis=1)
-    calibrates = number_in_language % _CALIBRATION_STRIDE == 0
-    weights = _fit_weights(vectors, targets, np.flatnonzero(~calibrates), ftrl)
-    is_used = weights.any(axis=1)
-    columns = np.where(is_used, np.cumsum(is_used), 0).astype(np.int32)
-    model = LanguageModel(tuple(sizes), idf, columns, np.pad(weights[is_used].T, ((0, 0), (1, 0))))
-    return replace(model, temperature=_fit_temperature(model.logits(vectors)[calibrates], targets[calibrates]))
+    fields = (vector[name].alias(name) for name in _VECTOR.names)
+    shares = {lang: min(1.0, max_training_rows / len(sizes) / size) for lang, size in sizes.items()}
+    drawn = _sample(labelled, shares).select("draw", "lang", *fields)
+    model = _fit(drawn.orderBy("draw").limit(max_training_rows).toArrow(), tuple(sizes), idf, ftrl)
+    return replace(model, log_priors=-np.log(list(shares.values())))
 
 
 def _prediction(model: LanguageModel) -> Column:
