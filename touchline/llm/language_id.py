@@ -239,6 +239,8 @@ def train_language_model(
     shares = {lang: min(1.0, max_training_rows / len(sizes) / size) for lang, size in sizes.items()}
     drawn = _sample(labelled, shares).select("draw", "lang", *fields)
     model = _fit(drawn.orderBy("draw").limit(max_training_rows).toArrow(), tuple(sizes), idf, ftrl)
+    # Arrow would otherwise hold on to the sample's memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
     return replace(model, log_priors=-np.log(list(shares.values())))
 
 
