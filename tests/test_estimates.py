@@ -60,7 +60,7 @@ def test_players_reached(spark, request, tmp_path, data):
         assert estimates == pytest.approx(exact, rel=0.03)
 
     first, last = rows[0].offer_date, rows[0].offer_date + timedelta(days=2)
-    sketches = SnapshotTable(spark, tmp_path / "daily_reach").read()
+    sketches = spark.read.parquet(f"{tmp_path}/daily_reach")
     for reward, estimate in players_reached_between(sketches, first, last).collect():
         assert estimate == pytest.approx(len(reached(players, reward, first, last)), rel=0.03)
 

@@ -43,7 +43,8 @@ class Span:
         return F.coalesce(F.col(self.end) - 1, F.lit(_HIGHEST_LONG))
 
 
-def _crowded_key_rows(spark: SparkSession) -> int:
+def crowded_key_rows(spark: SparkSession) -> int:
+    """The number of points up to which a key gets a plain join."""
     return int(spark.conf.get(CROWDED_KEY_ROWS_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
 
 
@@ -53,7 +54,7 @@ def crowded_keys(points: DataFrame, key: str) -> Column | None:
     Where more than ``MAX_NAMED_KEYS`` are crowded, every key is treated as crowded.
     """
     sizes = points.where(F.isnotnull(key)).groupBy(key).count()
-    crowded = sizes.where(F.col("count") > _crowded_key_rows(points.sparkSession))
+    crowded = sizes.where(F.col("count") > crowded_key_rows(points.sparkSession))
     named = [row[key] for row in crowded.orderBy(key).take(MAX_NAMED_KEYS + 1)]
     if len(named) > MAX_NAMED_KEYS:
         return F.lit(True)
@@ -86,7 +87,7 @@ def join_in_blocks(spans: DataFrame, points: DataFrame, key: str, span: Span, ho
     Apart from the key, the two sides must have no column name in common.
     """
     spark, at = points.sparkSession, F.col(span.at)
-    block_size = max(1, _crowded_key_rows(spark) // _MIN_BLOCKS_PER_KEY)
+    block_size = max(1, crowded_key_rows(spark) // _MIN_BLOCKS_PER_KEY)
     drawn = points.where(F.xxhash64(*points.columns) % block_size == 0)
     # With a border on either side, a position that many points share becomes a block of its own.
     borders = drawn.select(key, F.explode(F.array(at, F.try_add(at, F.lit(1)))).alias("_border")).dropna()

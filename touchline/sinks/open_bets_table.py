@@ -12,6 +12,7 @@ from touchline.operators.bets import BET_KEY, IS_OPEN, MATCH_KEY
 from touchline.operators.fanout import FanOut
 from touchline.operators.key_ranges import KeyRanges, hot_key_rows, ranges_by
 from touchline.operators.records import complete, latest_by_key
+from touchline.operators.spans import crowded_key_rows
 from touchline.schemas import BET, LONG, TABLES, merged, record
 from touchline.session import estimated_bytes
 from touchline.sinks.keyed_table import KeyedTable
@@ -20,8 +21,6 @@ BET_CHANGE = merged(record(seq=LONG), BET)
 MAX_BROADCAST_EVENTS = 1_000_000
 
 _LEAST_BYTES_PER_BET = 16
-# One task tests this many pairs of a bet and an event in a few seconds.
-_FEW_PAIRS = 500_000_000
 
 
 class OpenBetsTable(KeyedTable):
@@ -57,5 +56,7 @@ class OpenBetsTable(KeyedTable):
             matches = match_events.select(F.xxhash64("event_id").alias("match"))
             changes = changes.join(F.broadcast(matches), F.xxhash64("event_id") == F.col("match"), "left_semi")
         rows = bet_count + estimated_bytes(held) // _LEAST_BYTES_PER_BET
-        is_small = max(rows, event_count) <= hot_key_rows(self.spark) and rows * event_count <= _FEW_PAIRS
+        # A small batch as a whole is no more work than one match may be without being split.
+        limit = hot_key_rows(self.spark)
+        is_small = max(rows, event_count) <= limit and rows * event_count <= limit * crowded_key_rows(self.spark)
         return FanOut(changes, match_events, is_small=is_small)
