@@ -85,6 +85,14 @@ def test_built_in_functions_alone_shuffle_the_prefix_tokens_once(spark):
     assert "ReusedExchange" in plan_of(promising)
 
 
+@pytest.mark.parametrize("with_arrow", [False, True])
+def test_very_long_lines_are_compared_whole(spark, with_arrow):
+    line = [f"w{number}" for number in range(50_000)]
+    rows = [(1, " ".join(line)), (2, " ".join(line[:39_999])), (3, " ".join(line[10_000:]))]
+    found = remove_repeated_lines(documents(spark, rows), with_arrow=with_arrow).select("doc_id", "removed_lines")
+    assert_same_rows(found, [(1, []), (2, []), (3, [0])])
+
+
 @pytest.mark.parametrize("with_arrow", [False, True])
 def test_an_empty_table_gives_no_rows(spark, with_arrow):
     assert remove_repeated_lines(documents(spark, []), with_arrow=with_arrow).collect() == []

@@ -171,7 +171,7 @@ class SimilarityJoin:
             sets = materialize(sets.join(F.broadcast(spans), "id"))
             wanted = F.broadcast(sets.select(F.xxhash64("place").alias("wanted")))
             lines = lines.join(wanted, F.xxhash64("place") == F.col("wanted"), "left_semi")
-        found = lines.distinct().join(sets, "place")
+        found = earliest_by_key(lines, ["place"], ["place"]).join(sets, "place")
         return materialize(found.withColumn("tokens", _tokens()).drop("line"))
 
     def _with_earlier_match(self, suspects: DataFrame) -> DataFrame:
