@@ -150,7 +150,8 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob
     if job_type in (AvroOffersJob, RulePublisherJob):
         options["schema_id"] = required("schema_id")
     slack = timedelta(seconds=arguments.clock_slack)
-    settings = JobSettings(arguments.inbox, arguments.output, arguments.state, arguments.partitions, slack)
+    places = arguments.inbox, arguments.output, arguments.state
+    settings = JobSettings(*places, arguments.partitions, slack, arguments.max_batch_bytes)
     job = job_type(spark, settings, **options)
     if arguments.take_over:
         if not isinstance(job, OffersJob):
@@ -280,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--schema-id", type=int, help="the registered id of the offer's Avro schema")
     stream.add_argument("--clock-slack", type=float, default=1, help="seconds by which logged_at may run backwards")
     stream.add_argument("--partitions", type=int, help="shuffle partitions of each batch")
+    stream.add_argument("--max-batch-bytes", type=int, help="a larger backlog is worked off in several batches")
     stream.add_argument("--take-over", metavar="DATA", help="continue --output from its ledger, with this history")
 
     for command in (publish, stream):

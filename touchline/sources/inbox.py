@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.folders import Folder
 from touchline.operators.records import stacked
@@ -25,6 +26,19 @@ def _ends(folder: Folder) -> list[int]:
     return sorted(int(name.removeprefix(_PREFIX)) for name in folder.names() if name.startswith(_PREFIX))
 
 
+def _schema(logs: Sequence[str]) -> StructType:
+    return merged(*(TABLES[name] for name in logs), record(through=LONG, log=TEXT))
+
+
+def _by_log(files: DataFrame, logs: Sequence[str]) -> dict[str, DataFrame]:
+    return {name: files.where(F.col("log") == name).select(*TABLES[name].names) for name in logs}
+
+
+def delivery_of_file() -> Column:
+    """The end of the delivery from whose file a row is being read; null behind a shuffle."""
+    return F.regexp_extract(F.input_file_name(), rf"/{_PREFIX}(-?\d+)/log=[^/]+/[^/]+$", 1).try_cast("long")
+
+
 class Inbox:
     """Both ends of an inbox: a producer delivers to it and a job streams from it."""
 
@@ -36,14 +50,17 @@ class Inbox:
     def streams(self, logs: Sequence[str]) -> dict[str, DataFrame]:
         """One stream per log under its declared schema, from the first delivery on a job's first run."""
         self.folder.create()
-        schema = merged(*(TABLES[name] for name in logs), record(through=LONG, log=TEXT))
-        files = self.spark.readStream.schema(schema).parquet(self.folder.path)
-        return {name: files.where(F.col("log") == name).select(*TABLES[name].names) for name in logs}
+        return _by_log(self.spark.readStream.schema(_schema(logs)).parquet(self.folder.path), logs)
+
+    def deliveries(self, logs: Sequence[str], ends: Sequence[int]) -> dict[str, DataFrame]:
+        """The rows of each log in the deliveries with these ends. No other delivery is listed."""
+        reader = self.spark.read.schema(_schema(logs)).option("basePath", self.folder.path)
+        return _by_log(reader.parquet(*(self.folder / f"{_PREFIX}{end}" for end in ends)), logs)
 
     def read(self, log: str) -> DataFrame:
         """The delivered rows of one log, each with the end of its delivery as ``through``."""
         self.folder.create()
-        files = self.spark.read.schema(merged(TABLES[log], record(through=LONG, log=TEXT))).parquet(self.folder.path)
+        files = self.spark.read.schema(_schema([log])).parquet(self.folder.path)
         return files.where(F.col("log") == log).drop("log")
 
     def receipts(self) -> DataFrame:

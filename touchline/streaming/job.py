@@ -23,12 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.folders import Folder
 from touchline.functions.clock import epoch_micros, micros
 from touchline.operators.records import stacked
-from touchline.session import cached, overridden
+from touchline.session import cached, estimated_bytes, overridden, shuffle_partitions
 from touchline.sinks.tables import AppendLog, BatchedOutput
-from touchline.sources.inbox import Inbox
+from touchline.sources.inbox import Inbox, delivery_of_file
+from touchline.streaming.backlog import Backlogs, steps_within
 
 SERVICE_INTERVAL = "250 milliseconds"
 STOP_GRACE = timedelta(seconds=25)
+BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 _LOG = logging.getLogger(__name__)
 
@@ -47,6 +49,8 @@ class JobSettings:
     ``partitions`` overrides the session's shuffle partitions while the job is ``running``. ``clock_slack`` matters
     only to jobs that wait for a moment to pass: it is how far ``logged_at`` may run backwards from one delivery to
     a later one. They wait that much longer, and list any row that is later still in their output ``late_rows``.
+    A backlog beyond ``max_batch_bytes``, by Spark's estimate, is written as several batches of whole deliveries. The
+    default is ``BATCH_BYTES_PER_PARTITION`` for each shuffle partition.
     """
 
     inbox: str
@@ -54,6 +58,7 @@ class JobSettings:
     state_dir: str
     partitions: int | None = None
     clock_slack: timedelta = timedelta(seconds=1)
+    max_batch_bytes: int | None = None
 
     @classmethod
     def under(cls, folder: str, **others) -> "JobSettings":
@@ -69,12 +74,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self.spark = spark
         self.settings = settings
+        self._inbox = Inbox(spark, settings.inbox)
         self.output = Folder(spark, settings.output_dir)
         self.state = Folder(spark, settings.state_dir)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, from one stream per log to the rows that ``write_batch`` gets."""
+        """The streaming part of the job: row by row, from one stream per log to what ``write_batch`` gets."""
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -93,8 +99,9 @@ class StreamJob(ABC):
         """Start the job. It runs until it is stopped, or only until it has read what is there now."""
         if self.is_finished:
             raise RuntimeError(f"the input of the job in {self.state.path} was declared finished")
-        stream = self.transform(*Inbox(self.spark, self.settings.inbox).streams(self.logs).values())
-        writer = stream.writeStream.foreachBatch(partial(self._run_batch, self._reserve_batch_id("first_batch_id")))
+        stream = self.transform(*self._inbox.streams(self.logs).values())
+        first_batch_id, backlogs = self._reserve_batch_id("first_batch_id"), Backlogs(self.state.child("backlogs"))
+        writer = stream.writeStream.foreachBatch(partial(self._run_batch, first_batch_id, backlogs))
         writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime=interval)
         with overridden(self.spark, _LOCAL_STATE_SETTINGS if self.state.is_local() else {}):
             return writer.option("checkpointLocation", self.state / "checkpoint").start()
@@ -106,11 +113,35 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Declare that the stopped job will get no more input; jobs that hold rows back release them."""
 
-    def _run_batch(self, first_batch_id: int, batch: DataFrame, number: int) -> None:
-        # A stream has a session of its own. A union that starts from the job's session runs there instead, with
-        # the same settings as the job's stored tables.
-        batch = stacked(self.spark.sql("SELECT 1 LIMIT 0").select(), batch)
-        batch_id, started = first_batch_id + number, time.monotonic()
+    def _run_batch(self, first_batch_id: int, backlogs: Backlogs, batch: DataFrame, number: int) -> None:
+        batch_id = first_batch_id + backlogs.batches_before(number)
+        # A micro-batch that was begun as a whole must end as one, even if the limit has been lowered since.
+        if number not in backlogs and (steps := self._steps(batch)) and self._next_batch_id() <= batch_id:
+            backlogs.add(number, steps)
+        if number in backlogs:
+            for step, ends in backlogs.remaining(number):
+                self._write_timed(self._delivered(ends), batch_id + step)
+                backlogs.finish(number, step)
+        else:
+            # A stream has a session of its own. A union that starts from the job's session runs there instead, with
+            # the same settings as the job's stored tables.
+            self._write_timed(stacked(self.spark.sql("SELECT 1 LIMIT 0").select(), batch), batch_id)
+
+    def _steps(self, batch: DataFrame) -> list[list[int]]:
+        """The runs of deliveries that together hold exactly the rows of an oversized micro-batch; else none."""
+        limit = self.settings.max_batch_bytes or BATCH_BYTES_PER_PARTITION * shuffle_partitions(self.spark)
+        if (size := estimated_bytes(batch)) <= limit:
+            return []
+        rows = dict(batch.groupBy(delivery_of_file().alias("through")).count().collect())
+        total = sum(rows.values())
+        steps = [] if None in rows else steps_within(rows, total * limit / size)
+        return steps if len(steps) > 1 and self._delivered(list(rows)).count() == total else []
+
+    def _delivered(self, ends: list[int]) -> DataFrame:
+        return self.transform(*self._inbox.deliveries(self.logs, ends).values())
+
+    def _write_timed(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         self.write_batch(batch, batch_id)
         _LOG.info("%s wrote batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
@@ -123,16 +154,21 @@ class StreamJob(ABC):
 
         Spark numbers a new job's batches from 0, and outputs that the job takes over would refuse those.
         """
-        outputs = [output for output in vars(self).values() if isinstance(output, BatchedOutput)]
         if not self.state.has("identity"):
             self.state.write_text("identity", f"{type(self).__name__}-{uuid.uuid4().hex}")
         identity = self.state.read_text("identity")
-        for output in outputs:
+        for output in self._outputs():
             output.claim(identity)
         if not self.state.has(name):
-            self.state.write_text(name, str(max((output.last_batch_id() for output in outputs), default=-1) + 1))
+            self.state.write_text(name, str(self._next_batch_id()))
         return int(self.state.read_text(name))
 
+    def _outputs(self) -> list[BatchedOutput]:
+        return [output for output in vars(self).values() if isinstance(output, BatchedOutput)]
+
+    def _next_batch_id(self) -> int:
+        return max((output.last_batch_id() for output in self._outputs()), default=-1) + 1
+
 
 class WaitingJob(StreamJob):
     """A job that waits for moments to pass on the logs' own clock, and so relies on the ``clock_slack``."""
