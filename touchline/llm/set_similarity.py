@@ -32,6 +32,11 @@ BITMAP_BITS = 64
 ONE_BITMAP_SIZE = 24
 MAX_BROADCAST_IDS = 500_000
 
+# Counting mostly waits for memory, and a columnar map with room for every bucket touches the least of it.
+_COMPACT_COUNTERS = {
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(BUCKET_BITS),
+}
 _ODD_FLIPS = f"IF(least(size, other_size) > {ONE_BITMAP_SIZE}, odd_bits ^ other_odd_bits, 0)"
 _DIFFERING_BITS = f"bit_count({_ODD_FLIPS}) + bit_count(bits ^ other_bits ^ {_ODD_FLIPS})"
 
@@ -58,14 +63,14 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 def _rarity_levels(lines: DataFrame) -> Column:
     """An array with each bucket's level, shifted into place, from the words of all lines."""
     spark = lines.sparkSession
-    hashes = lines.select(F.explode_outer(_words()).alias("word")).select(F.xxhash64("word").alias("id"))
     # Every task ends up with a count for most buckets, so there are no more tasks than can run at once.
-    hashes = hashes.coalesce(spark.sparkContext.defaultParallelism).union(spark.range(BUCKETS, numPartitions=1))
-    counts = hashes.groupBy(F.col("id").bitwiseAND(BUCKETS - 1).alias("bucket")).count()
-    level = F.least(F.floor(F.log2("count") * LEVELS_PER_DOUBLING), F.lit(MAX_LEVEL))
+    words = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode_outer(_words()).alias("word"))
+    seen = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).count()
+    counts = spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(seen, "bucket", "left")
+    level = F.least(F.floor(F.log2(_never_null(F.col("count")) + 1) * LEVELS_PER_DOUBLING), F.lit(MAX_LEVEL))
     in_order = F.sort_array(F.collect_list(F.col("bucket") * (MAX_LEVEL + 1) + level))
     levels = F.transform(in_order, lambda entry: F.shiftleft(entry.bitwiseAND(MAX_LEVEL), LEVEL_SHIFT))
-    with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(BUCKET_BITS)}):
+    with overridden(spark, _COMPACT_COUNTERS):
         return materialize(counts.agg(levels)).scalar()
 
 
