@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.key_ranges import ranges_by
 from touchline.operators.records import computed_once, earliest_by_key
-from touchline.session import materialize, overridden
+from touchline.session import compacted, materialize, overridden
 
 SEPARATORS = " \t\r"
 # Tokens are counted in a fixed number of hash buckets. A shared bucket blurs the order, which costs only time.
@@ -100,7 +100,7 @@ class SimilarityJoin:
         """
         first = F.min(F.struct("place", "size", "bits", "odd_bits", "prefix")).alias("first")
         distinct = self._signatures(lines).groupBy("digest", "bits").agg(first)
-        sets = materialize(distinct.select(F.monotonically_increasing_id().alias("id"), "first.*"))
+        sets = compacted(distinct.select(F.monotonically_increasing_id().alias("id"), "first.*"))
         return sets.select("place"), self._with_earlier_match(self._suspects(sets, lines))
 
     def _signatures(self, lines: DataFrame) -> DataFrame:
@@ -169,17 +169,18 @@ class SimilarityJoin:
     def _suspects(self, sets: DataFrame, lines: DataFrame) -> DataFrame:
         """The sets that have a candidate, with the ``span`` of their promising positions and their ``tokens``."""
         span = F.array(F.min("position"), F.max("position")).alias("span")
-        spans = materialize(self._promising_positions(sets.drop("place")).groupBy("id").agg(span))
+        spans = compacted(self._promising_positions(sets.drop("place")).groupBy("id").agg(span))
         if spans.count() > MAX_BROADCAST_IDS:
             sets = sets.join(spans, "id")
         else:
-            sets = materialize(sets.join(F.broadcast(spans), "id"))
+            sets = compacted(sets.join(F.broadcast(spans), "id"))
             wanted = F.broadcast(sets.select(F.xxhash64("place").alias("wanted")))
             lines = lines.join(wanted, F.xxhash64("place") == F.col("wanted"), "left_semi")
         found = earliest_by_key(lines, ["place"], ["place"]).join(sets, "place")
-        return materialize(found.withColumn("tokens", _tokens()).drop("line"))
+        return compacted(found.withColumn("tokens", _tokens()).drop("line"))
 
     def _with_earlier_match(self, suspects: DataFrame) -> DataFrame:
+        """Every task reports on its whole plan, so the steps are stored one by one to keep their plans short."""
         promising = F.expr("sequence(span[0], span[1])")
         entries = self._entries(suspects, promising)
         by_token = ranges_by(entries, ["key"], ["id"])
@@ -190,9 +191,10 @@ class SimilarityJoin:
         # The earlier a leader has the token, the fewer rarer ones it has that could set the two apart.
         likeliest = f"array(min_by(other_id, {_DIFFERING_BITS}), min_by(other_id, other_position))"
         chosen = first_tries.groupBy("id").agg(F.explode(F.expr(likeliest)).alias("other_id"))
-        settled = materialize(self._verified(chosen, suspects))
+        settled = self._verified(chosen, suspects)
 
-        unsettled = _as_other(self._entries(suspects.join(settled, "id", "left_anti"), promising), "key")
+        left_over = compacted(suspects.drop("tokens").join(settled, "id", "left_anti"))
+        unsettled = _as_other(self._entries(left_over, promising), "key")
         other_tries = by_token.join(entries, unsettled, self._may_match() & F.expr("place < other_place"))
         found = self._verified(other_tries.selectExpr("other_id AS id", "id AS other_id"), suspects)
         return settled.union(found).select("place").distinct()
@@ -200,5 +202,6 @@ class SimilarityJoin:
     def _verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
         """The ``id`` and ``place`` of each set that really is similar to its ``other_id``."""
         sets = suspects.select("id", "place", "tokens", F.size("tokens").alias("size"))
-        both = pairs.select("id", "other_id").distinct().join(sets, "id").join(_as_other(sets), "other_id")
-        return both.where(self._is_enough(F.size(F.array_intersect("tokens", "other_tokens")))).select("id", "place")
+        both = compacted(pairs.select("id", "other_id").distinct()).join(sets, "id").join(_as_other(sets), "other_id")
+        is_similar = self._is_enough(F.size(F.array_intersect("tokens", "other_tokens")))
+        return compacted(both.where(is_similar).select("id", "place"))

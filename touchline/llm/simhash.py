@@ -18,7 +18,7 @@ from touchline.llm.corpus import document_key, read_texts, spare_name
 from touchline.llm.hamming_links import hamming_links
 from touchline.operators.components import connected_components
 from touchline.operators.key_ranges import ranges_by
-from touchline.session import materialize
+from touchline.session import compacted, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -39,12 +39,12 @@ def _fingerprint_all(shingle_words: int, texts: pa.Array) -> pa.Array:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = over_texts(partial(_fingerprint_all, shingle_words), pa.int64(), "text")
-    return materialize(docs.select("doc_id", document_key().alias("doc"), fingerprint.alias("fingerprint")))
+    return compacted(docs.select("doc_id", document_key().alias("doc"), fingerprint.alias("fingerprint")))
 
 
 def _components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``component`` and with its ``first`` document."""
-    distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min(F.struct("doc", "doc_id")).alias("first")))
+    distinct = compacted(fingerprints.groupBy("fingerprint").agg(F.min(F.struct("doc", "doc_id")).alias("first")))
     linked = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "component")
     return distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 

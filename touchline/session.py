@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+NARROW_ROWS_PER_TASK = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Jobs also accept any session of the caller's own."""
@@ -79,6 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return last_use.checkpoint()
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """``materialize`` narrow rows, to be read by as many tasks as their number calls for or as can run at once.
+
+    Spark keeps a record of every task, so a small table that is read often should not keep a wide shuffle's layout.
+    """
+    stored, at_once = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(at_once, stored.coalesce(at_once).count() // NARROW_ROWS_PER_TASK))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the rows' size, which for stored rows follows their files. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
