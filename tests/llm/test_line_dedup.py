@@ -101,3 +101,13 @@ def test_an_empty_table_gives_no_rows(spark, with_arrow):
 def test_stored_documents_agree_with_brute_force(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     assert_same_rows(deduplicated_lines(spark, sample_dir), brute_force(rows))
+
+
+def test_stored_documents_are_deduplicated_without_python_in_tasks(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(1, "a b c d"), (2, "a b c d e\nf")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plans, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    found = deduplicated_lines(spark, str(tmp_path))
+    assert_same_rows(found, [(1, "a b c d", 1, []), (2, "f", 2, [0])])
+    assert plans and not re.search("InArrow|InPandas|EvalPython", "".join([*plans, plan_of(found)]))
