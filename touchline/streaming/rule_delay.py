@@ -12,6 +12,8 @@ from touchline.streaming.offers import OffersJob
 from touchline.streaming.replay import Replay
 
 ROWS_PER_SECOND = 10_000
+# Every batch has a fixed cost and reads the open bets, so a long log comes in larger deliveries instead of more.
+MAX_TIMED_DELIVERIES = 24
 
 
 def rule_effect_delays(job: OffersJob) -> DataFrame:
@@ -52,16 +54,24 @@ def rule_effect_delays(job: OffersJob) -> DataFrame:
 
 
 def stream_rule_effect_delay(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, rows_per_second: int = ROWS_PER_SECOND
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rows_per_second: float = ROWS_PER_SECOND,
+    max_deliveries: int = MAX_TIMED_DELIVERIES,
 ) -> DataFrame:
     """Feed the stored logs to the offers job at a steady rate, and time every rule change.
 
-    Deliveries come by the clock, about one a second, whether or not the job keeps up, and the job runs under the
-    live service's trigger. The first batches include the job's warm-up.
+    Deliveries come by the clock whether or not the job keeps up, and sooner if it would stand idle, so the load is
+    at least ``rows_per_second``. Each holds a second's rows, or an even share of a log too long for that; read a
+    delay together with its ``batch_rows``. The job runs under the live service's trigger, and the first batches
+    include its warm-up.
     """
-    replay = Replay.of_tables(spark, data_dir, OffersJob.logs, work_dir, rows_per_delivery=rows_per_second)
+    replay = Replay.of_tables(
+        spark, data_dir, OffersJob.logs, work_dir, rows_per_delivery=rows_per_second, max_deliveries=max_deliveries
+    )
     job = OffersJob(spark, replay.settings)
     with running(job, SERVICE_INTERVAL) as query:
-        replay.release_steadily(rows_per_second)
+        replay.release_steadily(query, rows_per_second)
         query.processAllAvailable()
     return rule_effect_delays(job)
