@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import timedelta
 
 import numpy as np
@@ -196,3 +197,17 @@ def test_every_reached_player_gets_a_proposal_no_worse_than_the_current_rule(spl
     for row in proposals.to_pylist():
         assert 0 < row["expected_bets"] < math.inf
         assert row["uplift"] is None if row["current_reward"] is None else row["uplift"] >= 0
+
+
+def test_reward_texts_settle_ties_without_being_shuffled_for_every_player(spark, tmp_path, capsys):
+    long_reward = "z" * 5000
+    story = Story().rule(reward="a", active=False).bet("a", player="p").event()
+    for reward in ("b", long_reward, "c", None):
+        story.wait(hours=1).message("p", reward)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    proposals = reward_uplift_model(session, write_tables(tmp_path, story.tables))
+    proposals.explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort)\b.*\n(Input .*)", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if re.search(r"\breward#", columns)]
+    assert [(row.current_reward, row.best_reward) for row in proposals.collect()] == [(None, long_reward)]

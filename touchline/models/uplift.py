@@ -13,6 +13,7 @@ from touchline.folders import Folder
 from touchline.models.versions import store_version
 from touchline.operators.fanout import FanOut
 from touchline.operators.followups import offers_with_followups
+from touchline.operators.key_ranges import ranges_by, running_count
 from touchline.operators.lookups import look_up
 from touchline.operators.records import stacked
 from touchline.operators.rules import RuleLog
@@ -30,6 +31,24 @@ def _prior_strength(groups: DataFrame) -> float:
     return min(scale / spread, _MAX_PRIOR_STRENGTH) if spread and spread > 0 else _MAX_PRIOR_STRENGTH
 
 
+def _reward_numbers(rows: DataFrame) -> DataFrame:
+    """Each ``reward`` of the rows with a ``reward_no`` that sorts as its text does."""
+    rewards = materialize(rows.select("reward").dropna().distinct())
+    return materialize(ranges_by(rewards, [], ["reward"]).scan(rewards, reward_no=running_count("reward")))
+
+
+def _numbered(rows: DataFrame, numbers: DataFrame, spread_by: str) -> DataFrame:
+    return look_up(rows, numbers, "reward", spread_by).drop("reward")
+
+
+def _named(rows: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """Turn the numbers in the given columns back into the texts of their rewards."""
+    for name in columns:
+        found = look_up(rows.withColumnRenamed(name, "reward_no"), numbers, "reward_no", spread_by="player_id")
+        rows = found.withColumnRenamed("reward", name).select(*rows.columns)
+    return rows
+
+
 class UpliftModel:
     """The base rate and one table of factors per level, stored in a folder."""
 
@@ -48,19 +67,25 @@ class UpliftModel:
             groups.select(*keys, factor.alias("factor")).write.parquet(self._path(keys))
             cells = self._scaled(cells, keys)
 
-    def predict(self, options: DataFrame) -> DataFrame:
-        """Add the bets ``expected`` after one offer to rows of player, event type and reward."""
+    def predict(self, options: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
+        """Add the bets ``expected`` after one offer to rows of player, event type and reward.
+
+        Given ``numbers``, a ``reward_no`` for each ``reward``, the rows carry that number in place of the text.
+        """
         rows = options.withColumn("expected", F.lit(float(self.folder.read_text("base_rate"))))
         for keys in LEVELS:
-            rows = self._scaled(rows, keys)
+            rows = self._scaled(rows, keys, numbers)
         return rows
 
     def _path(self, keys: tuple[str, ...]) -> str:
         return self.folder / f"by_{'_and_'.join(keys)}"
 
-    def _scaled(self, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    def _scaled(self, rows: DataFrame, keys: tuple[str, ...], numbers: DataFrame | None = None) -> DataFrame:
         schema = ", ".join([*(f"{key} string" for key in keys), "factor double"])
         factors = self.folder.spark.read.schema(schema).parquet(self._path(keys))
+        if numbers is not None and "reward" in keys:
+            factors = _numbered(factors, numbers, spread_by=keys[0])
+            keys = tuple(factors.drop("factor").columns)
         scaled = rows.join(factors, list(keys), "left").withColumn("expected", F.expr("expected * coalesce(factor, 1)"))
         return scaled.drop("factor")
 
@@ -85,20 +110,24 @@ def reward_uplift_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     model = UpliftModel(spark, store_version(spark, model_dir, lambda path: UpliftModel(spark, path).fit(cells)))
 
     current = RuleLog(rule_changes).in_force().where("active").select("event_type", "reward", "active")
-    options = (
+    options = materialize(
         stacked(cells, current)
         .groupBy("event_type", "reward")
         .agg((F.count("active") > 0).alias("is_current"))
     )
+    # Options are repeated for every player, and a reward's text can be long, so they compete by number.
+    numbers = _reward_numbers(options)
+    options = _numbered(options, numbers, spread_by="event_type")
     reached = FanOut(bets, match_events).candidates().groupBy("player_id", "event_type")
-    audience = reached.agg(F.count("*").alias("candidates"))
-    return (
-        model.predict(look_up(audience, options, "event_type", spread_by="player_id", how="inner"))
+    audience = reached.agg(F.count("*").alias("candidates")).repartition("player_id")
+    proposals = (
+        model.predict(look_up(audience, options, "event_type", spread_by="player_id", how="inner"), numbers)
         .groupBy("player_id", "event_type", "candidates")
         .agg(
-            F.max(F.expr("IF(is_current, reward, NULL)")).alias("current_reward"),
-            F.max_by("reward", F.struct("expected", "is_current", "reward")).alias("best_reward"),
+            F.max(F.expr("IF(is_current, reward_no, NULL)")).alias("current_reward"),
+            F.max(F.struct("expected", "is_current", "reward_no"))["reward_no"].alias("best_reward"),
             F.max("expected").alias("expected_bets"),
             F.expr("max(expected) - max(IF(is_current, expected, NULL))").alias("uplift"),
         )
     )
+    return _named(proposals, numbers, "current_reward", "best_reward")
