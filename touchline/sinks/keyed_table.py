@@ -140,6 +140,16 @@ class KeyedTable(_Bucketed):
         keys = wanted.select(*self.keys).distinct()
         return self.read(before, lambda rows: rows.join(keys, self.keys, "left_semi"), near=wanted)
 
+    def growth(self, batch_id: int) -> int:
+        """By how many rows a batch's merge made the table grow; 0 if the batch brought none."""
+        if not self.changes.is_written(batch_id):
+            return 0
+        changes = self.changes.read_batches([batch_id])
+        versions = self.versions(batch_id, near=changes).join(changes.select(*self.keys), self.keys, "left_semi")
+        replaced = versions.groupBy(*self.keys).agg(F.max_by("deleted", "batch_id").alias("deleted"))
+        signed = stacked(changes.selectExpr("deleted", "1 AS sign"), replaced.selectExpr("deleted", "-1 AS sign"))
+        return signed.where("NOT deleted").agg(F.sum("sign")).first()[0] or 0
+
     def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The stored rows behind ``read``, outdated and deleted ones included.
 

@@ -126,15 +126,23 @@ class OffersJob(StreamJob):
         with computed(batch, first_seq=F.min(seq), committed_seq=F.max(seq), batch_rows=F.count("*")) as figures:
             sizes = {name: figures.pop(name) for name in OfferInputs._fields}
             inputs = OfferInputs(*(part(batch, name) for name in OfferInputs._fields))
-            steps = [lambda: self._decide(inputs, sizes, batch_id)]
-            if sizes["bets"]:
-                steps.append(lambda: self.open_bets.apply(inputs.bets, batch_id))
+
+            def store_and_tally() -> None:
+                if sizes["bets"]:
+                    self.open_bets.apply(inputs.bets, batch_id)
+                figures.update(self.tally(batch, batch_id))
+
+            steps = [lambda: self._decide(inputs, sizes, batch_id), store_and_tally]
             if sizes["refused"]:
                 steps.append(lambda: self._append("quarantine", inputs.refused.distinct(), batch_id))
             if figures["batch_rows"]:
                 run_together(self.spark, *steps)
                 self.commit(batch, batch_id, **figures)
 
+    def tally(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
+        """Further figures for the ledger, worked out once the batch's bets are stored and while its offers are made."""
+        return {}
+
     def commit(self, batch: DataFrame, batch_id: int, **figures: int) -> None:
         """Note in the ledger that all outputs of the batch are written."""
         self.ledger.commit(batch_id, **figures)

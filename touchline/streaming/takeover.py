@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.operators.records import stacked
 from touchline.session import run_together
 from touchline.sources.tables import read_tables
-from touchline.streaming.job import part, running
+from touchline.streaming.job import running
 from touchline.streaming.ledger import ENTRY
 from touchline.streaming.offers import OffersJob
 from touchline.streaming.replay import Replay, seq_range
@@ -21,17 +21,18 @@ FAILING_DELIVERY = 4
 class CountingOffersJob(OffersJob):
     """Also notes in the ledger each batch's distinct ``records`` and the number of ``open_bets`` after it."""
 
-    def commit(self, batch: DataFrame, batch_id: int, **figures: int) -> None:
+    def tally(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
         previous = self.ledger.entry(batch_id - 1) or {}
 
         def open_bets() -> int:
             if "open_bets" not in previous:
                 return self.open_bets.read(before=batch_id + 1).count()
-            before, after = (self.open_bets.lookup(part(batch, "bets"), n).count() for n in (batch_id, batch_id + 1))
-            return previous["open_bets"] + after - before
+            return previous["open_bets"] + self.open_bets.growth(batch_id)
 
-        records, held = run_together(self.spark, batch.distinct().count, open_bets)
-        super().commit(batch, batch_id, records=records, open_bets=held, **figures)
+        # Within a log, rows with the same seq are copies.
+        identities = batch.select("refused.source", *(F.col(name)["seq"].alias(name) for name in batch.columns))
+        records, held = run_together(self.spark, identities.distinct().count, open_bets)
+        return {"records": records, "open_bets": held}
 
 
 class _DoomedJob(CountingOffersJob):
