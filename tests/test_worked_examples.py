@@ -451,7 +451,8 @@ def outcomes(request, spark, tmp_path_factory):
         tables, expected = EXAMPLES[name]()
         return known[name](spark.newSession(), write_tables(folder / name, tables)).toArrow(), expected
 
-    names = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
+    selected = (item for item in request.session.items if item.path == request.path)
+    names = [item.callspec.params["name"] for item in selected if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(5)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
