@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ _CALIBRATION_STRIDE = 5
 _MIXER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
 _VECTOR = pa.struct({"buckets": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+_FITTED = "buckets array<long>, weights array<float>, temperature double"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -203,20 +205,52 @@ def _fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
     return float(temperatures[np.argmin(losses)])
 
 
-def _fit(sample: pa.Table, languages: tuple[str, ...], idf: np.ndarray, ftrl: Ftrl) -> LanguageModel:
-    """Fit the weights on most of each language's sampled vectors, and the temperature on the rest."""
-    langs, buckets, values = (sample[name].combine_chunks() for name in ("lang", "buckets", "values"))
-    entries = (buckets.value_parent_indices(), buckets.flatten(), values.flatten())
-    vectors = _Vectors(len(langs), *(column.to_numpy() for column in entries))
-    targets = (langs.to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)).astype(np.float32)
+def _sparse_model(
+    languages: tuple[str, ...], idf: np.ndarray, buckets: np.ndarray, weights: np.ndarray, temperature: float = 1.0
+) -> LanguageModel:
+    """The model whose ``weights`` hold, for each of the ``buckets`` in turn, one value per language."""
+    columns = np.zeros(BUCKETS, np.int32)
+    columns[buckets] = np.arange(len(buckets)) + 1
+    by_language = weights.reshape(len(buckets), len(languages)).T
+    return LanguageModel(languages, idf, columns, np.pad(by_language, ((0, 0), (1, 0))), temperature)
+
 
+def _sampled_vectors(sample: pa.Table) -> _Vectors:
+    buckets, values = sample["buckets"], sample["values"]
+    entries = (pc.list_parent_indices(buckets), pc.list_flatten(buckets), pc.list_flatten(values))
+    return _Vectors(len(sample), *(column.to_numpy() for column in entries))
+
+
+def _fit(sample: pa.Table, languages: tuple[str, ...], idf: np.ndarray, ftrl: Ftrl) -> pa.RecordBatch:
+    """Fit the weights on most of each language's sampled vectors, and the temperature on the rest."""
+    targets = (sample["lang"].to_numpy()[:, None] == np.array(languages, object)).astype(np.float32)
     number_in_language = (targets.cumsum(axis=0) * targets).sum(axis=1)
     calibrates = number_in_language % _CALIBRATION_STRIDE == 0
-    weights = _fit_weights(vectors, targets, np.flatnonzero(~calibrates), ftrl)
-    is_used = weights.any(axis=1)
-    columns = np.where(is_used, np.cumsum(is_used), 0).astype(np.int32)
-    model = LanguageModel(languages, idf, columns, np.pad(weights[is_used].T, ((0, 0), (1, 0))))
-    return replace(model, temperature=_fit_temperature(model.logits(vectors)[calibrates], targets[calibrates]))
+
+    weights = _fit_weights(_sampled_vectors(sample), targets, np.flatnonzero(~calibrates), ftrl)
+    buckets = np.flatnonzero(weights.any(axis=1))
+    weights = weights[buckets].ravel()
+    logits = _sparse_model(languages, idf, buckets, weights).logits(_sampled_vectors(sample.filter(calibrates)))
+    temperature = _fit_temperature(logits, targets[calibrates])
+    return pa.record_batch({"buckets": [buckets], "weights": [weights], "temperature": [temperature]})
+
+
+def _fit_partition(
+    languages: tuple[str, ...], idf: np.ndarray, ftrl: Ftrl, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if sample := list(batches):
+        yield _fit(pa.Table.from_batches(sample), languages, idf, ftrl)
+    # Arrow would otherwise hold on to the sample's memory for as long as the worker lives.
+    sample.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def _fitted_model(sample: DataFrame, languages: tuple[str, ...], idf: np.ndarray, ftrl: Ftrl) -> LanguageModel:
+    """Fit on the bounded sample in one task, and fetch only the weights in use. An empty sample yields none."""
+    in_order = sample.coalesce(1).sortWithinPartitions("draw")
+    fitted = in_order.mapInArrow(partial(_fit_partition, languages, idf, ftrl), _FITTED).toArrow()
+    buckets, weights = (pc.list_flatten(fitted[name]).to_numpy() for name in ("buckets", "weights"))
+    return _sparse_model(languages, idf, buckets, weights, *fitted["temperature"].to_pylist())
 
 
 def train_language_model(
@@ -238,9 +272,7 @@ def train_language_model(
     fields = (vector[name].alias(name) for name in _VECTOR.names)
     shares = {lang: min(1.0, max_training_rows / len(sizes) / size) for lang, size in sizes.items()}
     drawn = _sample(labelled, shares).select("draw", "lang", *fields)
-    model = _fit(drawn.orderBy("draw").limit(max_training_rows).toArrow(), tuple(sizes), idf, ftrl)
-    # Arrow would otherwise hold on to the sample's memory for the rest of the application.
-    pa.default_memory_pool().release_unused()
+    model = _fitted_model(drawn.orderBy("draw").limit(max_training_rows), tuple(sizes), idf, ftrl)
     return replace(model, log_priors=-np.log(list(shares.values())))
 
 

@@ -47,8 +47,10 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
 
 
 def _tokenize(
-    encoder: Encoder, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    tokenizer_json: bytes, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A loaded tokenizer takes many times the room of its file, so only tasks load it."""
+    encoder = Encoder(tokenizer_json.decode())
     for batch in batches:
         doc_ids, texts = batch.columns
         for rows in slices(texts, _SLICE_BYTES):
@@ -68,7 +70,7 @@ def token_pieces(
     submitting machine, by default ``TOKENIZER_FILE`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenize = partial(_tokenize, Encoder(path.read_text(encoding="utf-8")), capacity, end_id)
+    tokenize = partial(_tokenize, path.read_bytes(), capacity, end_id)
     return docs.select(F.col("doc_id").cast("long"), utf8("text")).mapInArrow(tokenize, _PIECES)
 
 

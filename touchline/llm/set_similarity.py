@@ -61,7 +61,10 @@ def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
 
 
 def _rarity_levels(lines: DataFrame) -> Column:
-    """An array with each bucket's level, shifted into place, from the words of all lines."""
+    """An array with each bucket's level, from the words of all lines.
+
+    Spark copies the array several times on its way to the tasks, so a level takes one byte.
+    """
     spark = lines.sparkSession
     # Every task ends up with a count for most buckets, so there are no more tasks than can run at once.
     words = lines.coalesce(spark.sparkContext.defaultParallelism).select(F.explode_outer(_words()).alias("word"))
@@ -69,7 +72,7 @@ def _rarity_levels(lines: DataFrame) -> Column:
     counts = spark.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(seen, "bucket", "left")
     level = F.least(F.floor(F.log2(_never_null(F.col("count")) + 1) * LEVELS_PER_DOUBLING), F.lit(MAX_LEVEL))
     in_order = F.sort_array(F.collect_list(F.col("bucket") * (MAX_LEVEL + 1) + level))
-    levels = F.transform(in_order, lambda entry: F.shiftleft(entry.bitwiseAND(MAX_LEVEL), LEVEL_SHIFT))
+    levels = F.transform(in_order, lambda entry: entry.bitwiseAND(MAX_LEVEL).cast("byte"))
     with overridden(spark, _COMPACT_COUNTERS):
         return materialize(counts.agg(levels)).scalar()
 
@@ -107,8 +110,8 @@ class SimilarityJoin:
         """Each line's ``place`` and ``digest``, and all that the filters need to know of its set."""
 
         def sort_key(token: Column) -> Column:
-            level = _never_null(F.col("levels")[token.bitwiseAND(BUCKETS - 1)])
-            return level.bitwiseOR(F.shiftrightunsigned(_never_null(token), BUCKET_BITS))
+            level = F.col("levels")[token.bitwiseAND(BUCKETS - 1)].cast("long")
+            return _never_null(F.shiftleft(level, LEVEL_SHIFT).bitwiseOR(F.shiftrightunsigned(token, BUCKET_BITS)))
 
         tokenized = computed_once(lines.withColumn("digest", F.xxhash64("line")), "tokens", _tokens())
         ranked = tokenized.withColumn("levels", _rarity_levels(lines))
